@@ -42,16 +42,14 @@ class CatchUp:
     runs_per_pass: int = 64
 
     def run(self, deliveries: DataFrame) -> DataFrame:
-        """Make the runs after the last one that succeeded, and return what all runs so far added and replaced."""
+        """Make the runs after the last one that succeeded, and return their counts, which are null if they failed."""
         self.warehouse.bars(self.profile.schema).create()
-        (last_done,) = self._recorded().where("status = 'ok'").selectExpr("max(delivery_id)").first()
+        trail = self.warehouse.audit_trail
+        last_run, last_done = trail.read().selectExpr("max(run_no)", "max(IF(status = 'ok', delivery_id, NULL))").first()
         pending = deliveries if last_done is None else deliveries.where(F.col("delivery_id") > last_done)
         for group in batched(pending.orderBy("delivery_id").toLocalIterator(), self.runs_per_pass):
             self._attempt(group)
-        return self._recorded().select("delivery_id", "as_of", *DELIVERY_COUNTS)
-
-    def _recorded(self) -> DataFrame:
-        return self.warehouse.audit_trail.read().where(f"job = '{_JOB}'")
+        return trail.read().where(F.col("run_no") > (last_run or 0)).select("delivery_id", "as_of", *DELIVERY_COUNTS)
 
     def _attempt(self, group: Sequence[Row]) -> None:
         runs = [Run(_JOB, Clock(row.started_at, row.as_of), row.delivery_id) for row in group]

@@ -86,8 +86,7 @@ class DailyJob:
 
     def grade(self) -> DataFrame:
         """Grade the stored bars of the whole universe and keep the report."""
-        report = quality_report(self.table.read(), self.universe, self.clock, self.profile.quality)
-        return self._keep("quality", report)
+        return grade_table(self.warehouse, self.universe, self.clock, self.profile)
 
     def audit(self) -> TableAudit:
         """Audit the whole table, tickers outside the universe included."""
@@ -120,6 +119,12 @@ class DailyJob:
         return self.warehouse.keep_report(name, report, self.clock.as_of)
 
 
+def grade_table(warehouse: Warehouse, universe: DataFrame, clock: Clock, profile: Profile = SHIPPED) -> DataFrame:
+    """Grade the warehouse's bars and keep the report under the clock's date."""
+    report = quality_report(warehouse.bars().read(), universe, clock, profile.quality)
+    return warehouse.keep_report("quality", report, clock.as_of)
+
+
 def _run_counts(cleaning: DataFrame, quality: DataFrame) -> dict[str, int]:
     totals = stack([cleaning.select("clean_rows"), quality.select("passed")]).selectExpr(
         "count(passed) AS tickers_requested",

@@ -18,7 +18,7 @@ KNOWN_COLUMNS = ("date", *RAW_VALUES)
 
 _IS_CSV = "endswith(file_name, '.csv')"
 _IS_JSON = "endswith(file_name, '.jsonl')"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _LINE_END = "\r?\n"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NAMES_COLLIDE = "array_size(array_distinct(names)) < array_size(names)"

@@ -15,10 +15,10 @@ from barwarden.clock import Clock
 from barwarden.operators.cleaning import default_dividend, fill_forward, stamp_load_time, whole_volume
 from barwarden.operators.cleaning_findings import price_outliers
 from barwarden.operators.deduplication import DELIVERY_PRECEDENCE, keep_last, without_nan
-from barwarden.operators.quality import quality_report
 from barwarden.operators.selection import distinct_tickers, in_universe, stack, with_keys
+from barwarden.plans.daily import grade_table
 from barwarden.plans.warehouse import Warehouse
-from barwarden.profiles import SHIPPED, CleaningRules, QualityRules
+from barwarden.profiles import SHIPPED, CleaningRules, Profile
 from barwarden.schemas import BARS, BOOLEAN, DATE, DOUBLE, KEY, LONG, PRICES, STRING, schema_of, widened
 from barwarden.storage.tables import KeyedTable, Layout
 from barwarden.streaming.feeds import drain
@@ -58,11 +58,10 @@ class BarIngest:
         self.table.create()
         drain(feed, self.warehouse.folder("checkpoints") / "ingest", self.apply)
 
-    def run_and_grade(self, feed: DataFrame, universe: DataFrame, rules: QualityRules = SHIPPED.quality) -> DataFrame:
+    def run_and_grade(self, feed: DataFrame, universe: DataFrame, profile: Profile = SHIPPED) -> DataFrame:
         """``run``, then grade the whole universe even if nothing arrived, so that silent tickers turn stale."""
         self.run(feed)
-        report = quality_report(self.table.read(), universe, self.clock, rules)
-        return self.warehouse.keep_report("quality", report, self.clock.as_of)
+        return grade_table(self.warehouse, universe, self.clock, profile)
 
     def apply(self, batch: DataFrame) -> None:
         """Merge one batch. Only its tickers can change, and only from its earliest date on."""
