@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwarden.operators.joins import salted_lookup
 from barwarden.operators.selection import in_universe, latest_n, number_by_date, with_recency
 from barwarden.schemas import KEY
 
@@ -33,7 +34,7 @@ def answer_requests(bars: DataFrame, requests: DataFrame) -> DataFrame:
     asked = requested_tickers(requests.where("start_date <= end_date"))
     dates = bars.groupBy("ticker").agg(F.expr("collect_list(date) AS dates"))
     pages = (
-        asked.join(dates, "ticker")
+        salted_lookup(asked, dates, "ticker", spread_by="request_id")
         .selectExpr(
             "request_id",
             "ticker",

@@ -71,11 +71,6 @@ def repair(kept: DataFrame, rules: CleaningRules = SHIPPED.cleaning, series: Seq
     return default_dividend(whole_volume(bars)) if rules.zero_defaults else whole_volume(bars, default=None)
 
 
-def storable(kept: DataFrame, clock: Clock, profile: Profile = SHIPPED) -> DataFrame:
-    """Deduplicated bars as rows of the profile's bar table."""
-    return storage_columns(stamp_load_time(repair(kept, profile.cleaning), clock), profile.schema)
-
-
 def clean_bars(raw: DataFrame, clock: Clock, profile: Profile = SHIPPED) -> DataFrame:
     """Raw bars as rows of the profile's bar table: the first arrival of each key, repaired and stamped."""
-    return storable(first_arrivals(raw), clock, profile)
+    return storage_columns(stamp_load_time(repair(first_arrivals(raw), profile.cleaning), clock), profile.schema)

@@ -10,6 +10,8 @@ from barwarden.operators.selection import distinct_tickers
 from barwarden.profiles import SHIPPED, CleaningRules
 from barwarden.schemas import KEY, PRICES
 
+FINDINGS = ("copies", *(f"{price}_missing" for price in PRICES), "is_outlier", "is_low_volume")
+
 
 def _is_outlier(rules: CleaningRules) -> Column:
     return F.abs("daily_return") > rules.outlier_threshold
@@ -30,26 +32,33 @@ def low_volume_bars(kept: DataFrame, rules: CleaningRules = SHIPPED.cleaning) ->
     return kept.where(_is_low_volume(rules)).select(*KEY, "volume")
 
 
-def cleaning_report(kept: DataFrame, universe: DataFrame, rules: CleaningRules = SHIPPED.cleaning) -> DataFrame:
+def with_findings(kept: DataFrame, rules: CleaningRules = SHIPPED.cleaning) -> DataFrame:
+    """Mark each bar with its ``FINDINGS``, which outlast the repair of its values. The close comes out filled."""
+    as_sent = {f"{price}_missing": F.expr(f"{price} IS NULL") for price in PRICES}
+    marked = kept.withColumns({**as_sent, "is_low_volume": _is_low_volume(rules)})
+    return with_daily_return(fill_forward(marked, ["close"])).withColumn("is_outlier", _is_outlier(rules))
+
+
+def count_findings(marked: DataFrame, universe: DataFrame) -> DataFrame:
     """Per universe ticker: repeats, missing weekdays, null prices, outliers and low volumes. Zeros without bars."""
     missing_days = business_day_count(F.min("date"), F.max("date")) - F.count_if(is_weekday("date"))
-    counts = (
-        with_daily_return(fill_forward(kept.selectExpr("*", "close AS sent_close"), ["close"]))
-        .withColumn("close", F.col("sent_close"))
-        .groupBy("ticker")
-        .agg(
-            F.expr("sum(copies) AS raw_rows"),
-            F.expr("sum(copies) - count(*) AS dupes_removed"),
-            missing_days.alias("missing_trading_days"),
-            *(F.expr(f"count_if({price} IS NULL) AS {price}_imputed") for price in PRICES),
-            F.count_if(_is_outlier(rules)).alias("price_outliers"),
-            F.count_if(_is_low_volume(rules)).alias("low_volume_days"),
-            F.expr("count(*) AS clean_rows"),
-        )
+    counts = marked.groupBy("ticker").agg(
+        F.expr("sum(copies) AS raw_rows"),
+        F.expr("sum(copies) - count(*) AS dupes_removed"),
+        missing_days.alias("missing_trading_days"),
+        *(F.expr(f"count_if({price}_missing) AS {price}_imputed") for price in PRICES),
+        F.expr("count_if(is_outlier) AS price_outliers"),
+        F.expr("count_if(is_low_volume) AS low_volume_days"),
+        F.expr("count(*) AS clean_rows"),
     )
     return distinct_tickers(universe).join(counts, "ticker", "left").fillna(0)
 
 
+def cleaning_report(kept: DataFrame, universe: DataFrame, rules: CleaningRules = SHIPPED.cleaning) -> DataFrame:
+    """``count_findings`` for bars that have not been marked yet."""
+    return count_findings(with_findings(kept, rules), universe)
+
+
 def imputed_cells(kept: DataFrame) -> DataFrame:
     """One row per missing price, with the day its stand-in is copied from. A leading null has no such day."""
     sources = {f"{price}_date": F.expr(f"IF({price} IS NULL, NULL, date)") for price in PRICES}

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwarden.operators.joins import salted_lookup
 from barwarden.session import ship_task_code
 from barwarden.storage.workspace import materialise
 
@@ -44,15 +45,15 @@ def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nd
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to its lowest neighbour. Links point from the higher to the lower node."""
     lowest = links.groupBy("node").agg(F.expr("min(component) AS lowest")).withColumnRenamed("node", "component")
-    return links.join(lowest, "component", "left").selectExpr("node", "coalesce(lowest, component) AS component")
+    relinked = salted_lookup(links, lowest, "component", spread_by="node", how="left")
+    return relinked.selectExpr("node", "coalesce(lowest, component) AS component")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("node").agg(F.expr("min(component) AS lowest"))
-    return links.join(lowest, "node").selectExpr(
-        "IF(component = lowest, node, component) AS node", "lowest AS component"
-    )
+    relinked = salted_lookup(links, lowest, "node", spread_by="component")
+    return relinked.selectExpr("IF(component = lowest, node, component) AS node", "lowest AS component")
 
 
 def _is_star_forest(links: DataFrame) -> bool:

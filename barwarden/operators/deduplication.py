@@ -61,18 +61,21 @@ def latest_deliveries(raw: DataFrame) -> DataFrame:
 
 def duplicate_keys(raw: DataFrame) -> DataFrame:
     """The keys that arrived more than once, with the number of deliveries and of distinct values behind them."""
-    compared = (*PRICES, "volume")
-    variants = (
-        without_nan(with_keys(raw))
-        .groupBy(*KEY, "delivery_id", *compared)
-        .agg(F.expr("count(*) AS cnt"), F.expr("min(ingest_seq) AS first_seq"), F.expr("max(ingest_seq) AS last_seq"))
-    )
+    by_delivery, by_values = [*KEY, "delivery_id"], [*KEY, *PRICES, "volume"]
     return (
-        variants.groupBy(*KEY)
+        without_nan(with_keys(raw))
+        .groupingSets([by_delivery, by_values], *by_values, "delivery_id")
+        .agg(
+            F.expr("grouping(delivery_id) = 0 AS is_delivery"),
+            F.expr("count(*) AS cnt"),
+            F.expr("min(ingest_seq) AS first_seq"),
+            F.expr("max(ingest_seq) AS last_seq"),
+        )
+        .groupBy(*KEY)
         .agg(
-            F.expr("sum(cnt) AS cnt"),
-            F.expr("count(DISTINCT delivery_id) AS n_deliveries"),
-            F.expr(f"count(DISTINCT struct({', '.join(compared)})) AS n_variants"),
+            F.expr("sum(cnt) FILTER (WHERE is_delivery) AS cnt"),
+            F.expr("count_if(is_delivery) AS n_deliveries"),
+            F.expr("count_if(NOT is_delivery) AS n_variants"),
             F.expr("min(first_seq) AS first_seq"),
             F.expr("max(last_seq) AS last_seq"),
         )

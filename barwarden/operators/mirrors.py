@@ -10,14 +10,13 @@ bar would be quadratic when a history has many copies, so shared bars are of two
 Each link is counted on exactly one of the two paths, so the result is exact.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwarden.operators.components import connected_components, lowest_connected
+from barwarden.operators.joins import salted_lookup
 from barwarden.operators.selection import stack
 from barwarden.schemas import PRICES
 from barwarden.session import ship_task_code
@@ -50,7 +49,8 @@ def mirrored_groups(
     groups = connected_components(links.selectExpr("ticker AS a", "anchor AS b")).toDF("ticker", "group_ticker")
     members = groups.join(links.groupBy("ticker").agg(F.expr("sum(n_links) AS n_links")), "ticker")
     sizes = groups.groupBy("group_ticker").agg(F.expr("count(*) AS group_size"))
-    return members.join(sizes, "group_ticker").select("ticker", "group_ticker", "group_size", "n_links")
+    sized = salted_lookup(members, sizes, "group_ticker", spread_by="ticker")
+    return sized.select("ticker", "group_ticker", "group_size", "n_links")
 
 
 def _shared_holdings(bars: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def _common_links(histories: DataFrame, min_shared: int, block_size: int) -> Dat
         "members",
     )
     hubs = members.groupBy("hub").agg(F.expr(f"ceil(count(*) / {block_size:d}) AS n_blocks"))
-    blocked = members.join(hubs, "hub").selectExpr(
+    blocked = salted_lookup(members, hubs, "hub", spread_by="digest").selectExpr(
         "digest", "leader", "copies", "bar_ids", "xxhash64(hub, pmod(xxhash64(digest), n_blocks)) AS block"
     )
     held = blocked.selectExpr("block", "explode(bar_ids) AS bar_id").distinct()
@@ -114,20 +114,23 @@ def _common_links(histories: DataFrame, min_shared: int, block_size: int) -> Dat
         blocked.join(meetings, "block")
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
         .groupBy("low", "high")
-        .applyInPandas(partial(_compare_blocks, min_shared), "digest string, leader string, anchor string, linked long")
+        .applyInPandas(
+            lambda met: _compare_blocks(met, min_shared), "digest string, leader string, anchor string, linked long"
+        )
     )
     per_member = materialise(per_member, "member-links")
     # A member is linked with all of its own copies, and so each ticker has counted itself once.
     totals = per_member.groupBy("digest", "leader").agg(F.expr("sum(linked) - 1 AS n_links"))
+    copies = salted_lookup(histories, totals, "digest", spread_by="ticker")
     return stack(
         [
-            histories.join(totals, "digest").selectExpr("ticker", "leader AS anchor", "n_links"),
+            copies.selectExpr("ticker", "leader AS anchor", "n_links"),
             per_member.selectExpr("leader AS ticker", "anchor", "0L AS n_links"),
         ]
     )
 
 
-def _compare_blocks(min_shared: int, members: pd.DataFrame) -> pd.DataFrame:
+def _compare_blocks(members: pd.DataFrame, min_shared: int) -> pd.DataFrame:
     """For the members of two blocks, or of one: the tickers they link to on the other side, and a group anchor."""
     low = np.flatnonzero(members["block"] == members["low"])
     high = np.flatnonzero(members["block"] == members["high"])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barwarden.clock import Clock
-from barwarden.operators.cleaning import repair, storage_columns
+from barwarden.operators.cleaning import repair
 from barwarden.operators.deduplication import first_arrivals
 from barwarden.operators.selection import in_universe, stack
 from barwarden.plans.audit_trail import DELIVERY_COUNTS, Run
@@ -22,7 +22,6 @@ from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import SHIPPED, Profile
 from barwarden.schemas import DATE, KEY, LONG, TIMESTAMP, schema_of
 from barwarden.session import literal_frame
-from barwarden.storage.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -73,19 +72,18 @@ class CatchUp:
         wanted = received.join(schedule, "delivery_id").where("date >= start_date AND date < end_date")
         kept = in_universe(first_arrivals(wanted, _SERIES), self.universe).repartition("ticker")
         by_delivery = "PARTITION BY ticker, date ORDER BY delivery_id"
-        cleaned = repair(kept, self.profile.cleaning, _SERIES)
-        stored_columns = [name for name in cleaned.columns if name in self.profile.schema.names]
-        placed = cleaned.selectExpr(
-            "delivery_id",
-            "copies",
-            *stored_columns,
-            f"lag(delivery_id) OVER ({by_delivery}) IS NULL AS is_first",
-            f"lead(delivery_id) OVER ({by_delivery}) IS NULL AS is_last",
+        last_loads = (
+            repair(kept, self.profile.cleaning, _SERIES)
+            .selectExpr(
+                "*",
+                f"collect_list(struct(delivery_id, copies)) OVER ({by_delivery}) AS loads",
+                f"lead(delivery_id) OVER ({by_delivery}) IS NULL AS is_last",
+            )
+            .where("is_last")
         )
-        with cached(placed) as loads:
-            table_rows = table.read().count()
-            totals = _totals_per_delivery(received, loads, table.read_periods_of(loads))
-            table.upsert(storage_columns(loads.where("is_last"), self.profile.schema))
+        before = table.read()
+        table_rows = before.count()
+        totals = _totals_per_delivery(received, table.upsert(last_loads, notes=["loads"]), before)
         counted = []
         for run in runs:
             n_received, n_wanted, n_kept, n_new = totals.get(run.delivery_id, (0, 0, 0, 0))
@@ -104,12 +102,14 @@ class CatchUp:
         }
 
 
-def _totals_per_delivery(received: DataFrame, loads: DataFrame, stored: DataFrame) -> dict[int, list[int]]:
+def _totals_per_delivery(received: DataFrame, written: DataFrame, before: DataFrame) -> dict[int, list[int]]:
     """Per delivery: the rows received, those wanted, their distinct keys, and the keys that are new to the table."""
+    (first_date,) = written.selectExpr("min(date)").first()
+    new_keys = written.join(before.where(F.col("date") >= first_date), list(KEY), "left_anti")
     parts = [
         received.selectExpr("delivery_id", "1 AS received"),
-        loads.selectExpr("delivery_id", "copies AS wanted", "1 AS kept"),
-        loads.where("is_first").join(stored, list(KEY), "left_anti").selectExpr("delivery_id", "1 AS new"),
+        written.selectExpr("inline(loads) AS (delivery_id, wanted)", "1 AS kept"),
+        new_keys.selectExpr("loads[0].delivery_id AS delivery_id", "1 AS new"),
     ]
     totals = stack(parts).groupBy("delivery_id").sum("received", "wanted", "kept", "new").fillna(0)
     return {delivery_id: counts for delivery_id, *counts in totals.collect()}

@@ -10,17 +10,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from barwarden.clock import Clock, DateRange
-from barwarden.operators.cleaning import clean_bars, storable
-from barwarden.operators.cleaning_findings import cleaning_report
+from barwarden.operators.cleaning import repair, stamp_load_time
+from barwarden.operators.cleaning_findings import FINDINGS, count_findings, with_findings
 from barwarden.operators.deduplication import first_arrivals
 from barwarden.operators.quality import quality_report
-from barwarden.operators.selection import stack
+from barwarden.operators.selection import in_universe, stack
 from barwarden.plans.table_audit import TableAudit, audit_table
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import SHIPPED, Profile
 from barwarden.sources.base import BarSource, Extract
 from barwarden.storage.tables import KeyedTable
-from barwarden.storage.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -61,7 +60,7 @@ class DailyJob:
         """Only extract, clean and upsert."""
         with self.warehouse.audit_trail.recording("load", self.clock) as run, run.stage("load"):
             self.table.create()
-            self.table.upsert(clean_bars(self._extract().bars, self.clock, self.profile))
+            self.table.upsert(self._repaired(self.kept_bars(self._extract())))
 
     def run(self) -> RunResult:
         """Load, report what cleaning found, and grade the table as it then stands."""
@@ -70,13 +69,11 @@ class DailyJob:
                 self.table.create()
                 extract = self._extract()
                 statuses = None if extract.statuses is None else self._keep("fetch_statuses", extract.statuses)
-            needed = {*self.profile.schema.names, "copies"}
-            arrivals = first_arrivals(extract.bars)
-            with cached(arrivals.select(*(name for name in arrivals.columns if name in needed))) as kept:
-                with run.stage("clean"):
-                    cleaning = self._keep("cleaning", cleaning_report(kept, self.universe, self.profile.cleaning))
-                with run.stage("load"):
-                    self.table.upsert(storable(kept, self.clock, self.profile))
+            with run.stage("load"):
+                marked = with_findings(self.kept_bars(extract), self.profile.cleaning)
+                loaded = self.table.upsert(self._repaired(marked), notes=FINDINGS)
+            with run.stage("cleaning_report"):
+                cleaning = self._keep("cleaning", count_findings(loaded, self.universe))
             with run.stage("grade"):
                 quality = self.grade()
                 run.counts = _run_counts(cleaning, quality)
@@ -111,6 +108,13 @@ class DailyJob:
             return RunResult(audit=self.audit(), error=error)
         return replace(result, audit=result.audit or self.audit())
 
+    def kept_bars(self, extract: Extract) -> DataFrame:
+        """The first arrival of each of the universe's keys."""
+        return in_universe(first_arrivals(extract.bars), self.universe)
+
+    def _repaired(self, kept: DataFrame) -> DataFrame:
+        return stamp_load_time(repair(kept, self.profile.cleaning), self.clock)
+
     def _extract(self) -> Extract:
         dates = self.dates or self.profile.dates(self.clock.as_of)
         return self.source.extract(self.universe, dates, self.profile.retry)

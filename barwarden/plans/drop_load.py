@@ -17,15 +17,11 @@ LANDING_ORDER = ("landed_at", "file_name")
 _FILE = ("file_name", "landed_at", "ticker")
 
 
-def cleaned_per_file(lines: DataFrame, universe: DataFrame, clock: Clock, profile: Profile = SHIPPED) -> DataFrame:
-    """The storable bars that each file holds for the universe. No value is filled from another file."""
+def landed_bars(lines: DataFrame, universe: DataFrame, clock: Clock, profile: Profile = SHIPPED) -> DataFrame:
+    """Each of the universe's keys as the file that landed last has it; the file name breaks ties."""
     kept = first_arrivals(in_range(accepted_bars(lines), profile.dates(clock.as_of)), _FILE, "line_no")
-    return stamp_load_time(repair(in_universe(kept, universe), profile.cleaning, ["file_name"]), clock)
-
-
-def from_last_file(cleaned: DataFrame) -> DataFrame:
-    """Each key's whole row from the file that landed last; the file name breaks ties."""
-    return keep_last(cleaned, KEY, f"struct({', '.join(LANDING_ORDER)})")
+    last = keep_last(repair(kept, profile.cleaning, _FILE), KEY, f"struct({', '.join(LANDING_ORDER)})")
+    return stamp_load_time(in_universe(last, universe), clock)
 
 
 def quarantine(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -43,6 +39,6 @@ def load_drops(
     with warehouse.audit_trail.recording("drop_folder", clock) as run:
         lines = parse_lines(files)
         with run.stage("load"):
-            warehouse.bars(profile.schema).upsert(from_last_file(cleaned_per_file(lines, universe, clock, profile)))
+            warehouse.bars(profile.schema).upsert(landed_bars(lines, universe, clock, profile))
         with run.stage("quarantine"):
             return quarantine(lines, warehouse)

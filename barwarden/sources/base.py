@@ -21,4 +21,7 @@ class BarSource(Protocol):
     """Anything that can deliver the raw bars of a universe for a range of dates."""
 
     def extract(self, universe: DataFrame, dates: DateRange, retry: RetryPolicy) -> Extract:
-        """The bars of the universe's tickers within ``dates``."""
+        """The bars within ``dates`` of at least the universe's tickers.
+
+        Jobs drop other tickers after deduplicating, when an often repeated ticker can no longer swamp the join.
+        """

@@ -20,6 +20,7 @@ _IS_CSV = "endswith(file_name, '.csv')"
 _IS_JSON = "endswith(file_name, '.jsonl')"
 _BYTE_ORDER_MARK = "\ufeff"
 _LINE_END = "\r?\n"
+_CHUNK_LINES = 2048
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NAMES_COLLIDE = "array_size(array_distinct(names)) < array_size(names)"
 
@@ -145,12 +146,17 @@ def _header_cells() -> Column:
 
 
 def _numbered_lines(files: DataFrame) -> DataFrame:
-    """The non-empty lines of each file, or one null line if it has a ``file_reason``."""
+    """The non-empty lines of each file, or one null line if it has a ``file_reason``.
+
+    Parsing a line costs far more than moving it, so the lines are dealt out in chunks and no large file stays in
+    one task.
+    """
     lines = F.when(F.isnull("file_reason"), F.split(_text(), _LINE_END))
     return (
         files.select("*", F.posexplode_outer(lines).alias("position", "line_text"))
         .where("NOT line_text <=> ''")
         .selectExpr("*", "coalesce(position + 1L, 0) AS line_no")
+        .repartition("file_name", F.expr(f"line_no DIV {_CHUNK_LINES}"))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barwarden.clock import DateRange
 from barwarden.functions.dates import leading_date
 from barwarden.functions.text import ticker_of_file
-from barwarden.operators.selection import in_range, in_universe
+from barwarden.operators.selection import in_range
 from barwarden.operators.updates import parse_numbers
 from barwarden.profiles import RetryPolicy
 from barwarden.schemas import KEY, RAW_BARS, RAW_VALUES
@@ -35,9 +35,8 @@ class FileSource:
     file_format: str = "parquet"
 
     def extract(self, universe: DataFrame, dates: DateRange, retry: RetryPolicy | None = None) -> Extract:
-        """The bars of the universe's tickers within ``dates``."""
-        raw = read_bar_files(universe.sparkSession, self.path, self.file_format)
-        return Extract(in_universe(in_range(raw, dates), universe))
+        """The bars of all tickers within ``dates``."""
+        return Extract(in_range(read_bar_files(universe.sparkSession, self.path, self.file_format), dates))
 
 
 def read_bar_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:

@@ -61,6 +61,10 @@ class Layout:
         day = F.col(self.time_column).cast("date")
         return (day if self.grain == Grain.DAY else F.trunc(day, self.grain.value)).cast("string")
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled by period where periods are so many that each task would write small files into all."""
+        return rows if self.grain == Grain.YEAR else rows.withColumn(_PERIOD, self.period()).hint("rebalance", _PERIOD)
+
 
 class KeyedTable:
     """A table with at most one row per key.
@@ -117,23 +121,28 @@ class KeyedTable:
             folders = {period: folders[period] for (period,) in wanted if period in folders}
         return self._scan(folders.values(), self.layout.schema)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
         """Add new keys and replace the whole row of stored ones. ``rows`` must not repeat a key.
 
         Rows with a null in the key are rejected. The batch is computed once, straight into the new version. The
         stored rows of the periods it touched then follow, less the keys that are already there.
+
+        Returns the batch as written, so that reporting on it need not compute it again. ``notes`` names further
+        columns of ``rows`` to carry along for that purpose; they do not become part of the table.
         """
         versions = published_versions(self._root)
         layout, current = self._stored_layout(versions), self._current(versions)
+        noted = widened(layout.schema, StructType([rows.schema[name] for name in notes]))
         draft = Draft(self._root, versions)
-        self.write_files(rows.dropna(subset=list(layout.key)), draft.folder, layout)
+        self.write_files(layout.gathered(rows.dropna(subset=layout.key)), draft.folder, replace(layout, schema=noted))
         written = _period_folders(draft.folder)
-        if touched := sorted(written.keys() & current.keys()):
-            new_keys = self._scan((written[period] for period in touched), layout.schema).select(*layout.key)
-            stored = self._scan((current[period] for period in touched), layout.schema)
-            self.write_files(stored.join(new_keys, list(layout.key), "left_anti"), draft.folder, layout)
+        batch = self._scan(written.values(), noted)
+        if touched := [current[period] for period in written if period in current]:
+            remaining = self._scan(touched, layout.schema).join(batch, list(layout.key), "left_anti")
+            self.write_files(layout.gathered(remaining), draft.folder, layout)
         if written or not versions:
             self._publish(draft, layout)
+        return batch
 
     def replace_periods(self, rows: DataFrame, periods: Iterable[str] = ()) -> None:
         """Make ``rows`` the whole content of their periods and of ``periods``, which may so become empty."""
@@ -155,9 +164,6 @@ class KeyedTable:
                 for field in layout.schema
             )
         ).withColumn(_PERIOD, layout.period())
-        if layout.grain != Grain.YEAR:
-            # Every task would otherwise write a small file into each of many periods.
-            typed = typed.hint("rebalance", _PERIOD)
         typed.sortWithinPartitions(_PERIOD, *layout.key).write.parquet(folder.path, "append", partitionBy=_PERIOD)
 
     def obsolete_folders(self) -> list[str]:

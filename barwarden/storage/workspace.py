@@ -3,8 +3,6 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,12 +40,3 @@ def materialise(frame: DataFrame, label: str) -> DataFrame:
     path = new_folder(frame.sparkSession, label).path
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """``frame`` persisted for the enclosed block. It keeps its lineage, so lost blocks are computed again."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwarden.clock import Clock
+from barwarden.functions.text import ticker_of_file
 from barwarden.operators.deduplication import superseding
-from barwarden.operators.selection import stack
-from barwarden.plans.drop_load import LANDING_ORDER, cleaned_per_file, from_last_file
+from barwarden.operators.selection import distinct_tickers, stack
+from barwarden.plans.drop_load import LANDING_ORDER, landed_bars
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import SHIPPED, Profile
 from barwarden.schemas import KEY, LONG, STRING, TIMESTAMP, schema_of, widened
@@ -43,29 +44,30 @@ class DropWatcher:
     def apply(self, files: DataFrame) -> None:
         """Load one batch of files. A file that is seen late does not displace one that landed after it."""
         lines = materialise(parse_lines(files).drop("line_text"), "lines")
-        cleaned = materialise(cleaned_per_file(lines, self.universe, self.clock, self.profile), "cleaned")
-        stored = self._table.read_periods_of(cleaned)
-        self._table.upsert(superseding(from_last_file(cleaned), stored, KEY, LANDING_ORDER))
-        events = [
-            files.select(*LANDING_ORDER),
-            lines.selectExpr(*LANDING_ORDER, "reason IS NULL AS was_read"),
-            cleaned.selectExpr(*LANDING_ORDER, "true AS was_loaded"),
-        ]
-        self._ledger.upsert(
-            stack(events)
-            .groupBy(*LANDING_ORDER)
-            .agg(
-                F.expr("count_if(was_read) AS rows_read"),
-                F.expr("count_if(NOT was_read) AS rows_rejected"),
-                F.expr("count_if(was_loaded) AS rows_loaded"),
-            )
-        )
+        bars = landed_bars(lines, self.universe, self.clock, self.profile)
+        self._table.upsert(superseding(bars, self._table.read_periods_of(lines), KEY, LANDING_ORDER))
+        self._ledger.upsert(self._contributions(files, lines))
 
     def ledger(self) -> DataFrame:
         """Per file: the rows read, rejected and loaded, and how many of those no later file has replaced."""
         current = self._table.read().groupBy(*LANDING_ORDER).agg(F.expr("count(*) AS rows_current"))
         return self._ledger.read().join(current, _FILE.names, "left").fillna(0)
 
+    def _contributions(self, files: DataFrame, lines: DataFrame) -> DataFrame:
+        dates = self.profile.dates(self.clock.as_of)
+        loadable = f"was_read AND date >= DATE '{dates.start}' AND date < DATE '{dates.end}'"
+        return (
+            stack([files.select(*LANDING_ORDER), lines.selectExpr(*LANDING_ORDER, "date", "reason IS NULL AS was_read")])
+            .groupBy(*LANDING_ORDER, ticker_of_file("file_name").alias("ticker"))
+            .agg(
+                F.expr("count_if(was_read) AS rows_read"),
+                F.expr("count_if(NOT was_read) AS rows_rejected"),
+                F.expr(f"count(DISTINCT IF({loadable}, date, NULL)) AS n_dates"),
+            )
+            .join(distinct_tickers(self.universe).selectExpr("ticker", "true AS is_wanted"), "ticker", "left")
+            .selectExpr("*", "IF(is_wanted, n_dates, 0) AS rows_loaded")
+        )
+
     @property
     def _table(self) -> KeyedTable:
         return self.warehouse.bars(widened(self.profile.schema, _FILE))

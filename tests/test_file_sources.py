@@ -1,5 +1,6 @@
 """Bulk files and landing folders on a real file system. All file contents are made up, the damaged ones too."""
 
+import json
 import os
 from datetime import UTC, date, datetime
 
@@ -8,6 +9,7 @@ import pytest
 from barwarden.clock import DateRange
 from barwarden.operators.cleaning import clean_bars
 from barwarden.operators.selection import universe_of
+from barwarden.plans.daily import DailyJob
 from barwarden.plans.drop_load import load_drops
 from barwarden.sources import drops
 from barwarden.sources.files import FileSource, read_bar_files
@@ -28,11 +30,13 @@ def test_bulk_csv_gets_normal_names_types_and_its_files_order(spark, tmp_path):
     assert cleaned.select("ticker", "close", "volume").collect() == [("^A B+", 10, 12), ("^A B+", 10, 0)]
 
 
-def test_bulk_json_is_cut_to_universe_and_dates(spark, tmp_path):
-    lines = [("A", "07", "1.5"), ("A", "08", "2"), ("B", "07", '"3"')]
-    land(tmp_path, "all.json", "\n".join('{"Ticker":"%s","Date":"2024-03-%s","Close":%s}' % line for line in lines))
-    dates = DateRange(date(2024, 3, 7), date(2024, 3, 8))
-    assert column(FileSource(str(tmp_path), "json").extract(universe_of(spark, ["A"]), dates).bars, "close") == [1.5]
+def test_bulk_json_is_cut_to_universe_and_dates(spark, tmp_path, warehouse):
+    bars = [("A", "2024-03-07", 1.5), ("A", "2024-03-08", 2), ("B", "2024-03-07", "3")]
+    lines = (json.dumps({"Ticker": ticker, "Date": day, "Close": close}) for ticker, day, close in bars)
+    land(tmp_path, "all.json", "\n".join(lines))
+    source, dates = FileSource(str(tmp_path / "all.json"), "json"), DateRange(date(2024, 3, 7), date(2024, 3, 8))
+    DailyJob(source, universe_of(spark, ["A"]), warehouse, CLOCK, dates=dates).load()
+    assert column(warehouse.bars().read(), "close") == [1.5]
 
 
 def test_parquet_without_an_arrival_order_keeps_its_first_row(spark, tmp_path):

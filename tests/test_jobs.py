@@ -44,7 +44,7 @@ def test_run_grades_the_table_and_records_itself(spark, job):
     (run,) = job.warehouse.audit_trail.read().collect()
     assert (run.run_no, run.status, run.started_at, run.error) == (1, "ok", CLOCK.now, None)
     assert (run.tickers_requested, run.tickers_loaded, run.rows_loaded, run.tickers_passed) == (3, 2, 5, 2)
-    assert {"extract", "clean", "load", "grade"} <= run.stage_seconds.keys()
+    assert {"extract", "load", "cleaning_report", "grade"} <= run.stage_seconds.keys()
     assert run.seconds >= sum(run.stage_seconds.values())
 
 
