@@ -14,8 +14,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from barwarden.clock import Clock
+from barwarden.functions.sessions import ExchangeCalendar
 from barwarden.operators import browsing
 from barwarden.operators.selection import universe_of
+from barwarden.plans.backfill import backfill
 from barwarden.plans.catch_up import CatchUp
 from barwarden.plans.daily import DailyJob, RunResult, grade_table
 from barwarden.plans.drop_load import load_drops
@@ -23,7 +25,7 @@ from barwarden.plans.publication import publish_trusted
 from barwarden.plans.table_audit import TableAudit, audit_table
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import PROFILES, Profile
-from barwarden.schemas import BAR_UPDATES, DELIVERIES, RAW_BARS, UNIVERSE
+from barwarden.schemas import BAR_UPDATES, DELIVERIES, HOLIDAYS, RAW_BARS, UNIVERSE
 from barwarden.session import build_session
 from barwarden.sources import drops
 from barwarden.sources.files import FILE_FORMATS, FileSource
@@ -100,6 +102,16 @@ def start(call: Invocation) -> int:
     return _show_result(call.spark, call.job.start_up())
 
 
+def fill_gaps(call: Invocation) -> int:
+    """Load only the trading sessions for which the table has no close."""
+    calendar = ExchangeCalendar()
+    if call.args.holidays:
+        calendar = ExchangeCalendar.from_holidays(call.spark.read.schema(HOLIDAYS).parquet(call.args.holidays))
+    recovered, missing = backfill(call.job, calendar).selectExpr("sum(n_recovered)", "sum(n_sessions)").first()
+    print(f"{recovered or 0} of {missing or 0} missing sessions recovered.")
+    return OK
+
+
 def catch_up(call: Invocation) -> int:
     """Make one run for each delivery that has not been loaded yet."""
     raw = call.spark.read.schema(RAW_BARS).parquet(call.args.input)
@@ -147,6 +159,13 @@ def audit(call: Invocation) -> int:
     return _show_audit(call.spark, audit_table(call.spark, call.table.location, call.clock.as_of))
 
 
+def runs(call: Invocation) -> int:
+    """Show the latest runs with their outcome and the seconds of each stage."""
+    trail = call.warehouse.audit_trail.read().orderBy("run_no", ascending=False)
+    trail.select("run_no", "job", "started_at", "status", "rows_loaded", "stage_seconds", "error").show(truncate=False)
+    return OK
+
+
 def publish(call: Invocation) -> int:
     """Publish the bars of the tickers that pass, and print the folder that holds them."""
     print(publish_trusted(call.table.read(), call.universe, call.warehouse, call.clock, call.profile.quality).path)
@@ -198,7 +217,9 @@ def build_parser() -> argparse.ArgumentParser:
             universe.add_argument("--tickers", nargs="+")
         return sub
 
-    for sub in (command(run), command(start)):
+    gap_filler = command(fill_gaps)
+    gap_filler.add_argument("--holidays", help="Parquet table with a holiday_date column")
+    for sub in (command(run), command(start), gap_filler):
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--input", help="files of raw bars")
         source.add_argument("--download", metavar="MODULE:FUNCTION", help="function of (ticker, start, end, interval)")
@@ -216,6 +237,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(grade)
     command(publish)
     command(audit, needs_universe=False)
+    command(runs, needs_universe=False)
     sub = command(browse, needs_universe=False)
     sub.add_argument("--tickers", nargs="+", required=True)
     sub.add_argument("--rows", type=int, default=30, help="most rows to show")

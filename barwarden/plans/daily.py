@@ -56,22 +56,27 @@ class DailyJob:
         """The bar table with the profile's columns."""
         return self.warehouse.bars(self.profile.schema)
 
+    @property
+    def load_dates(self) -> DateRange:
+        """The dates that the job loads."""
+        return self.dates or self.profile.dates(self.clock.as_of)
+
     def load(self) -> None:
         """Only extract, clean and upsert."""
         with self.warehouse.audit_trail.recording("load", self.clock) as run, run.stage("load"):
             self.table.create()
-            self.table.upsert(self._repaired(self.kept_bars(self._extract())))
+            self.table.upsert(self.repaired(self.kept_bars(self.extract())))
 
     def run(self) -> RunResult:
         """Load, report what cleaning found, and grade the table as it then stands."""
         with self.warehouse.audit_trail.recording("daily", self.clock) as run:
             with run.stage("extract"):
                 self.table.create()
-                extract = self._extract()
+                extract = self.extract()
                 statuses = None if extract.statuses is None else self._keep("fetch_statuses", extract.statuses)
             with run.stage("load"):
                 marked = with_findings(self.kept_bars(extract), self.profile.cleaning)
-                loaded = self.table.upsert(self._repaired(marked), notes=FINDINGS)
+                loaded = self.table.upsert(self.repaired(marked), notes=FINDINGS)
             with run.stage("cleaning_report"):
                 cleaning = self._keep("cleaning", count_findings(loaded, self.universe))
             with run.stage("grade"):
@@ -108,17 +113,18 @@ class DailyJob:
             return RunResult(audit=self.audit(), error=error)
         return replace(result, audit=result.audit or self.audit())
 
+    def extract(self) -> Extract:
+        """Ask the source for the universe's bars."""
+        return self.source.extract(self.universe, self.load_dates, self.profile.retry)
+
     def kept_bars(self, extract: Extract) -> DataFrame:
         """The first arrival of each of the universe's keys."""
         return in_universe(first_arrivals(extract.bars), self.universe)
 
-    def _repaired(self, kept: DataFrame) -> DataFrame:
+    def repaired(self, kept: DataFrame) -> DataFrame:
+        """The kept bars ready to be stored."""
         return stamp_load_time(repair(kept, self.profile.cleaning), self.clock)
 
-    def _extract(self) -> Extract:
-        dates = self.dates or self.profile.dates(self.clock.as_of)
-        return self.source.extract(self.universe, dates, self.profile.retry)
-
     def _keep(self, name: str, report: DataFrame) -> DataFrame:
         return self.warehouse.keep_report(name, report, self.clock.as_of)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwarden.operators import anomalies, statistics
 from barwarden.operators.close_classifier import classify_moves
 from barwarden.operators.mirrors import mirrored_groups
+from barwarden.operators.triage import explain_moves
 from barwarden.sources.dataset import Dataset
 
 HOLD_OUT_FROM = date(2023, 10, 1)
@@ -32,6 +33,12 @@ def volatility_scaled_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.volatility_alerts(Dataset(spark, data_dir)["stored_bars"])
 
 
+def extreme_move_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extreme move in the stored closes with its likely cause, such as a split or a one-day spike."""
+    data = Dataset(spark, data_dir)
+    return explain_moves(data["stored_bars"], data["raw_bars"])
+
+
 def mirrored_ticker_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of symbols that hold the same instrument's bars."""
     return mirrored_groups(Dataset(spark, data_dir)["stored_bars"])

@@ -1,6 +1,7 @@
 """The results of ``queries.anomalies`` in DuckDB SQL, as far as they are exact."""
 
-from barwarden.queries.common_sql import BY_DATE, PRICES, STORED_KNOWN
+from barwarden.queries.cleaning_sql import returns_of
+from barwarden.queries.common_sql import BY_DATE, LATEST_DELIVERIES, PRICES, STORED_KNOWN
 
 _USABLE = f"""(
     SELECT ticker, date, close, row_number() OVER w - 1 AS position, date - lag(date) OVER w AS gap_days,
@@ -50,6 +51,23 @@ WITH RECURSIVE passes AS (
           QUALIFY count(*) OVER whole >= 20 AND stddev_samp(log_return) OVER whole >= 1e-12))
 SELECT ticker, date, log_return, round_no, z_score FROM passes WHERE abs(z_score) > 4"""
 
+EXTREME_MOVE_CAUSES = f"""
+WITH sent AS {LATEST_DELIVERIES},
+moves AS (
+    SELECT *, lag(close, 2) OVER {BY_DATE} AS close_before
+    FROM {returns_of(f"(SELECT * FROM {STORED_KNOWN} WHERE close IS NOT NULL)")})
+SELECT move.ticker, move.date, previous_date, previous_close, move.close, daily_return,
+       CASE WHEN move.close <= 0 OR previous_close <= 0 THEN 'invalid_price'
+            WHEN abs(move.close * this.stock_splits / previous_close - 1) <= 0.2 THEN 'split'
+            WHEN abs(this.close / prior.close - 1) <= 0.2 THEN 'restated'
+            WHEN abs(next_close / previous_close - 1) <= 0.2 THEN 'spike'
+            WHEN abs(move.close / close_before - 1) <= 0.2 THEN 'rebound'
+            WHEN move.date - previous_date > 30 THEN 'long_gap' ELSE 'unexplained' END AS cause
+FROM moves move
+LEFT JOIN sent this ON this.ticker = move.ticker AND this.date = move.date
+LEFT JOIN sent prior ON prior.ticker = move.ticker AND prior.date = previous_date
+WHERE abs(daily_return) >= 0.5"""
+
 MIRRORED_TICKER_GROUPS = f"""
 WITH RECURSIVE links AS (
     SELECT one.ticker, other.ticker AS partner

@@ -7,9 +7,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barwarden.clock import Clock
+from barwarden.functions.sessions import ExchangeCalendar
 from barwarden.operators.coverage import ticker_spans
 from barwarden.operators.selection import stack_labelled
 from barwarden.plans.audit_trail import RUN_COUNTS
+from barwarden.plans.backfill import backfill
 from barwarden.plans.catch_up import CatchUp
 from barwarden.plans.daily import DailyJob
 from barwarden.plans.drop_load import load_drops
@@ -137,3 +139,9 @@ def drop_folder_load(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT
     data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
     load_drops(data["drop_files"], data["universe"], warehouse, clock)
     return warehouse.bars().read()
+
+
+def backfill_gaps(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """Load from the raw bars only the sessions that the stored bars lack, and return what each gap recovered."""
+    data = Dataset(spark, data_dir)
+    return backfill(raw_bars_job(data, clock), ExchangeCalendar.from_holidays(data["holidays"]))

@@ -1,5 +1,6 @@
 """The results of ``queries.jobs`` in DuckDB SQL."""
 
+from barwarden.queries.calendars_sql import REFETCH_PLAN
 from barwarden.queries.common_sql import (
     IN_HISTORY,
     IN_LOOKBACK,
@@ -84,3 +85,11 @@ LOADED_PER_FILE = f"""(
     FROM {cleaned(_FIRST_LINES, "(PARTITION BY file_name ORDER BY date)", ", file_name, landed_at")})"""
 
 DROP_FOLDER_LOAD = f"SELECT * EXCLUDE (file_name, landed_at, is_current) FROM {LOADED_PER_FILE} WHERE is_current"
+
+BACKFILL_GAPS = f"""
+SELECT gap.*, count(sent.date) AS n_recovered
+FROM ({REFETCH_PLAN}) gap
+LEFT JOIN (SELECT * FROM {one_per_key()}
+           WHERE close IS NOT NULL AND isodow(date) <= 5 AND date NOT IN (SELECT holiday_date FROM holidays)) sent
+  ON sent.ticker = gap.ticker AND sent.date >= start_date AND sent.date < end_date
+GROUP BY ALL"""

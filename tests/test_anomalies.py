@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barwarden.operators import anomalies
 from barwarden.operators.close_classifier import UNTRAINED_MODEL, classify_moves
 from barwarden.operators.statistics import delivery_profile, market_model, return_quantiles
+from barwarden.operators.triage import explain_moves
 from barwarden.queries.anomalies import HOLD_OUT_FROM
 from barwarden.sources.dataset import Dataset
 from tests.frames import column, frame, history, raw_frame, weekdays
@@ -92,6 +93,15 @@ def test_sigma_clipping_matches_a_loop(spark):
     assert max(row.round_no for row in outliers) > 2
 
 
+def test_extreme_moves_get_the_first_cause_that_applies(spark):
+    closes = {"A": [10, 0], "B": [100, 33], "C": [10, 30], "D": [10, 30, None, 11], "F": [10, 30]}
+    stored = [bar for ticker, values in closes.items() for bar in history(ticker, values)]
+    stored += history("E", [10], date(2023, 1, 6)) + history("E", [30])
+    raw = history("B", [33], stock_splits=3) + history("C", [29, 30]) + history("F", [10, 30], stock_splits=0)
+    causes = column(explain_moves(frame(spark, stored), raw_frame(spark, raw)), "cause")
+    assert causes == ["invalid_price", "split", "restated", "spike", "rebound", "long_gap", "unexplained"]
+
+
 def test_market_model_recovers_exact_lines(spark):
     rng = random.Random(5)
     market = [rng.gauss(0, 0.01) for _ in range(40)]

@@ -64,3 +64,11 @@ def test_catch_up(spark, warehouse, raw, tmp_path):
     frame(spark, [{"delivery_id": 1, "as_of": CLOCK.as_of, "started_at": CLOCK.now}], DELIVERIES).write.parquet(deliveries)
     assert call(warehouse, "catch-up", "--input", raw, "--deliveries", deliveries, "--tickers", "GOOD") == cli.OK
     assert column(warehouse.bars().read(), "close") == [10, 11]
+
+
+def test_gaps_are_filled_and_the_run_is_listed(spark, warehouse, raw, capsys):
+    warehouse.bars().upsert(frame(spark, history("GOOD", [None, None, 9])))
+    assert call(warehouse, "fill-gaps", "--input", raw, "--tickers", "GOOD") == cli.OK
+    assert "1 of 2 missing sessions recovered." in capsys.readouterr().out
+    assert call(warehouse, "runs") == cli.OK
+    assert "backfill" in capsys.readouterr().out

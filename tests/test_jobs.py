@@ -9,7 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from barwarden.clock import DateRange
+from barwarden.functions.sessions import ExchangeCalendar
 from barwarden.operators.selection import universe_of
+from barwarden.plans.backfill import backfill
 from barwarden.plans.catch_up import CatchUp
 from barwarden.plans.daily import DailyJob
 from barwarden.plans.publication import publish_trusted, record_verdicts
@@ -90,6 +92,13 @@ def test_start_up_loads_once_and_then_only_checks(job):
     assert set(job.table.read().inputFiles()) == files
 
 
+def test_backfill_adds_missing_sessions_and_replaces_no_close(spark, job):
+    job.table.upsert(frame(spark, history("GOOD", [7, 7, None], date(2024, 3, 7))))
+    gaps = backfill(replace(job, universe=universe_of(spark, ["GOOD"])), ExchangeCalendar())
+    assert gaps.collect() == [("GOOD", date(2024, 3, 7), date(2024, 3, 9), 2, 1)]
+    assert column(job.table.read(), "close") == [7, 7, None, 11]
+
+
 def test_audit_finds_tables_by_name_and_survives_unreadable_ones(spark, tmp_path, warehouse):
     frame(spark, history("A", [1, None])).createOrReplaceTempView("named_bars")
     assert audit_table(spark, "named_bars", FRIDAY).passed

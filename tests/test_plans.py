@@ -6,8 +6,11 @@ from datetime import date
 import pytest
 
 from barwarden.operators.browsing import browse
+from barwarden.plans.daily import DailyJob
 from barwarden.queries import anomalies, browsing, calendars, cleaning, extraction, integrity, quality
 from barwarden.sources.dataset import Dataset
+from barwarden.sources.files import FileSource
+from tests.frames import CLOCK
 
 
 @pytest.fixture
@@ -52,6 +55,16 @@ def test_repeats_are_combined_before_the_first_shuffle(plan_of):
     assert "HashAggregate" in plan.rpartition("Exchange")[2]
 
 
+def test_daily_job_combines_repeats_before_it_joins_the_universe(plan_of, warehouse):
+    def kept_bars(spark, data_dir):
+        data = Dataset(spark, data_dir)
+        job = DailyJob(FileSource(data.path("raw_bars")), data["universe"], warehouse, CLOCK)
+        return job.kept_bars(job.extract())
+
+    down_to_raw_scan = plan_of(kept_bars).partition("raw_bars.parquet")[0]
+    assert "HashAggregate" in down_to_raw_scan.rpartition("Exchange")[2]
+
+
 def test_only_the_needed_columns_are_read(plan_of):
     assert "struct<ingest_seq:bigint,ticker:string,date:date,volume:double>" in plan_of(cleaning.flag_low_volume)
     assert "struct<ticker:string,date:date,close:double,volume:bigint>" in plan_of(quality.quality_report)
