@@ -191,9 +191,15 @@ def restore(call: Invocation) -> int:
     return OK
 
 
+def register(call: Invocation) -> int:
+    """Show the bar table as it is now under a name in Spark's catalog."""
+    call.table.register(call.args.name)
+    return OK
+
+
 def obsolete(call: Invocation) -> int:
-    """Print the bar table's folders that a retention job may delete."""
-    for path in call.table.obsolete_folders():
+    """Print the folders that a retention job may delete."""
+    for path in call.warehouse.obsolete_folders():
         print(path)
     return OK
 
@@ -243,6 +249,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--rows", type=int, default=30, help="most rows to show")
     for sub in (command(backup, needs_universe=False), command(restore, needs_universe=False)):
         sub.add_argument("--folder", required=True, help="backup folder")
+    command(register, needs_universe=False).add_argument("--name", required=True, help="name of the catalog table")
     command(obsolete, needs_universe=False)
     return parser
 

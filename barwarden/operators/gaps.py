@@ -160,4 +160,5 @@ def refetch_plan(bars: DataFrame, universe: DataFrame, calendar: ExchangeCalenda
 
 def planned_sessions(plan: DataFrame, calendar: ExchangeCalendar) -> DataFrame:
     """The rows of ``refetch_plan`` once for each ``date`` that is a session of their range."""
-    return plan.selectExpr("*", "explode(sequence(start_date, end_date - 1)) AS date").where(calendar.is_session("date"))
+    days = plan.selectExpr("*", "explode(sequence(start_date, end_date - 1)) AS date")
+    return days.where(calendar.is_session("date"))

@@ -54,11 +54,11 @@ def mirrored_groups(
 
 
 def _shared_holdings(bars: DataFrame) -> DataFrame:
-    """One row per ticker and bar that it shares, with the bar's id, number of holders and lowest holder."""
+    """One row per ticker and bar that it shares, with the bar's id, number of holders and lowest hash of a holder."""
     comparable = bars.where("volume > 0").dropna(subset=_BAR)
     shared = (
         comparable.groupBy(*_BAR)
-        .agg(F.expr("count(*) AS holders"), F.expr("min(ticker) AS first_holder"))
+        .agg(F.expr("count(*) AS holders"), F.expr("min(xxhash64(ticker)) AS first_holder"))
         .where("holders > 1")
         .withColumn("bar_id", F.monotonically_increasing_id())
     )

@@ -44,7 +44,8 @@ class CatchUp:
         """Make the runs after the last one that succeeded, and return their counts, which are null if they failed."""
         self.warehouse.bars(self.profile.schema).create()
         trail = self.warehouse.audit_trail
-        last_run, last_done = trail.read().selectExpr("max(run_no)", "max(IF(status = 'ok', delivery_id, NULL))").first()
+        progress = trail.read().selectExpr("max(run_no)", "max(delivery_id) FILTER (WHERE status = 'ok')")
+        last_run, last_done = progress.first()
         pending = deliveries if last_done is None else deliveries.where(F.col("delivery_id") > last_done)
         for group in batched(pending.orderBy("delivery_id").toLocalIterator(), self.runs_per_pass):
             self._attempt(group)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from barwarden.plans.audit_trail import AuditTrail
 from barwarden.schemas import BARS
 from barwarden.storage.folders import Folder
+from barwarden.storage.snapshots import obsolete_versions
 from barwarden.storage.tables import Grain, KeyedTable, Layout
 
 
@@ -46,3 +47,11 @@ class Warehouse:
         history = self.history(name, dated.schema)
         history.replace_periods(dated, [as_of.isoformat()])
         return history.read_periods([as_of.isoformat()]).drop("as_of")
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of all tables and snapshots that only reads begun before the last write still use."""
+        obsolete = []
+        for (name,) in Folder(self.spark, self.location).glob("*"):
+            table = KeyedTable(self.spark, self.folder(name).path)
+            obsolete += table.obsolete_folders() if table.exists() else obsolete_versions(self.folder(name))
+        return obsolete

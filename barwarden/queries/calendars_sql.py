@@ -37,7 +37,8 @@ WITH wanted AS (
           FROM {TICKERS} LEFT JOIN {spans_of("stored_bars")} USING (ticker))
     WHERE NOT {_IS_HOLIDAY})
 SELECT ticker, min(date) AS start_date, max(date) + 1 AS end_date, count(*) AS n_sessions
-FROM (SELECT *, session_no - row_number() OVER {BY_DATE} AS run FROM wanted ANTI JOIN {_WITH_CLOSE} USING (ticker, date))
+FROM (SELECT *, session_no - row_number() OVER {BY_DATE} AS run
+      FROM wanted ANTI JOIN {_WITH_CLOSE} USING (ticker, date))
 GROUP BY ticker, run"""
 
 WEEKDAY_ALIGNED_CLOSES = f"""
@@ -57,4 +58,5 @@ SELECT ingest_seq, ticker, date, {close_utc("date")} AS close_utc,
        {hours("close_utc", "received_at")} AS hours_after_close
 FROM raw_bars"""
 
-BUSINESS_DAY_COUNT = f"SELECT *, len({weekdays('first_date', 'last_date')}) AS n_weekdays FROM {spans_of('stored_bars')}"
+BUSINESS_DAY_COUNT = f"""
+SELECT *, len({weekdays("first_date", "last_date")}) AS n_weekdays FROM {spans_of("stored_bars")}"""

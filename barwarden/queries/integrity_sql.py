@@ -17,7 +17,8 @@ _NO_BARS = "(SELECT * FROM stored_bars WHERE false)"
 
 def spans_of(bars: str) -> str:
     """Each ticker's rows and first and last date."""
-    return f"(SELECT ticker, count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date FROM {bars} GROUP BY 1)"
+    return f"""(
+        SELECT ticker, count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date FROM {bars} GROUP BY 1)"""
 
 
 def counts_of(bars: str) -> str:
@@ -37,7 +38,7 @@ def _audit(name: str, bars: str, *further_checks: tuple[str, str, str]) -> str:
         ("unique_keys", "error", "duplicate_keys"),
         *further_checks,
     )
-    rows = " UNION ALL ".join(f"SELECT '{check}', '{severity}', {count} FROM counts" for check, severity, count in checks)
+    rows = " UNION ALL ".join(f"SELECT '{check}', '{level}', {count} FROM counts" for check, level, count in checks)
     return f"""(
         WITH counts AS {counts_of(bars)}, checks (check_name, severity, violations) AS ({rows})
         SELECT '{name}' AS table_name, *, violations = 0 AS passed
@@ -89,7 +90,8 @@ JOIN stored_bars USING (ticker)
 WHERE date BETWEEN first_date AND last_date GROUP BY ALL"""
 
 UNIVERSE_COVERAGE = f"""
-SELECT ticker, CASE WHEN {IN_UNIVERSE} THEN 'covered' ELSE 'not_requested' END AS coverage, n_rows, first_date, last_date
+SELECT ticker, CASE WHEN {IN_UNIVERSE} THEN 'covered' ELSE 'not_requested' END AS coverage,
+       n_rows, first_date, last_date
 FROM {spans_of("stored_bars")}
 UNION ALL SELECT ticker, 'no_data', 0, NULL, NULL FROM {TICKERS} ANTI JOIN stored_bars USING (ticker)"""
 

@@ -43,8 +43,10 @@ FROM (SELECT {REPORT} FROM {notebook_grades(upserted(_fetched(PERSISTENT_ATTEMPT
 BOOTSTRAP_OR_CHECK = " UNION ALL ".join(
     f"""(
     WITH bar_table AS {rows}
-    SELECT '{state}' AS start_state, ticker, '{action}' AS action, coalesce(n_rows, 0) AS rows_stored, issue_description,
-           (SELECT future_dates + non_positive_closes + duplicate_keys = 0 FROM {counts_of("bar_table")}) AS audit_passed
+    SELECT '{state}' AS start_state, ticker, '{action}' AS action, coalesce(n_rows, 0) AS rows_stored,
+           issue_description,
+           (SELECT future_dates + non_positive_closes + duplicate_keys = 0
+            FROM {counts_of("bar_table")}) AS audit_passed
     FROM {guide_grades("bar_table")} WHERE {applies})"""
     for state, action, rows, applies in (
         ("empty", "loaded", _LOOKBACK_BARS, "true"),

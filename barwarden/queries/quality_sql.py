@@ -166,7 +166,8 @@ moves AS (
     FROM (SELECT *, {filled("close", _BY_RUN_AND_DATE)} AS carried FROM windows)),
 measures AS (
     SELECT as_of, ticker, count(*) AS n_rows, min(date) AS first_date, max(date) AS latest_date,
-           bool_and(coalesce(close > 0 AND volume >= 0, false)) AS all_valid, bool_and(coalesce(move < 0.5, true)) AS calm
+           bool_and(coalesce(close > 0 AND volume >= 0, false)) AS all_valid,
+           bool_and(coalesce(move < 0.5, true)) AS calm
     FROM moves GROUP BY ALL)
 SELECT as_of, ticker, coalesce(latest_date >= list_max({weekdays("as_of - 7", "as_of - 1")}), false) AS fresh,
        coalesce(all_valid, false) AS valid_prices, coalesce(calm, false) AS no_extreme_moves,
@@ -181,6 +182,7 @@ SELECT this.ticker, this.as_of, CASE WHEN this.passed THEN 'recovered' ELSE 'fai
                        WHERE ticker = this.ticker AND run_no < this.run_no AND passed = this.passed) AS previous_runs,
        concat_ws(',', CASE WHEN this.fresh != prior.fresh THEN 'fresh' END,
                  CASE WHEN this.valid_prices != prior.valid_prices THEN 'valid_prices' END,
-                 CASE WHEN this.no_extreme_moves != prior.no_extreme_moves THEN 'no_extreme_moves' END) AS changed_checks
+                 CASE WHEN this.no_extreme_moves != prior.no_extreme_moves THEN 'no_extreme_moves' END
+       ) AS changed_checks
 FROM history this JOIN history prior ON prior.ticker = this.ticker AND prior.run_no = this.run_no - 1
 WHERE this.passed != prior.passed"""

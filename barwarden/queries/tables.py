@@ -17,7 +17,7 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the bar table and move the stored bars in. Creating it again, as every job does, keeps them."""
     table = empty_warehouse(spark).bars()
     table.create()
-    table.upsert(Dataset(spark, data_dir)["stored_bars"])
+    table.upsert(Dataset(spark, data_dir).for_copying("stored_bars"))
     table.create()
     return table.read()
 
@@ -61,5 +61,5 @@ def storage_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back the stored bars up as CSV, and return what a restore gives."""
     location = new_folder(spark, "backup").path
-    back_up(Dataset(spark, data_dir)["stored_bars"], location)
+    back_up(Dataset(spark, data_dir).for_copying("stored_bars"), location)
     return restore(spark, location)

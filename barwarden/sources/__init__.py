@@ -1 +1 @@
-"""Where raw bars come from: bulk files, a landing folder of per-ticker files, or a provider that is asked per ticker."""
+"""Where raw bars come from: bulk files, a landing folder of per-ticker files, or a provider asked per ticker."""

@@ -166,9 +166,8 @@ def _with_json_fields(lines: DataFrame) -> DataFrame:
     # line cannot contain because it is the line's own hash, proves that nothing else was on it.
     end_marker = "CAST(xxhash64(line_text) AS STRING)"
     enclosed = F.expr(f"""concat('[', line_text, ',{{"end":"', {end_marker}, '"}}]')""")
-    return lines.withColumn("parsed", _once(F.from_json(enclosed, "array<map<string,string>>", _STRICT_JSON))).selectExpr(
-        "*", f"IF(get(parsed, 1)['end'] = {end_marker}, parsed[0], NULL) AS fields"
-    )
+    parsed = lines.withColumn("parsed", _once(F.from_json(enclosed, "array<map<string,string>>", _STRICT_JSON)))
+    return parsed.selectExpr("*", f"IF(get(parsed, 1)['end'] = {end_marker}, parsed[0], NULL) AS fields")
 
 
 def _judged(lines: DataFrame, line_reason: str, indexes: dict[str, str]) -> DataFrame:

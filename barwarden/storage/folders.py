@@ -25,6 +25,10 @@ class Folder:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._file_system.exists(self._hadoop_path)

@@ -50,6 +50,12 @@ class Snapshot:
         return self.root.spark.read.load(self.current_path(), self.file_format, self.schema, **self.options)
 
 
+def obsolete_versions(root: Folder) -> list[str]:
+    """The folders of a snapshot that its newest published version has replaced."""
+    newest = published_versions(root)[-1:]
+    return [(root / version).path for (version,) in root.glob("v*") if newest and version < newest[0]]
+
+
 def back_up(bars: DataFrame, location: str) -> None:
     """Write ``bars`` as CSV files with headers into a new version of the backup folder."""
     Snapshot(Folder(bars.sparkSession, location), bars.schema, "csv", _LOSSLESS_CSV).write(bars)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwarden.schemas import BARS, KEY, widened
+from barwarden.schemas import BARS, KEY, STRING, schema_of, widened
 from barwarden.session import literal_frame
 from barwarden.storage.folders import Draft, Folder, published_versions
 
@@ -37,11 +37,6 @@ class Grain(StrEnum):
     MONTH = auto()
     DAY = auto()
 
-    def period_of(self, day: date) -> str:
-        """The name of the period that holds ``day``: its first date."""
-        first = {Grain.YEAR: day.replace(month=1, day=1), Grain.MONTH: day.replace(day=1), Grain.DAY: day}
-        return first[self].isoformat()
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -81,7 +76,8 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return bool(published_versions(self._root))
+        versions = published_versions(self._root)
+        return bool(versions) and (self._root / versions[-1] / _LAYOUT_FILE).exists()
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
@@ -166,6 +162,24 @@ class KeyedTable:
         ).withColumn(_PERIOD, layout.period())
         typed.sortWithinPartitions(_PERIOD, *layout.key).write.parquet(folder.path, "append", partitionBy=_PERIOD)
 
+    def register(self, name: str) -> None:
+        """Point the external catalog table ``name`` at the current partitions, for readers that only speak SQL.
+
+        Call it after each write that they should see. The catalog follows one partition at a time.
+        """
+        versions = published_versions(self._root)
+        columns = widened(self._stored_layout(versions).schema, schema_of(**{_PERIOD: STRING})).toDDL()
+        location = _quoted((self._root / "catalog").uri())
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
+            f" PARTITIONED BY ({_PERIOD}) LOCATION {location}"
+        )
+        for period, path in self._current(versions).items():
+            partition, location = f"PARTITION ({_PERIOD} = '{period}')", _quoted(Folder(self.spark, path).uri())
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {location}")
+            self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {location}")
+        self.spark.catalog.refreshTable(name)
+
     def obsolete_folders(self) -> list[str]:
         """Superseded partitions and abandoned versions. Only reads that began before the last write still use them."""
         versions = published_versions(self._root)
@@ -206,6 +220,10 @@ class KeyedTable:
         draft.publish()
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _period_folders(version: Folder) -> dict[str, str]:
     return {name.partition("=")[2]: (version / name).path for (name,) in version.glob(f"{_PERIOD}=*")}
 

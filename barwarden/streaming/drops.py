@@ -56,8 +56,9 @@ class DropWatcher:
     def _contributions(self, files: DataFrame, lines: DataFrame) -> DataFrame:
         dates = self.profile.dates(self.clock.as_of)
         loadable = f"was_read AND date >= DATE '{dates.start}' AND date < DATE '{dates.end}'"
+        outcomes = lines.selectExpr(*LANDING_ORDER, "date", "reason IS NULL AS was_read")
         return (
-            stack([files.select(*LANDING_ORDER), lines.selectExpr(*LANDING_ORDER, "date", "reason IS NULL AS was_read")])
+            stack([files.select(*LANDING_ORDER), outcomes])
             .groupBy(*LANDING_ORDER, ticker_of_file("file_name").alias("ticker"))
             .agg(
                 F.expr("count_if(was_read) AS rows_read"),

@@ -14,7 +14,9 @@ from barwarden.storage.tables import Grain, KeyedTable, Layout
 from barwarden.streaming.feeds import drain
 
 _METRICS = Layout(
-    schema_of(window_start=TIMESTAMP, n_rows=LONG, null_keys=LONG, missing_closes=LONG, old_bars=LONG, future_bars=LONG),
+    schema_of(
+        window_start=TIMESTAMP, n_rows=LONG, null_keys=LONG, missing_closes=LONG, old_bars=LONG, future_bars=LONG
+    ),
     key=("window_start",),
     time_column="window_start",
     grain=Grain.MONTH,

@@ -26,6 +26,7 @@ WILD = [
 ]
 ODD_DOUBLES = [None, None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5]
 ODD_VOLUMES = [*ODD_DOUBLES, 99.9, 100.0, -0.9, 1200.7, 2.0**63, -(2.0**63), 1e30]
+VERDICTS = [True, False, None]
 NUMBER_TEXTS = [
     *("12.5", " 7.10 ", "+3", "2.6e+01", "1200.7", "-1200.7", ".5", "5.", "-0", "007", "1e19", "1e-999"),
     *("", " ", "x", "NaN", "inf", "Infinity", "1e999", "$12.50", "1.2M", "1 200", "1_0", "12d", "0x1p3", "１２"),
@@ -67,7 +68,7 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
         "provider_replies": _provider_replies(rng),
         "browse_requests": _browse_requests(rng),
         "move_reviews": [
-            {"review_id": number, "ticker": _ticker(rng), "date": _day(rng), "is_error": rng.choice([True, False, None])}
+            {"review_id": number, "ticker": _ticker(rng), "date": _day(rng), "is_error": rng.choice(VERDICTS)}
             for number in range(300)
         ],
         "deliveries": [
@@ -95,7 +96,8 @@ def _day(rng: random.Random) -> date | None:
 
 def _moment(rng: random.Random) -> datetime:
     # 02:30 on 2024-03-10 is a time that New York's clocks skipped.
-    return datetime(2024, 3, 10, 2, 30) - timedelta(days=rng.choice([0, 0, 3]), microseconds=rng.choice([0, 1, 600_001]))
+    skipped = datetime(2024, 3, 10, 2, 30)
+    return skipped - timedelta(days=rng.choice([0, 0, 3]), microseconds=rng.choice([0, 1, 600_001]))
 
 
 def _price(rng: random.Random) -> float | None:
@@ -115,9 +117,9 @@ def _stored_bars(rng: random.Random) -> Rows:
             if number and rng.random() < (0.15 if 345 < back < 375 else 0.002 * number):
                 shown = rng.choice([close * 3, close * 1.2, close / 4, None, math.nan, 0.0])
             bars[ticker, day] = {"open": close, "high": close + 1, "low": close - 1, "close": shown, "volume": back + 1}
-    for ticker, origin, first, last in [("COPY1", "CALM0", 9, 30), ("COPY2", "CALM0", 26, 40), ("COPY3", "CALM0", 1, 4)]:
+    for ticker, first, last in [("COPY1", 9, 30), ("COPY2", 26, 40), ("COPY3", 1, 4)]:
         days = [TODAY - timedelta(back) for back in range(first, last + 1)]
-        bars |= {(ticker, day): bars[origin, day] for day in days}
+        bars |= {(ticker, day): bars["CALM0", day] for day in days}
     for ticker in WILD:
         for day in sorted({_day(rng) for _ in range(rng.choice([1, 2, 5, 60]))} - {None}):
             volume = rng.choice([None, 0, -1, 500, 500, 2**53 + 1])
@@ -142,7 +144,8 @@ def _raw_bars(rng: random.Random) -> Rows:
         }
         for _ in range(900)
     ]
-    rows += [*rng.choices(rows, k=200), *[rows[0]] * 300, {"ticker": "ABSENT", "date": TODAY - timedelta(4), "open": 1.0}]
+    rows += [*rng.choices(rows, k=200), *[rows[0]] * 300]
+    rows.append({"ticker": "ABSENT", "date": TODAY - timedelta(4), "open": 1.0})
     return [
         {
             **row,

@@ -130,11 +130,10 @@ def test_quantiles_stay_within_a_thousandth_in_rank(spark):
 
 def test_delivery_estimates_stay_within_five_percent(spark):
     rng, days = random.Random(6), [*weekdays(60), None]
-    sent = {
-        delivery_id: [(rng.choice([f"T{rng.randrange(size)}"] * 9 + [None]), rng.choice(days)) for _ in range(size * 20)]
-        for delivery_id, size in [(2, 1), (3, 2000), (7, 100), (9, 2500)]
-    }
-    sent = {1: [(None, date(2024, 3, 8))], **sent}
+    sent = {1: [(None, date(2024, 3, 8))]}
+    for delivery_id, size in [(2, 1), (3, 2000), (7, 100), (9, 2500)]:
+        tickers = (rng.choice([f"T{rng.randrange(size)}"] * 9 + [None]) for _ in range(size * 20))
+        sent[delivery_id] = [(ticker, rng.choice(days)) for ticker in tickers]
     rows = [{"delivery_id": key, "ticker": ticker, "date": day} for key, bars in sent.items() for ticker, day in bars]
     profiles, so_far = delivery_profile(raw_frame(spark, rows)).orderBy("delivery_id").collect(), set()
     assert profiles[0] == (1, 1, 0, 0, 0)

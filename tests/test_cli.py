@@ -17,7 +17,8 @@ def raw(spark, tmp_path):
 
 
 def call(warehouse, command, *arguments):
-    return cli.main([command, "--warehouse", warehouse.location, "--now", "2024-03-11T16:30-04:00", *map(str, arguments)])
+    common = ["--warehouse", warehouse.location, "--now", "2024-03-11T16:30-04:00"]
+    return cli.main([command, *common, *map(str, arguments)])
 
 
 def test_run_says_whether_the_table_is_ready(warehouse, raw, capsys):
@@ -61,7 +62,8 @@ def test_incremental_commands_share_one_table(spark, warehouse, raw, tmp_path, c
 
 def test_catch_up(spark, warehouse, raw, tmp_path):
     deliveries = str(tmp_path / "deliveries")
-    frame(spark, [{"delivery_id": 1, "as_of": CLOCK.as_of, "started_at": CLOCK.now}], DELIVERIES).write.parquet(deliveries)
+    schedule = [{"delivery_id": 1, "as_of": CLOCK.as_of, "started_at": CLOCK.now}]
+    frame(spark, schedule, DELIVERIES).write.parquet(deliveries)
     assert call(warehouse, "catch-up", "--input", raw, "--deliveries", deliveries, "--tickers", "GOOD") == cli.OK
     assert column(warehouse.bars().read(), "close") == [10, 11]
 

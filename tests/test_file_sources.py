@@ -25,7 +25,8 @@ def land(folder, name, text, hour=0):
 
 
 def test_bulk_csv_gets_normal_names_types_and_its_files_order(spark, tmp_path):
-    land(tmp_path, "^A B+_1.csv", "Date,Adj. Close,CLOSE,Volume\n2024-03-07,1,10,12.7\n2024-03-08,1,x,x\n2024-03-07,1,99,1\n")
+    lines = ["Date,Adj. Close,CLOSE,Volume", "2024-03-07,1,10,12.7", "2024-03-08,1,x,x", "2024-03-07,1,99,1"]
+    land(tmp_path, "^A B+_1.csv", "\n".join(lines))
     cleaned = clean_bars(read_bar_files(spark, str(tmp_path), "csv"), CLOCK).orderBy("date")
     assert cleaned.select("ticker", "close", "volume").collect() == [("^A B+", 10, 12), ("^A B+", 10, 0)]
 
@@ -54,7 +55,7 @@ def test_colliding_bulk_headers_are_an_error(spark, tmp_path):
 @pytest.fixture
 def landing(tmp_path):
     folder = tmp_path / "landing"
-    land(folder, "^A_1.csv", "﻿Close,Date\r\n10,2024-03-06\r\n\r\n11,2024-03-07\r\ncut\r\n12,someday\r\n", hour=2)
+    land(folder, "^A_1.csv", "\ufeffClose,Date\r\n10,2024-03-06\r\n\r\n11,2024-03-07\r\ncut\r\n12,someday\r\n", hour=2)
     land(folder, "^A_2.jsonl", '{"Date":"2024-03-07","Open":"5"}\n{"Date":"2024-03-08"} x\n{"a":1,"A":2}\n', hour=3)
     land(folder, "^A_3.csv", b"Day,Close\xff\n2024-03-08,1\n")
     land(folder, "^A_4.csv.tmp", "Date,Close\n2024-03-08,1\n")

@@ -127,7 +127,8 @@ def test_failed_delivery_is_recorded_and_later_ones_go_on(spark, tmp_path, wareh
     raw_frame(spark, rows).write.parquet(str(tmp_path / "raw"))
     # The unreadable delivery is made up for the test.
     damage = F.expr("IF(delivery_id = 2, raise_error('damaged block'), open)")
-    job = CatchUp(spark.read.parquet(str(tmp_path / "raw")).withColumn("open", damage), universe_of(spark, "A"), warehouse)
+    raw = spark.read.parquet(str(tmp_path / "raw")).withColumn("open", damage)
+    job = CatchUp(raw, universe_of(spark, "A"), warehouse)
     starts = {delivery_id: datetime(2024, 3, 8 + delivery_id, 21) for delivery_id in sent}
     schedule = [{"delivery_id": key, "as_of": start.date(), "started_at": start} for key, start in starts.items()]
 
@@ -142,10 +143,12 @@ def test_failed_delivery_is_recorded_and_later_ones_go_on(spark, tmp_path, wareh
 def test_publishing_again_withdraws_a_ticker_that_now_fails(spark, warehouse):
     bars = frame(spark, history("A", [1, 1]) + history("B", [1, 1], CLOCK.as_of))
     universe = universe_of(spark, "AB")
-    assert column(publish_trusted(bars, universe, warehouse, CLOCK).bars, "ticker") == list("AABB")
+    earlier = publish_trusted(bars, universe, warehouse, CLOCK)
+    assert column(earlier.bars, "ticker") == list("AABB")
     later = publish_trusted(bars, universe, warehouse, CLOCK.days_later(1))
     assert column(spark.read.parquet(later.path), "ticker") == list("BB")
     assert later.withheld.select("ticker", "fresh").collect() == [("A", False)]
+    assert warehouse.obsolete_folders() == [earlier.path]
 
 
 def test_grading_a_date_again_replaces_only_that_date(spark, warehouse):

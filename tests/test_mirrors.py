@@ -55,7 +55,8 @@ def test_links_are_exact_on_every_path(spark, max_rare_holders, block_size):
         (one, other) for one, other in combinations(holdings, 2) if len(holdings[one] & holdings[other]) >= 5
     )
     expected = [(ticker, min(group), len(group), len(neighbours[ticker])) for ticker, group in groups.items()]
-    assert sorted(mirrored_groups(as_bars(spark, holdings), 5, max_rare_holders, block_size).collect()) == sorted(expected)
+    found = mirrored_groups(as_bars(spark, holdings), 5, max_rare_holders, block_size)
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def test_many_copies_and_a_bar_that_everyone_holds(spark):

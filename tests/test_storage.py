@@ -151,15 +151,26 @@ def test_table_is_whole_without_its_obsolete_folders(spark, table, tmp_path):
     table.upsert(bars(spark, ("A", NEW, 9)))
     obsolete = set(table.obsolete_folders())
     assert len(obsolete) == 2
-    copy = shutil.copytree(
-        table.location, tmp_path / "copy", ignore=lambda folder, names: [n for n in names if f"{folder}/{n}" in obsolete]
-    )
+
+    def left_out(folder, names):
+        return [name for name in names if f"{folder}/{name}" in obsolete]
+
+    copy = shutil.copytree(table.location, tmp_path / "copy", ignore=left_out)
     assert content(KeyedTable(spark, str(copy))) == content(table)
     assert KeyedTable(spark, str(copy)).obsolete_folders() == []
 
 
+def test_catalog_table_follows_each_registration(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "the team's bars"))
+    for batch in ([("A", NEW, 1)], [("A", NEW, 2), ("A", OLD, 3)]):
+        table.upsert(bars(spark, *batch))
+        table.register("registered_bars")
+        assert sorted(spark.sql("SELECT ticker, date, close FROM registered_bars").collect()) == content(table)
+
+
 def test_backup_is_exact_and_a_second_one_doubles_nothing(spark, tmp_path):
-    tickers = ["", " a ", '"', "a,b", "\\", '\\"', "x\ny", "x\r\ny", "\r", "#c", "ticker", "﻿b", "null", "\0", '""']
+    tickers = ["", " a ", '"', "a,b", "\\", '\\"', "x\ny", "x\r\ny", "\r"]
+    tickers += ["#c", "ticker", "\ufeffb", "null", "\0", '""']
     closes = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, math.inf, -math.inf, math.nan, None]
     rows = [
         {"ticker": ticker, "date": date(1500 + year, 1, 1), "close": close, "volume": 2**63 - 1, "updated_at": moment}
