@@ -48,7 +48,7 @@ def rejected_closes(bars: DataFrame, threshold: float = 0.5, max_rejections: int
 
     After ``max_rejections`` in a row the next close is accepted as a new price level. The last accepted close that
     can matter is therefore one of the few before, and a close that is near to all of those is accepted whatever
-    came earlier. Only the short stretches of other closes have to be decided in sequence.
+    came earlier. Only the few other closes have to be decided in sequence.
     """
     earlier = ", ".join(
         f"struct(lag(date, {back}) OVER ({OLDEST_FIRST}) AS date, lag(close, {back}) OVER ({OLDEST_FIRST}) AS close)"
@@ -60,23 +60,15 @@ def rejected_closes(bars: DataFrame, threshold: float = 0.5, max_rejections: int
         .selectExpr(*KEY, "close", "row_no", f"array({earlier}) AS earlier")
         .selectExpr("*", f"array({jumps}) AS jumps")
         .where("array_contains(jumps, true)")
-        .selectExpr("*", f"row_no - row_number() OVER ({OLDEST_FIRST}) AS stretch")
+        .selectExpr("*", "0 AS streak")
     )
-    # The number of rejections in a row before each close of the stretch.
-    streaks = """aggregate(closes, array(0), (streaks, bar) ->
-        array_append(streaks, IF(get(bar.jumps, element_at(streaks, -1)), element_at(streaks, -1) + 1, 0)))"""
+    ship_task_code()
     return (
-        doubtful.groupBy("ticker", "stretch")
-        .agg(F.expr("sort_array(collect_list(struct(date, close, earlier, jumps))) AS closes"))
-        .selectExpr("ticker", f"inline(arrays_zip(closes, {streaks})) AS (bar, streak)")
-        .where("get(bar.jumps, streak)")
-        .selectExpr(
-            "ticker",
-            "bar.date",
-            "bar.close",
-            "bar.earlier[streak].date AS good_date",
-            "bar.earlier[streak].close AS good_close",
-        )
+        doubtful.repartition("ticker")
+        .sortWithinPartitions(*KEY)
+        .mapInArrow(_count_streaks, doubtful.schema)
+        .where("get(jumps, streak)")
+        .selectExpr(*KEY, "close", "earlier[streak].date AS good_date", "earlier[streak].close AS good_close")
     )
 
 
@@ -131,6 +123,21 @@ def sigma_clipped_outliers(bars: DataFrame, sigmas: float = 4, min_returns: int
     )
 
 
+def _count_streaks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Set ``streak`` to the number of rejections directly before each doubtful close."""
+    streak, successor = 0, None
+    for batch in batches:
+        streaks = []
+        columns = (batch[name].to_pylist() for name in ("ticker", "row_no", "jumps"))
+        for ticker, row_no, jumps in zip(*columns, strict=True):
+            if (ticker, row_no) != successor:
+                streak = 0
+            streaks.append(streak)
+            streak = streak + 1 if streak < len(jumps) and jumps[streak] else 0
+            successor = (ticker, row_no + 1)
+        yield batch.drop_columns("streak").append_column("streak", pa.array(streaks, pa.int32()))
+
+
 def _clip_histories(batches: Iterable[pa.RecordBatch], sigmas: float, min_returns: int) -> Iterator[pa.RecordBatch]:
     """Clip all tickers of a batch side by side; a ticker drops out with the first pass that removes nothing."""
     for batch in batches:

@@ -11,6 +11,8 @@ from barwarden.operators.selection import in_universe, latest_n, number_by_date,
 from barwarden.schemas import KEY
 
 _PAGE_ROWS = 32
+# The years 1 to 9999 have fewer than 2^22 days.
+_DATE_BITS = 22
 
 
 def browse(bars: DataFrame, tickers: Sequence[str], start: date, end: date) -> DataFrame:
@@ -32,14 +34,14 @@ def answer_requests(bars: DataFrame, requests: DataFrame) -> DataFrame:
     page by page, which also spreads a popular ticker over many tasks.
     """
     asked = requested_tickers(requests.where("start_date <= end_date"))
-    dates = bars.groupBy("ticker").agg(F.expr("collect_list(date) AS dates"))
+    dates = bars.groupBy("ticker").agg(F.expr("sort_array(collect_list(date), false) AS dates"))
     pages = (
         salted_lookup(asked, dates, "ticker", spread_by="request_id")
         .selectExpr(
             "request_id",
             "ticker",
-            "size(filter(dates, day -> day > end_date)) AS skipped",
-            "size(filter(dates, day -> day >= start_date)) AS through",
+            f"{_leading_dates('> end_date')} AS skipped",
+            f"{_leading_dates('>= start_date')} AS through",
         )
         .selectExpr("*", "sum(through - skipped) OVER (PARTITION BY request_id ORDER BY ticker) AS last_row_no")
         .where("skipped < through")
@@ -58,3 +60,10 @@ def price_series(bars: DataFrame, universe: DataFrame, points: int = 30) -> Data
     """Each universe ticker's newest closes as stored, numbered from the oldest."""
     newest = latest_n(in_universe(bars, universe), points)
     return number_by_date(newest).selectExpr(*KEY, "row_no + 1 AS point_no", "close")
+
+
+def _leading_dates(comparison: str) -> str:
+    """How many of the descending ``dates`` meet a lower bound, by binary search."""
+    steps = ", ".join(str(2**bit) for bit in reversed(range(_DATE_BITS)))
+    met = f"get(dates, found + step - 1) {comparison}"
+    return f"aggregate(array({steps}), 0, (found, step) -> IF({met}, found + step, found))"

@@ -15,18 +15,18 @@ from barwarden.clock import Clock
 from barwarden.operators.cleaning import default_dividend, fill_forward, stamp_load_time, whole_volume
 from barwarden.operators.cleaning_findings import price_outliers
 from barwarden.operators.deduplication import DELIVERY_PRECEDENCE, keep_last, without_nan
-from barwarden.operators.selection import distinct_tickers, in_universe, stack, with_keys
+from barwarden.operators.selection import stack, with_keys
 from barwarden.plans.daily import grade_table
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import SHIPPED, CleaningRules, Profile
-from barwarden.schemas import BARS, BOOLEAN, DATE, DOUBLE, KEY, LONG, PRICES, STRING, schema_of, widened
+from barwarden.schemas import BARS, BOOLEAN, DATE, DOUBLE, KEY, LONG, PRICES, STORED_VALUES, STRING, schema_of, widened
 from barwarden.storage.tables import KeyedTable, Layout
 from barwarden.streaming.feeds import drain
 
 _FILLED_FLAGS = {price: f"{price}_filled" for price in PRICES}
 _ORIGIN = schema_of(delivery_id=LONG, ingest_seq=LONG, **dict.fromkeys(_FILLED_FLAGS.values(), BOOLEAN))
 _FIRST_SENT = schema_of(first_delivery_id=LONG, first_ingest_seq=LONG, first_close=DOUBLE)
-_LATEST_SENT = [name for name in (*BARS.names, *_ORIGIN.names) if name not in KEY]
+_ALL_PRICES = f"struct({', '.join(PRICES)})"
 
 INGESTED_BARS = widened(widened(BARS, _ORIGIN), _FIRST_SENT)
 MOVE_ALERTS = schema_of(ticker=STRING, date=DATE, previous_close=DOUBLE, close=DOUBLE, daily_return=DOUBLE)
@@ -64,17 +64,17 @@ class BarIngest:
         return grade_table(self.warehouse, universe, self.clock, profile)
 
     def apply(self, batch: DataFrame) -> None:
-        """Merge one batch. Only its tickers can change, and only from its earliest date on."""
+        """Merge one batch. Only its tickers can change, each from its earliest date in the batch on."""
         arrived = with_keys(batch)
         (horizon,) = arrived.selectExpr("min(date)").first()
         if horizon is None:
             return
-        tickers = distinct_tickers(arrived)
-        stored = self._stored_from(horizon, tickers).selectExpr("*", "false AS is_new", "false AS first_is_new")
-        merged = _settle(stack([stored, _settle(self._as_rows(arrived))]).repartition("ticker"))
-        self.table.upsert(stamp_load_time(_changed_after_refill(merged), self.clock))
+        touched = arrived.groupBy("ticker").agg(F.expr("min(date) AS since"))
+        candidates = stack([_as_sent(self._affected(touched, horizon)), _settle(_as_candidates(arrived))])
+        changed = _changed_after_refill(_settle(candidates.repartition("ticker")))
+        self.table.upsert(stamp_load_time(changed, self.clock))
         if self.alert_rules is not None:
-            self._refresh_alerts(horizon, tickers)
+            self._refresh_alerts(touched, horizon)
 
     def corrected_closes(self) -> DataFrame:
         """The closes that differ from what the first deliveries alone would give: ``resent``, or else ``refilled``."""
@@ -86,45 +86,52 @@ class BarIngest:
         )
         return fill_forward(closes, ["original_close"]).where("NOT original_close <=> final_close")
 
-    def _as_rows(self, arrived: DataFrame) -> DataFrame:
-        typed = stamp_load_time(default_dividend(whole_volume(without_nan(arrived))), self.clock)
-        return typed.selectExpr(
-            "*",
-            *(f"{price} IS NULL AS {flag}" for price, flag in _FILLED_FLAGS.items()),
-            *(f"{name.removeprefix('first_')} AS {name}" for name in _FIRST_SENT.names),
-            "true AS is_new",
-            "true AS first_is_new",
-        )
+    def _affected(self, touched: DataFrame, horizon: date) -> DataFrame:
+        """Each touched ticker's rows from its ``since`` on, led by the prices of its last bar before that.
 
-    def _stored_from(self, horizon: date, tickers: DataFrame) -> DataFrame:
-        """The tickers' rows from ``horizon`` on, each led by the prices of its last bar before that."""
-        earlier = self.table.read(before=horizon).select(*KEY, *PRICES)
-        return in_universe(stack([self.table.read(since=horizon), keep_last(earlier, ["ticker"], "date")]), tickers)
-
-    def _refresh_alerts(self, horizon: date, tickers: DataFrame) -> None:
-        """Replace the tickers' alerts from ``horizon`` on, which withdraws those that no longer hold."""
-        year_start = horizon.replace(month=1, day=1)
-        standing = stack(
-            [
-                self.alerts.read(since=year_start, before=horizon),
-                self.alerts.read(since=horizon).join(tickers, "ticker", "left_anti"),
-                price_outliers(self._stored_from(horizon, tickers), self.alert_rules),
-            ]
-        )
-        self.alerts.replace_periods(standing, (year for year in self.alerts.periods() if year >= str(year_start)))
+        No ``since`` lies before ``horizon``, so older partitions are reduced to one row per ticker as they are read.
+        """
+        older = keep_last(self.table.read(before=horizon).select(*KEY, *PRICES), ["ticker"], "date")
+        recent = self.table.read(since=horizon)
+        earlier = stack([older, recent.select(*KEY, *PRICES)]).join(touched, "ticker").where("date < since")
+        return stack([recent.join(touched, "ticker").where("date >= since"), keep_last(earlier, ["ticker"], "date")])
+
+    def _refresh_alerts(self, touched: DataFrame, horizon: date) -> None:
+        """Replace each touched ticker's alerts from its ``since`` on, which withdraws those that no longer hold."""
+        years = [year for year in self.alerts.periods() if year >= horizon.replace(month=1, day=1).isoformat()]
+        standing = self.alerts.read_periods(years).join(touched, "ticker", "left").where("(date >= since) IS NOT TRUE")
+        raised = price_outliers(self._affected(touched, horizon), self.alert_rules)
+        self.alerts.replace_periods(stack([standing, raised]), years)
+
+
+def _as_candidates(arrived: DataFrame) -> DataFrame:
+    """Arrived bars as typed rows, each of which may be the last and the first sent for its key."""
+    return default_dividend(whole_volume(without_nan(arrived))).selectExpr(
+        "*",
+        *(f"{name.removeprefix('first_')} AS {name}" for name in _FIRST_SENT.names),
+        f"IF(false, {_ALL_PRICES}, NULL) AS stored_prices",
+    )
 
 
-def _settle(rows: DataFrame) -> DataFrame:
+def _as_sent(stored: DataFrame) -> DataFrame:
+    """Stored rows with their fills undone. ``stored_prices`` remembers what the table has."""
+    sent = {price: F.expr(f"IF({flag}, NULL, {price})") for price, flag in _FILLED_FLAGS.items()}
+    return stored.withColumns({"stored_prices": F.expr(_ALL_PRICES), **sent})
+
+
+def _settle(candidates: DataFrame) -> DataFrame:
     """Per key, the row sent last and the close sent first. A stored row wins against its own replay."""
-    latest = f"max_by(struct({', '.join(_LATEST_SENT)}, is_new), struct({DELIVERY_PRECEDENCE}, NOT is_new))"
-    first = f"min(IF(first_delivery_id IS NULL, NULL, struct({', '.join(_FIRST_SENT.names)}, first_is_new)))"
-    settled = rows.groupBy(*KEY).agg(F.expr(f"{latest} AS latest"), F.expr(f"{first} AS first"))
+    row = f"struct({', '.join(STORED_VALUES)}, delivery_id, ingest_seq, stored_prices)"
+    first = "struct(first_delivery_id, first_ingest_seq, stored_prices IS NULL AS first_is_new, first_close)"
+    settled = candidates.groupBy(*KEY).agg(
+        F.expr(f"max_by({row}, struct({DELIVERY_PRECEDENCE}, stored_prices IS NOT NULL)) AS latest"),
+        F.expr(f"min(IF(first_delivery_id IS NULL, NULL, {first})) AS first"),
+    )
     return settled.select(*KEY, "latest.*", "first.*")
 
 
-def _changed_after_refill(merged: DataFrame) -> DataFrame:
-    """Fill all prices afresh from those that were sent, and keep the rows that are new or come out differently."""
-    prices = f"struct({', '.join(PRICES)})"
-    sent = {price: F.expr(f"IF({flag}, NULL, {price})") for price, flag in _FILLED_FLAGS.items()}
-    refilled = fill_forward(merged.withColumns({"before": F.expr(prices), **sent}))
-    return refilled.where(f"is_new OR first_is_new OR (delivery_id IS NOT NULL AND NOT before <=> {prices})")
+def _changed_after_refill(settled: DataFrame) -> DataFrame:
+    """Fill all prices afresh, and keep the rows that are new or come out differently."""
+    flagged = settled.selectExpr("*", *(f"{price} IS NULL AS {flag}" for price, flag in _FILLED_FLAGS.items()))
+    differs = f"delivery_id IS NOT NULL AND NOT stored_prices <=> {_ALL_PRICES}"
+    return fill_forward(flagged).where(f"first_is_new OR ({differs})")

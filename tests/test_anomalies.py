@@ -52,7 +52,7 @@ def test_spike_is_rejected_once_and_a_new_level_is_accepted(spark):
 @pytest.mark.parametrize("max_rejections", [1, 3])
 def test_rejected_closes_match_a_loop(spark, max_rejections):
     rng = random.Random(max_rejections)
-    rows = history("A", rng.choices([1, 1.4, 1.5, 2, 3, 10, *UNUSABLE], k=1500) + [1, 9] * 200)
+    rows = history("A", rng.choices([1, 1.4, 1.5, 2, 3, 10, *UNUSABLE], k=1500) + [1, 9] * 12_000)
     good, *later = usable(rows)
     expected, streak = [], 0
     for row in later:
