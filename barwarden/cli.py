@@ -12,6 +12,7 @@ from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from barwarden.clock import Clock
 from barwarden.functions.sessions import ExchangeCalendar
@@ -25,7 +26,7 @@ from barwarden.plans.publication import publish_trusted
 from barwarden.plans.table_audit import TableAudit, audit_table
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import PROFILES, Profile
-from barwarden.schemas import BAR_UPDATES, DELIVERIES, HOLIDAYS, RAW_BARS, UNIVERSE
+from barwarden.schemas import BAR_UPDATES, DELIVERIES, EXTENDED_BARS, HOLIDAYS, RAW_BARS, UNIVERSE
 from barwarden.session import build_session
 from barwarden.sources import drops
 from barwarden.sources.files import FILE_FORMATS, FileSource
@@ -68,10 +69,12 @@ class Invocation:
         """The location of the bar table and its reports."""
         return Warehouse(self.spark, self.args.warehouse, self.args.grain)
 
-    @property
-    def table(self) -> KeyedTable:
-        """The bar table with the profile's columns."""
-        return self.warehouse.bars(self.profile.schema)
+    def existing_table(self, schema: StructType | None = None) -> KeyedTable:
+        """The bar table, by default with the profile's columns. A mistyped location must not pass for an empty one."""
+        table = self.warehouse.bars(schema or self.profile.schema)
+        if not table.exists():
+            raise FileNotFoundError(f"there is no bar table in {self.warehouse.location}")
+        return table
 
     @property
     def universe(self) -> DataFrame:
@@ -150,13 +153,14 @@ def apply_updates(call: Invocation) -> int:
 
 def grade(call: Invocation) -> int:
     """Grade every ticker without loading anything."""
+    call.existing_table()
     _show_grades(grade_table(call.warehouse, call.universe, call.clock, call.profile))
     return OK
 
 
 def audit(call: Invocation) -> int:
     """Audit the bar table."""
-    return _show_audit(call.spark, audit_table(call.spark, call.table.location, call.clock.as_of))
+    return _show_audit(call.spark, audit_table(call.spark, call.warehouse.bars().location, call.clock.as_of))
 
 
 def runs(call: Invocation) -> int:
@@ -168,32 +172,34 @@ def runs(call: Invocation) -> int:
 
 def publish(call: Invocation) -> int:
     """Publish the bars of the tickers that pass, and print the folder that holds them."""
-    print(publish_trusted(call.table.read(), call.universe, call.warehouse, call.clock, call.profile.quality).path)
+    bars = call.existing_table().read()
+    print(publish_trusted(bars, call.universe, call.warehouse, call.clock, call.profile.quality).path)
     return OK
 
 
 def browse(call: Invocation) -> int:
     """Show some tickers' bars from the start date to today, newest first."""
     first, last = call.profile.dates(call.clock.as_of).start, call.clock.as_of
-    browsing.browse(call.table.read(since=first), call.args.tickers, first, last).show(call.args.rows, truncate=False)
+    bars = call.existing_table().read(since=first)
+    browsing.browse(bars, call.args.tickers, first, last).show(call.args.rows, truncate=False)
     return OK
 
 
 def backup(call: Invocation) -> int:
-    """Back the bar table up as CSV."""
-    snapshots.back_up(call.table.read(), call.args.folder)
+    """Back the bar table up as CSV, with the columns of all profiles."""
+    snapshots.back_up(call.existing_table(EXTENDED_BARS).read(), call.args.folder)
     return OK
 
 
 def restore(call: Invocation) -> int:
     """Upsert the newest CSV backup into the bar table."""
-    call.table.upsert(snapshots.restore(call.spark, call.args.folder, call.profile.schema))
+    call.warehouse.bars(EXTENDED_BARS).upsert(snapshots.restore(call.spark, call.args.folder, EXTENDED_BARS))
     return OK
 
 
 def register(call: Invocation) -> int:
     """Show the bar table as it is now under a name in Spark's catalog."""
-    call.table.register(call.args.name)
+    call.existing_table().register(call.args.name)
     return OK
 
 

@@ -15,6 +15,7 @@ from barwarden.plans.backfill import backfill
 from barwarden.plans.catch_up import CatchUp
 from barwarden.plans.daily import DailyJob
 from barwarden.plans.drop_load import load_drops
+from barwarden.plans.recovery_drill import stop_and_restart
 from barwarden.profiles import GUIDE, NOTEBOOK, SHIPPED, Profile
 from barwarden.queries.common import SNAPSHOT_CLOCK, empty_warehouse, stocked_warehouse
 from barwarden.sources.dataset import Dataset
@@ -24,12 +25,12 @@ from barwarden.sources.provider import ProviderSource, RecordedProvider
 logger = logging.getLogger(__name__)
 
 
-def raw_bars_job(data: Dataset, clock: Clock, profile: Profile = SHIPPED) -> DailyJob:
+def _raw_bars_job(data: Dataset, clock: Clock, profile: Profile = SHIPPED) -> DailyJob:
     """The job that loads the folder's raw bars over its stored bars."""
     return DailyJob(FileSource(data.path("raw_bars")), data["universe"], stocked_warehouse(data), clock, profile)
 
 
-def provider_job(data: Dataset, clock: Clock, profile: Profile = SHIPPED) -> DailyJob:
+def _provider_job(data: Dataset, clock: Clock, profile: Profile = SHIPPED) -> DailyJob:
     """The job that loads the folder's recorded provider replies over its stored bars."""
     source = ProviderSource(RecordedProvider(data["provider_replies"]))
     return DailyJob(source, data["universe"], stocked_warehouse(data), clock, profile)
@@ -37,31 +38,38 @@ def provider_job(data: Dataset, clock: Clock, profile: Profile = SHIPPED) -> Dai
 
 def daily_run(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Load the raw bars over the stored ones, and return every universe ticker's grade."""
-    return raw_bars_job(Dataset(spark, data_dir), clock).run().quality
+    return _raw_bars_job(Dataset(spark, data_dir), clock).run().quality
 
 
 def daily_run_guide(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """``daily_run`` under the guide profile, whose grades name their issues."""
-    return raw_bars_job(Dataset(spark, data_dir), clock, GUIDE).run().quality
+    return _raw_bars_job(Dataset(spark, data_dir), clock, GUIDE).run().quality
 
 
 def daily_load(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Load the raw bars over the stored ones, and return the table."""
-    job = raw_bars_job(Dataset(spark, data_dir), clock)
+    job = _raw_bars_job(Dataset(spark, data_dir), clock)
     job.load()
     return job.table.read()
 
 
+def resume_after_stop(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """``daily_load`` as a recovery drill: stopped midway, started again, and ending in the same table."""
+    job = _raw_bars_job(Dataset(spark, data_dir), clock)
+    stop_and_restart(job)
+    return job.table.read()
+
+
 def upsert_extended(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """``daily_load`` under the guide profile: five years, with adjusted closes and splits."""
-    job = raw_bars_job(Dataset(spark, data_dir), clock, GUIDE)
+    job = _raw_bars_job(Dataset(spark, data_dir), clock, GUIDE)
     job.load()
     return job.table.read()
 
 
 def provider_run(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Run the job against the provider, and say per ticker how the fetch ended, what is stored and if it passes."""
-    job = provider_job(Dataset(spark, data_dir), clock)
+    job = _provider_job(Dataset(spark, data_dir), clock)
     result = job.run()
     return (
         result.fetch_statuses.select("ticker", "status")
@@ -81,13 +89,13 @@ def provider_run(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLO
 
 def daily_run_notebook(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Run the job against the provider under the notebook profile, and return the grades and who was fetched."""
-    result = provider_job(Dataset(spark, data_dir), clock, NOTEBOOK).run()
+    result = _provider_job(Dataset(spark, data_dir), clock, NOTEBOOK).run()
     return result.fetch_statuses.selectExpr("ticker", "status = 'ok' AS fetched").join(result.quality, "ticker")
 
 
 def bootstrap_or_check(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """What the start-up job makes of an empty table and of one that holds the stored bars."""
-    filled = raw_bars_job(Dataset(spark, data_dir), clock, GUIDE)
+    filled = _raw_bars_job(Dataset(spark, data_dir), clock, GUIDE)
     empty = replace(filled, warehouse=empty_warehouse(spark))
     return stack_labelled({"empty": _start_up_report(empty), "filled": _start_up_report(filled)}, "start_state")
 
@@ -105,7 +113,7 @@ def _start_up_report(job: DailyJob) -> DataFrame:
 
 def run_and_verify(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Load, grade and audit as the ``run`` command does, and say in one row whether the table is ready for use."""
-    result = raw_bars_job(Dataset(spark, data_dir), clock).run_and_verify()
+    result = _raw_bars_job(Dataset(spark, data_dir), clock).run_and_verify()
     if result.error is not None:
         raise result.error
     return result.quality.selectExpr(
@@ -124,7 +132,7 @@ def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_audit(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """The audit trail of three runs on one table, of which the second finds no input."""
-    job = raw_bars_job(Dataset(spark, data_dir), clock)
+    job = _raw_bars_job(Dataset(spark, data_dir), clock)
     job.run()
     try:
         replace(job, source=FileSource(job.warehouse.folder("undelivered").path)).run()
@@ -144,4 +152,4 @@ def drop_folder_load(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT
 def backfill_gaps(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Load from the raw bars only the sessions that the stored bars lack, and return what each gap recovered."""
     data = Dataset(spark, data_dir)
-    return backfill(raw_bars_job(data, clock), ExchangeCalendar.from_holidays(data["holidays"]))
+    return backfill(_raw_bars_job(data, clock), ExchangeCalendar.from_holidays(data["holidays"]))

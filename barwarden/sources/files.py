@@ -17,10 +17,10 @@ from barwarden.profiles import RetryPolicy
 from barwarden.schemas import KEY, RAW_BARS, RAW_VALUES
 from barwarden.sources.base import Extract
 
-# Text is read as it stands and typed afterwards. A CSV file with other columns than the first fails the read.
+# Text is read as it stands and typed afterwards. A broken line, or a file with other columns, fails the read.
 _TEXT_OPTIONS = {
-    "csv": {"header": "true", "enforceSchema": "false"},
-    "json": {"primitivesAsString": "true"},
+    "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"},
+    "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
 }
 FILE_FORMATS = ("parquet", *_TEXT_OPTIONS)
 

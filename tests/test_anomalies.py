@@ -15,6 +15,7 @@ from barwarden.operators.close_classifier import UNTRAINED_MODEL, classify_moves
 from barwarden.operators.statistics import delivery_profile, market_model, return_quantiles
 from barwarden.operators.triage import explain_moves
 from barwarden.queries.anomalies import HOLD_OUT_FROM
+from barwarden.schemas import MOVE_REVIEWS
 from barwarden.sources.dataset import Dataset
 from tests.frames import column, frame, history, raw_frame, weekdays
 
@@ -195,3 +196,15 @@ def test_classifier_trains_on_awkward_bars(spark, awkward_dir):
     result = classify_moves(data["stored_bars"], data["move_reviews"], date(2024, 3, 5))
     assert result.model != UNTRAINED_MODEL
     assert all(0 <= score <= 1 for score in column(result.scores, "error_score"))
+
+
+@pytest.mark.parametrize("genuine_closes", [[10, 20, 20], [10, 20, 10]])
+def test_classifier_copes_with_one_verdict_of_each_kind(spark, genuine_closes):
+    bars = frame(spark, history("WRONG", [10, 20, 10]) + history("GENUINE", genuine_closes))
+    verdicts = [
+        {"review_id": number, "ticker": ticker, "date": weekdays(2)[0], "is_error": ticker == "WRONG"}
+        for number, ticker in enumerate(["WRONG", "GENUINE"])
+    ]
+    scores = classify_moves(bars, frame(spark, verdicts, MOVE_REVIEWS), date(2025, 1, 1)).scores
+    genuine, wrong = column(scores.where("fold = 'train'"), "error_score")
+    assert 0 <= genuine <= wrong <= 1

@@ -6,7 +6,7 @@ import pytest
 
 from barwarden import cli
 from barwarden.plans.warehouse import Warehouse
-from barwarden.schemas import BAR_UPDATES, DELIVERIES
+from barwarden.schemas import BAR_UPDATES, DELIVERIES, EXTENDED_BARS
 from tests.frames import CLOCK, column, frame, history, raw_frame
 
 
@@ -40,13 +40,19 @@ def test_table_that_cannot_be_set_up_stops_the_command(spark, raw, tmp_path, cap
 
 
 def test_backup_restores_into_another_warehouse(spark, warehouse, tmp_path):
-    warehouse.bars().upsert(frame(spark, history("GOOD", [10, 11])))
+    warehouse.bars(EXTENDED_BARS).upsert(frame(spark, history("GOOD", [10, 11], adj_close=5), EXTENDED_BARS))
     other = Warehouse(spark, str(tmp_path / "other"))
     assert call(other, "audit") == cli.NOT_READY
     assert call(warehouse, "backup", "--folder", tmp_path / "backup") == cli.OK
     assert call(other, "restore", "--folder", tmp_path / "backup", "--grain", "day") == cli.OK
     assert call(other, "audit") == cli.OK
     assert other.bars().periods() == ["2024-03-07", "2024-03-08"]
+    assert column(other.bars(EXTENDED_BARS).read(), "adj_close") == [5, 5]
+
+
+def test_missing_table_is_not_backed_up_as_an_empty_one(warehouse, tmp_path):
+    assert call(warehouse, "backup", "--folder", tmp_path / "backup") == cli.FAILED
+    assert not (tmp_path / "backup").exists()
 
 
 def test_incremental_commands_share_one_table(spark, warehouse, raw, tmp_path, capsys):

@@ -95,3 +95,9 @@ def test_watched_folder_loads_each_file_once_in_landing_order(spark, landing, wa
         ("^A_3.csv", datetime(2024, 3, 10, 0), 0, 0, 0),
         ("^A_4.csv.tmp", datetime(2024, 3, 10, 0), 0, 0, 0),
     ]
+
+
+def test_file_without_any_bytes_is_passed_over(spark, tmp_path):
+    land(tmp_path, "^A B_1.csv", "")
+    land(tmp_path, "^A B_2.csv", "Date\n")
+    assert drops.read_folder(spark, str(tmp_path)).select("file_name", "body").collect() == [("^A B_2.csv", "Date\n")]

@@ -15,6 +15,7 @@ from barwarden.plans.backfill import backfill
 from barwarden.plans.catch_up import CatchUp
 from barwarden.plans.daily import DailyJob
 from barwarden.plans.publication import publish_trusted, record_verdicts
+from barwarden.plans.recovery_drill import stop_and_restart
 from barwarden.plans.table_audit import audit_table
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import GUIDE
@@ -67,6 +68,15 @@ def test_failed_run_is_recorded_raises_and_leaves_the_table(spark, job):
     assert column(job.table.read(), "close") == [5]
 
 
+def test_recovery_drill_really_leaves_unpublished_files_behind(spark, job):
+    job.table.upsert(frame(spark, history("STORED", [5])))
+    stop_and_restart(job)
+    assert column(job.table.read(), "close") == [10, 0, 10, 10, 11, 5]
+    assert column(job.warehouse.audit_trail.read(), "status", ["run_no"]) == ["failed", "ok"]
+    (abandoned,) = (path for path in Path(job.table.location).iterdir() if not (path / "_PUBLISHED").exists())
+    assert any(abandoned.rglob("*.parquet"))
+
+
 def test_audit_trail_of_a_failure_between_two_runs(spark, sample_dir):
     first, failed, third = jobs.run_audit(spark, sample_dir).orderBy("run_no").collect()
     assert [run[:2] for run in (first, failed, third)] == [(1, "ok"), (2, "failed"), (3, "ok")]
