@@ -264,6 +264,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("barwarden").setLevel(logging.INFO)
     try:
         return args.handler(Invocation(SparkSession.getActiveSession() or build_session(), args))
     except Exception:

@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwarden.operators.returns import usable_closes, usable_returns
@@ -20,6 +20,7 @@ _SO_FAR = f"{OLDEST_FIRST} ROWS UNBOUNDED PRECEDING"
 _MIN_DEVIATION = 1e-12
 # How far, as a natural logarithm, the weights of a moving average may spread within one block of rows.
 _BLOCK_LOG_RANGE = 200
+_FOLD_ROWS = 256
 
 
 def flat_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
@@ -48,7 +49,7 @@ def rejected_closes(bars: DataFrame, threshold: float = 0.5, max_rejections: int
 
     After ``max_rejections`` in a row the next close is accepted as a new price level. The last accepted close that
     can matter is therefore one of the few before, and a close that is near to all of those is accepted whatever
-    came earlier. Only the few other closes have to be decided in sequence.
+    came earlier. Only the stretches of other closes, which are mostly short, are decided in sequence.
     """
     earlier = ", ".join(
         f"struct(lag(date, {back}) OVER ({OLDEST_FIRST}) AS date, lag(close, {back}) OVER ({OLDEST_FIRST}) AS close)"
@@ -60,15 +61,20 @@ def rejected_closes(bars: DataFrame, threshold: float = 0.5, max_rejections: int
         .selectExpr(*KEY, "close", "row_no", f"array({earlier}) AS earlier")
         .selectExpr("*", f"array({jumps}) AS jumps")
         .where("array_contains(jumps, true)")
-        .selectExpr("*", "0 AS streak")
+        .selectExpr("*", f"row_no - row_number() OVER ({OLDEST_FIRST}) AS stretch")
     )
-    ship_task_code()
     return (
-        doubtful.repartition("ticker")
-        .sortWithinPartitions(*KEY)
-        .mapInArrow(_count_streaks, doubtful.schema)
-        .where("get(jumps, streak)")
-        .selectExpr(*KEY, "close", "earlier[streak].date AS good_date", "earlier[streak].close AS good_close")
+        doubtful.groupBy("ticker", "stretch")
+        .agg(F.expr("sort_array(collect_list(struct(date, close, earlier, jumps))) AS closes"))
+        .select("ticker", F.inline(F.arrays_zip("closes", _streaks(F.col("closes")))).alias("bar", "streak"))
+        .where("get(bar.jumps, streak)")
+        .selectExpr(
+            "ticker",
+            "bar.date",
+            "bar.close",
+            "bar.earlier[streak].date AS good_date",
+            "bar.earlier[streak].close AS good_close",
+        )
     )
 
 
@@ -123,19 +129,21 @@ def sigma_clipped_outliers(bars: DataFrame, sigmas: float = 4, min_returns: int
     )
 
 
-def _count_streaks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set ``streak`` to the number of rejections directly before each doubtful close."""
-    streak, successor = 0, None
-    for batch in batches:
-        streaks = []
-        columns = (batch[name].to_pylist() for name in ("ticker", "row_no", "jumps"))
-        for ticker, row_no, jumps in zip(*columns, strict=True):
-            if (ticker, row_no) != successor:
-                streak = 0
-            streaks.append(streak)
-            streak = streak + 1 if streak < len(jumps) and jumps[streak] else 0
-            successor = (ticker, row_no + 1)
-        yield batch.drop_columns("streak").append_column("streak", pa.array(streaks, pa.int32()))
+def _streaks(closes: Column) -> Column:
+    """The number of rejections directly before each close of a stretch.
+
+    Appending copies an array, so the fold goes chunk by chunk, which keeps even a stretch of decades cheap.
+    """
+
+    def after_close(streaks: Column, bar: Column) -> Column:
+        streak = F.element_at(streaks, -1)
+        return F.array_append(streaks, F.when(F.get(bar["jumps"], streak), streak + 1).otherwise(0))
+
+    def after_chunk(streaks: Column, start: Column) -> Column:
+        continued = F.aggregate(F.slice(closes, start, _FOLD_ROWS), F.slice(streaks, -1, 1), after_close)
+        return F.concat(streaks, F.slice(continued, 2, _FOLD_ROWS))
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(closes), F.lit(_FOLD_ROWS)), F.array(F.lit(0)), after_chunk)
 
 
 def _clip_histories(batches: Iterable[pa.RecordBatch], sigmas: float, min_returns: int) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwarden.operators.joins import salted_lookup
-from barwarden.operators.selection import in_universe, latest_n, number_by_date, with_recency
+from barwarden.operators.selection import distinct_tickers, latest_n, number_by_date, with_recency
 from barwarden.schemas import KEY
 
 _PAGE_ROWS = 32
@@ -58,7 +58,7 @@ def answer_requests(bars: DataFrame, requests: DataFrame) -> DataFrame:
 
 def price_series(bars: DataFrame, universe: DataFrame, points: int = 30) -> DataFrame:
     """Each universe ticker's newest closes as stored, numbered from the oldest."""
-    newest = latest_n(in_universe(bars, universe), points)
+    newest = latest_n(bars, points).join(distinct_tickers(universe), "ticker")
     return number_by_date(newest).selectExpr(*KEY, "row_no + 1 AS point_no", "close")
 
 

@@ -9,7 +9,7 @@ from barwarden.clock import NEW_YORK_CLOSE, Clock, MarketClose
 from barwarden.functions.dates import business_day_count, hours_between, market_close_utc, utc_literal
 from barwarden.functions.text import folded_symbol
 from barwarden.operators.deduplication import latest_deliveries
-from barwarden.operators.selection import distinct_tickers, in_universe
+from barwarden.operators.selection import distinct_tickers
 from barwarden.schemas import KEY
 
 
@@ -51,7 +51,7 @@ def staleness(
     close: MarketClose = NEW_YORK_CLOSE,
 ) -> DataFrame:
     """How far each universe ticker's latest bar lies back, in weekdays before today and in hours since its close."""
-    latest = in_universe(bars, universe).groupBy("ticker").agg(F.expr("max(date) AS latest_date"))
+    latest = bars.groupBy("ticker").agg(F.expr("max(date) AS latest_date"))
     hours = hours_between(market_close_utc(F.col("latest_date"), close), utc_literal(clock.now))
     behind = business_day_count(F.date_add("latest_date", 1), F.lit(clock.as_of - timedelta(1)))
     band = F.when(hours.isNull(), "no_data").when(hours < goal_hours, "current").when(hours > alarm_hours, "stale")

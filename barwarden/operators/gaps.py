@@ -69,14 +69,13 @@ def session_completeness(
     """Per universe ticker and year of its span: the share of the exchange's sessions for which it has a bar."""
     by_year = "PARTITION BY ticker ORDER BY stored_year"
     whole_history = f"{by_year} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    stored_years = bars.groupBy("ticker", F.expr("year(date) AS stored_year")).agg(
+        F.count_if(calendar.is_session("date")).alias("sessions"),
+        F.expr("min(date) AS first_date"),
+        F.expr("max(date) AS last_date"),
+    )
     years = (
-        in_universe(bars, universe)
-        .groupBy("ticker", F.expr("year(date) AS stored_year"))
-        .agg(
-            F.count_if(calendar.is_session("date")).alias("sessions"),
-            F.expr("min(date) AS first_date"),
-            F.expr("max(date) AS last_date"),
-        )
+        in_universe(stored_years, universe)
         .selectExpr(
             "*",
             f"min(first_date) OVER ({whole_history}) AS span_start",

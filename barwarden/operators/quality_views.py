@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barwarden.clock import Clock
 from barwarden.operators.quality import CHECKS, grade, grade_together, judged_rows
-from barwarden.operators.selection import in_universe
+from barwarden.operators.selection import distinct_tickers, in_universe
 from barwarden.profiles import SHIPPED, Completeness, QualityRules
 
 _FAILURE_COUNTS = dict(zip(CHECKS, ("not_fresh", "incomplete", "invalid_prices", "extreme_moves"), strict=True))
@@ -52,7 +52,8 @@ def completeness_vs_target(
     bars: DataFrame, universe: DataFrame, chosen: DataFrame, clock: Clock, rules: QualityRules = SHIPPED.quality
 ) -> DataFrame:
     """The weekday completeness of the ``chosen`` tickers beside its target; 0.0 for those outside the universe."""
-    graded = grade(in_universe(bars, universe), chosen, clock, replace(rules, completeness=Completeness.WEEKDAYS))
+    by_weekdays = replace(rules, completeness=Completeness.WEEKDAYS)
+    graded = grade(in_universe(bars, universe), distinct_tickers(chosen), clock, by_weekdays)
     target = F.lit(float(rules.completeness_target)).alias("target")
     return graded.select("ticker", "completeness", target, F.expr("complete AS meets_target"))
 

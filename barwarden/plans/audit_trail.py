@@ -90,6 +90,8 @@ class AuditTrail:
         (last_no,) = self.read().selectExpr("coalesce(max(run_no), 0)").first() if self.folder.exists() else (0,)
         numbered = [{"run_no": run_no, **row} for run_no, row in enumerate(rows, last_no + 1)]
         literal_frame(self.folder.spark, numbered, AUDIT_ROWS).write.parquet(self.folder.path, "append")
+        for row in numbered:
+            logger.info("run %(run_no)s (%(job)s, %(as_of)s): %(status)s after %(seconds).1f s", row)
 
     @contextmanager
     def recording(self, job: str, clock: Clock) -> Iterator[Run]:

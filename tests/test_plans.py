@@ -74,6 +74,22 @@ def test_newest_rows_are_cut_before_the_shuffle(plan_of):
     assert "WindowGroupLimit" in plan_of(browsing.latest_n).rpartition("Exchange")[2]
 
 
+@pytest.mark.parametrize(
+    ("query", "reduction"),
+    [
+        (browsing.price_series, "WindowGroupLimit"),
+        (integrity.staleness_report, "HashAggregate"),
+        (calendars.completeness_exchange_calendar, "HashAggregate"),
+    ],
+)
+def test_stored_bars_are_reduced_before_they_meet_the_universe(plan_of, query, reduction):
+    assert reduction in plan_of(query).partition("stored_bars.parquet")[0].rpartition("Exchange")[2]
+
+
+def test_fetch_status_reads_no_cells(plan_of):
+    assert "bars:array<struct<date:date>>" in plan_of(extraction.fetch_status)
+
+
 def test_all_profiles_are_graded_from_one_scan(plan_of):
     assert plan_of(quality.quality_summary).count("stored_bars.parquet") == 1
 
