@@ -4,6 +4,7 @@ Exit status: 0 on success, 1 if the command failed, 2 for wrong arguments, 3 if
 """
 
 import argparse
+import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -37,6 +38,7 @@ from barwarden.storage.tables import Grain, KeyedTable
 from barwarden.streaming.drops import DropWatcher
 from barwarden.streaming.feeds import parquet_feed
 from barwarden.streaming.ingest import BarIngest
+from barwarden.streaming.monitors import ArrivalMonitor, SilenceMonitor
 from barwarden.streaming.updates import UpdateFeed
 
 logger = logging.getLogger(__name__)
@@ -141,7 +143,21 @@ def watch_folder(call: Invocation) -> int:
 def ingest(call: Invocation) -> int:
     """Load the Parquet deliveries that have arrived since the last call, and grade every ticker."""
     feed = parquet_feed(call.spark, call.args.input, RAW_BARS, call.args.files_per_batch)
-    _show_grades(BarIngest(call.warehouse, call.clock).run_and_grade(feed, call.universe, call.profile))
+    job = BarIngest(call.warehouse, call.clock, call.profile.cleaning if call.args.alerts else None)
+    _show_grades(job.run_and_grade(feed, call.universe, call.profile))
+    if call.args.alerts:
+        job.alerts.read().orderBy("date", ascending=False).show(truncate=False)
+    return OK
+
+
+def monitor(call: Invocation) -> int:
+    """Count what has arrived since the last call, and show the latest arrivals and the tickers that are silent."""
+    feed = parquet_feed(call.spark, call.args.input, RAW_BARS, call.args.files_per_batch)
+    arrivals, silences = ArrivalMonitor(call.warehouse), SilenceMonitor(call.warehouse)
+    arrivals.run(feed)
+    silences.run(feed)
+    arrivals.metrics().orderBy("window_start", ascending=False).show(truncate=False)
+    silences.silences(call.clock.now).where("silent_until IS NULL").orderBy("silent_from").show(truncate=False)
     return OK
 
 
@@ -210,6 +226,18 @@ def obsolete(call: Invocation) -> int:
     return OK
 
 
+def query(call: Invocation) -> int:
+    """Run a ready-made query on a folder of input tables."""
+    function = pkgutil.resolve_name(f"barwarden.queries.{call.args.name}")
+    timing = {"clock": call.clock} if call.args.now and "clock" in inspect.signature(function).parameters else {}
+    result = function(call.spark, call.args.data, **timing)
+    if call.args.output:
+        result.write.parquet(call.args.output)
+    else:
+        result.show(truncate=False)
+    return OK
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser("barwarden", description=__doc__)
@@ -243,7 +271,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--input", required=True, help="Parquet table of raw bars")
     sub.add_argument("--deliveries", required=True, help="Parquet table of the runs to make")
     command(load_folder).add_argument("--input", required=True, help="landing folder")
-    for sub in (command(watch_folder), command(ingest), command(apply_updates, needs_universe=False)):
+    ingester = command(ingest)
+    ingester.add_argument("--alerts", action="store_true", help="also keep the table of extreme moves")
+    feeds = (command(apply_updates, needs_universe=False), command(monitor, needs_universe=False))
+    for sub in (command(watch_folder), ingester, *feeds):
         sub.add_argument("--input", required=True, help="landing folder")
         sub.add_argument("--files-per-batch", type=int)
     command(grade)
@@ -257,6 +288,12 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--folder", required=True, help="backup folder")
     command(register, needs_universe=False).add_argument("--name", required=True, help="name of the catalog table")
     command(obsolete, needs_universe=False)
+    sub = commands.add_parser("query", help=query.__doc__, description=query.__doc__)
+    sub.set_defaults(handler=query)
+    sub.add_argument("name", help="module and function, such as calendars.market_wide_gaps")
+    sub.add_argument("--data", required=True, help="folder of input tables")
+    sub.add_argument("--now", type=datetime.fromisoformat, help="when the tables were exported")
+    sub.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
     return parser
 
 

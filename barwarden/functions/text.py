@@ -13,7 +13,9 @@ _ASCII_TWINS = "".join(map(chr, range(0x21, 0x7F)))
 
 def normal_name(header: Column | str) -> Column:
     """A header as a column name: lower case, underscores for spaces, no dots. ``Adj. Close`` is ``adj_close``."""
-    return F.replace(F.replace(F.lower(header), F.lit(" "), F.lit("_")), F.lit("."))
+    name = F.translate(header, f"{string.ascii_uppercase} .", f"{string.ascii_lowercase}_")
+    # The first call of ``lower`` in a JVM spends seconds loading Unicode tables, which few headers need.
+    return F.when(name.rlike(r"[\p{IsUppercase}\p{IsTitlecase}]"), F.lower(name)).otherwise(name)
 
 
 def folded_symbol(ticker: Column | str) -> Column:

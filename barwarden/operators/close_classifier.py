@@ -32,7 +32,8 @@ _FEATURES = {
     "volume_surge": "greatest(least(ln(volume) - usual_volume, 2), -1)",
     "size": "least(abs(move), 2)",
 }
-_REGULARISATION = 0.003
+# About how many verdicts the rule of thumb counts for.
+_PRIOR_VERDICTS = 20
 # Weights are cut to this many decimals, so that the order in which Spark adds up partitions cannot show in a score.
 _WEIGHT_DECIMALS = 6
 _SCORE_STEPS = 10_000
@@ -45,13 +46,17 @@ class CloseModel:
     intercept: float
     weights: dict[str, float]
 
+    def log_odds(self) -> Column:
+        """The weighted sum of a candidate's features."""
+        terms = " + ".join(f"{weight}D * {feature}" for feature, weight in self.weights.items())
+        return F.expr(f"{self.intercept}D + {terms}")
+
     def score(self) -> Column:
         """The probability that a candidate's close is wrong."""
-        terms = " + ".join(f"{weight}D * {feature}" for feature, weight in self.weights.items())
-        return F.expr(f"1 / (1 + exp(-({self.intercept}D + {terms})))")
+        return 1 / (1 + F.exp(-self.log_odds()))
 
 
-# Used until there are verdicts of both kinds to learn from.
+# A rule of thumb. It scores until there are verdicts of both kinds, and it is where learning starts from.
 UNTRAINED_MODEL = CloseModel(-3, {"apart_from_both": 4, "outside_range": 3, "volume_surge": -1})
 
 
@@ -111,15 +116,20 @@ def large_moves(bars: DataFrame, min_move: float) -> DataFrame:
 
 
 def fit(labelled: DataFrame) -> CloseModel:
-    """The regularised logistic regression of ``is_error`` on the features, if both verdicts occur."""
-    if labelled.select("is_error").distinct().count() < 2:
+    """The logistic regression of ``is_error`` on the features; the fewer verdicts, the nearer the rule of thumb."""
+    n_wrong, n_verdicts = labelled.selectExpr("count_if(is_error)", "count(*)").first()
+    if not 0 < n_wrong < n_verdicts:
         return UNTRAINED_MODEL
     examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
-        labelled.withColumn("label", F.expr("CAST(is_error AS DOUBLE)"))
+        labelled.withColumns({"label": F.expr("CAST(is_error AS DOUBLE)"), "prior": UNTRAINED_MODEL.log_odds()})
     )
-    fitted = GeneralizedLinearRegression(family="binomial", regParam=_REGULARISATION, tol=1e-3).fit(examples)
-    weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
-    return CloseModel(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(_FEATURES, weights, strict=True)))
+    penalty = _PRIOR_VERDICTS / n_verdicts
+    shift = GeneralizedLinearRegression(family="binomial", offsetCol="prior", regParam=penalty, tol=1e-3).fit(examples)
+    weights = {
+        feature: round(UNTRAINED_MODEL.weights.get(feature, 0) + float(change), _WEIGHT_DECIMALS)
+        for feature, change in zip(_FEATURES, shift.coefficients, strict=True)
+    }
+    return CloseModel(round(UNTRAINED_MODEL.intercept + shift.intercept, _WEIGHT_DECIMALS), weights)
 
 
 def area_under_roc(scored: DataFrame) -> float | None:

@@ -7,6 +7,7 @@ import pytest
 from barwarden import cli
 from barwarden.plans.warehouse import Warehouse
 from barwarden.schemas import BAR_UPDATES, DELIVERIES, EXTENDED_BARS
+from barwarden.sources.dataset import Dataset
 from tests.frames import CLOCK, column, frame, history, raw_frame
 
 
@@ -80,3 +81,19 @@ def test_gaps_are_filled_and_the_run_is_listed(spark, warehouse, raw, capsys):
     assert "1 of 2 missing sessions recovered." in capsys.readouterr().out
     assert call(warehouse, "runs") == cli.OK
     assert "backfill" in capsys.readouterr().out
+
+
+def test_feed_is_monitored_and_alerted_on(spark, warehouse, tmp_path, capsys):
+    raw_frame(spark, history("JUMPY", [10, 37.5], received_at=datetime(2024, 3, 1))).write.parquet(str(tmp_path / "in"))
+    assert call(warehouse, "ingest", "--input", tmp_path / "in", "--tickers", "JUMPY", "--alerts") == cli.OK
+    assert "37.5" in capsys.readouterr().out
+    assert call(warehouse, "monitor", "--input", tmp_path / "in") == cli.OK
+    assert "JUMPY" in capsys.readouterr().out
+
+
+def test_ready_made_query_takes_the_clock_and_overwrites_nothing(spark, sample_dir, tmp_path):
+    output = str(tmp_path / "result")
+    arguments = ["query", "integrity.future_dates", "--data", sample_dir, "--now", "2000-01-01", "--output", output]
+    assert cli.main(arguments) == cli.OK
+    assert spark.read.parquet(output).count() == Dataset(spark, sample_dir)["stored_bars"].count()
+    assert cli.main(arguments) == cli.FAILED
