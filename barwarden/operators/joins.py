@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 def salted_lookup(
     rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner", salts: int = 8
 ) -> DataFrame:
-    """Join ``rows`` to a frame with one row per ``key``, dealing each key's rows out by their ``spread_by``.
+    """Join ``rows`` to a frame with few rows per ``key``, dealing each key's rows out by their ``spread_by``.
 
     The salt also gives both sides a shuffle of their own. Adaptive execution can then split a salt that is still too
     large, which it does not do when a side arrives partitioned by the aggregate that made it.

@@ -5,7 +5,8 @@ bar would be quadratic when a history has many copies, so shared bars are of two
 
 * A *rare* bar has few holders, and they are paired directly.
 * A *common* bar is never expanded into pairs. Tickers with the same common bars count as one weighted member, and
-  blocks of members are compared by a matrix product that yields only link counts and a spanning forest.
+  members that hold most of one history are known to be linked without comparing them. The others are compared
+  block by block, by a matrix product that yields only link counts and a spanning forest.
 
 Each link is counted on exactly one of the two paths, so the result is exact.
 """
@@ -97,28 +98,14 @@ def _with_common_overlap(pairs: DataFrame, histories: DataFrame) -> DataFrame:
 
 def _common_links(histories: DataFrame, min_shared: int, block_size: int) -> DataFrame:
     """The links that common bars make on their own."""
-    members = materialise(
-        histories.groupBy("digest", "hub").agg(
-            F.expr("min(ticker) AS leader"), F.expr("count(*) AS copies"), F.expr("first(bar_ids) AS bar_ids")
-        ),
-        "members",
+    distinct_histories = histories.groupBy("digest", "hub").agg(
+        F.expr("min(ticker) AS leader"), F.expr("count(*) AS copies"), F.expr("first(bar_ids) AS bar_ids")
     )
-    hubs = members.groupBy("hub").agg(F.expr(f"ceil(count(*) / {block_size:d}) AS n_blocks"))
-    blocked = salted_lookup(members, hubs, "hub", spread_by="digest").selectExpr(
-        "digest", "leader", "copies", "bar_ids", "xxhash64(hub, pmod(xxhash64(digest), n_blocks)) AS block"
-    )
-    held = blocked.selectExpr("block", "explode(bar_ids) AS bar_id").distinct()
-    meetings = held.join(held.withColumnRenamed("block", "other"), "bar_id").select("block", "other").distinct()
-    ship_task_code()
-    per_member = (
-        blocked.join(meetings, "block")
-        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-        .groupBy("low", "high")
-        .applyInPandas(
-            lambda met: _compare_blocks(met, min_shared), "digest string, leader string, anchor string, linked long"
-        )
-    )
-    per_member = materialise(per_member, "member-links")
+    members = materialise(_with_families(materialise(distinct_histories, "members"), min_shared), "families")
+    core = members.where("family.is_core")
+    cores = core.groupBy("family").agg(F.expr("min(leader) AS anchor"), F.expr("sum(copies) AS linked"))
+    certain = salted_lookup(core, cores, "family", spread_by="digest").select("digest", "leader", "anchor", "linked")
+    per_member = materialise(certain.unionByName(_compared_links(members, min_shared, block_size)), "member-links")
     # A member is linked with all of its own copies, and so each ticker has counted itself once.
     totals = per_member.groupBy("digest", "leader").agg(F.expr("sum(linked) - 1 AS n_links"))
     copies = salted_lookup(histories, totals, "digest", spread_by="ticker")
@@ -130,6 +117,58 @@ def _common_links(histories: DataFrame, min_shared: int, block_size: int) -> Dat
     )
 
 
+def _with_families(members: DataFrame, min_shared: int) -> DataFrame:
+    """Split each hub's members into two families: its core, and the rest.
+
+    The hub's usual bars are those that most of its members hold, so one per day at most. A core member holds so many
+    of them that any two core members must share ``min_shared``.
+    """
+    sizes = members.groupBy("hub").agg(F.expr("count(*) AS n_members"))
+    usual = (
+        members.selectExpr("hub", "explode(bar_ids) AS bar_id")
+        .groupBy("hub", "bar_id")
+        .agg(F.expr("count(*) AS n_holders"))
+        .join(sizes, "hub")
+        .where("2 * n_holders > n_members")
+        .groupBy("hub")
+        .agg(F.expr("collect_list(bar_id) AS usual"))
+    )
+    is_core = f"(2 * array_size(array_intersect(bar_ids, usual)) >= array_size(usual) + {min_shared:d}) IS TRUE"
+    return salted_lookup(members, usual, "hub", spread_by="digest", how="left").selectExpr(
+        "digest", "leader", "copies", "bar_ids", f"struct(hub, {is_core} AS is_core) AS family"
+    )
+
+
+def _compared_links(members: DataFrame, min_shared: int, block_size: int) -> DataFrame:
+    """Compare, two blocks to a task, the families that share a bar. A core need not be compared with itself."""
+    sizes = members.groupBy("family").agg(F.expr(f"ceil(count(*) / {block_size:d}) AS n_blocks"))
+    held = members.selectExpr("family", "explode(bar_ids) AS bar_id").distinct().join(sizes, "family")
+    meetings = (
+        held.join(held.selectExpr("bar_id", "family AS other_family", "n_blocks AS n_other_blocks"), "bar_id")
+        .where("NOT (family = other_family AND family.is_core)")
+        .drop("bar_id")
+        .distinct()
+        .selectExpr("*", "explode(sequence(0, n_other_blocks - 1)) AS other_block")
+    )
+    ship_task_code()
+    return (
+        salted_lookup(members, meetings, "family", spread_by="digest")
+        .selectExpr(
+            "digest",
+            "leader",
+            "copies",
+            "bar_ids",
+            "concat(CAST(family AS STRING), pmod(xxhash64(digest), n_blocks)) AS block",
+            "concat(CAST(other_family AS STRING), other_block) AS other",
+        )
+        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        .groupBy("low", "high")
+        .applyInPandas(
+            lambda met: _compare_blocks(met, min_shared), "digest string, leader string, anchor string, linked long"
+        )
+    )
+
+
 def _compare_blocks(members: pd.DataFrame, min_shared: int) -> pd.DataFrame:
     """For the members of two blocks, or of one: the tickers they link to on the other side, and a group anchor."""
     low = np.flatnonzero(members["block"] == members["low"])
@@ -146,8 +185,10 @@ def _compare_blocks(members: pd.DataFrame, min_shared: int) -> pd.DataFrame:
 
 def _overlaps(left: pd.Series, right: pd.Series) -> np.ndarray:
     """The number of ids that each array of ``left`` shares with each array of ``right``."""
-    shared = np.intersect1d(np.concatenate(left.to_numpy()), np.concatenate(right.to_numpy()))
     overlaps = np.zeros((len(left), len(right)), np.float32)
+    if overlaps.size == 0:
+        return overlaps
+    shared = np.intersect1d(np.concatenate(left.to_numpy()), np.concatenate(right.to_numpy()))
     for start in range(0, len(shared), _BARS_PER_PRODUCT):
         ids = shared[start : start + _BARS_PER_PRODUCT]
         overlaps += _incidence(left, ids) @ _incidence(right, ids).T

@@ -12,9 +12,9 @@ from tests.awkward_data import awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A local session that retries a failed task, in a zone with daylight saving so that dependence on it shows."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

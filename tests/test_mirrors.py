@@ -33,6 +33,13 @@ def as_bars(spark, holdings):
     return frame(spark, rows)
 
 
+def by_brute_force(holdings):
+    neighbours, groups = neighbours_and_groups(
+        (one, other) for one, other in combinations(holdings, 2) if len(holdings[one] & holdings[other]) >= 5
+    )
+    return sorted((ticker, min(group), len(group), len(neighbours[ticker])) for ticker, group in groups.items())
+
+
 @pytest.mark.parametrize("max_task_edges", [0, 1000])
 def test_components_follow_long_chains(spark, max_task_edges):
     rng = random.Random(1)
@@ -51,12 +58,16 @@ def test_links_are_exact_on_every_path(spark, max_rare_holders, block_size):
         prices = [rng.choice([1, 1, 2]), 100 + number // 2]
         holdings[f"T{number}"] = {(day, rng.choice(prices)) for day in rng.sample(DAYS, rng.randint(3, 24))}
     holdings |= {f"COPY{number}": holdings[f"T{number % 4}"] for number in range(10)}
-    neighbours, groups = neighbours_and_groups(
-        (one, other) for one, other in combinations(holdings, 2) if len(holdings[one] & holdings[other]) >= 5
-    )
-    expected = [(ticker, min(group), len(group), len(neighbours[ticker])) for ticker, group in groups.items()]
     found = mirrored_groups(as_bars(spark, holdings), 5, max_rare_holders, block_size)
-    assert sorted(found.collect()) == sorted(expected)
+    assert sorted(found.collect()) == by_brute_force(holdings)
+
+
+def test_near_copies_and_fragments_of_one_history(spark):
+    rng, bars = random.Random(3), [(day, 1) for day in DAYS]
+    holdings = {f"NEAR{number}": set(rng.sample(bars, 26)) for number in range(80)}
+    holdings |= {f"HEAD{length}": set(bars[:length]) for length in range(4, 21)}
+    holdings |= {f"TAIL{length}": set(bars[-length:]) for length in range(4, 21)}
+    assert sorted(mirrored_groups(as_bars(spark, holdings), block_size=16).collect()) == by_brute_force(holdings)
 
 
 def test_many_copies_and_a_bar_that_everyone_holds(spark):
