@@ -33,6 +33,12 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return _pick(rows, key, "max_by", order)
 
 
+def keep_last_packed(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """``keep_last`` for rows with text, where Spark sorts anyway: one comparison per row, but no column is pruned."""
+    packed = F.struct(*(name for name in rows.columns if name not in key))
+    return rows.groupBy(*key).agg(F.max_by(packed, F.expr(order)).alias("last")).select(*key, "last.*")
+
+
 def _pick(rows: DataFrame, key: Sequence[str], choose: str, order: str, *extras: str) -> DataFrame:
     # One aggregate per column keeps the buffer flat, so that Spark can hash instead of sort.
     picked = [f"{choose}(`{name}`, {order}) AS `{name}`" for name in rows.columns if name not in key]

@@ -9,7 +9,7 @@ from barwarden.functions.dates import whole_seconds
 from barwarden.functions.numbers import parse_decimal
 from barwarden.functions.text import labels_where
 from barwarden.operators.cleaning import whole_volume
-from barwarden.operators.deduplication import keep_last, without_nan
+from barwarden.operators.deduplication import keep_last_packed, without_nan
 from barwarden.operators.selection import with_keys
 from barwarden.schemas import KEY, STORED_VALUES
 
@@ -39,7 +39,7 @@ def keyed_updates(updates: DataFrame) -> DataFrame:
 
 def winning_updates(updates: DataFrame) -> DataFrame:
     """The typed update with the highest ``update_id`` for each key, whatever the sender's clock says."""
-    return coerce_numeric(keep_last(keyed_updates(updates), KEY, "update_id"))
+    return coerce_numeric(keep_last_packed(keyed_updates(updates), KEY, "update_id"))
 
 
 def change_set(updates: DataFrame, stored: DataFrame) -> DataFrame:

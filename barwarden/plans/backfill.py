@@ -1,5 +1,7 @@
 """Closing the gaps in the bar table without reloading what is already there."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +15,15 @@ from barwarden.storage.workspace import materialise
 def backfill(job: DailyJob, calendar: ExchangeCalendar) -> DataFrame:
     """Load only the sessions for which the table has no close and the source sends one.
 
-    No stored close is replaced, and only the partitions that gain a bar are rewritten. Returns each gap with the
-    number of its sessions that were recovered; the rest the source does not have either.
+    Only tickers with a gap are requested, no stored close is replaced, and only the partitions that gain a bar are
+    rewritten. Returns each gap with the number of its sessions that were recovered.
     """
     with job.warehouse.audit_trail.recording("backfill", job.clock) as run:
         with run.stage("plan"):
             gaps = materialise(refetch_plan(job.table.read(), job.universe, calendar, job.load_dates), "gaps")
         with run.stage("load"):
-            sent = job.kept_bars(job.extract()).selectExpr("*", "close IS NOT NULL AS has_own_close")
+            narrowed = replace(job, universe=gaps.select("ticker"))
+            sent = narrowed.kept_bars(narrowed.extract()).selectExpr("*", "close IS NOT NULL AS has_own_close")
             recoverable = job.repaired(sent).where("has_own_close").join(planned_sessions(gaps, calendar), list(KEY))
             loaded = job.table.upsert(recoverable, notes=["start_date"])
     recovered = loaded.groupBy("ticker", "start_date").agg(F.expr("count(*) AS n_recovered"))

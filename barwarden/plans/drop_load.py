@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from barwarden.clock import Clock
 from barwarden.operators.cleaning import repair, stamp_load_time
-from barwarden.operators.deduplication import first_arrivals, keep_last
+from barwarden.operators.deduplication import first_arrivals, keep_last_packed
 from barwarden.operators.selection import in_range, in_universe
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import SHIPPED, Profile
@@ -20,7 +20,9 @@ _FILE = ("file_name", "landed_at", "ticker")
 def landed_bars(lines: DataFrame, universe: DataFrame, clock: Clock, profile: Profile = SHIPPED) -> DataFrame:
     """Each of the universe's keys as the file that landed last has it; the file name breaks ties."""
     kept = first_arrivals(in_range(accepted_bars(lines), profile.dates(clock.as_of)), _FILE, "line_no")
-    last = keep_last(repair(kept, profile.cleaning, _FILE), KEY, f"struct({', '.join(LANDING_ORDER)})")
+    stored = [name for name in kept.columns if name in profile.schema.names]
+    repaired = repair(kept.select(*stored, *LANDING_ORDER), profile.cleaning, _FILE)
+    last = keep_last_packed(repaired, KEY, f"struct({', '.join(LANDING_ORDER)})")
     return stamp_load_time(in_universe(last, universe), clock)
 
 
