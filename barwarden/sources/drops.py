@@ -26,12 +26,16 @@ _NAMES_COLLIDE = "array_size(array_distinct(names)) < array_size(names)"
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files in a folder, one row each. Spark passes over empty files and names that start with ``_`` or ``.``."""
-    return _file_rows(spark.read, path)
+    """The files in a folder, one row each. Names that start with ``_`` or ``.`` count as hidden."""
+    # Listed first, so that a file which lands in between is not taken for one without bytes.
+    names = _listed_names(spark, path)
+    files = _file_rows(spark.read, path)
+    without_bytes = names.join(files, "file_name", "left_anti")
+    return files.unionByName(without_bytes, allowMissingColumns=True)
 
 
 def watch_folder(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_folder`` as a stream of the files that arrive."""
+    """``read_folder`` as a stream of the files that arrive. A file without any bytes gives no row."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return _file_rows(spark.readStream.options(**limit), path)
 
@@ -131,6 +135,14 @@ def _file_rows(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
+def _listed_names(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every file there now. Unlike the DataFrame readers, this sees files without any bytes."""
+    paths = spark._jsc.binaryFiles(path).keys().rdd()
+    paths.partitions()
+    listed = spark._jsparkSession.createDataset(paths, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listed.toDF(), spark).selectExpr("substring_index(value, '/', -1) AS file_name")
+
+
 def _once(value: Column) -> Column:
     """``value`` through a generator. The optimizer would copy a plain expression into every filter that uses it."""
     return F.explode_outer(F.array(value))

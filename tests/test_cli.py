@@ -97,3 +97,17 @@ def test_ready_made_query_takes_the_clock_and_overwrites_nothing(spark, sample_d
     assert cli.main(arguments) == cli.OK
     assert spark.read.parquet(output).count() == Dataset(spark, sample_dir)["stored_bars"].count()
     assert cli.main(arguments) == cli.FAILED
+
+
+def test_landing_folder_commands_and_housekeeping(spark, warehouse, tmp_path, capsys):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "GOOD_1.csv").write_text("Date,Close\n2024-03-08,10\n")
+    for command in ("load-folder", "watch-folder", "start"):
+        assert call(warehouse, command, "--input", landing, "--tickers", "GOOD") == cli.OK
+    assert call(warehouse, "grade", "--tickers", "GOOD", "--profile", "guide") == cli.OK
+    assert "Data not fresh" in capsys.readouterr().out
+    assert call(warehouse, "register", "--name", "landed_bars") == cli.OK
+    assert column(spark.table("landed_bars"), "close") == [10]
+    assert call(warehouse, "obsolete") == cli.OK
+    assert [path.split("/")[-2] for path in capsys.readouterr().out.splitlines()] == ["bars", "quality"]

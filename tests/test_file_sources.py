@@ -97,7 +97,11 @@ def test_watched_folder_loads_each_file_once_in_landing_order(spark, landing, wa
     ]
 
 
-def test_file_without_any_bytes_is_passed_over(spark, tmp_path):
+def test_file_without_any_bytes_is_quarantined(spark, tmp_path):
+    assert drops.read_folder(spark, str(tmp_path)).isEmpty()
     land(tmp_path, "^A B_1.csv", "")
     land(tmp_path, "^A B_2.csv", "Date\n")
-    assert drops.read_folder(spark, str(tmp_path)).select("file_name", "body").collect() == [("^A B_2.csv", "Date\n")]
+    land(tmp_path, "_SUCCESS", "")
+    land(tmp_path / "archive", "OLD_1.csv", "Date\n")
+    rejects = drops.rejected_lines(drops.parse_lines(drops.read_folder(spark, str(tmp_path))))
+    assert rejects.collect() == [("^A B_1.csv", 0, "empty_file", None)]
