@@ -65,7 +65,7 @@ class DailyJob:
         """Only extract, clean and upsert."""
         with self.warehouse.audit_trail.recording("load", self.clock) as run, run.stage("load"):
             self.table.create()
-            self.table.upsert(self.repaired(self.kept_bars(self.extract())))
+            run.counts["rows_loaded"] = self.table.upsert(self.repaired(self.kept_bars(self.extract()))).count()
 
     def run(self) -> RunResult:
         """Load, report what cleaning found, and grade the table as it then stands."""

@@ -41,6 +41,7 @@ def load_drops(
     with warehouse.audit_trail.recording("drop_folder", clock) as run:
         lines = parse_lines(files)
         with run.stage("load"):
-            warehouse.bars(profile.schema).upsert(landed_bars(lines, universe, clock, profile))
+            loaded = warehouse.bars(profile.schema).upsert(landed_bars(lines, universe, clock, profile))
+            run.counts["rows_loaded"] = loaded.count()
         with run.stage("quarantine"):
             return quarantine(lines, warehouse)

@@ -1,6 +1,6 @@
 """Watching a landing folder: each file is loaded once, and a ledger says what it contributed."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from barwarden.plans.drop_load import LANDING_ORDER, landed_bars
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import SHIPPED, Profile
 from barwarden.schemas import KEY, LONG, STRING, TIMESTAMP, schema_of, widened
-from barwarden.sources.drops import parse_lines
+from barwarden.sources.drops import parse_lines, rejected_lines
 from barwarden.storage.tables import Grain, KeyedTable, Layout
 from barwarden.storage.workspace import materialise
 from barwarden.streaming.feeds import drain
@@ -25,6 +25,11 @@ _LEDGER = Layout(
     time_column="landed_at",
     grain=Grain.MONTH,
 )
+_REJECTS = replace(
+    _LEDGER,
+    schema=widened(_FILE, schema_of(line_no=LONG, reason=STRING, line_text=STRING)),
+    key=(*LANDING_ORDER, "line_no"),
+)
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,9 @@ class DropWatcher:
 
     def apply(self, files: DataFrame) -> None:
         """Load one batch of files. A file that is seen late does not displace one that landed after it."""
-        lines = materialise(parse_lines(files).drop("line_text"), "lines")
+        text_of_rejects = F.expr("IF(reason IS NULL, NULL, line_text)")
+        lines = materialise(parse_lines(files).withColumn("line_text", text_of_rejects), "lines")
+        self._rejects.upsert(lines.where("reason IS NOT NULL"))
         bars = landed_bars(lines, self.universe, self.clock, self.profile)
         self._table.upsert(superseding(bars, self._table.read_periods_of(lines), KEY, LANDING_ORDER))
         self._ledger.upsert(self._contributions(files, lines))
@@ -53,6 +60,10 @@ class DropWatcher:
         current = self._table.read().groupBy(*LANDING_ORDER).agg(F.expr("count(*) AS rows_current"))
         return self._ledger.read().join(current, _FILE.names, "left").fillna(0)
 
+    def rejects(self) -> DataFrame:
+        """The files and lines that could not be read so far, and why."""
+        return rejected_lines(self._rejects.read())
+
     def _contributions(self, files: DataFrame, lines: DataFrame) -> DataFrame:
         dates = self.profile.dates(self.clock.as_of)
         loadable = f"was_read AND date >= DATE '{dates.start}' AND date < DATE '{dates.end}'"
@@ -76,3 +87,7 @@ class DropWatcher:
     @property
     def _ledger(self) -> KeyedTable:
         return KeyedTable(self.warehouse.spark, self.warehouse.folder("file_ledger").path, _LEDGER)
+
+    @property
+    def _rejects(self) -> KeyedTable:
+        return KeyedTable(self.warehouse.spark, self.warehouse.folder("rejected_lines").path, _REJECTS)

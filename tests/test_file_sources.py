@@ -87,6 +87,8 @@ def test_watched_folder_loads_each_file_once_in_landing_order(spark, landing, wa
 
     assert set(warehouse.bars().read().inputFiles()) == files
     assert column(warehouse.bars().read(), "close") == [8, 10, None]
+    assert column(watcher.rejects(), "line_no", ["file_name", "line_no"]) == [5, 6, 2, 3, 0, 0]
+    assert watcher.rejects().where("reason = 'cell_count'").first().line_text == "cut"
     ledger = watcher.ledger().select("file_name", "landed_at", "rows_read", "rows_loaded", "rows_current")
     assert sorted(ledger.collect()) == [
         ("^A_0.csv", datetime(2024, 3, 10, 1), 2, 2, 1),

@@ -73,6 +73,7 @@ def test_recovery_drill_really_leaves_unpublished_files_behind(spark, job):
     stop_and_restart(job)
     assert column(job.table.read(), "close") == [10, 0, 10, 10, 11, 5]
     assert column(job.warehouse.audit_trail.read(), "status", ["run_no"]) == ["failed", "ok"]
+    assert column(job.warehouse.audit_trail.read(), "rows_loaded", ["run_no"]) == [None, 5]
     (abandoned,) = (path for path in Path(job.table.location).iterdir() if not (path / "_PUBLISHED").exists())
     assert any(abandoned.rglob("*.parquet"))
 
