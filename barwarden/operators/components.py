@@ -1,45 +1,22 @@
 """Connected components of a graph whose edges are the rows of a DataFrame."""
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwarden.operators.joins import salted_lookup
-from barwarden.session import ship_task_code
 from barwarden.storage.workspace import materialise
 
 
-def connected_components(edges: DataFrame, max_task_edges: int = 1_000_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges (``a``, ``b``) with the lowest node of its ``component``. Loops are ignored.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (2014), which shorten a chain of any length geometrically. A graph that has been counted and has no more than
-    ``max_task_edges`` edges is finished in one task instead.
+    (2014), which shorten a chain of any length geometrically.
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS component")
-    while True:
-        links = materialise(links.distinct(), "links")
-        if links.count() <= max_task_edges:
-            ship_task_code()
-            return links.coalesce(1).mapInPandas(_label_small_graph, links.schema)
-        if _is_star_forest(links):
-            return links.union(links.selectExpr("component AS node", "component").distinct())
+    while not _is_star_forest(links := materialise(links.distinct(), "links")):
         links = _small_star(_large_star(links))
-
-
-def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of the nodes 0 to ``n_nodes - 1``, the lowest node that the given edges connect it with."""
-    roots = np.arange(n_nodes)
-    while left.size:
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(roots, shortened := roots[roots]):
-            roots = shortened
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    return roots
+    return links.union(links.selectExpr("component AS node", "component").distinct())
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -60,10 +37,3 @@ def _is_star_forest(links: DataFrame) -> bool:
     ends = links.selectExpr("stack(2, node, true, component, false) AS (node, points)")
     degrees = ends.groupBy("node").agg(F.expr("bool_or(points) AS points"), F.expr("count(*) AS degree"))
     return degrees.where("points AND degree > 1").isEmpty()
-
-
-def _label_small_graph(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    if parts := list(frames):
-        links = pd.concat(parts)
-        ends, nodes = pd.factorize(pd.concat([links["node"], links["component"]]), sort=True)
-        yield pd.DataFrame({"node": nodes, "component": nodes[lowest_connected(len(nodes), *np.split(ends, 2))]})

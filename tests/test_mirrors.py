@@ -40,14 +40,13 @@ def by_brute_force(holdings):
     return sorted((ticker, min(group), len(group), len(neighbours[ticker])) for ticker, group in groups.items())
 
 
-@pytest.mark.parametrize("max_task_edges", [0, 1000])
-def test_components_follow_long_chains(spark, max_task_edges):
+def test_components_follow_long_chains(spark):
     rng = random.Random(1)
     chain = rng.sample([f"C{number}" for number in range(150)], 150)
     edges = [*pairwise(chain), *combinations("VWXYZ", 2), ("Z", "V"), ("\U0001d400", "Ａ")]
     table = frame(spark, [{"a": a, "b": b} for a, b in [*edges, ("LOOP", "LOOP")]], schema_of(a=STRING, b=STRING))
     _, groups = neighbours_and_groups(edges)
-    labels = connected_components(table, max_task_edges).collect()
+    labels = connected_components(table).collect()
     assert sorted(labels) == sorted((node, min(group)) for node, group in groups.items())
 
 
