@@ -1,6 +1,7 @@
 """Helpers around the Spark session."""
 
 import json
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark import cloudpickle
@@ -8,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-import barwarden
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and for tests. The library itself works on any session."""
@@ -29,7 +28,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def ship_task_code() -> None:
     """Send the library's Python task functions along with their tasks, so executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(barwarden)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType) -> DataFrame:
