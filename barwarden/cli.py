@@ -250,7 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--now", type=datetime.fromisoformat, help="the run's time, in UTC unless it has an offset")
         sub.add_argument("--profile", choices=PROFILES, default="shipped")
         sub.add_argument("--start", type=date.fromisoformat, help="first date, in place of the profile's")
-        sub.add_argument("--grain", type=Grain, choices=Grain, default=Grain.YEAR, help="partitions of a new table")
+        sub.add_argument("--grain", type=Grain, choices=Grain, default=Grain.MONTH, help="partitions of a new table")
         if needs_universe:
             universe = sub.add_mutually_exclusive_group(required=True)
             universe.add_argument("--universe", help="Parquet table with a ticker column")

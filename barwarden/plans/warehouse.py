@@ -22,7 +22,7 @@ class Warehouse:
 
     spark: SparkSession
     location: str
-    grain: Grain = Grain.YEAR
+    grain: Grain = Grain.MONTH
 
     def folder(self, name: str) -> Folder:
         """A folder of the warehouse."""

@@ -17,7 +17,7 @@ from barwarden.plans.daily import DailyJob
 from barwarden.plans.drop_load import load_drops
 from barwarden.plans.recovery_drill import stop_and_restart
 from barwarden.profiles import GUIDE, NOTEBOOK, SHIPPED, Profile
-from barwarden.queries.common import SNAPSHOT_CLOCK, empty_warehouse, stocked_warehouse
+from barwarden.queries.common import RELOAD_GRAIN, SNAPSHOT_CLOCK, empty_warehouse, stocked_warehouse
 from barwarden.sources.dataset import Dataset
 from barwarden.sources.files import FileSource
 from barwarden.sources.provider import ProviderSource, RecordedProvider
@@ -27,13 +27,14 @@ logger = logging.getLogger(__name__)
 
 def _raw_bars_job(data: Dataset, clock: Clock, profile: Profile = SHIPPED) -> DailyJob:
     """The job that loads the folder's raw bars over its stored bars."""
-    return DailyJob(FileSource(data.path("raw_bars")), data["universe"], stocked_warehouse(data), clock, profile)
+    source = FileSource(data.path("raw_bars"))
+    return DailyJob(source, data["universe"], stocked_warehouse(data, RELOAD_GRAIN), clock, profile)
 
 
 def _provider_job(data: Dataset, clock: Clock, profile: Profile = SHIPPED) -> DailyJob:
     """The job that loads the folder's recorded provider replies over its stored bars."""
     source = ProviderSource(RecordedProvider(data["provider_replies"]))
-    return DailyJob(source, data["universe"], stocked_warehouse(data), clock, profile)
+    return DailyJob(source, data["universe"], stocked_warehouse(data, RELOAD_GRAIN), clock, profile)
 
 
 def daily_run(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
@@ -96,7 +97,7 @@ def daily_run_notebook(spark: SparkSession, data_dir: str, clock: Clock = SNAPSH
 def bootstrap_or_check(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """What the start-up job makes of an empty table and of one that holds the stored bars."""
     filled = _raw_bars_job(Dataset(spark, data_dir), clock, GUIDE)
-    empty = replace(filled, warehouse=empty_warehouse(spark))
+    empty = replace(filled, warehouse=empty_warehouse(spark, RELOAD_GRAIN))
     return stack_labelled({"empty": _start_up_report(empty), "filled": _start_up_report(filled)}, "start_state")
 
 
@@ -127,7 +128,7 @@ def run_and_verify(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_C
 def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on all deliveries from an empty table, and return what each run added and replaced."""
     data = Dataset(spark, data_dir)
-    return CatchUp(data["raw_bars"], data["universe"], empty_warehouse(spark)).run(data["deliveries"])
+    return CatchUp(data["raw_bars"], data["universe"], empty_warehouse(spark, RELOAD_GRAIN)).run(data["deliveries"])
 
 
 def run_audit(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
@@ -144,7 +145,7 @@ def run_audit(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK)
 
 def drop_folder_load(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Load the landed files into a new table, and return it."""
-    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
+    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark, RELOAD_GRAIN)
     load_drops(data["drop_files"], data["universe"], warehouse, clock)
     return warehouse.bars().read()
 

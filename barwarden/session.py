@@ -20,6 +20,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             # Together these let every micro-batch and restart reuse the code that the first one compiled.
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
+            # Ten years of monthly partitions are listed sooner than a job to list them starts.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
             **(settings or {}),
         }
     )

@@ -33,9 +33,3 @@ class Dataset:
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
-
-    def for_copying(self, name: str) -> DataFrame:
-        """A table of bars, shuffled by ticker only if its files have too few splits to keep every core writing."""
-        bars = self[name]
-        has_enough_splits = bars.rdd.getNumPartitions() >= self.spark.sparkContext.defaultParallelism
-        return bars if has_enough_splits else bars.repartition("ticker")

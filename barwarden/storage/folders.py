@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach, and versioned output in them."""
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -43,6 +44,11 @@ class Folder:
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or ()
         return sorted(tuple(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def names_from_last(self, pattern: str) -> Iterator[str]:
+        """The matching names in descending order. Only those that the caller gets to are fetched from the JVM."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or ()
+        return (match.getPath().getName() for match in reversed(matches))
+
     def write_text(self, name: str, text: str) -> None:
         """Put a small new file into the folder."""
         stream = self._file_system.create((self / name)._hadoop_path, False)
@@ -73,25 +79,36 @@ class Folder:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-def published_versions(root: Folder) -> list[str]:
-    """The names of the complete version folders under ``root``, oldest first."""
-    return [version for version, _ in root.glob(f"v*/{_MARKER}")]
+def newest_version(root: Folder) -> str | None:
+    """The name of the newest complete version folder under ``root``. No older folder is opened."""
+    return next((name for name in root.names_from_last("v*") if is_published(root / name)), None)
+
+
+def is_published(version: Folder) -> bool:
+    """Whether the folder is marked as complete."""
+    return (version / _MARKER).exists()
+
+
+def mark_published(version: Folder) -> None:
+    """Mark the folder as complete."""
+    version.write_text(_MARKER, "")
 
 
 class Draft:
-    """A new version folder under ``root``, which readers ignore until ``publish`` puts a marker file into it.
+    """The version folder after ``base``, which readers ignore until ``publish`` puts a marker file into it.
 
     A job that stops at any earlier point leaves the published data as it was, so it can simply be run again.
     """
 
-    def __init__(self, root: Folder, published: list[str]) -> None:
+    def __init__(self, root: Folder, base: str | None) -> None:
         self._root = root
-        self._base = published[-1:]
-        number = int(published[-1][1:].partition("-")[0]) + 1 if published else 1
-        self.folder = root / f"v{number:09d}-{uuid.uuid4().hex[:8]}"
+        self._base = base
+        number = int(base[1:].partition("-")[0]) + 1 if base else 1
+        self.name = f"v{number:09d}-{uuid.uuid4().hex[:8]}"
+        self.folder = root / self.name
 
     def publish(self) -> None:
         """Make the folder the newest version, unless another writer has published since it was begun."""
-        if published_versions(self._root)[-1:] != self._base:
+        if newest_version(self._root) != self._base:
             raise ConcurrentWriteError(f"{self._root.path} was changed by another writer")
-        self.folder.write_text(_MARKER, "")
+        mark_published(self.folder)

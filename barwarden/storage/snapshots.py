@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barwarden.schemas import BARS
-from barwarden.storage.folders import Draft, Folder, published_versions
+from barwarden.storage.folders import Draft, Folder, newest_version
 
 # CSV as in RFC 4180, set up so that white space, line breaks and microseconds survive the trip.
 _LOSSLESS_CSV = {
@@ -34,16 +34,16 @@ class Snapshot:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the content with ``rows``."""
-        draft = Draft(self.root, published_versions(self.root))
+        draft = Draft(self.root, newest_version(self.root))
         rows.select(*self.schema.names).write.options(**self.options).save(draft.folder.path, self.file_format)
         draft.publish()
 
     def current_path(self) -> str:
         """The folder of plain files that holds the content, for readers without this library."""
-        versions = published_versions(self.root)
-        if not versions:
+        version = newest_version(self.root)
+        if version is None:
             raise FileNotFoundError(f"nothing has been published in {self.root.path}")
-        return (self.root / versions[-1]).path
+        return (self.root / version).path
 
     def read(self) -> DataFrame:
         """The content as last written."""
@@ -52,8 +52,8 @@ class Snapshot:
 
 def obsolete_versions(root: Folder) -> list[str]:
     """The folders of a snapshot that its newest published version has replaced."""
-    newest = published_versions(root)[-1:]
-    return [(root / version).path for (version,) in root.glob("v*") if newest and version < newest[0]]
+    newest = newest_version(root)
+    return [(root / version).path for (version,) in root.glob("v*") if newest and version < newest]
 
 
 def back_up(bars: DataFrame, location: str) -> None:

@@ -1,8 +1,8 @@
 """Keyed tables as plain Parquet folders, with an upsert that survives being stopped at any point.
 
 Parquet has no MERGE, and overwriting partitions in place loses rows if the job dies between the delete and the
-rename. So a write puts the periods that it touches into a new version folder, and a reader takes each period from
-the newest published version that has it::
+rename. So a write puts the periods that it touches into a new version folder, and notes beside its schema where the
+other periods lie. An operation looks at the newest published version alone, however many there are::
 
     bars/v000000001-5e0c11aa/period=2023-01-01/    current
     bars/v000000001-5e0c11aa/period=2024-01-01/    superseded
@@ -13,7 +13,8 @@ at a time.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 from enum import StrEnum, auto
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from barwarden.schemas import BARS, KEY, STRING, schema_of, widened
 from barwarden.session import literal_frame
-from barwarden.storage.folders import Draft, Folder, published_versions
+from barwarden.storage.folders import Draft, Folder, is_published, newest_version
 
 _PERIOD = "period"
 _LAYOUT_FILE = "_layout.json"
@@ -45,7 +46,7 @@ class Layout:
     schema: StructType
     key: tuple[str, ...] = KEY
     time_column: str = "date"
-    grain: Grain = Grain.YEAR
+    grain: Grain = Grain.MONTH
 
     def __post_init__(self) -> None:
         if self.time_column not in self.key:
@@ -61,6 +62,15 @@ class Layout:
         return rows if self.grain == Grain.YEAR else rows.withColumn(_PERIOD, self.period()).hint("rebalance", _PERIOD)
 
 
+@dataclass(frozen=True)
+class _State:
+    """A table at one version, with the version folder in which each of its periods lies."""
+
+    version: str | None
+    layout: Layout
+    homes: Mapping[str, str]
+
+
 class KeyedTable:
     """A table with at most one row per key.
 
@@ -74,81 +84,92 @@ class KeyedTable:
         self.layout = layout or Layout(BARS)
         self._root = Folder(spark, location)
 
+    def version(self) -> str | None:
+        """A name that changes with every write; None if the table has not been created."""
+        version = newest_version(self._root)
+        return version if version and (self._root / version / _LAYOUT_FILE).exists() else None
+
     def exists(self) -> bool:
         """Whether the table has been created."""
-        versions = published_versions(self._root)
-        return bool(versions) and (self._root / versions[-1] / _LAYOUT_FILE).exists()
+        return self.version() is not None
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._publish(Draft(self._root, []), self.layout)
+            self._publish(Draft(self._root, None), _State(None, self.layout, {}), [])
 
     def periods(self) -> list[str]:
         """The names of the table's partitions, in order."""
-        return sorted(self._current(published_versions(self._root)))
+        return sorted(self._state().homes)
 
     def read(self, since: date | None = None, before: date | None = None) -> DataFrame:
         """The table as it is now; later writes do not show in the result. Date bounds skip whole partitions."""
-        folders = self._current(published_versions(self._root))
+        homes = self._state().homes
+        periods, bounds = list(homes), []
         day = f"CAST({self.layout.time_column} AS DATE)"
-        bounds = []
         if since is not None:
-            first = max((period for period in folders if period <= since.isoformat()), default="")
-            folders = {period: path for period, path in folders.items() if period >= first}
+            periods = periods_from(periods, since)
             bounds.append(f"{day} >= DATE '{since}'")
         if before is not None:
-            folders = {period: path for period, path in folders.items() if period < before.isoformat()}
+            periods = [period for period in periods if period < before.isoformat()]
             bounds.append(f"{day} < DATE '{before}'")
-        rows = self._scan(folders.values(), self.layout.schema)
+        rows = self._scan(homes, periods, self.layout.schema)
         return rows.where(" AND ".join(bounds)) if bounds else rows
 
     def read_periods(self, periods: Iterable[str]) -> DataFrame:
         """The named partitions, as far as they exist."""
-        folders = self._current(published_versions(self._root))
-        return self._scan((folders[period] for period in periods if period in folders), self.layout.schema)
+        return self._scan(self._state().homes, periods, self.layout.schema)
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
         """The partitions in which the keys of ``rows`` can be stored."""
-        versions = published_versions(self._root)
-        folders = self._current(versions)
-        if len(folders) > 1:
-            wanted = rows.select(self._stored_layout(versions).period()).distinct().collect()
-            folders = {period: folders[period] for (period,) in wanted if period in folders}
-        return self._scan(folders.values(), self.layout.schema)
+        state = self._state()
+        return self._scan(state.homes, _periods_of(rows, state.layout) if state.homes else [], self.layout.schema)
 
-    def upsert(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
-        """Add new keys and replace the whole row of stored ones. ``rows`` must not repeat a key.
+    def upsert(self, rows: DataFrame, notes: Sequence[str] = (), order: str | None = None) -> DataFrame:
+        """Add new keys and replace the whole row of stored ones. Rows with a null in the key are rejected.
 
-        Rows with a null in the key are rejected. The batch is computed once, straight into the new version. The
-        stored rows of the periods it touched then follow, less the keys that are already there.
+        Of rows that repeat a key, the one with the highest ``order`` wins. Without an order, a repeated key fails the
+        upsert and nothing is published.
 
         Returns the batch as written, so that reporting on it need not compute it again. ``notes`` names further
         columns of ``rows`` to carry along for that purpose; they do not become part of the table.
         """
-        versions = published_versions(self._root)
-        layout, current = self._stored_layout(versions), self._current(versions)
+        with self.upserting(rows, notes, order) as batch:
+            return batch
+
+    @contextmanager
+    def upserting(self, rows: DataFrame, notes: Sequence[str] = (), order: str | None = None) -> Iterator[DataFrame]:
+        """An ``upsert`` that is published only if the enclosed block, which gets the written batch, succeeds.
+
+        The batch is computed once, straight into the new version. The stored rows of the periods it touched then
+        follow, less the keys that are already there.
+        """
+        state = self._state()
+        layout, draft = state.layout, Draft(self._root, state.version)
         noted = widened(layout.schema, StructType([rows.schema[name] for name in notes]))
-        draft = Draft(self._root, versions)
-        self.write_files(layout.gathered(rows.dropna(subset=layout.key)), draft.folder, replace(layout, schema=noted))
-        written = _period_folders(draft.folder)
-        batch = self._scan(written.values(), noted)
-        if touched := [current[period] for period in written if period in current]:
-            remaining = self._scan(touched, layout.schema).join(batch, list(layout.key), "left_anti")
+        unique = _one_per_key(rows.dropna(subset=layout.key), layout.key, order)
+        self.write_files(layout.gathered(unique), draft.folder, replace(layout, schema=noted))
+        written = _written_periods(draft.folder)
+        batch = self._scan(dict.fromkeys(written, draft.name), written, noted)
+        if state.homes.keys() & written:
+            remaining = self._scan(state.homes, written, layout.schema).join(batch, list(layout.key), "left_anti")
             self.write_files(layout.gathered(remaining), draft.folder, layout)
-        if written or not versions:
-            self._publish(draft, layout)
-        return batch
+        yield batch
+        if written or state.version is None:
+            self._publish(draft, state, written)
+
+    def remove(self, keys: DataFrame, substitutes: DataFrame) -> None:
+        """Take out the rows with these keys and, in the same write, put in the ``substitutes`` that have one of them."""
+        state = self._state()
+        layout, key = state.layout, list(state.layout.key)
+        if periods := _periods_of(keys, layout):
+            remaining = self._scan(state.homes, periods, layout.schema).join(keys, key, "left_anti")
+            added = _one_per_key(substitutes.join(keys, key, "left_semi"), key, None)
+            self._replace(state, layout.gathered(remaining.unionByName(added, allowMissingColumns=True)), periods)
 
     def replace_periods(self, rows: DataFrame, periods: Iterable[str] = ()) -> None:
         """Make ``rows`` the whole content of their periods and of ``periods``, which may so become empty."""
-        versions = published_versions(self._root)
-        layout = self._stored_layout(versions)
-        draft = Draft(self._root, versions)
-        self.write_files(rows, draft.folder, layout)
-        for period in set(periods) - _period_folders(draft.folder).keys():
-            (draft.folder / f"{_PERIOD}={period}").write_text("_EMPTY", "")
-        self._publish(draft, layout)
+        self._replace(self._state(), rows, periods)
 
     def write_files(self, rows: DataFrame, folder: Folder, layout: Layout) -> None:
         """Add ``rows`` to an unpublished version, sorted by key so that Parquet statistics can skip row groups."""
@@ -167,65 +188,94 @@ class KeyedTable:
 
         Call it after each write that they should see. The catalog follows one partition at a time.
         """
-        versions = published_versions(self._root)
-        columns = widened(self._stored_layout(versions).schema, schema_of(**{_PERIOD: STRING})).toDDL()
+        state = self._state()
+        columns = widened(state.layout.schema, schema_of(**{_PERIOD: STRING})).toDDL()
         location = _quoted((self._root / "catalog").uri())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
             f" PARTITIONED BY ({_PERIOD}) LOCATION {location}"
         )
-        for period, path in self._current(versions).items():
-            partition, location = f"PARTITION ({_PERIOD} = '{period}')", _quoted(Folder(self.spark, path).uri())
+        for period, home in state.homes.items():
+            partition, location = f"PARTITION ({_PERIOD} = '{period}')", _quoted(self._folder(home, period).uri())
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {location}")
             self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {location}")
         self.spark.catalog.refreshTable(name)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded partitions and abandoned versions. Only reads that began before the last write still use them."""
-        versions = published_versions(self._root)
-        if not versions:
-            return []
-        in_use = set(self._current(versions).values())
-        needed = {path.split("/")[-2] for path in in_use}
+        state = self._state()
         obsolete = []
         for (version,) in self._root.glob("v*"):
-            if version in needed:
-                obsolete += [path for path in _period_folders(self._root / version).values() if path not in in_use]
-            elif version < versions[-1]:
+            if version in state.homes.values():
+                moved = (period for period in _written_periods(self._root / version) if state.homes[period] != version)
+                obsolete += [self._folder(version, period).path for period in moved]
+            elif state.version and version < state.version:
                 obsolete.append((self._root / version).path)
         return obsolete
 
-    def _current(self, versions: Sequence[str]) -> dict[str, str]:
-        published = set(versions)
-        return {
-            name.partition("=")[2]: (self._root / version / name).path
-            for version, name in self._root.glob(f"v*/{_PERIOD}=*")
-            if version in published
-        }
+    def _state(self) -> _State:
+        version = newest_version(self._root)
+        if version is None:
+            return _State(None, self.layout, {})
+        stored = json.loads((self._root / version).read_text(_LAYOUT_FILE))
+        schema = widened(StructType.fromJson(stored["schema"]), self.layout.schema)
+        homes = stored["homes"] if "homes" in stored else self._search_homes()
+        return _State(version, replace(self.layout, schema=schema, grain=Grain(stored["grain"])), homes)
+
+    def _search_homes(self) -> dict[str, str]:
+        """For a table that release 0.1 wrote last, which did not note them."""
+        found = self._root.glob(f"v*/{_PERIOD}=*")
+        return {name.partition("=")[2]: version for version, name in found if is_published(self._root / version)}
+
+    def _folder(self, version: str, period: str) -> Folder:
+        return self._root / version / f"{_PERIOD}={period}"
 
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        paths = list(folders)
+    def _scan(self, homes: Mapping[str, str], periods: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [self._folder(homes[period], period).path for period in periods if period in homes]
         return self.spark.read.schema(schema).parquet(*paths) if paths else literal_frame(self.spark, [], schema)
 
-    def _stored_layout(self, versions: Sequence[str]) -> Layout:
-        if not versions:
-            return self.layout
-        stored = json.loads((self._root / versions[-1]).read_text(_LAYOUT_FILE))
-        schema = widened(StructType.fromJson(stored["schema"]), self.layout.schema)
-        return replace(self.layout, schema=schema, grain=Grain(stored["grain"]))
+    def _replace(self, state: _State, rows: DataFrame, periods: Iterable[str]) -> None:
+        draft = Draft(self._root, state.version)
+        self.write_files(rows, draft.folder, state.layout)
+        written = _written_periods(draft.folder)
+        emptied = sorted(set(periods).difference(written))
+        for period in emptied:
+            self._folder(draft.name, period).write_text("_EMPTY", "")
+        self._publish(draft, state, written + emptied)
 
     @staticmethod
-    def _publish(draft: Draft, layout: Layout) -> None:
-        draft.folder.write_text(_LAYOUT_FILE, json.dumps({"grain": layout.grain, "schema": layout.schema.jsonValue()}))
+    def _publish(draft: Draft, base: _State, periods: Sequence[str]) -> None:
+        homes = {**base.homes, **dict.fromkeys(periods, draft.name)}
+        content = {"grain": base.layout.grain, "schema": base.layout.schema.jsonValue(), "homes": homes}
+        draft.folder.write_text(_LAYOUT_FILE, json.dumps(content))
         draft.publish()
 
 
+def periods_from(periods: Sequence[str], day: date) -> list[str]:
+    """Those of a table's periods that can hold ``day`` or a later one."""
+    first = max((period for period in periods if period <= day.isoformat()), default="")
+    return [period for period in periods if period >= first]
+
+
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: str | None) -> DataFrame:
+    """This costs no shuffle where ``rows`` come partitioned by part of the key, as they do from cleaning."""
+    columns = ", ".join(key)
+    copy_no = F.expr(f"row_number() OVER (PARTITION BY {columns} ORDER BY {f'{order} DESC' if order else 'true'})")
+    refusal = f"raise_error(concat_ws(' ', 'the batch repeats the key', {columns}))"
+    is_wanted = "_copy_no = 1" if order else f"IF(_copy_no = 1, true, {refusal})"
+    return rows.withColumn("_copy_no", copy_no).where(is_wanted).drop("_copy_no")
+
+
+def _periods_of(rows: DataFrame, layout: Layout) -> list[str]:
+    return [period for (period,) in rows.select(layout.period().alias(_PERIOD)).dropna().distinct().collect()]
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _period_folders(version: Folder) -> dict[str, str]:
-    return {name.partition("=")[2]: (version / name).path for (name,) in version.glob(f"{_PERIOD}=*")}
+def _written_periods(version: Folder) -> list[str]:
+    return [name.partition("=")[2] for (name,) in version.glob(f"{_PERIOD}=*")]
 
 
 def find_bars(spark: SparkSession, table: str) -> DataFrame | None:

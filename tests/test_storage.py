@@ -1,5 +1,6 @@
 """Keyed tables, snapshots and the shared folder, including writes that stop midway."""
 
+import json
 import math
 import shutil
 from datetime import date, datetime
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barwarden.schemas import BARS, EXTENDED_BARS
 from barwarden.storage import workspace
-from barwarden.storage.folders import ConcurrentWriteError, Draft
+from barwarden.storage.folders import ConcurrentWriteError, Draft, Folder
 from barwarden.storage.snapshots import back_up, restore
 from barwarden.storage.tables import Grain, KeyedTable, Layout
 from tests.frames import column, frame
@@ -78,6 +79,39 @@ def test_table_behaves_like_a_dictionary(spark, grain, batches):
     assert content(table) == sorted((*key, close) for key, close in expected.items())
 
 
+def test_a_repeated_key_is_refused_unless_an_order_decides(spark, table):
+    before, batch = content(table), bars(spark, ("A", NEW, 8), ("A", NEW, 9), ("A", NEW, 7))
+    with pytest.raises(Exception, match="repeats the key A 2024-01-02"):
+        table.upsert(batch)
+    assert content(table) == before
+    table.upsert(batch, order="close")
+    assert column(table.read(), "close") == [1, 9, 3]
+
+
+def test_one_row_rewrites_no_more_than_its_month(spark, table):
+    january = set(table.read().inputFiles())
+    table.upsert(bars(spark, ("A", date(2024, 2, 1), 4)))
+    (written,) = set(table.read().inputFiles()) - january
+    assert spark.read.parquet(written).count() == 1
+
+
+def test_operations_list_no_earlier_version(spark, table, monkeypatch):
+    listed, glob = [], Folder.glob
+    monkeypatch.setattr(Folder, "glob", lambda folder, pattern: listed.append(folder.path) or glob(folder, pattern))
+    table.upsert(table.read_periods_of(table.read(since=NEW)))
+    assert listed == [f"{table.location}/{table.version()}"]
+
+
+def test_table_of_the_first_release_is_read_and_continued(spark, table):
+    version = Folder(spark, table.location) / table.version()
+    layout = {name: value for name, value in json.loads(version.read_text("_layout.json")).items() if name != "homes"}
+    draft = Draft(Folder(spark, table.location), table.version())
+    draft.folder.write_text("_layout.json", json.dumps(layout))
+    draft.publish()
+    table.upsert(bars(spark, ("A", NEW, 9)))
+    assert column(table.read(), "close") == [1, 9, 3]
+
+
 def test_date_bounds_skip_partitions(table):
     assert column(table.read(since=NEW), "close") == [2, 3]
     assert all("2024" in Path(path).parent.name for path in table.read(since=NEW).inputFiles())
