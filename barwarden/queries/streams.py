@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from barwarden.clock import Clock
 from barwarden.operators.selection import stack
 from barwarden.profiles import SHIPPED, CleaningRules
-from barwarden.queries.common import SNAPSHOT_CLOCK, empty_warehouse, stocked_warehouse
+from barwarden.queries.common import RELOAD_GRAIN, SNAPSHOT_CLOCK, empty_warehouse, stocked_warehouse
 from barwarden.sources.dataset import Dataset
 from barwarden.streaming.drops import DropWatcher
-from barwarden.streaming.feeds import replay
+from barwarden.streaming.feeds import archive_feed, replay
 from barwarden.streaming.ingest import BarIngest
 from barwarden.streaming.monitors import ArrivalMonitor, SilenceMonitor
 from barwarden.streaming.updates import UpdateFeed
 
 
 def _ingested(data: Dataset, clock: Clock, alert_rules: CleaningRules | None = None) -> BarIngest:
-    ingest = BarIngest(empty_warehouse(data.spark), clock, alert_rules)
+    ingest = BarIngest(empty_warehouse(data.spark, RELOAD_GRAIN), clock, alert_rules)
     replay(data["raw_bars"], "delivery_id", ingest.run)
     return ingest
 
@@ -41,8 +41,8 @@ def stream_move_alerts(spark: SparkSession, data_dir: str, clock: Clock = SNAPSH
 def stream_quality(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """The grades after streaming the deliveries, and after the next day's run, which finds nothing new."""
     data = Dataset(spark, data_dir)
-    today = BarIngest(empty_warehouse(spark), clock)
-    feed = replay(data["raw_bars"], "delivery_id", today.run)
+    today = BarIngest(empty_warehouse(spark, RELOAD_GRAIN), clock)
+    feed = archive_feed(data["raw_bars"], "delivery_id")
     return stack(
         run.run_and_grade(feed, data["universe"]).select(F.lit(run.clock.as_of).alias("as_of"), "*")
         for run in (today, replace(today, clock=clock.days_later(1)))
@@ -60,7 +60,7 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_folder(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Stream the landed files into a new table, and return the ledger of what each contributed."""
     data = Dataset(spark, data_dir)
-    watcher = DropWatcher(data["universe"], empty_warehouse(spark), clock)
+    watcher = DropWatcher(data["universe"], empty_warehouse(spark, RELOAD_GRAIN), clock)
     replay(data["drop_files"], "file_name", watcher.run)
     return watcher.ledger().drop("rows_rejected")
 

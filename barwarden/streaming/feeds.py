@@ -1,5 +1,6 @@
 """Reading a folder as a stream, and running a job until it has caught up."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,20 +32,29 @@ def drain(stream: DataFrame, checkpoint: Folder, apply: Callable[[DataFrame], No
         query.stop()
 
 
-def replay(archive: DataFrame, unit: str, run: Callable[[DataFrame], object], instalments: int = 3) -> DataFrame:
-    """Backfill a streaming job from an archived table, and return the feed for further runs.
+def replay(archive: DataFrame, unit: str, run: Callable[[DataFrame], object], instalments: int = 3) -> None:
+    """Backfill a streaming job from an archived table.
 
     All rows land in a fresh folder, in instalments that keep rows with the same ``unit`` together but follow no
     order. ``run`` is called after each, so the job stops in between and resumes from its checkpoint.
     """
-    spark = archive.sparkSession
-    folder = new_folder(spark, "replay")
-    waiting, landing = folder / "waiting", folder / "landing"
-    instalment = F.expr(f"pmod(xxhash64({unit}), {instalments:d})")
-    archive.withColumn("instalment", instalment).write.parquet(waiting.path, partitionBy="instalment")
+    waiting, landing = _in_instalments(archive, unit, instalments), new_folder(archive.sparkSession, "landing")
     landing.create()
-    feed = parquet_feed(spark, landing.path, archive.schema)
+    feed = parquet_feed(archive.sparkSession, landing.path, archive.schema)
     for (name,) in waiting.glob("instalment=*"):
         (waiting / name).move_to(landing / name.replace("=", "-"))
         run(feed)
-    return feed
+
+
+def archive_feed(archive: DataFrame, unit: str, instalments: int = 3) -> DataFrame:
+    """An archived table as a feed that a single run takes up in about as many batches as ``instalments``."""
+    folder = _in_instalments(archive, unit, instalments)
+    files_per_batch = math.ceil(len(folder.glob("instalment=*/*.parquet")) / instalments)
+    return parquet_feed(archive.sparkSession, folder.path, archive.schema, files_per_batch)
+
+
+def _in_instalments(archive: DataFrame, unit: str, instalments: int) -> Folder:
+    folder = new_folder(archive.sparkSession, "instalments")
+    instalment = F.expr(f"pmod(xxhash64({unit}), {instalments:d})")
+    archive.withColumn("instalment", instalment).write.parquet(folder.path, partitionBy="instalment")
+    return folder

@@ -3,10 +3,12 @@
 A key takes its row from the latest delivery that holds it. A late or corrected bar also changes the prices that were
 filled from it, so the table keeps, beside each bar, where it came from and which of its prices are filled. Readers
 of the usual nine columns see none of that.
+
+A batch costs what it holds. New days are filled from a summary of each ticker's last prices. Only a bar that is late or
+sent again makes the job read stored ones, from its ticker's previous month on.
 """
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,19 +16,22 @@ from pyspark.sql import functions as F
 from barwarden.clock import Clock
 from barwarden.operators.cleaning import default_dividend, fill_forward, stamp_load_time, whole_volume
 from barwarden.operators.cleaning_findings import price_outliers
-from barwarden.operators.deduplication import DELIVERY_PRECEDENCE, keep_last, without_nan
-from barwarden.operators.selection import stack, with_keys
+from barwarden.operators.deduplication import DELIVERY_PRECEDENCE, without_nan
+from barwarden.operators.selection import OLDEST_FIRST, stack, with_keys
 from barwarden.plans.daily import grade_table
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import SHIPPED, CleaningRules, Profile
 from barwarden.schemas import BARS, BOOLEAN, DATE, DOUBLE, KEY, LONG, PRICES, STORED_VALUES, STRING, schema_of, widened
-from barwarden.storage.tables import KeyedTable, Layout
+from barwarden.storage.tables import Grain, KeyedTable, Layout, periods_from
+from barwarden.storage.workspace import materialise
 from barwarden.streaming.feeds import drain
+from barwarden.streaming.summaries import TickerSummaries
 
 _FILLED_FLAGS = {price: f"{price}_filled" for price in PRICES}
 _ORIGIN = schema_of(delivery_id=LONG, ingest_seq=LONG, **dict.fromkeys(_FILLED_FLAGS.values(), BOOLEAN))
 _FIRST_SENT = schema_of(first_delivery_id=LONG, first_ingest_seq=LONG, first_close=DOUBLE)
 _ALL_PRICES = f"struct({', '.join(PRICES)})"
+_HAS_CHANGED = f"first_is_new OR (delivery_id IS NOT NULL AND NOT stored_prices <=> {_ALL_PRICES})"
 
 INGESTED_BARS = widened(widened(BARS, _ORIGIN), _FIRST_SENT)
 MOVE_ALERTS = schema_of(ticker=STRING, date=DATE, previous_close=DOUBLE, close=DOUBLE, daily_return=DOUBLE)
@@ -51,7 +56,8 @@ class BarIngest:
     @property
     def alerts(self) -> KeyedTable:
         """The standing alerts."""
-        return KeyedTable(self.warehouse.spark, self.warehouse.folder("move_alerts").path, Layout(MOVE_ALERTS))
+        layout = Layout(MOVE_ALERTS, grain=Grain.YEAR)
+        return KeyedTable(self.warehouse.spark, self.warehouse.folder("move_alerts").path, layout)
 
     def run(self, feed: DataFrame) -> None:
         """Load what has arrived since the last run."""
@@ -65,16 +71,16 @@ class BarIngest:
 
     def apply(self, batch: DataFrame) -> None:
         """Merge one batch. Only its tickers can change, each from its earliest date in the batch on."""
-        arrived = with_keys(batch)
-        (horizon,) = arrived.selectExpr("min(date)").first()
-        if horizon is None:
-            return
+        arrived = materialise(_settle(_as_candidates(with_keys(batch))), "batch")
         touched = arrived.groupBy("ticker").agg(F.expr("min(date) AS since"))
-        candidates = stack([_as_sent(self._affected(touched, horizon)), _settle(_as_candidates(arrived))])
-        changed = _changed_after_refill(_settle(candidates.repartition("ticker")))
-        self.table.upsert(stamp_load_time(changed, self.clock))
+        summaries = TickerSummaries(self.table, self.warehouse.folder("ticker_summaries"))
+        known = summaries.read()
+        candidates = stack([_as_sent(self._affected(touched.join(known, "ticker"))), arrived])
+        refilled = _refill(_settle(candidates.repartition("ticker")))
         if self.alert_rules is not None:
-            self._refresh_alerts(touched, horizon)
+            refilled = materialise(refilled, "refilled")
+            self._refresh_alerts(refilled, touched)
+        summaries.update(known, self.table.upsert(stamp_load_time(refilled.where(_HAS_CHANGED), self.clock)))
 
     def corrected_closes(self) -> DataFrame:
         """The closes that differ from what the first deliveries alone would give: ``resent``, or else ``refilled``."""
@@ -86,22 +92,24 @@ class BarIngest:
         )
         return fill_forward(closes, ["original_close"]).where("NOT original_close <=> final_close")
 
-    def _affected(self, touched: DataFrame, horizon: date) -> DataFrame:
-        """Each touched ticker's rows from its ``since`` on, led by the prices of its last bar before that.
-
-        No ``since`` lies before ``horizon``, so older partitions are reduced to one row per ticker as they are read.
-        """
-        older = keep_last(self.table.read(before=horizon).select(*KEY, *PRICES), ["ticker"], "date")
-        recent = self.table.read(since=horizon)
-        earlier = stack([older, recent.select(*KEY, *PRICES)]).join(touched, "ticker").where("date < since")
-        return stack([recent.join(touched, "ticker").where("date >= since"), keep_last(earlier, ["ticker"], "date")])
-
-    def _refresh_alerts(self, touched: DataFrame, horizon: date) -> None:
+    def _affected(self, touched: DataFrame) -> DataFrame:
+        """Each summarised ticker's rows from its ``since`` on, led by the prices of its last bar before that."""
+        leading = touched.where("since > last.date").select("ticker", "last.*")
+        late = touched.where("since <= last.date")
+        month_before = "array_max(filter(months, month -> month < trunc(since, 'month')))"
+        (horizon,) = late.selectExpr(f"min(coalesce({month_before}, array_min(months)))").first()
+        recent = self.table.read(since=horizon) if horizon else self.table.read_periods([])
+        stored = recent.join(late.select("ticker", "since"), "ticker")
+        reaches = f"coalesce(lead(date) OVER ({OLDEST_FIRST}), date) >= since AS reaches"
+        return stack([stored.selectExpr("*", reaches).where("reaches"), leading])
+
+    def _refresh_alerts(self, refilled: DataFrame, touched: DataFrame) -> None:
         """Replace each touched ticker's alerts from its ``since`` on, which withdraws those that no longer hold."""
-        years = [year for year in self.alerts.periods() if year >= horizon.replace(month=1, day=1).isoformat()]
-        standing = self.alerts.read_periods(years).join(touched, "ticker", "left").where("(date >= since) IS NOT TRUE")
-        raised = price_outliers(self._affected(touched, horizon), self.alert_rules)
-        self.alerts.replace_periods(stack([standing, raised]), years)
+        (earliest,) = touched.selectExpr("min(since)").first()
+        if earliest is not None:
+            years = periods_from(self.alerts.periods(), earliest)
+            older = self.alerts.read_periods(years).join(touched, "ticker", "left").where("(date >= since) IS NOT TRUE")
+            self.alerts.replace_periods(stack([older, price_outliers(refilled, self.alert_rules)]), years)
 
 
 def _as_candidates(arrived: DataFrame) -> DataFrame:
@@ -114,8 +122,8 @@ def _as_candidates(arrived: DataFrame) -> DataFrame:
 
 
 def _as_sent(stored: DataFrame) -> DataFrame:
-    """Stored rows with their fills undone. ``stored_prices`` remembers what the table has."""
-    sent = {price: F.expr(f"IF({flag}, NULL, {price})") for price, flag in _FILLED_FLAGS.items()}
+    """Stored rows with their fills undone from ``since`` on. ``stored_prices`` remembers what the table has."""
+    sent = {price: F.expr(f"IF({flag} AND date >= since, NULL, {price})") for price, flag in _FILLED_FLAGS.items()}
     return stored.withColumns({"stored_prices": F.expr(_ALL_PRICES), **sent})
 
 
@@ -130,8 +138,7 @@ def _settle(candidates: DataFrame) -> DataFrame:
     return settled.select(*KEY, "latest.*", "first.*")
 
 
-def _changed_after_refill(settled: DataFrame) -> DataFrame:
-    """Fill all prices afresh, and keep the rows that are new or come out differently."""
-    flagged = settled.selectExpr("*", *(f"{price} IS NULL AS {flag}" for price, flag in _FILLED_FLAGS.items()))
-    differs = f"delivery_id IS NOT NULL AND NOT stored_prices <=> {_ALL_PRICES}"
-    return fill_forward(flagged).where(f"first_is_new OR ({differs})")
+def _refill(settled: DataFrame) -> DataFrame:
+    """Fill all prices afresh, and flag those that are filled."""
+    flags = (f"{price} IS NULL AS {flag}" for price, flag in _FILLED_FLAGS.items())
+    return fill_forward(settled.selectExpr("*", *flags))
