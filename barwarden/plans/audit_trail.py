@@ -35,7 +35,7 @@ AUDIT_ROWS = schema_of(
 
 @dataclass
 class Run:
-    """What is known about one run so far."""
+    """What is known about one run so far. Runs that are made together each have a ``share`` of the time."""
 
     job: str
     clock: Clock
@@ -44,6 +44,7 @@ class Run:
     stage_seconds: dict[str, float] = field(default_factory=dict)
     error: Exception | None = None
     started: float = field(default_factory=time.monotonic)
+    share: float = 1
 
     @contextmanager
     def stage(self, name: str) -> Iterator[None]:
@@ -65,7 +66,7 @@ class Run:
             "delivery_id": self.delivery_id,
             "as_of": self.clock.as_of,
             "started_at": self.clock.now,
-            "seconds": time.monotonic() - self.started,
+            "seconds": (time.monotonic() - self.started) * self.share,
             "stage_seconds": self.stage_seconds,
             **outcome,
         }

@@ -2,13 +2,14 @@
 
 Running them one by one would rewrite the same partitions again and again. Since the last delivery that holds a key
 decides its row, consecutive runs are instead cleaned side by side and written with one upsert. If that fails, the
-group is halved until the failing run stands alone; it is recorded, and the runs after it go on.
+group is halved until the failing run stands alone; it is recorded, and the runs after it go on. The next
+catch-up tries it again and replays those after it, so that the newest delivery still wins.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import batched
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -41,18 +42,16 @@ class CatchUp:
     runs_per_pass: int = 64
 
     def run(self, deliveries: DataFrame) -> DataFrame:
-        """Make the runs after the last one that succeeded, and return their counts, which are null if they failed."""
+        """Make the runs that are due, and return their counts, which are null if they failed."""
         self.warehouse.bars(self.profile.schema).create()
         trail = self.warehouse.audit_trail
-        progress = trail.read().selectExpr("max(run_no)", "max(delivery_id) FILTER (WHERE status = 'ok')")
-        last_run, last_done = progress.first()
-        pending = deliveries if last_done is None else deliveries.where(F.col("delivery_id") > last_done)
-        for group in batched(pending.orderBy("delivery_id").toLocalIterator(), self.runs_per_pass):
+        (last_run,) = trail.read().selectExpr("max(run_no)").first()
+        for group in batched(_due(deliveries, trail.read()), self.runs_per_pass):
             self._attempt(group)
         return trail.read().where(F.col("run_no") > (last_run or 0)).select("delivery_id", "as_of", *DELIVERY_COUNTS)
 
     def _attempt(self, group: Sequence[Row]) -> None:
-        runs = [Run(_JOB, Clock(row.started_at, row.as_of), row.delivery_id) for row in group]
+        runs = [Run(_JOB, Clock(row.started_at, row.as_of), row.delivery_id, share=1 / len(group)) for row in group]
         try:
             runs = self._load(runs)
         except Exception as error:
@@ -84,7 +83,8 @@ class CatchUp:
         )
         before = table.read()
         table_rows = before.count()
-        totals = _totals_per_delivery(received, table.upsert(last_loads, notes=["loads"]), before)
+        with table.upserting(last_loads, notes=["loads"]) as written:
+            totals = _totals_per_delivery(received, written, before)
         counted = []
         for run in runs:
             n_received, n_wanted, n_kept, n_new = totals.get(run.delivery_id, (0, 0, 0, 0))
@@ -103,6 +103,14 @@ class CatchUp:
         }
 
 
+def _due(deliveries: DataFrame, trail: DataFrame) -> list[Row]:
+    """The deliveries from the first that has not succeeded since the one before it last did."""
+    successes = trail.where("status = 'ok'").groupBy("delivery_id").agg(F.expr("max(run_no) AS run_no"))
+    schedule = deliveries.join(successes, "delivery_id", "left").fillna({"run_no": 0}).orderBy("delivery_id").collect()
+    run_numbers = pairwise([0, *(row.run_no for row in schedule)])
+    return next((schedule[place:] for place, (earlier, own) in enumerate(run_numbers) if own <= earlier), [])
+
+
 def _totals_per_delivery(received: DataFrame, written: DataFrame, before: DataFrame) -> dict[int, list[int]]:
     """Per delivery: the rows received, those wanted, their distinct keys, and the keys that are new to the table."""
     (first_date,) = written.selectExpr("min(date)").first()

@@ -132,7 +132,7 @@ def test_catching_up_at_once_equals_running_one_by_one(spark, awkward_dir, tmp_p
     assert_same_table(together.bars().read(), apart.bars().read().toArrow())
 
 
-def test_failed_delivery_is_recorded_and_later_ones_go_on(spark, tmp_path, warehouse):
+def test_failed_delivery_lets_later_ones_go_on_and_loads_once_repaired(spark, tmp_path, warehouse):
     sent = {1: [1, 1, 1], 2: [2, 2], 3: [None]}
     rows = [bar for delivery_id, closes in sent.items() for bar in history("A", closes, delivery_id=delivery_id)]
     raw_frame(spark, rows).write.parquet(str(tmp_path / "raw"))
@@ -148,7 +148,13 @@ def test_failed_delivery_is_recorded_and_later_ones_go_on(spark, tmp_path, wareh
     assert column(warehouse.audit_trail.read(), "status", ["run_no"]) == ["ok", "failed", "ok"]
     stored = warehouse.bars().read().orderBy("date").select("close", "updated_at")
     assert stored.collect() == [(1, starts[1]), (1, starts[1]), (None, starts[3])]
-    assert job.run(frame(spark, schedule, DELIVERIES)).isEmpty()
+
+    repaired = replace(job, raw=spark.read.parquet(str(tmp_path / "raw")))
+    assert column(repaired.run(frame(spark, schedule[:2], DELIVERIES)), "delivery_id", ["delivery_id"]) == [2]
+    assert column(repaired.run(frame(spark, schedule, DELIVERIES)), "delivery_id", ["delivery_id"]) == [3]
+    stored = warehouse.bars().read().orderBy("date").select("close", "updated_at")
+    assert stored.collect() == [(1, starts[1]), (2, starts[2]), (None, starts[3])]
+    assert repaired.run(frame(spark, schedule, DELIVERIES)).isEmpty()
 
 
 def test_publishing_again_withdraws_a_ticker_that_now_fails(spark, warehouse):
