@@ -3,27 +3,31 @@
 For a folder in which every file may have its own header, see ``sources.drops``.
 """
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwarden.clock import DateRange
 from barwarden.functions.dates import leading_date
+from barwarden.functions.numbers import parse_decimal
 from barwarden.functions.text import ticker_of_file
 from barwarden.operators.selection import in_range
-from barwarden.operators.updates import parse_numbers
 from barwarden.profiles import RetryPolicy
-from barwarden.schemas import KEY, RAW_BARS, RAW_VALUES
+from barwarden.schemas import RAW_VALUES
 from barwarden.sources.base import Extract
+from barwarden.storage.folders import Folder
 
 # Text is read as it stands and typed afterwards. A broken line, or a file with other columns, fails the read.
-_TEXT_OPTIONS = {
+_OPTIONS = {
+    "parquet": {"mergeSchema": "true"},
     "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"},
     "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
 }
-FILE_FORMATS = ("parquet", *_TEXT_OPTIONS)
+FILE_FORMATS = tuple(_OPTIONS)
 
+_EXTENSION = r"(?i)(\.(csv|txt|jsonl?|ndjson|parquet|gz|bz2|zstd?|snappy))+$"
 _NAME_CHARACTERS = str.maketrans({" ": "_", ".": None})
 
 
@@ -42,26 +46,24 @@ class FileSource:
 def read_bar_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Raw bars from Parquet, CSV or JSON-lines files.
 
-    Text files without a ticker column are named for their ticker. Without an ``ingest_seq`` column, rows count as
-    having arrived in the order in which they stand in their file.
+    Headers get their normal names and values their declared types. Files without a ticker column are named for their
+    ticker, as ``AAPL.csv`` or ``AAPL_2.csv``. Without an ``ingest_seq`` column, rows count as having arrived in the
+    order of their files' paths, and then as they stand in their file.
     """
-    if file_format == "parquet":
-        raw = spark.read.schema(RAW_BARS).parquet(path)
-        return raw.selectExpr("coalesce(ingest_seq, _metadata.row_index) AS ingest_seq", *KEY, *RAW_VALUES)
-    if file_format not in _TEXT_OPTIONS:
+    if file_format not in FILE_FORMATS:
         raise ValueError(f"file format must be one of {', '.join(FILE_FORMATS)}, not {file_format}")
-    text = with_normal_names(spark.read.load(path, file_format, **_TEXT_OPTIONS[file_format]).select("*", "_metadata"))
-    present = set(text.columns)
-    position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
-    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    return parse_numbers(
-        text.select(
-            F.expr("CAST(ingest_seq AS BIGINT)" if "ingest_seq" in present else position).alias("ingest_seq"),
-            (F.col("ticker") if "ticker" in present else ticker_of_file(file_name)).alias("ticker"),
-            leading_date("date").alias("date"),
-            *(name if name in present else F.expr(f"CAST(NULL AS STRING) AS {name}") for name in RAW_VALUES),
-        ),
-        RAW_VALUES,
+    if hidden := [name for (name,) in Folder(spark, path).glob("[._]*") if re.search(_EXTENSION, name)]:
+        raise ValueError(f"Spark cannot read files whose names start with . or _, such as {hidden[0]}")
+    rows = with_normal_names(spark.read.load(path, file_format, **_OPTIONS[file_format]).select("*", "_metadata"))
+    types = dict(rows.dtypes)
+    place = "_metadata.row_index" if file_format == "parquet" else "monotonically_increasing_id()"
+    position = f"struct(_metadata.file_path, _metadata.file_block_start, {place})"
+    file_name = F.regexp_replace(F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"), _EXTENSION, "")
+    return rows.select(
+        F.expr(f"coalesce(bigint(ingest_seq), {place})" if "ingest_seq" in types else position).alias("ingest_seq"),
+        (F.col("ticker").cast("string") if "ticker" in types else ticker_of_file(file_name)).alias("ticker"),
+        _as_date(types.get("date")).alias("date"),
+        *(_as_number(name, types.get(name)).alias(name) for name in RAW_VALUES),
     )
 
 
@@ -71,3 +73,13 @@ def with_normal_names(frame: DataFrame) -> DataFrame:
     if repeated := sorted({name for name in names if names.count(name) > 1}):
         raise ValueError(f"several columns would be named {', '.join(repeated)}")
     return frame.toDF(*names)
+
+
+def _as_date(data_type: str | None) -> Column:
+    if data_type == "string":
+        return leading_date("date")
+    return F.expr("date(convert_timezone('UTC', date))" if data_type == "timestamp" else "date(date)")
+
+
+def _as_number(name: str, data_type: str | None) -> Column:
+    return parse_decimal(F.col(name)) if data_type == "string" else F.expr(f"double({name if data_type else 'NULL'})")

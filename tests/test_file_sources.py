@@ -4,6 +4,8 @@ import json
 import os
 from datetime import UTC, date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from barwarden.clock import DateRange
@@ -14,7 +16,7 @@ from barwarden.plans.drop_load import load_drops
 from barwarden.sources import drops
 from barwarden.sources.files import FileSource, read_bar_files
 from barwarden.streaming.drops import DropWatcher
-from tests.frames import CLOCK, column, history, raw_frame
+from tests.frames import CLOCK, FRIDAY, column, history, raw_frame
 
 
 def land(folder, name, text, hour=0):
@@ -46,6 +48,29 @@ def test_parquet_without_an_arrival_order_keeps_its_first_row(spark, tmp_path):
     assert column(clean_bars(read_bar_files(spark, str(tmp_path / "raw")), CLOCK), "close") == [10]
 
 
+def test_file_named_just_for_its_ticker(spark, tmp_path):
+    for name in ("AAPL.csv", "BRK.B.CSV"):
+        land(tmp_path, name, "Date,Close\n2024-03-08,1\n")
+    assert column(read_bar_files(spark, str(tmp_path), "csv"), "ticker") == ["AAPL", "BRK.B"]
+    land(tmp_path, ".SPX.csv", "Date,Close\n2024-03-08,1\n")
+    with pytest.raises(ValueError, match=".SPX.csv"):
+        read_bar_files(spark, str(tmp_path), "csv")
+
+
+@pytest.mark.parametrize("day", [FRIDAY, "2024-03-08", datetime(2024, 3, 8), datetime(2024, 3, 8, tzinfo=UTC)])
+def test_parquet_gets_normal_names_types_and_a_ticker(spark, tmp_path, day):
+    columns = {"Date": [day], "Adj Close": [1.5], "Stock Splits": ["2"], "Volume": [1200]}
+    pq.write_table(pa.table(columns), tmp_path / "AAPL.parquet")
+    bars = read_bar_files(spark, str(tmp_path)).select("ticker", "date", "adj_close", "stock_splits", "volume", "open")
+    assert bars.collect() == [("AAPL", FRIDAY, 1.5, 2, 1200, None)]
+
+
+def test_first_file_wins_a_key_that_two_files_hold(spark, tmp_path):
+    pq.write_table(pa.Table.from_pylist(history("A", [9, 10])), tmp_path / "1.parquet")
+    pq.write_table(pa.Table.from_pylist(history("A", [11])), tmp_path / "2.parquet")
+    assert column(clean_bars(read_bar_files(spark, str(tmp_path)), CLOCK), "close") == [9, 10]
+
+
 def test_colliding_bulk_headers_are_an_error(spark, tmp_path):
     land(tmp_path, "A_1.csv", "Date,Adj Close,Adj. Close\n")
     with pytest.raises(ValueError, match="adj_close"):
