@@ -135,8 +135,8 @@ def load_folder(call: Invocation) -> int:
 
 def watch_folder(call: Invocation) -> int:
     """Load the files that have landed in a folder since the last call."""
-    files = drops.watch_folder(call.spark, call.args.input, call.args.files_per_batch)
-    DropWatcher(call.universe, call.warehouse, call.clock, call.profile).run(files)
+    watcher = DropWatcher(call.universe, call.warehouse, call.clock, call.profile)
+    watcher.watch(call.args.input, call.args.files_per_batch)
     return OK
 
 

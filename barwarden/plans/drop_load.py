@@ -1,6 +1,7 @@
 """Loading a landing folder: each file is cleaned alone, and later files replace earlier ones."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barwarden.clock import Clock
 from barwarden.operators.cleaning import repair, stamp_load_time
@@ -11,12 +12,19 @@ from barwarden.profiles import SHIPPED, Profile
 from barwarden.schemas import KEY
 from barwarden.sources.drops import accepted_bars, parse_lines, rejected_lines
 from barwarden.storage.snapshots import Snapshot
+from barwarden.storage.workspace import materialise
 
 LANDING_ORDER = ("landed_at", "file_name")
 
 _FILE = ("file_name", "landed_at", "ticker")
 
 
+def parse_once(files: DataFrame) -> DataFrame:
+    """The parsed lines from the shared folder, for several uses. Only rejected lines keep their text."""
+    lines = parse_lines(files).withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
+    return materialise(lines, "lines")
+
+
 def landed_bars(lines: DataFrame, universe: DataFrame, clock: Clock, profile: Profile = SHIPPED) -> DataFrame:
     """Each of the universe's keys as the file that landed last has it; the file name breaks ties."""
     kept = first_arrivals(in_range(accepted_bars(lines), profile.dates(clock.as_of)), _FILE, "line_no")
@@ -39,7 +47,8 @@ def load_drops(
 ) -> DataFrame:
     """Upsert the readable bars of ``files`` into the bar table, and return what had to be quarantined."""
     with warehouse.audit_trail.recording("drop_folder", clock) as run:
-        lines = parse_lines(files)
+        with run.stage("parse"):
+            lines = parse_once(files)
         with run.stage("load"):
             loaded = warehouse.bars(profile.schema).upsert(landed_bars(lines, universe, clock, profile))
             run.counts["rows_loaded"] = loaded.count()

@@ -5,6 +5,8 @@ Spark's CSV and JSON readers assume one schema for all files and know no line nu
 up either as a bar or in the quarantine, with the first reason that applies.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -12,7 +14,10 @@ from pyspark.sql.streaming import DataStreamReader
 from barwarden.functions.dates import leading_date
 from barwarden.functions.text import normal_name, ticker_of_file
 from barwarden.operators.updates import parse_numbers
-from barwarden.schemas import RAW_VALUES
+from barwarden.schemas import DROP_FILES, RAW_VALUES
+from barwarden.session import literal_frame
+from barwarden.storage.folders import Folder
+from barwarden.storage.workspace import new_folder
 
 KNOWN_COLUMNS = ("date", *RAW_VALUES)
 
@@ -21,21 +26,40 @@ _IS_JSON = "endswith(file_name, '.jsonl')"
 _BYTE_ORDER_MARK = "\ufeff"
 _LINE_END = "\r?\n"
 _CHUNK_LINES = 2048
+_WRITER_MARKER = re.compile(r"_SUCCESS|_(started|committed)_\d+|\..*\.crc")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NAMES_COLLIDE = "array_size(array_distinct(names)) < array_size(names)"
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files in a folder, one row each. Names that start with ``_`` or ``.`` count as hidden."""
+    """The files in a folder, one row each. Only the markers and checksums that writers leave are not among them."""
+    overlooked = overlooked_files(spark, path)
+    return _file_rows(spark.read, path).unionByName(overlooked)
+
+
+def overlooked_files(spark: SparkSession, path: str, known: DataFrame | None = None) -> DataFrame:
+    """The files that Spark's readers pass over: those without bytes, and those whose names start with ``.`` or ``_``.
+
+    Each is read from a copy under a plain name in the shared folder, unless its ``file_name`` is in ``known``.
+    """
+    folder, copies = Folder(spark, path), new_folder(spark, "overlooked")
+    hidden = [{"file_name": name} for (name,) in folder.glob("[._]*") if not _WRITER_MARKER.fullmatch(name)]
     # Listed first, so that a file which lands in between is not taken for one without bytes.
-    names = _listed_names(spark, path)
-    files = _file_rows(spark.read, path)
-    without_bytes = names.join(files, "file_name", "left_anti")
-    return files.unionByName(without_bytes, allowMissingColumns=True)
+    without_bytes = _listed_names(spark, path).join(_file_rows(spark.read, path), "file_name", "left_anti")
+    names = without_bytes.union(literal_frame(spark, hidden, without_bytes.schema))
+    copies.create()
+    files = []
+    for (name,) in (names if known is None else names.join(known, "file_name", "left_anti")).toLocalIterator():
+        if (file := folder / name).is_file():
+            file.copy_to(copies / f"copy{name}")
+            files.append({"file_name": name, "landed_at": file.modified_at()})
+    original_name = "regexp_replace(file_name, '^copy', '') AS file_name"
+    bodies = _file_rows(spark.read, copies.path).selectExpr(original_name, "body")
+    return literal_frame(spark, files, DROP_FILES).drop("body").join(bodies, "file_name", "left")
 
 
 def watch_folder(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_folder`` as a stream of the files that arrive. A file without any bytes gives no row."""
+    """``read_folder`` as a stream of the files that arrive, without the ``overlooked_files``."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return _file_rows(spark.readStream.options(**limit), path)
 

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import cached_property
 from typing import Self
 
@@ -65,6 +66,21 @@ class Folder:
         finally:
             stream.close()
 
+    def is_file(self) -> bool:
+        """Whether a file, and not a folder, is at this path."""
+        return self._file_system.isFile(self._hadoop_path)
+
+    def modified_at(self) -> datetime:
+        """When what is at this path was last written, in UTC."""
+        milliseconds = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+        return datetime(1970, 1, 1) + timedelta(milliseconds=milliseconds)
+
+    def copy_to(self, target: Self) -> None:
+        """Stream what is at this path to one that does not exist yet."""
+        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        settings = self.spark._jsc.hadoopConfiguration()
+        files.copy(self._file_system, self._hadoop_path, target._file_system, target._hadoop_path, False, settings)
+
     def move_to(self, target: Self) -> None:
         """Rename the folder to a path that does not exist yet."""
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):

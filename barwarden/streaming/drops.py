@@ -9,13 +9,12 @@ from barwarden.clock import Clock
 from barwarden.functions.text import ticker_of_file
 from barwarden.operators.deduplication import superseding
 from barwarden.operators.selection import distinct_tickers, stack
-from barwarden.plans.drop_load import LANDING_ORDER, landed_bars
+from barwarden.plans.drop_load import LANDING_ORDER, landed_bars, parse_once
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import SHIPPED, Profile
 from barwarden.schemas import KEY, LONG, STRING, TIMESTAMP, schema_of, widened
-from barwarden.sources.drops import parse_lines, rejected_lines
+from barwarden.sources.drops import overlooked_files, rejected_lines, watch_folder
 from barwarden.storage.tables import Grain, KeyedTable, Layout
-from barwarden.storage.workspace import materialise
 from barwarden.streaming.feeds import drain
 
 _FILE = schema_of(file_name=STRING, landed_at=TIMESTAMP)
@@ -46,10 +45,17 @@ class DropWatcher:
         self._table.create()
         drain(files, self.warehouse.folder("checkpoints") / "drops", self.apply)
 
+    def watch(self, path: str, files_per_batch: int | None = None) -> None:
+        """``run`` on a folder, and then on those of its files that no stream sees and the ledger does not know."""
+        spark = self.warehouse.spark
+        self.run(watch_folder(spark, path, files_per_batch))
+        overlooked = overlooked_files(spark, path, known=self._ledger.read())
+        if not overlooked.isEmpty():
+            self.apply(overlooked)
+
     def apply(self, files: DataFrame) -> None:
         """Load one batch of files. A file that is seen late does not displace one that landed after it."""
-        text_of_rejects = F.expr("IF(reason IS NULL, NULL, line_text)")
-        lines = materialise(parse_lines(files).withColumn("line_text", text_of_rejects), "lines")
+        lines = parse_once(files)
         self._rejects.upsert(lines.where("reason IS NOT NULL"))
         bars = landed_bars(lines, self.universe, self.clock, self.profile)
         self._table.upsert(superseding(bars, self._table.read_periods_of(lines), KEY, LANDING_ORDER))

@@ -2,6 +2,7 @@
 
 import json
 import os
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
@@ -132,3 +133,29 @@ def test_file_without_any_bytes_is_quarantined(spark, tmp_path):
     land(tmp_path / "archive", "OLD_1.csv", "Date\n")
     rejects = drops.rejected_lines(drops.parse_lines(drops.read_folder(spark, str(tmp_path))))
     assert rejects.collect() == [("^A B_1.csv", 0, "empty_file", None)]
+
+
+def test_hidden_and_empty_files_are_accounted_for_in_batch_and_in_the_ledger(spark, tmp_path, warehouse):
+    folder, universe = tmp_path / "landing", universe_of(spark, [".SPX", "A"])
+    for name in (".SPX_1.csv", "_1.csv", "A_1.csv", ".A_3.csv.part", ".A_4.csv.crc"):
+        land(folder, name, "Date,Close\n2024-03-08,1\n", hour=1)
+    for name in ("A_2.csv", "_SUCCESS"):
+        land(folder, name, "", hour=1)
+    land(folder / "_temporary", "A_5.csv", "Date,Close\n")
+    rejects = load_drops(drops.read_folder(spark, str(folder)), universe, warehouse, CLOCK)
+    assert column(warehouse.bars().read(), "ticker") == [".SPX", "A"]
+    assert column(rejects, "reason", ["file_name"]) == ["unknown_format", "empty_file"]
+
+    watcher = DropWatcher(universe, replace(warehouse, location=str(tmp_path / "watched")), CLOCK)
+    watcher.watch(str(folder))
+    files = set(watcher.ledger().inputFiles())
+    watcher.watch(str(folder))
+    assert set(watcher.ledger().inputFiles()) == files
+    assert column(watcher.ledger(), "landed_at", ["file_name"]) == [datetime(2024, 3, 10, 1)] * 5
+    assert sorted(watcher.ledger().select("file_name", "rows_read", "rows_current").collect()) == [
+        (".A_3.csv.part", 0, 0),
+        (".SPX_1.csv", 1, 1),
+        ("A_1.csv", 1, 1),
+        ("A_2.csv", 0, 0),
+        ("_1.csv", 1, 0),
+    ]
