@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwarden.operators.joins import salted_lookup
-from barwarden.operators.selection import distinct_tickers, latest_n, number_by_date, with_recency
+from barwarden.operators.selection import distinct_tickers, in_universe, latest_n, number_by_date, with_recency
 from barwarden.schemas import KEY
 
 _PAGE_ROWS = 32
@@ -31,9 +31,13 @@ def answer_requests(bars: DataFrame, requests: DataFrame) -> DataFrame:
 
     The answer can be far larger than both inputs, so it is neither shuffled nor sorted. A ticker's dates tell which
     slice of its history a request covers, and the slices' lengths give the row numbers. The bars are then joined
-    page by page, which also spreads a popular ticker over many tasks.
+    page by page, which also spreads a popular ticker over many tasks. Dates outside all requests are not read, and
+    tickers that nobody asks for go first.
     """
     asked = requested_tickers(requests.where("start_date <= end_date"))
+    first, last = asked.selectExpr("string(min(start_date))", "string(max(end_date))").first()
+    within_bounds = F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    bars = in_universe(bars.where(within_bounds), distinct_tickers(asked))
     dates = bars.groupBy("ticker").agg(F.expr("sort_array(collect_list(date), false) AS dates"))
     pages = (
         salted_lookup(asked, dates, "ticker", spread_by="request_id")

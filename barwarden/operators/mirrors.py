@@ -143,8 +143,9 @@ def _compared_links(members: DataFrame, min_shared: int, block_size: int) -> Dat
     """Compare, two blocks to a task, the families that share a bar. A core need not be compared with itself."""
     sizes = members.groupBy("family").agg(F.expr(f"ceil(count(*) / {block_size:d}) AS n_blocks"))
     held = members.selectExpr("family", "explode(bar_ids) AS bar_id").distinct().join(sizes, "family")
+    others = held.selectExpr("bar_id", "family AS other_family", "n_blocks AS n_other_blocks")
     meetings = (
-        held.join(held.selectExpr("bar_id", "family AS other_family", "n_blocks AS n_other_blocks"), "bar_id")
+        salted_lookup(held, others, "bar_id", spread_by="family")
         .where("NOT (family = other_family AND family.is_core)")
         .drop("bar_id")
         .distinct()

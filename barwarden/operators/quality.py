@@ -72,14 +72,26 @@ def grade_together(
 
 def judged_rows(bars: DataFrame, universe: DataFrame, rule_sets: Mapping[str, QualityRules]) -> DataFrame:
     """The bars in any rule set's window, with a struct of findings per rule set that is null outside its window."""
-    rows = with_recency(in_universe(bars, universe).withColumn("close", F.expr("nanvl(close, NULL)")))
     windows = [rules.window_rows for rules in rule_sets.values()]
-    if None not in windows:
-        rows = rows.where(f"recency <= {max(windows):d}")
-    compared = rows.selectExpr("*", *(f"{_base_close(rules)} AS `{name}`" for name, rules in rule_sets.items()))
+    bars = bars.withColumn("close", F.expr("nanvl(close, NULL)"))
+    bases = [f"{_base_close(rules)} AS `{name}`" for name, rules in rule_sets.items()]
+    if None in windows:
+        compared = with_recency(in_universe(bars, universe)).selectExpr("*", *bases)
+    else:
+        # The universe comes last, by an inner join that Spark leaves there, so that the cut precedes every shuffle.
+        newest = with_recency(bars).where(f"recency <= {max(windows):d}")
+        compared = newest.selectExpr("*", *bases).join(distinct_tickers(universe), "ticker")
     return compared.select("ticker", *(_findings(F.col(name), rules).alias(name) for name, rules in rule_sets.items()))
 
 
+def freshness(bars: DataFrame, universe: DataFrame, clock: Clock, rules: QualityRules = SHIPPED.quality) -> DataFrame:
+    """Only ``latest_date``, ``fresh`` and ``freshness_hours`` of each universe ticker, which need no window."""
+    latest = bars.groupBy("ticker").agg(F.expr("max(date) AS latest_date"))
+    fresh, hours = _freshness(F.col("latest_date"), rules, clock)
+    verdicts = {"fresh": fresh.eqNullSafe(True), "freshness_hours": F.bround(hours, 1)}
+    return distinct_tickers(universe).join(latest, "ticker", "left").withColumns(verdicts)
+
+
 def issue_description() -> Column:
     """The failed checks of a row of ``grade``, in words."""
     failures = labels_where({label: F.expr(f"NOT {check}") for check, label in ISSUE_LABELS.items()}, ", ")

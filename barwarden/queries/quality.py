@@ -21,6 +21,10 @@ def _graded(data: Dataset, clock: Clock, profile: Profile = SHIPPED) -> DataFram
     return quality.grade(data["stored_bars"], data["universe"], clock, profile.quality)
 
 
+def _freshness(data: Dataset, clock: Clock, profile: Profile = SHIPPED) -> DataFrame:
+    return quality.freshness(data["stored_bars"], data["universe"], clock, profile.quality)
+
+
 def quality_report(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Every universe ticker's grade under the default rules."""
     return _report(Dataset(spark, data_dir), clock)
@@ -93,27 +97,28 @@ def publish_trusted_bars(spark: SparkSession, data_dir: str, clock: Clock = SNAP
 
 def fresh_business_day(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Whether each ticker has a bar for the last business day."""
-    return _graded(Dataset(spark, data_dir), clock).select("ticker", "latest_date", "fresh")
+    return _freshness(Dataset(spark, data_dir), clock).select("ticker", "latest_date", "fresh")
 
 
 def freshness_hours(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """The hours since the market closed on each ticker's latest date."""
-    return _graded(Dataset(spark, data_dir), clock).select("ticker", "latest_date", "freshness_hours")
+    return _freshness(Dataset(spark, data_dir), clock).select("ticker", "latest_date", "freshness_hours")
 
 
 def fresh_max_age(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Whether each ticker's latest date began less than 24 hours ago."""
-    return _graded(Dataset(spark, data_dir), clock, NOTEBOOK).select("ticker", "freshness_hours", "fresh")
+    return _freshness(Dataset(spark, data_dir), clock, NOTEBOOK).select("ticker", "freshness_hours", "fresh")
 
 
 def fresh_calendar_day(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Whether each ticker has a bar for yesterday or later."""
-    return _graded(Dataset(spark, data_dir), clock, GUIDE).select("ticker", "latest_date", "fresh")
+    return _freshness(Dataset(spark, data_dir), clock, GUIDE).select("ticker", "latest_date", "fresh")
 
 
 def completeness_observed(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Each ticker's window against the dates stored in its span, which only a ticker without bars fails."""
-    return _graded(Dataset(spark, data_dir), clock).select("ticker", "completeness", "complete")
+    latest = _freshness(Dataset(spark, data_dir), clock).selectExpr("ticker", "latest_date IS NOT NULL AS complete")
+    return latest.selectExpr("ticker", "double(complete) AS completeness", "complete")
 
 
 def completeness_weekday(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:

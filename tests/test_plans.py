@@ -78,6 +78,8 @@ def test_newest_rows_are_cut_before_the_shuffle(plan_of):
     ("query", "reduction"),
     [
         (browsing.price_series, "WindowGroupLimit"),
+        (quality.quality_report, "WindowGroupLimit"),
+        (quality.quality_report_notebook, "WindowGroupLimit"),
         (integrity.staleness_report, "HashAggregate"),
         (calendars.completeness_exchange_calendar, "HashAggregate"),
     ],
@@ -104,3 +106,17 @@ def test_browse_filters_reach_the_scan(plan_of):
 
     pushed = plan_of(one_request).partition("PushedFilters")[2]
     assert all(part in pushed for part in ("In(ticker", "GreaterThanOrEqual(date", "LessThanOrEqual(date"))
+
+
+def test_requests_prune_the_bars_before_they_are_numbered(plan_of):
+    plan = plan_of(browsing.browse_bars)
+    scans = [line.partition("PushedFilters")[2] for line in plan.splitlines() if "stored_bars.parquet" in line]
+    assert scans and all("GreaterThanOrEqual(date" in scan and "LessThanOrEqual(date" in scan for scan in scans)
+    assert "LeftSemi" in plan.partition("row_number()")[2].partition("stored_bars.parquet")[0]
+
+
+@pytest.mark.parametrize(
+    "query", [quality.fresh_business_day, quality.freshness_hours, quality.fresh_max_age, quality.completeness_observed]
+)
+def test_latest_dates_need_no_window(plan_of, query):
+    assert "Window" not in plan_of(query)
