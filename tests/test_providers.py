@@ -14,8 +14,10 @@ from pyspark import cloudpickle
 from barwarden.operators.selection import universe_of
 from barwarden.plans.daily import DailyJob
 from barwarden.profiles import GUIDE, SHIPPED, Outcome, RetryPolicy
-from barwarden.sources.live import LiveProvider
-from barwarden.sources.provider import ProviderSource
+from barwarden.sources.dataset import Dataset
+from barwarden.sources.live import LiveProvider, RehearsedProvider
+from barwarden.sources.provider import ProviderSource, RecordedProvider
+from tests.comparison import assert_same_table
 from tests.frames import CLOCK, FRIDAY, by_ticker
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -101,6 +103,19 @@ def test_daily_job_carries_on_past_a_ticker_without_bars(spark, tmp_path, wareho
     assert warehouse.bars().read().select("close", "dividend").collect() == [(10, 0)]
 
 
+@pytest.mark.parametrize(
+    ("folder", "attempts", "retry_empty"), [("sample_dir", 3, False), ("awkward_dir", 2, True), ("empty_dir", 3, False)]
+)
+def test_live_loop_and_recorded_provider_follow_the_same_rules(spark, request, folder, attempts, retry_empty):
+    data, retry = Dataset(spark, request.getfixturevalue(folder)), RetryPolicy(attempts, 0.4, retry_empty=retry_empty)
+    live, recorded = (
+        ProviderSource(provider(data["provider_replies"])).extract(data["universe"], DATES, retry)
+        for provider in (RehearsedProvider, RecordedProvider)
+    )
+    assert_same_table(live.statuses.drop("error"), recorded.statuses.drop("error").toArrow())
+    assert_same_table(live.bars, recorded.bars.toArrow())
+
+
 def test_pauses_of_the_profiles():
     assert [SHIPPED.retry.pause_after(attempt, Outcome.ERROR) for attempt in (1, 2, 3)] == [5, 10, 0]
     assert [GUIDE.retry.pause_after(attempt, Outcome.ERROR) for attempt in (1, 2, 3)] == [1, 2, 4]
