@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
@@ -27,7 +28,7 @@ from barwarden.plans.publication import publish_trusted
 from barwarden.plans.table_audit import TableAudit, audit_table
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import PROFILES, Profile
-from barwarden.schemas import BAR_UPDATES, DELIVERIES, EXTENDED_BARS, HOLIDAYS, RAW_BARS, UNIVERSE
+from barwarden.schemas import BAR_UPDATES, DAILY, DELIVERIES, EXTENDED_BARS, HOLIDAYS, RAW_BARS, UNIVERSE
 from barwarden.session import build_session
 from barwarden.sources import drops
 from barwarden.sources.files import FILE_FORMATS, FileSource
@@ -47,6 +48,23 @@ OK = 0
 FAILED = 1
 NOT_READY = 3
 
+# The options that override single fields of a profile's parts.
+_RULE_OPTIONS = {
+    "quality": {
+        "move_threshold": (float, "return that fails a ticker, such as 0.5"),
+        "completeness_target": (float, "share of the expected days that a ticker needs"),
+        "max_age_hours": (float, "age at which the notebook profile calls a ticker stale"),
+    },
+    "cleaning": {
+        "outlier_threshold": (float, "return above which a bar is reported"),
+        "min_volume": (float, "volume below which a bar is reported"),
+    },
+    "retry": {
+        "attempts": (int, "most requests per ticker"),
+        "base_pause": (float, "seconds before the first retry"),
+    },
+}
+
 
 @dataclass(frozen=True)
 class Invocation:
@@ -62,14 +80,17 @@ class Invocation:
 
     @property
     def profile(self) -> Profile:
-        """The chosen profile, loading from ``--start`` if that is given."""
-        profile = PROFILES[self.args.profile]
+        """The chosen profile, with the start date, thresholds and retries that are given in place of its own."""
+        args, profile = vars(self.args), PROFILES[self.args.profile]
+        for part, options in _RULE_OPTIONS.items():
+            given = {name: args[name] for name in options if args.get(name) is not None}
+            profile = replace(profile, **{part: replace(getattr(profile, part), **given)})
         return replace(profile, history_start=self.args.start, lookback_days=None) if self.args.start else profile
 
     @property
     def warehouse(self) -> Warehouse:
         """The location of the bar table and its reports."""
-        return Warehouse(self.spark, self.args.warehouse, self.args.grain)
+        return Warehouse(self.spark, self.args.warehouse, self.args.grain, self.args.interval)
 
     def existing_table(self, schema: StructType | None = None) -> KeyedTable:
         """The bar table, by default with the profile's columns. A mistyped location must not pass for an empty one."""
@@ -94,7 +115,7 @@ class Invocation:
             source = ProviderSource(provider, args.interval)
         else:
             source = FileSource(args.input, args.format)
-        return DailyJob(source, self.universe, self.warehouse, self.clock, self.profile)
+        return DailyJob(source, self.universe, self.warehouse, self.clock, self.profile, adjusted=args.adjusted)
 
 
 def run(call: Invocation) -> int:
@@ -175,8 +196,11 @@ def grade(call: Invocation) -> int:
 
 
 def audit(call: Invocation) -> int:
-    """Audit the bar table."""
-    return _show_audit(call.spark, audit_table(call.spark, call.warehouse.bars().location, call.clock.as_of))
+    """Audit the bar table. The guide profile only warns of an empty one, or of fewer tickers than the universe has."""
+    expected = None
+    if call.profile.warn_on_few_tickers:
+        expected = call.universe if call.args.tickers or call.args.universe else universe_of(call.spark, [])
+    return _show_audit(call.spark, audit_table(call.spark, call.warehouse.bars().location, call.clock.as_of, expected))
 
 
 def runs(call: Invocation) -> int:
@@ -194,8 +218,8 @@ def publish(call: Invocation) -> int:
 
 
 def browse(call: Invocation) -> int:
-    """Show some tickers' bars from the start date to today, newest first."""
-    first, last = call.profile.dates(call.clock.as_of).start, call.clock.as_of
+    """Show some tickers' bars between two inclusive dates, newest first."""
+    first, last = call.profile.dates(call.clock.as_of).start, call.args.end or call.clock.as_of
     bars = call.existing_table().read(since=first)
     browsing.browse(bars, call.args.tickers, first, last).show(call.args.rows, truncate=False)
     return OK
@@ -243,18 +267,25 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("barwarden", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
+    def add_universe(sub: argparse.ArgumentParser, required: bool) -> None:
+        universe = sub.add_mutually_exclusive_group(required=required)
+        universe.add_argument("--universe", help="Parquet table with a ticker column")
+        universe.add_argument("--tickers", nargs="+")
+
     def command(handler: Callable[[Invocation], int], needs_universe: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(handler.__name__.replace("_", "-"), help=handler.__doc__, description=handler.__doc__)
-        sub.set_defaults(handler=handler)
+        sub.set_defaults(handler=handler, interval=DAILY)
         sub.add_argument("--warehouse", required=True, help="folder of the bar table and its reports")
         sub.add_argument("--now", type=datetime.fromisoformat, help="the run's time, in UTC unless it has an offset")
         sub.add_argument("--profile", choices=PROFILES, default="shipped")
         sub.add_argument("--start", type=date.fromisoformat, help="first date, in place of the profile's")
         sub.add_argument("--grain", type=Grain, choices=Grain, default=Grain.MONTH, help="partitions of a new table")
+        if handler in (run, start, grade, publish, audit, runs, browse, backup, restore, register):
+            sub.add_argument("--interval", choices=INTERVALS, help="span of a bar; each has a table of its own")
         if needs_universe:
-            universe = sub.add_mutually_exclusive_group(required=True)
-            universe.add_argument("--universe", help="Parquet table with a ticker column")
-            universe.add_argument("--tickers", nargs="+")
+            add_universe(sub, required=True)
+            for name, (parse, meaning) in ChainMap(*_RULE_OPTIONS.values()).items():
+                sub.add_argument(f"--{name.replace('_', '-')}", type=parse, help=meaning)
         return sub
 
     gap_filler = command(fill_gaps)
@@ -264,7 +295,7 @@ def build_parser() -> argparse.ArgumentParser:
         source.add_argument("--input", help="files of raw bars")
         source.add_argument("--download", metavar="MODULE:FUNCTION", help="function of (ticker, start, end, interval)")
         sub.add_argument("--format", choices=FILE_FORMATS, default="parquet")
-        sub.add_argument("--interval", choices=INTERVALS, default="1d")
+        sub.add_argument("--adjusted", action="store_true", help="store prices adjusted for splits and dividends")
         sub.add_argument("--concurrency", type=int, default=8, help="most downloads at a time")
         sub.add_argument("--requests-per-second", type=float)
     sub = command(catch_up)
@@ -279,10 +310,11 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--files-per-batch", type=int)
     command(grade)
     command(publish)
-    command(audit, needs_universe=False)
+    add_universe(command(audit, needs_universe=False), required=False)
     command(runs, needs_universe=False)
     sub = command(browse, needs_universe=False)
     sub.add_argument("--tickers", nargs="+", required=True)
+    sub.add_argument("--end", type=date.fromisoformat, help="last date, in place of today")
     sub.add_argument("--rows", type=int, default=30, help="most rows to show")
     for sub in (command(backup, needs_universe=False), command(restore, needs_universe=False)):
         sub.add_argument("--folder", required=True, help="backup folder")

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwarden.functions.numbers import finite_or_null
-from barwarden.operators.cleaning import fill_forward
+from barwarden.functions.numbers import finite_or_null, is_finite
+from barwarden.operators.cleaning import fill_both_ways, fill_forward, whole_volume
 from barwarden.operators.deduplication import without_nan
 from barwarden.operators.returns import with_previous_bar
 from barwarden.schemas import KEY, PRICES
@@ -16,8 +16,21 @@ INTERVAL_UNITS = {"1wk": "week", "1mo": "month", "3mo": "quarter"}
 
 def adjust_prices(bars: DataFrame) -> DataFrame:
     """Scale all four prices by ``factor``, which is ``adj_close / close`` or 1.0 where that is undefined."""
-    factor = F.coalesce(finite_or_null(F.try_divide("adj_close", "close")), F.lit(1.0))
-    return bars.withColumn("factor", factor).withColumns({price: F.expr(f"{price} * factor") for price in PRICES})
+    return _scaled(bars.withColumn("factor", finite_or_null(F.try_divide("adj_close", "close"))), F.isnotnull("factor"))
+
+
+def adjust_history(bars: DataFrame) -> DataFrame:
+    """``adjust_prices`` for a load: a bar without two usable closes borrows the factor before it, or else after it."""
+    has_factor = F.expr("close > 0 AND adj_close > 0") & is_finite("close") & is_finite("adj_close")
+    own = bars.withColumn("factor", F.when(has_factor, F.col("adj_close") / F.col("close")))
+    return without_nan(_scaled(fill_both_ways(own, ["factor"]), has_factor))
+
+
+def _scaled(bars: DataFrame, has_own_factor: Column) -> DataFrame:
+    """A bar with a factor of its own takes ``adj_close`` itself, which the product can miss by a rounding."""
+    scaled = {price: F.col(price) * F.col("factor") for price in PRICES}
+    scaled["close"] = F.when(has_own_factor & is_finite("close"), F.col("adj_close")).otherwise(scaled["close"])
+    return bars.fillna({"factor": 1.0}).withColumns(scaled)
 
 
 def back_adjust(bars: DataFrame) -> DataFrame:
@@ -45,10 +58,20 @@ def back_adjust(bars: DataFrame) -> DataFrame:
     )
 
 
-def resample(bars: DataFrame, intervals: Sequence[str] = ("1wk", "1mo")) -> DataFrame:
+def roll_up(kept: DataFrame, interval: str) -> DataFrame:
+    """Unfilled daily bars as one unfilled bar per period, dated at its first calendar day."""
+    extras = {
+        "adj_close": F.expr("max_by(adj_close, IF(adj_close IS NULL, NULL, date))"),
+        "stock_splits": F.coalesce(F.product(F.expr("IF(stock_splits > 0, stock_splits, NULL)")), F.lit(0.0)),
+        "copies": F.expr("1 + sum(copies - 1)"),
+    }
+    return resample(whole_volume(kept), [interval], **extras).withColumnRenamed("period_start", "date")
+
+
+def resample(bars: DataFrame, intervals: Sequence[str] = ("1wk", "1mo"), **extras: Column) -> DataFrame:
     """Roll daily bars up into the given intervals in one pass. Weeks start on Monday; partial periods count.
 
-    A summed volume that does not fit into 64 bits is null.
+    A summed volume that does not fit into 64 bits is null. ``extras`` are further aggregates.
     """
     periods = ", ".join(f"'{interval}', trunc(date, '{INTERVAL_UNITS[interval]}')" for interval in intervals)
     return (
@@ -60,8 +83,9 @@ def resample(bars: DataFrame, intervals: Sequence[str] = ("1wk", "1mo")) -> Data
             F.expr("max(high) AS high"),
             F.expr("min(low) AS low"),
             F.expr("max_by(close, IF(close IS NULL, NULL, date)) AS close"),
-            F.expr("try_sum(coalesce(volume, 0)) AS volume"),
+            F.expr("try_cast(sum(CAST(coalesce(volume, 0) AS DECIMAL(19))) AS BIGINT) AS volume"),
             F.expr("sum(coalesce(dividend, 0D)) AS dividend"),
             F.expr("count(*) AS n_bars"),
+            *(aggregate.alias(name) for name, aggregate in extras.items()),
         )
     )

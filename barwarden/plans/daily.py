@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from barwarden.clock import Clock, DateRange
+from barwarden.operators.adjustments import INTERVAL_UNITS, adjust_history, roll_up
 from barwarden.operators.cleaning import repair, stamp_load_time
 from barwarden.operators.cleaning_findings import FINDINGS, count_findings, with_findings
 from barwarden.operators.deduplication import first_arrivals
@@ -18,6 +19,7 @@ from barwarden.operators.selection import in_universe, stack
 from barwarden.plans.table_audit import TableAudit, audit_table
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import SHIPPED, Profile
+from barwarden.schemas import DAILY
 from barwarden.sources.base import BarSource, Extract
 from barwarden.storage.tables import KeyedTable
 
@@ -42,7 +44,11 @@ class RunResult:
 
 @dataclass(frozen=True)
 class DailyJob:
-    """One universe, one source and one warehouse at one time. ``dates`` defaults to the profile's range."""
+    """One universe, one source and one warehouse at one time. ``dates`` defaults to the profile's range.
+
+    With ``adjusted`` the prices are stored on the provider's adjusted basis, so that a split is no move. A daily source
+    is rolled up to the warehouse's interval; a period's bar then covers those of its days that lie within ``dates``.
+    """
 
     source: BarSource
     universe: DataFrame
@@ -50,6 +56,12 @@ class DailyJob:
     clock: Clock
     profile: Profile = SHIPPED
     dates: DateRange | None = None
+    adjusted: bool = False
+
+    def __post_init__(self) -> None:
+        sent, wanted = self.source.interval, self.warehouse.interval
+        if sent != wanted and (sent != DAILY or wanted not in INTERVAL_UNITS):
+            raise ValueError(f"bars of interval {sent} cannot be loaded at interval {wanted}")
 
     @property
     def table(self) -> KeyedTable:
@@ -118,8 +130,10 @@ class DailyJob:
         return self.source.extract(self.universe, self.load_dates, self.profile.retry)
 
     def kept_bars(self, extract: Extract) -> DataFrame:
-        """The first arrival of each of the universe's keys."""
-        return in_universe(first_arrivals(extract.bars), self.universe)
+        """The first arrival of each of the universe's keys, on the job's basis and at the warehouse's interval."""
+        kept = in_universe(first_arrivals(extract.bars), self.universe)
+        kept = adjust_history(kept) if self.adjusted else kept
+        return kept if self.source.interval == self.warehouse.interval else roll_up(kept, self.warehouse.interval)
 
     def repaired(self, kept: DataFrame) -> DataFrame:
         """The kept bars ready to be stored."""

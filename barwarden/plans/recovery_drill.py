@@ -25,9 +25,8 @@ def stop_and_restart(job: DailyJob) -> None:
 
     The audit trail gets a failed run and a successful one, and the table ends as after an unbroken load.
     """
-    warehouse = job.warehouse
     try:
-        replace(job, warehouse=_StoppingWarehouse(warehouse.spark, warehouse.location, warehouse.grain)).load()
+        replace(job, warehouse=_StoppingWarehouse(**vars(job.warehouse))).load()
     except DrillStop:
         job.load()
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barwarden.plans.audit_trail import AuditTrail
-from barwarden.schemas import BARS
+from barwarden.schemas import BARS, DAILY
 from barwarden.storage.folders import Folder
 from barwarden.storage.snapshots import obsolete_versions
 from barwarden.storage.tables import Grain, KeyedTable, Layout
@@ -17,16 +17,18 @@ from barwarden.storage.tables import Grain, KeyedTable, Layout
 class Warehouse:
     """A location with the folders ``bars``, ``audit_trail`` and one per kind of report.
 
-    ``grain`` is the partition span of a bar table that does not exist yet.
+    ``grain`` is the partition span of a bar table that does not exist yet. Bars of another ``interval`` than a day have
+    folders of their own, such as ``bars_1wk``; only ``DailyJob`` loads those.
     """
 
     spark: SparkSession
     location: str
     grain: Grain = Grain.MONTH
+    interval: str = DAILY
 
     def folder(self, name: str) -> Folder:
         """A folder of the warehouse."""
-        return Folder(self.spark, self.location) / name
+        return Folder(self.spark, self.location) / (name if self.interval == DAILY else f"{name}_{self.interval}")
 
     def bars(self, schema: StructType = BARS) -> KeyedTable:
         """The bar table, seen with the given columns."""
@@ -50,8 +52,8 @@ class Warehouse:
 
     def obsolete_folders(self) -> list[str]:
         """The folders of all tables and snapshots that only reads begun before the last write still use."""
-        obsolete = []
-        for (name,) in Folder(self.spark, self.location).glob("*"):
-            table = KeyedTable(self.spark, self.folder(name).path)
-            obsolete += table.obsolete_folders() if table.exists() else obsolete_versions(self.folder(name))
+        root, obsolete = Folder(self.spark, self.location), []
+        for (name,) in root.glob("*"):
+            table = KeyedTable(self.spark, (root / name).path)
+            obsolete += table.obsolete_folders() if table.exists() else obsolete_versions(root / name)
         return obsolete

@@ -154,3 +154,22 @@ def backfill_gaps(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CL
     """Load from the raw bars only the sessions that the stored bars lack, and return what each gap recovered."""
     data = Dataset(spark, data_dir)
     return backfill(_raw_bars_job(data, clock), ExchangeCalendar.from_holidays(data["holidays"]))
+
+
+def adjusted_run(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """Run the job on adjusted prices into a new table, and return its bars with their tickers' verdicts."""
+    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark, RELOAD_GRAIN)
+    job = DailyJob(FileSource(data.path("raw_bars")), data["universe"], warehouse, clock, adjusted=True)
+    verdicts = job.run().quality.select("ticker", "passed")
+    return job.table.read().join(verdicts, "ticker")
+
+
+def interval_load(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """Load the raw bars as weeks and as months, each into a new table of its own, and return both."""
+    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark, RELOAD_GRAIN)
+    source, tables = FileSource(data.path("raw_bars")), {}
+    for interval in ("1wk", "1mo"):
+        job = DailyJob(source, data["universe"], replace(warehouse, interval=interval), clock)
+        job.load()
+        tables[interval] = job.table.read()
+    return stack_labelled(tables, "bar_interval")

@@ -2,13 +2,18 @@
 
 from barwarden.queries.calendars_sql import REFETCH_PLAN
 from barwarden.queries.common_sql import (
+    BY_DATE_DESC,
     IN_HISTORY,
     IN_LOOKBACK,
     IN_UNIVERSE,
     cleaned,
     cleaned_both_ways,
+    each,
+    filled,
+    known,
     one_per_key,
     upserted,
+    whole,
 )
 from barwarden.queries.extraction_sql import FETCH_STATUS, LANDED_BARS, PERSISTENT_ATTEMPTS, SHIPPED_ATTEMPTS, bars_of
 from barwarden.queries.integrity_sql import counts_of
@@ -19,7 +24,8 @@ def _fetched(attempts: str) -> str:
     return cleaned(f"(SELECT * FROM {bars_of(attempts)} QUALIFY bar_no = min(bar_no) OVER (PARTITION BY ticker, date))")
 
 
-_LOADED = upserted(cleaned(one_per_key(f"{IN_UNIVERSE} AND {IN_HISTORY}")))
+_KEPT = one_per_key(f"{IN_UNIVERSE} AND {IN_HISTORY}")
+_LOADED = upserted(cleaned(_KEPT))
 _LOOKBACK_BARS = cleaned_both_ways(one_per_key(f"{IN_UNIVERSE} AND {IN_LOOKBACK}"))
 
 DAILY_LOAD = f"SELECT * FROM {_LOADED}"
@@ -95,3 +101,27 @@ LEFT JOIN (SELECT * FROM {one_per_key()}
            WHERE close IS NOT NULL AND isodow(date) <= 5 AND date NOT IN (SELECT holiday_date FROM holidays)) sent
   ON sent.ticker = gap.ticker AND sent.date >= start_date AND sent.date < end_date
 GROUP BY ALL"""
+
+ADJUSTED_RUN = f"""
+WITH own AS (
+    SELECT *, CASE WHEN close > 0 AND adj_close > 0 AND isfinite(close) AND isfinite(adj_close)
+                   THEN adj_close / close END AS own
+    FROM {_KEPT}),
+borrowed AS (SELECT *, coalesce({filled("own")}, {filled("own", BY_DATE_DESC)}, 1) AS factor FROM own),
+adjusted AS (
+    SELECT * REPLACE ({each(known("@ * factor"), "open, high, low")},
+                      CASE WHEN own IS NULL THEN {known("close * factor")} ELSE adj_close END AS close)
+    FROM borrowed),
+bar_table AS {cleaned("adjusted")}
+SELECT bar_table.*, passed FROM bar_table JOIN {shipped_grades("bar_table")} USING (ticker)"""
+
+INTERVAL_LOAD = " UNION ALL ".join(
+    f"""(
+    WITH periods AS (
+        SELECT ticker, date_trunc('{unit}', day)::DATE AS date, arg_min(open, day) AS open, max(high) AS high,
+               min(low) AS low, arg_max(close, day) AS close, sum({whole("volume")}) AS volume,
+               sum(dividend) AS dividend
+        FROM (SELECT * EXCLUDE (date), date AS day FROM {_KEPT}) GROUP BY ALL)
+    SELECT '{interval}' AS bar_interval, * FROM {cleaned("periods")})"""
+    for interval, unit in (("1wk", "week"), ("1mo", "month"))
+)

@@ -23,6 +23,7 @@ LONG = LongType()
 STRING = StringType()
 TIMESTAMP = TimestampNTZType()
 
+DAILY = "1d"
 KEY = ("ticker", "date")
 PRICES = ("open", "high", "low", "close")
 STORED_VALUES = (*PRICES, "volume", "dividend")

@@ -18,7 +18,9 @@ class Extract:
 
 
 class BarSource(Protocol):
-    """Anything that can deliver the raw bars of a universe for a range of dates."""
+    """Anything that can deliver the raw bars of a universe for a range of dates, each spanning ``interval``."""
+
+    interval: str
 
     def extract(self, universe: DataFrame, dates: DateRange, retry: RetryPolicy) -> Extract:
         """The bars within ``dates`` of at least the universe's tickers.

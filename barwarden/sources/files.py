@@ -15,7 +15,7 @@ from barwarden.functions.numbers import parse_decimal
 from barwarden.functions.text import ticker_of_file
 from barwarden.operators.selection import in_range
 from barwarden.profiles import RetryPolicy
-from barwarden.schemas import RAW_VALUES
+from barwarden.schemas import DAILY, RAW_VALUES
 from barwarden.sources.base import Extract
 from barwarden.storage.folders import Folder
 
@@ -37,6 +37,7 @@ class FileSource:
 
     path: str
     file_format: str = "parquet"
+    interval: str = DAILY
 
     def extract(self, universe: DataFrame, dates: DateRange, retry: RetryPolicy | None = None) -> Extract:
         """The bars of all tickers within ``dates``."""

@@ -1,6 +1,7 @@
 """The commands and their exit statuses."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 
@@ -111,3 +112,43 @@ def test_landing_folder_commands_and_housekeeping(spark, warehouse, tmp_path, ca
     assert column(spark.table("landed_bars"), "close") == [10]
     assert call(warehouse, "obsolete") == cli.OK
     assert [path.split("/")[-2] for path in capsys.readouterr().out.splitlines()] == ["bars", "quality"]
+
+
+@pytest.mark.parametrize(
+    ("options", "closes", "n_passed"),
+    [([], [90, 90, 30], 0), (["--adjusted"], [30, 30, 30], 1), (["--move-threshold", 0.7], [90, 90, 30], 1)],
+)
+def test_split_passes_once_adjusted_or_tolerated(spark, warehouse, tmp_path, capsys, options, closes, n_passed):
+    first, *later = history("SPLIT", [90, 90, 30], adj_close=30)
+    raw_frame(spark, [{**first, "adj_close": None}, *later]).write.parquet(str(tmp_path / "in"))
+    assert call(warehouse, "run", "--input", tmp_path / "in", "--tickers", "SPLIT", *options) == cli.OK
+    assert f"{n_passed} of 1 tickers passed." in capsys.readouterr().out
+    assert column(warehouse.bars().read(), "close") == closes
+
+
+def test_files_load_at_an_interval_into_a_table_of_its_own(warehouse, raw):
+    assert call(warehouse, "run", "--input", raw, "--tickers", "GOOD", "--interval", "1wk") == cli.OK
+    weeks = replace(warehouse, interval="1wk").bars().read().select("date", "close", "volume")
+    assert weeks.collect() == [(date(2024, 3, 4), 11, 2000)]
+    assert not warehouse.bars().exists()
+    assert call(warehouse, "run", "--input", raw, "--tickers", "GOOD", "--interval", "5d") == cli.FAILED
+
+
+def test_retries_are_settings(spark, warehouse):
+    # Called with a ticker and dates, this function always raises.
+    call(warehouse, "run", "--download", "math:sqrt", "--tickers", "A", "--attempts", 4, "--base-pause", 0)
+    statuses = spark.read.option("recursiveFileLookup", True).parquet(warehouse.folder("fetch_statuses").path)
+    assert statuses.select("status", "attempts", "pause_seconds").collect() == [("failed", 4, 0)]
+
+
+def test_audit_follows_the_profile(warehouse):
+    warehouse.bars().create()
+    assert call(warehouse, "audit") == cli.NOT_READY
+    assert call(warehouse, "audit", "--profile", "guide") == cli.OK
+
+
+def test_browsing_stops_at_the_end_date(spark, warehouse, capsys):
+    warehouse.bars().upsert(frame(spark, history("GOOD", [10.25, 11.75])))
+    assert call(warehouse, "browse", "--tickers", "GOOD", "--end", "2024-03-07") == cli.OK
+    shown = capsys.readouterr().out
+    assert "10.25" in shown and "11.75" not in shown
