@@ -26,6 +26,7 @@ from barwarden.plans.daily import DailyJob, RunResult, grade_table
 from barwarden.plans.drop_load import load_drops
 from barwarden.plans.publication import publish_trusted
 from barwarden.plans.table_audit import TableAudit, audit_table
+from barwarden.plans.table_repair import repair_bars
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import PROFILES, Profile
 from barwarden.schemas import BAR_UPDATES, DAILY, DELIVERIES, EXTENDED_BARS, HOLIDAYS, RAW_BARS, UNIVERSE
@@ -203,6 +204,13 @@ def audit(call: Invocation) -> int:
     return _show_audit(call.spark, audit_table(call.spark, call.warehouse.bars().location, call.clock.as_of, expected))
 
 
+def repair(call: Invocation) -> int:
+    """Quarantine the bars that fail the audit, reload those that the raw bars can mend, and audit again."""
+    call.existing_table()
+    raw = call.spark.read.schema(RAW_BARS).parquet(call.args.input)
+    return _show_audit(call.spark, repair_bars(call.warehouse, raw, call.clock))
+
+
 def runs(call: Invocation) -> int:
     """Show the latest runs with their outcome and the seconds of each stage."""
     trail = call.warehouse.audit_trail.read().orderBy("run_no", ascending=False)
@@ -311,6 +319,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(grade)
     command(publish)
     add_universe(command(audit, needs_universe=False), required=False)
+    command(repair, needs_universe=False).add_argument("--input", required=True, help="Parquet table of raw bars")
     command(runs, needs_universe=False)
     sub = command(browse, needs_universe=False)
     sub.add_argument("--tickers", nargs="+", required=True)

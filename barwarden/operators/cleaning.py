@@ -51,6 +51,11 @@ def stamp_load_time(bars: DataFrame, clock: Clock) -> DataFrame:
     return bars.withColumn("updated_at", utc_literal(clock.now.replace(microsecond=0)))
 
 
+def as_stored_unfilled(bars: DataFrame, clock: Clock) -> DataFrame:
+    """The defaults and the load time, for bars whose missing prices are to stay missing."""
+    return stamp_load_time(default_dividend(whole_volume(bars)), clock)
+
+
 def storage_columns(bars: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``; those that ``bars`` lacks are null."""
     present = set(bars.columns)

@@ -52,11 +52,16 @@ def non_positive_closes(bars: DataFrame) -> DataFrame:
     return bars.where(_is_non_positive())
 
 
+def offending_bars(bars: DataFrame, as_of: date) -> DataFrame:
+    """The bars that break either rule."""
+    return bars.where(_is_future(as_of) | _is_non_positive())
+
+
 def violations(bars: DataFrame, as_of: date) -> DataFrame:
     """One row per bar and rule that it breaks."""
     future, non_positive = _is_future(as_of), _is_non_positive()
     broken = F.array_compact(F.array(F.when(future, "future_date"), F.when(non_positive, "non_positive_close")))
-    return bars.where(future | non_positive).select(*KEY, F.explode(broken).alias("violation"), "close", "updated_at")
+    return offending_bars(bars, as_of).select(*KEY, F.explode(broken).alias("violation"), "close", "updated_at")
 
 
 def inconsistent_bars(bars: DataFrame) -> DataFrame:

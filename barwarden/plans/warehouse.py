@@ -34,6 +34,10 @@ class Warehouse:
         """The bar table, seen with the given columns."""
         return KeyedTable(self.spark, self.folder("bars").path, Layout(schema, grain=self.grain))
 
+    def quarantined_bars(self, schema: StructType = BARS) -> KeyedTable:
+        """The bars that repairs took out of the bar table; of each key, the one taken out last."""
+        return KeyedTable(self.spark, self.folder("quarantined_bars").path, Layout(schema, grain=Grain.YEAR))
+
     @property
     def audit_trail(self) -> AuditTrail:
         """The record of all runs."""

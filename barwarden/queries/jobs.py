@@ -13,12 +13,15 @@ from barwarden.operators.selection import stack_labelled
 from barwarden.plans.audit_trail import RUN_COUNTS
 from barwarden.plans.backfill import backfill
 from barwarden.plans.catch_up import CatchUp
+from barwarden.plans.consolidation import consolidate
 from barwarden.plans.daily import DailyJob
 from barwarden.plans.drop_load import load_drops
 from barwarden.plans.recovery_drill import stop_and_restart
+from barwarden.plans.table_repair import repair_bars
 from barwarden.profiles import GUIDE, NOTEBOOK, SHIPPED, Profile
 from barwarden.queries.common import RELOAD_GRAIN, SNAPSHOT_CLOCK, empty_warehouse, stocked_warehouse
 from barwarden.sources.dataset import Dataset
+from barwarden.sources.drops import DropSource
 from barwarden.sources.files import FileSource
 from barwarden.sources.provider import ProviderSource, RecordedProvider
 
@@ -173,3 +176,24 @@ def interval_load(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CL
         job.load()
         tables[interval] = job.table.read()
     return stack_labelled(tables, "bar_interval")
+
+
+def repair_table(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """Make the stored bars pass their audit with the help of the raw bars, and return table and quarantine."""
+    data = Dataset(spark, data_dir)
+    warehouse = stocked_warehouse(data)
+    audit = repair_bars(warehouse, data["raw_bars"], clock)
+    logger.info("violations after the repair: %s", audit.errors)
+    places = {"table": warehouse.bars().read(), "quarantine": warehouse.quarantined_bars().read()}
+    return stack_labelled(places, "place")
+
+
+def consolidate_sources(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """Let the raw bars, the provider and the landed files vote on each close, and return the table of the winners."""
+    data = Dataset(spark, data_dir)
+    sources = {
+        "feed": FileSource(data.path("raw_bars")),
+        "provider": ProviderSource(RecordedProvider(data["provider_replies"])),
+        "files": DropSource(data["drop_files"]),
+    }
+    return consolidate(sources, data["universe"], empty_warehouse(spark, RELOAD_GRAIN), clock)

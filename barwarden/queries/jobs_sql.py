@@ -6,6 +6,9 @@ from barwarden.queries.common_sql import (
     IN_HISTORY,
     IN_LOOKBACK,
     IN_UNIVERSE,
+    NOW,
+    PRICES,
+    TODAY,
     cleaned,
     cleaned_both_ways,
     each,
@@ -125,3 +128,31 @@ INTERVAL_LOAD = " UNION ALL ".join(
     SELECT '{interval}' AS bar_interval, * FROM {cleaned("periods")})"""
     for interval, unit in (("1wk", "week"), ("1mo", "month"))
 )
+
+_UNFILLED = f"""
+    ticker, date, {PRICES}, coalesce({whole("volume")}, 0) AS volume, coalesce(dividend, 0) AS dividend,
+    {NOW} AS updated_at"""
+_HAS_USABLE_CLOSE = "close > 0 AND isfinite(close)"
+
+REPAIR_TABLE = f"""
+WITH offending AS (SELECT * FROM stored_bars WHERE date > {TODAY} OR close <= 0)
+SELECT 'quarantine' AS place, * FROM offending
+UNION ALL SELECT 'table', * FROM stored_bars ANTI JOIN offending USING (ticker, date)
+UNION ALL SELECT 'table', {_UNFILLED}
+FROM {one_per_key(f"{_HAS_USABLE_CLOSE} AND date <= {TODAY}", "delivery_id DESC, ingest_seq")}
+SEMI JOIN offending USING (ticker, date)"""
+
+CONSOLIDATE_SOURCES = f"""
+WITH offers AS (
+    SELECT 1 AS precedence, 'feed' AS source, {_UNFILLED} FROM {_KEPT}
+    UNION ALL (SELECT 2, 'provider', {_UNFILLED} FROM {bars_of(SHIPPED_ATTEMPTS)}
+               QUALIFY bar_no = min(bar_no) OVER (PARTITION BY ticker, date))
+    UNION ALL (SELECT 3, 'files', {_UNFILLED} FROM {LANDED_BARS} WHERE {IN_UNIVERSE} AND {IN_HISTORY}
+               QUALIFY row_number() OVER (PARTITION BY ticker, date
+                                          ORDER BY landed_at DESC, file_name DESC, line_no) = 1)),
+counted AS (
+    SELECT *, count(*) OVER (PARTITION BY ticker, date) AS n_offers,
+           count(*) OVER (PARTITION BY ticker, date, close) AS n_agreeing
+    FROM offers WHERE {_HAS_USABLE_CLOSE})
+SELECT ticker, date, {PRICES}, volume, dividend, updated_at, source, n_offers, n_agreeing
+FROM counted QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY n_agreeing DESC, precedence) = 1"""

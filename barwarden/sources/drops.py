@@ -6,16 +6,22 @@ up either as a bar or in the quarantine, with the first reason that applies.
 """
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from barwarden.clock import DateRange
 from barwarden.functions.dates import leading_date
 from barwarden.functions.text import normal_name, ticker_of_file
+from barwarden.operators.deduplication import keep_last_packed
+from barwarden.operators.selection import in_range
 from barwarden.operators.updates import parse_numbers
-from barwarden.schemas import DROP_FILES, RAW_VALUES
+from barwarden.profiles import RetryPolicy
+from barwarden.schemas import DAILY, DROP_FILES, KEY, RAW_VALUES
 from barwarden.session import literal_frame
+from barwarden.sources.base import Extract
 from barwarden.storage.folders import Folder
 from barwarden.storage.workspace import new_folder
 
@@ -31,6 +37,20 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NAMES_COLLIDE = "array_size(array_distinct(names)) < array_size(names)"
 
 
+@dataclass(frozen=True)
+class DropSource:
+    """Landed files as the source of a run. A key comes from its first line in the last file that has it."""
+
+    files: DataFrame
+    interval: str = DAILY
+
+    def extract(self, universe: DataFrame, dates: DateRange, retry: RetryPolicy | None = None) -> Extract:
+        """The readable bars of all tickers within ``dates``, each key once."""
+        bars = in_range(accepted_bars(parse_lines(self.files)), dates)
+        newest = keep_last_packed(bars, KEY, "struct(landed_at, file_name, -line_no)")
+        return Extract(newest.selectExpr("line_no AS ingest_seq", *KEY, *RAW_VALUES))
+
+
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files in a folder, one row each. Only the markers and checksums that writers leave are not among them."""
     overlooked = overlooked_files(spark, path)

@@ -9,6 +9,7 @@ from barwarden import cli
 from barwarden.plans.warehouse import Warehouse
 from barwarden.schemas import BAR_UPDATES, DELIVERIES, EXTENDED_BARS
 from barwarden.sources.dataset import Dataset
+from barwarden.storage.tables import KeyedTable
 from tests.frames import CLOCK, column, frame, history, raw_frame
 
 
@@ -152,3 +153,16 @@ def test_browsing_stops_at_the_end_date(spark, warehouse, capsys):
     assert call(warehouse, "browse", "--tickers", "GOOD", "--end", "2024-03-07") == cli.OK
     shown = capsys.readouterr().out
     assert "10.25" in shown and "11.75" not in shown
+
+
+def test_repair_that_stops_midway_can_be_redone_and_repeated(spark, warehouse, raw, monkeypatch):
+    stored = history("GOOD", [5, -1]) + history("ZERO", [0]) + history("EARLY", [7], date(2024, 3, 12))
+    warehouse.bars().upsert(frame(spark, stored))
+    with monkeypatch.context() as patch:
+        patch.delattr(KeyedTable, "remove")
+        assert call(warehouse, "repair", "--input", raw) == cli.FAILED
+    assert warehouse.bars().read().count() == 4
+    for _ in range(2):
+        assert call(warehouse, "repair", "--input", raw) == cli.OK
+        assert column(warehouse.bars().read(), "close") == [5, 11]
+        assert column(warehouse.quarantined_bars().read(), "close") == [7, -1, 0]
