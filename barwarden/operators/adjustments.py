@@ -28,9 +28,10 @@ def adjust_history(bars: DataFrame) -> DataFrame:
 
 def _scaled(bars: DataFrame, has_own_factor: Column) -> DataFrame:
     """A bar with a factor of its own takes ``adj_close`` itself, which the product can miss by a rounding."""
-    scaled = {price: F.col(price) * F.col("factor") for price in PRICES}
+    factor = F.coalesce("factor", F.lit(1.0))
+    scaled = {price: F.col(price) * factor for price in PRICES}
     scaled["close"] = F.when(has_own_factor & is_finite("close"), F.col("adj_close")).otherwise(scaled["close"])
-    return bars.fillna({"factor": 1.0}).withColumns(scaled)
+    return bars.withColumns({**scaled, "factor": factor})
 
 
 def back_adjust(bars: DataFrame) -> DataFrame:
