@@ -53,16 +53,9 @@ def exact_duplicates(
         identifier_bits *= 2
     groups = recipes.groupBy("recipe").agg(F.expr("max(document.doc_id) AS largest"), F.expr("sum(n_rows) AS size"))
     grouped = salted_lookup(recipes, groups.where("size > 1"), "recipe", spread_by="document.doc_id", how="left")
-    return (
-        grouped.selectExpr("*", "coalesce(largest, document.doc_id) AS keep_id", "explode(sequence(1, n_rows))")
-        .selectExpr(
-            "document.doc_id",
-            "keep_id",
-            "coalesce(size, 1) AS group_size",
-            "document.doc_id <=> keep_id AS kept",
-            *(f"document.`{name}`" for name in describe or ()),
-        )
-    )
+    rows = grouped.selectExpr("*", "coalesce(largest, document.doc_id) AS keep_id", "explode(sequence(1, n_rows))")
+    verdict = ["keep_id", "coalesce(size, 1) AS group_size", "document.doc_id <=> keep_id AS kept"]
+    return rows.selectExpr("document.doc_id", *verdict, *(f"document.`{name}`" for name in describe or ()))
 
 
 def drop_exact_duplicates(docs: DataFrame, normalise: TextFunction = lower_ascii) -> DataFrame:

@@ -25,7 +25,7 @@ _START = 0
 
 @dataclass(frozen=True)
 class _Trie:
-    """The spellings of the labels. Nodes are numbered breadth first, so the n-th set bit of ``edges`` leads to node n."""
+    """The spellings of the labels, numbered breadth first: the n-th set bit of ``edges`` leads to node n."""
 
     n_symbols: int
     edges: np.ndarray

@@ -92,8 +92,11 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 def _source_totals(sizes: DataFrame, weights: DataFrame) -> DataFrame:
     positive = weights.selectExpr(_STRATUM, "double(weight) AS weight").where("weight > 0 AND NOT isnan(weight)")
-    totals = sizes.unionByName(positive, allowMissingColumns=True).groupBy("stratum").agg(
-        F.expr("count(size) AS n_docs"), F.expr("sum(size) AS source_size"), F.expr("coalesce(max(weight), 0) AS weight")
+    totals = (
+        sizes.unionByName(positive, allowMissingColumns=True)
+        .groupBy("stratum")
+        .agg(F.expr("count(size) AS n_docs"), F.expr("sum(size) AS source_size"), F.expr("max(weight) AS weight"))
+        .fillna({"weight": 0.0})
     )
     return materialise(totals.where("n_docs > 0"), "sources")
 

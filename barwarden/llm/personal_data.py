@@ -56,8 +56,9 @@ class SpanClassifier:
     def log_odds(self) -> str:
         """The classifier as a SQL expression over the columns of traits and votes."""
         of_traits = _weighted_sum(self.weights, ["1", *TRAITS])
+        of_votes = _weighted_sum(logit(self.reliabilities), [*LABELERS])
         low, high = _TRAIT_LIMITS
-        return f"least(greatest({of_traits}, {low}D), {high}D) + {_weighted_sum(logit(self.reliabilities), [*LABELERS])}"
+        return f"least(greatest({of_traits}, {low}D), {high}D) + {of_votes}"
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:

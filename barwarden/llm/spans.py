@@ -75,7 +75,7 @@ def gather_spans(matches: DataFrame, details: Sequence[str]) -> DataFrame:
 
 
 def spans_as_text(spans: Column, kinds: Sequence[str], by_kind: bool) -> Column:
-    """``kind:start:end`` of each span, joined by commas: by start and then in the order of ``kinds``, or the reverse."""
+    """``kind:start:end`` of each span, joined by commas: by start and then as in ``kinds``, or the reverse."""
 
     def keyed(span: Column) -> Column:
         keys = [span["start"], F.array_position(F.lit(list(kinds)), span["kind"])]

@@ -1,4 +1,4 @@
-"""Personal data against plain regular expressions and planted cases. All names and numbers are made up for the tests."""
+"""Personal data against plain regular expressions and planted cases. All of it is made up for the tests."""
 
 import random
 import re

@@ -38,7 +38,8 @@ def test_a_conjunction_is_found_and_compiled(spark):
     training = {name: values[:3000] for name, values in features.items()}
     rules = RuleEnsemble.fit(training, noisy[:3000], RuleSettings(penalty=0.005))
     assert len(rules.weights) <= 12 and "x >" in str(rules)
-    in_numpy = sigmoid(rules.intercept + sum(weight * holds(rule, features.get) for rule, weight in rules.weights.items()))
+    terms = [weight * holds(rule, features.get) for rule, weight in rules.weights.items()]
+    in_numpy = sigmoid(rules.intercept + sum(terms))
     in_spark = spark.createDataFrame(pd.DataFrame(features)).select(rules.probability()).toArrow()[0].to_numpy()
     assert np.allclose(in_spark, in_numpy)
     assert np.mean((in_spark >= 0.5)[3000:] == truths[3000:]) >= 0.99

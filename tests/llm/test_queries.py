@@ -55,7 +55,9 @@ def test_token_counts(spark, sample_dir):
 def test_bpe_round_trip(spark, sample_dir):
     library = Tokenizer.from_file(str(tokenizer_file(queries.ENCODING_TOKENIZER)))
     encoded = {n: library.encode(text).ids for n, text in by_id(sample_dir, "documents", "text").items()}
-    expected = [(n, len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids))) for n, ids in encoded.items()]
+    expected = [
+        (n, len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids))) for n, ids in encoded.items()
+    ]
     assert in_order(queries.bpe_round_trip(spark, sample_dir)) == in_order(expected)
 
 
@@ -66,7 +68,8 @@ def test_bpe_round_trip(spark, sample_dir):
 def test_span_reports_hold_the_base_spans_and_no_false_alarms(spark, corpus_dir, query, plain, by_kind):
     kinds, expected = list(plain.BASE), []
     for doc_id, text in by_id(corpus_dir, "documents", "text").items():
-        spans = sorted(plain.base_spans(text), key=lambda span: (span[0], kinds.index(span[2]))[:: -1 if by_kind else 1])
+        spans = sorted(plain.base_spans(text), key=lambda span: kinds.index(span[2]))
+        spans = spans if by_kind else sorted(spans, key=lambda span: span[0])
         joined = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         expected.append((doc_id, *(joined.count(kind) for kind in kinds), digest(joined), joined))
     report = query(spark, corpus_dir)
