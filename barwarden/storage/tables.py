@@ -159,7 +159,7 @@ class KeyedTable:
             self._publish(draft, state, written)
 
     def remove(self, keys: DataFrame, substitutes: DataFrame) -> None:
-        """Take out the rows with these keys and, in the same write, put in the ``substitutes`` that have one of them."""
+        """Take out the rows with these keys and, in the same write, put in any ``substitutes`` for them."""
         state = self._state()
         layout, key = state.layout, list(state.layout.key)
         if periods := _periods_of(keys, layout):
