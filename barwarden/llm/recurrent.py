@@ -10,7 +10,8 @@ import numpy as np
 
 from barwarden.llm.logistic import sigmoid
 
-type Weights = dict[str, np.ndarray]
+# Not a type statement, which is pickled by name and would make executors import this module.
+Weights = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)

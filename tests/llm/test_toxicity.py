@@ -1,12 +1,16 @@
 """The recurrent network against numerical gradients, and the classifier on held-out texts with made-up insults."""
 
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from barwarden.llm.recurrent import AttentiveGru
 from barwarden.llm.toxicity import ToxicityModel, ToxicitySettings
+from barwarden.session import ship_task_code
 from tests.llm.documents import ODD_ROWS, SYLLABLES, documents, in_order, labels_of, prose
 
 INSULTS = ["quab", "vupkid", *(f"gawf{syllable}" for syllable in SYLLABLES)]
@@ -50,6 +54,12 @@ def test_every_window_counts_and_characters_carry_to_new_words(spark, model):
     assert all(row.score >= 0.3 for row in scores)
 
 
+def test_model_reaches_executors_that_lack_the_library(model):
+    ship_task_code()
+    load = "import pickle, sys; sys.modules['barwarden'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(model), check=True)
+
+
 def test_odd_rows_are_scored(spark, model):
     scores = model.score(documents(spark, ODD_ROWS, partitions=len(ODD_ROWS))).collect()
     assert in_order(row[:1] for row in scores) == in_order(row[:1] for row in ODD_ROWS)
