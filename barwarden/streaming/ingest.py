@@ -17,7 +17,7 @@ from barwarden.clock import Clock
 from barwarden.operators.cleaning import default_dividend, fill_forward, stamp_load_time, whole_volume
 from barwarden.operators.cleaning_findings import price_outliers
 from barwarden.operators.deduplication import DELIVERY_PRECEDENCE, without_nan
-from barwarden.operators.selection import OLDEST_FIRST, stack, with_keys
+from barwarden.operators.selection import stack, with_keys
 from barwarden.plans.daily import grade_table
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import SHIPPED, CleaningRules, Profile
@@ -31,6 +31,10 @@ _FILLED_FLAGS = {price: f"{price}_filled" for price in PRICES}
 _ORIGIN = schema_of(delivery_id=LONG, ingest_seq=LONG, **dict.fromkeys(_FILLED_FLAGS.values(), BOOLEAN))
 _FIRST_SENT = schema_of(first_delivery_id=LONG, first_ingest_seq=LONG, first_close=DOUBLE)
 _ALL_PRICES = f"struct({', '.join(PRICES)})"
+_FIRST_COPY = (
+    "IF(first_delivery_id IS NULL, NULL,"
+    " struct(first_delivery_id, first_ingest_seq, stored_prices IS NULL AS first_is_new, first_close))"
+)
 _HAS_CHANGED = f"first_is_new OR (delivery_id IS NOT NULL AND NOT stored_prices <=> {_ALL_PRICES})"
 
 INGESTED_BARS = widened(widened(BARS, _ORIGIN), _FIRST_SENT)
@@ -75,8 +79,9 @@ class BarIngest:
         touched = arrived.groupBy("ticker").agg(F.expr("min(date) AS since"))
         summaries = TickerSummaries(self.table, self.warehouse.folder("ticker_summaries"))
         known = summaries.read()
-        candidates = stack([_as_sent(self._affected(touched.join(known, "ticker"))), arrived])
-        refilled = _refill(_settle(candidates.repartition("ticker")))
+        # Knowing how few these are, Spark picks their stored rows out before it shuffles any.
+        continued = materialise(touched.join(known, "ticker"), "continued-tickers")
+        refilled = _refill(_merge(_as_sent(self._affected(continued)), arrived))
         if self.alert_rules is not None:
             refilled = materialise(refilled, "refilled")
             self._refresh_alerts(refilled, touched)
@@ -93,15 +98,14 @@ class BarIngest:
         return fill_forward(closes, ["original_close"]).where("NOT original_close <=> final_close")
 
     def _affected(self, touched: DataFrame) -> DataFrame:
-        """Each summarised ticker's rows from its ``since`` on, led by the prices of its last bar before that."""
+        """Each summarised ticker's rows from its ``since`` on, led by at least its last bar before that."""
         leading = touched.where("since > last.date").select("ticker", "last.*")
-        late = touched.where("since <= last.date")
         month_before = "array_max(filter(months, month -> month < trunc(since, 'month')))"
-        (horizon,) = late.selectExpr(f"min(coalesce({month_before}, array_min(months)))").first()
+        needed_from = f"coalesce({month_before}, array_min(months)) AS needed_from"
+        late = touched.where("since <= last.date").selectExpr("ticker", "since", needed_from)
+        (horizon,) = late.selectExpr("min(needed_from)").first()
         recent = self.table.read(since=horizon) if horizon else self.table.read_periods([])
-        stored = recent.join(late.select("ticker", "since"), "ticker")
-        reaches = f"coalesce(lead(date) OVER ({OLDEST_FIRST}), date) >= since AS reaches"
-        return stack([stored.selectExpr("*", reaches).where("reaches"), leading])
+        return stack([recent.join(late, "ticker").where("date >= needed_from"), leading])
 
     def _refresh_alerts(self, refilled: DataFrame, touched: DataFrame) -> None:
         """Replace each touched ticker's alerts from its ``since`` on, which withdraws those that no longer hold."""
@@ -114,11 +118,8 @@ class BarIngest:
 
 def _as_candidates(arrived: DataFrame) -> DataFrame:
     """Arrived bars as typed rows, each of which may be the last and the first sent for its key."""
-    return default_dividend(whole_volume(without_nan(arrived))).selectExpr(
-        "*",
-        *(f"{name.removeprefix('first_')} AS {name}" for name in _FIRST_SENT.names),
-        f"IF(false, {_ALL_PRICES}, NULL) AS stored_prices",
-    )
+    firsts = (f"{name.removeprefix('first_')} AS {name}" for name in _FIRST_SENT.names)
+    return default_dividend(whole_volume(without_nan(arrived))).selectExpr("*", *firsts)
 
 
 def _as_sent(stored: DataFrame) -> DataFrame:
@@ -128,16 +129,32 @@ def _as_sent(stored: DataFrame) -> DataFrame:
 
 
 def _settle(candidates: DataFrame) -> DataFrame:
-    """Per key, the row sent last and the close sent first. A stored row wins against its own replay."""
-    row = f"struct({', '.join(STORED_VALUES)}, delivery_id, ingest_seq, stored_prices)"
-    first = "struct(first_delivery_id, first_ingest_seq, stored_prices IS NULL AS first_is_new, first_close)"
+    """Per key of a batch, the row sent last and the close sent first. Repeats combine before the shuffle."""
+    row = f"struct({', '.join(STORED_VALUES)}, delivery_id, ingest_seq)"
     settled = candidates.groupBy(*KEY).agg(
-        F.expr(f"max_by({row}, struct({DELIVERY_PRECEDENCE}, stored_prices IS NOT NULL)) AS latest"),
-        F.expr(f"min(IF(first_delivery_id IS NULL, NULL, {first})) AS first"),
+        F.expr(f"max_by({row}, {DELIVERY_PRECEDENCE}) AS latest"),
+        F.expr(f"min(IF(first_delivery_id IS NULL, NULL, struct({', '.join(_FIRST_SENT.names)}))) AS first"),
     )
     return settled.select(*KEY, "latest.*", "first.*")
 
 
+def _merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """As ``_settle``, for two sides that hold a key once each. A stored row wins against its own replay.
+
+    Rivals are neighbours in the order that the fills need anyway, so one shuffle and one sort serve both. Of the rows
+    before a ticker's ``since`` only the last stays.
+    """
+    precedence = f"struct({DELIVERY_PRECEDENCE}, stored_prices IS NOT NULL) AS precedence"
+    both = stack([stored, arrived]).selectExpr("*", f"{_FIRST_COPY} AS first", precedence)
+    winner_last = "OVER (PARTITION BY ticker ORDER BY date, precedence)"
+    rival = f"IF(lag(date) {winner_last} = date, lag(first) {winner_last}, NULL)"
+    return (
+        both.withColumns({"first": F.expr(f"least(first, {rival})"), "next": F.expr(f"lead(date) {winner_last}")})
+        .where("(next = date OR next < since) IS NOT TRUE")
+        .select(*KEY, *STORED_VALUES, "delivery_id", "ingest_seq", "stored_prices", "first.*")
+    )
+
+
 def _refill(settled: DataFrame) -> DataFrame:
     """Fill all prices afresh, and flag those that are filled."""
     flags = (f"{price} IS NULL AS {flag}" for price, flag in _FILLED_FLAGS.items())

@@ -28,18 +28,16 @@ class TickerSummaries:
 
     def read(self) -> DataFrame:
         """The summaries of the table as it is now."""
-        return Snapshot(self.folder, _SUMMARIES).read() if self._is_current() else _summarise(self.table.read())
+        if self._is_current():
+            return Snapshot(self.folder, _SUMMARIES).read()
+        return _summarise(_as_entries(self.table.read()))
 
     def update(self, before: DataFrame, written: DataFrame) -> None:
         """Store the summaries that follow from those read ``before`` an upsert and the rows that it wrote."""
         if self._is_current():
             return
-        both = before.selectExpr("*", "false AS is_new").union(_summarise(written).selectExpr("*", "true"))
-        merged = both.groupBy("ticker").agg(
-            F.expr("max_by(last, struct(last.date, is_new)) AS last"),
-            F.expr("array_distinct(flatten(collect_list(months))) AS months"),
-        )
-        Snapshot(self.folder, _SUMMARIES).write(merged)
+        earlier = before.selectExpr("ticker", "last.*", "explode(months) AS month", "0 AS is_new")
+        Snapshot(self.folder, _SUMMARIES).write(_summarise(earlier.union(_as_entries(written))))
         (self.folder / newest_version(self.folder)).write_text(self._mark(), "")
 
     def _is_current(self) -> bool:
@@ -50,9 +48,14 @@ class TickerSummaries:
         return f"_DESCRIBES_{self.table.version()}"
 
 
-def _summarise(bars: DataFrame) -> DataFrame:
-    last_prices = ", ".join(f"max_by({price}, date) AS {price}" for price in PRICES)
-    return bars.groupBy("ticker").agg(
+def _as_entries(bars: DataFrame) -> DataFrame:
+    return bars.selectExpr("ticker", *_LAST_BAR.names, "trunc(date, 'month') AS month", "1 AS is_new")
+
+
+def _summarise(entries: DataFrame) -> DataFrame:
+    """The latest date gives the prices, and of two entries for it the new one."""
+    last_prices = ", ".join(f"max_by({price}, 2L * unix_date(date) + is_new) AS {price}" for price in PRICES)
+    return entries.groupBy("ticker").agg(
         F.expr(f"struct(max(date) AS date, {last_prices}) AS last"),
-        F.expr("collect_set(trunc(date, 'month')) AS months"),
+        F.expr("collect_set(month) AS months"),
     )
