@@ -142,7 +142,7 @@ class KeyedTable:
         """An ``upsert`` that is published only if the enclosed block, which gets the written batch, succeeds.
 
         The batch is computed once, straight into the new version. The stored rows of the periods it touched then
-        follow, less the keys that are already there.
+        follow, less the keys that are already there. They come in files of one period, so they need no gathering.
         """
         state = self._state()
         layout, draft = state.layout, Draft(self._root, state.version)
@@ -153,7 +153,7 @@ class KeyedTable:
         batch = self._scan(dict.fromkeys(written, draft.name), written, noted)
         if state.homes.keys() & written:
             remaining = self._scan(state.homes, written, layout.schema).join(batch, list(layout.key), "left_anti")
-            self.write_files(layout.gathered(remaining), draft.folder, layout)
+            self.write_files(remaining, draft.folder, layout)
         yield batch
         if written or state.version is None:
             self._publish(draft, state, written)

@@ -95,6 +95,16 @@ def test_one_row_rewrites_no_more_than_its_month(spark, table):
     assert spark.read.parquet(written).count() == 1
 
 
+def test_small_upsert_shuffles_no_stored_rows(spark, table, monkeypatch, capsys):
+    written, write_files = [], table.write_files
+    monkeypatch.setattr(table, "write_files", lambda rows, *target: written.append(rows) or write_files(rows, *target))
+    table.upsert(bars(spark, ("A", NEW, 5)))
+    _, carried_over = written
+    carried_over.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert content(table) == [("A", OLD, 1), ("A", NEW, 5), ("B", NEW, 3)]
+
+
 def test_operations_list_no_earlier_version(spark, table, monkeypatch):
     listed, glob = [], Folder.glob
     monkeypatch.setattr(Folder, "glob", lambda folder, pattern: listed.append(folder.path) or glob(folder, pattern))
