@@ -22,6 +22,8 @@ from barwarden.storage.workspace import materialise
 
 # In an array, a null source is equal to itself.
 _STRATUM = "array(source) AS stratum"
+# An increasing id is the number of a row's partition times this, plus the row's place in the partition.
+_IDS_PER_PARTITION = 1 << 33
 
 
 def mix_sources(
@@ -85,9 +87,16 @@ def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Weights that repeat ``cycle`` over the sources by code point, null last. One task ranks the distinct names."""
-    place = F.expr(f"(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(cycle)}")
-    return docs.select("source").distinct().withColumn("weight", F.get(F.lit(list(cycle)), place))
+    """Weights that repeat ``cycle`` over the sources by code point, null last.
+
+    There may be as many sources as documents. They are sorted in ranges, and only one count per range comes together.
+    """
+    in_order = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    names = materialise(in_order.withColumn("id", F.monotonically_increasing_id()), "source-names")
+    places = names.selectExpr("source", f"id DIV {_IDS_PER_PARTITION} AS part", f"id % {_IDS_PER_PARTITION} AS place")
+    starts = places.groupBy("part").count().selectExpr("part", "sum(count) OVER (ORDER BY part) - count AS start")
+    weight = F.get(F.lit(list(cycle)), F.expr(f"int((start + place) % {len(cycle)})"))
+    return places.join(F.broadcast(starts), "part").select("source", weight.alias("weight"))
 
 
 def _source_totals(sizes: DataFrame, weights: DataFrame) -> DataFrame:

@@ -46,6 +46,14 @@ def test_sources_meet_their_targets_however_the_rows_are_partitioned(spark):
         assert abs(sum(row.copies for row in own) - rate * len(own)) < 2
 
 
+def test_weights_cycle_on_across_ranges_of_names(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [*sorted(f"{letter}{n}" for letter in "Zaé\uffee😀" for n in range(41)), None]
+    docs = documents(session, [(n, "word", name) for n, name in enumerate(names[::-1] * 2)])
+    assert dict(cycled_weights(docs, (1, 2, 3)).collect()) == {name: 1 + n % 3 for n, name in enumerate(names)}
+
+
 def test_odd_rows_and_sources_without_weight_or_words(spark):
     docs = documents(spark, [*ODD_ROWS, (1, "two words", "unlisted"), (2, None, "blank")])
     weights = spark.createDataFrame([(None, 1.0), ("blank", 1.0), ("absent", 9.0)], "source string, weight double")
