@@ -38,8 +38,9 @@ def count_tokens(
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, without added special tokens, truncation or padding.
 
     The tokenizer is a ``.json`` file of the tokenizers library or a sentencepiece ``.model``. ``cache_dir`` holds one
-    append-only Parquet folder per version of a tokenizer. Only one copy of each text that it lacks is encoded, and
-    its count is appended; a run that was stopped or overtaken at worst stores a count twice.
+    append-only Parquet folder per version of a tokenizer. Each text that it lacks is encoded for only one of the
+    ids that hold it, and its count is appended. Repeats of that very row, or a run that was stopped or overtaken, at
+    worst store the same count again.
 
     Both figures are those of the normalised text: null becomes empty, which has no bytes and no tokens, and then
     ``normalise`` applies if it is given. Texts of any length are counted whole. Repeated rows and rows without a
