@@ -1,11 +1,14 @@
 """What the operators share on the Spark side: their view of documents, labels and tokenizer files."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+type TextFunction = Callable[[Column], Column]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder."""
@@ -17,10 +20,24 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text")
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``. The texts are shuffled once and not sorted."""
-    ids = dropped.select("doc_id").hint("shuffle_hash")
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+def named_rows(docs: DataFrame, digest: TextFunction) -> DataFrame:
+    """Each ``row`` as one struct, and a ``name`` of ``doc_id`` and ``text_digest`` that tells apart an id's texts."""
+    text = F.coalesce("text", F.lit(""))
+    name = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), digest(text).alias("text_digest"))
+    return docs.select(name.alias("name"), F.struct("*").alias("row"))
+
+
+def rows_except(named: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The ``named_rows``, with their own columns again, whose ``doc_id`` and ``text_digest`` are not in ``dropped``."""
+    names = dropped.selectExpr("struct(doc_id, text_digest) AS name").hint("shuffle_hash")
+    return named.join(names, "name", "left_anti").select("row.*")
+
+
+def one_per_repeat(counted: DataFrame, piece_rows: int = 1 << 16) -> DataFrame:
+    """Each row ``count`` times, with a ``repeat_no`` from 0. Repeats are dealt to tasks ``piece_rows`` at a time."""
+    pieces = counted.selectExpr("*", f"explode(sequence(0, count - 1, {piece_rows:d}L)) AS piece_start")
+    repeat_no = f"explode(sequence(piece_start, least(piece_start + {piece_rows:d}, count) - 1)) AS repeat_no"
+    return pieces.repartition(*pieces.columns).selectExpr("*", repeat_no).drop("count", "piece_start")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

@@ -5,17 +5,15 @@ chunks cross the network once, to be deduplicated byte for byte, which proves th
 them. From then on equal recipes mean equal texts, and only recipes are moved.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwarden.llm.corpus import id_and_text, without_ids
+from barwarden.llm.corpus import TextFunction, id_and_text, named_rows, one_per_repeat, rows_except
 from barwarden.operators.joins import salted_lookup
 from barwarden.storage.workspace import materialise
 
-type TextFunction = Callable[[Column], Column]
-
 _SENTENCE = r"[^.!?\n]*+[.!?\n]*+"
 
 
@@ -51,9 +49,9 @@ def exact_duplicates(
     chunked = with_chunks(texts.select(F.struct("doc_id", *details).alias("document"), "text"), chunk_bytes)
     while (recipes := _verified_recipes(chunked, identifier_bits)) is None:
         identifier_bits *= 2
-    groups = recipes.groupBy("recipe").agg(F.expr("max(document.doc_id) AS largest"), F.expr("sum(n_rows) AS size"))
+    groups = recipes.groupBy("recipe").agg(F.expr("max(document.doc_id) AS largest"), F.expr("sum(count) AS size"))
     grouped = salted_lookup(recipes, groups.where("size > 1"), "recipe", spread_by="document.doc_id", how="left")
-    rows = grouped.selectExpr("*", "coalesce(largest, document.doc_id) AS keep_id", "explode(sequence(1, n_rows))")
+    rows = one_per_repeat(grouped.drop("recipe")).selectExpr("*", "coalesce(largest, document.doc_id) AS keep_id")
     verdict = ["keep_id", "coalesce(size, 1) AS group_size", "document.doc_id <=> keep_id AS kept"]
     return rows.selectExpr("document.doc_id", *verdict, *(f"document.`{name}`" for name in describe or ()))
 
@@ -61,10 +59,14 @@ def exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, normalise: TextFunction = lower_ascii) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns, and only one of repeated rows.
 
-    Rows without a ``doc_id`` cannot be named for removal, so one of each of their texts stays.
+    Different texts that share a ``doc_id`` are judged one by one. Of rows without an id, one stays for each text.
     """
-    dropped = exact_duplicates(docs, normalise).where("NOT kept")
-    return without_ids(docs, dropped).dropDuplicates(["doc_id", "text"])
+
+    def digest(text: Column) -> Column:
+        return F.unhex(F.sha2(text, 256))
+
+    dropped = exact_duplicates(docs, normalise, {"text_digest": digest}).where("doc_id != keep_id")
+    return rows_except(named_rows(docs, lambda text: digest(normalise(text))).dropDuplicates(["name"]), dropped)
 
 
 def with_chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -85,7 +87,7 @@ def with_chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
 
 
 def _verified_recipes(chunked: DataFrame, identifier_bits: int) -> DataFrame | None:
-    """Each distinct ``document`` with its ``recipe`` and ``n_rows``; None if two chunks share an identifier."""
+    """Each distinct ``document`` with its ``recipe`` and ``count``; None if two chunks share an identifier."""
     words = [
         f"shiftrightunsigned(xxhash64({done}, chunk), {max(done + 64 - identifier_bits, 0)})"
         for done in range(0, identifier_bits, 64)
@@ -98,7 +100,7 @@ def _verified_recipes(chunked: DataFrame, identifier_bits: int) -> DataFrame | N
         .selectExpr("chunk", "IF(chunk IS NULL, struct(document, recipe), NULL) AS owner")
         .groupBy("chunk", "owner")
         .count()
-        .selectExpr(f"IF(chunk IS NULL, NULL, {identifier}) AS identifier", "owner.*", "count AS n_rows")
+        .selectExpr(f"IF(chunk IS NULL, NULL, {identifier}) AS identifier", "owner.*", "count")
     )
     entries = materialise(entries, "chunk-recipes")
     shared = entries.where("identifier IS NOT NULL").groupBy("identifier").count().where("count > 1")

@@ -41,7 +41,7 @@ class Forest:
         return {name: pa.array(map(bytes, table), pa.binary()) for name, table in tables.items()}
 
     def search(self, signed: DataFrame) -> DataFrame:
-        """A row (``region``, ``doc_id``) for every document that is not alone in a region, and a few that are.
+        """A row (``region``, ``node``) for every document that is not alone in a region, and a few that are.
 
         ``partner`` is the most promising of the document's candidates in that tree, if it has any, and ``agreement``
         the number of digits on which their paths agree.
@@ -51,10 +51,10 @@ class Forest:
         leaves = signed.selectExpr("*", f"explode(sequence(0, {self.trees - 1})) AS tree").selectExpr(
             f"xxhash64(tree, substring(signature, tree * {depth} + 1, {depth})) AS region",
             f"substring({around}, int(((tree + 1) * {depth} + 7) / 8) + 1, {path_bytes}) AS path",
-            "doc_id",
+            "node",
         )
         in_order = leaves.repartitionByRange(*leaves.columns).sortWithinPartitions(*leaves.columns)
-        return in_order.mapInArrow(self._search_batches, "region long, doc_id long, partner long, agreement long")
+        return in_order.mapInArrow(self._search_batches, "region long, node long, partner long, agreement long")
 
     def candidates(self, regions: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For sorted leaves, the rows beside each, and which of them lie under its prefix of the adapted depth."""
@@ -72,7 +72,7 @@ class Forest:
             # The first and the last region may go on in another batch.
             continues = np.concatenate([[True], regions[1:] == regions[:-1], [True]])
             leaves = batch.filter(continues[:-1] | continues[1:])
-            regions, ids = leaves["region"].to_numpy(), leaves["doc_id"].to_numpy()
+            regions, ids = leaves["region"].to_numpy(), leaves["node"].to_numpy()
             paths = Ragged.of_texts(leaves["path"]).values.view(">u8").astype(np.uint64)
             beside, is_candidate = self.candidates(regions, paths)
             rows, centres = np.arange(len(ids)), _centres(regions, paths)
@@ -81,7 +81,7 @@ class Forest:
             best = agreements.argmax(axis=1)
             agreement = agreements[rows, best]
             partner = pa.array(ids[options[rows, best]], mask=agreement == 0)
-            yield pa.record_batch({"region": regions, "doc_id": ids, "partner": partner, "agreement": agreement})
+            yield pa.record_batch({"region": regions, "node": ids, "partner": partner, "agreement": agreement})
 
 
 def _common_prefix(paths: np.ndarray, others: np.ndarray) -> np.ndarray:

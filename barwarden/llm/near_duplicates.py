@@ -1,6 +1,6 @@
 """Groups of near duplicates, found with an LSH forest and confirmed on the full sets of word shingles.
 
-1. Documents with equal sets are represented by one of them.
+1. Documents with equal sets are represented by one of them, under a ``node`` number that is unique even if ids are not.
 2. Each is compared with its most promising longest-common-prefix neighbours, and the links are joined to components.
    That connects even a very large group of near copies with work in proportion to its size.
 3. Wherever a region of the forest still holds several components, those outside the largest are compared with all of
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwarden.llm.corpus import id_and_text, without_ids
+from barwarden.llm.corpus import id_and_text, named_rows, rows_except
 from barwarden.llm.lsh_forest import Forest
 from barwarden.llm.ragged import Ragged, hash_runs, hash_shingles, text_blocks
 from barwarden.operators.components import connected_components
@@ -25,6 +25,7 @@ from barwarden.session import ship_task_code
 from barwarden.storage.workspace import materialise
 
 _BLOCK_BYTES = 512 << 10
+_TILE_BYTES = 2 << 20
 _FIRST_PARTNERS = 2
 _ROW_OVERHEAD_BYTES = 256
 _LINKS = "a long, b long"
@@ -57,48 +58,51 @@ class Similarity:
 
 
 def near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest(), tile_bytes: int = 2 << 20
+    docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest(), tile_bytes: int = _TILE_BYTES
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
     The component is the smallest id that a chain of links leads to, and that document is kept. A tile holds about
     ``tile_bytes`` of text. Texts of any length are compared whole. One with fewer words than a shingle is a single
     shingle; a null text or one without words has none and is linked with nothing. Nor is a row without a ``doc_id``,
-    which is kept and has no component. Repeated rows each get the same result, other columns are ignored, and no rows
-    give no rows.
+    which is kept and has no component. Repeated rows each get the same result, and different texts that share an id
+    each get their own. Other columns are ignored, and no rows give no rows.
     """
+    return _verdicts(docs, similarity, forest, tile_bytes).drop("text_digest")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest(), tile_bytes: int = _TILE_BYTES
+) -> DataFrame:
+    """The rows that ``near_duplicates`` keeps, with all their columns. Repeats of a kept row all stay."""
+    dropped = _verdicts(docs, similarity, forest, tile_bytes).where("NOT kept")
+    return rows_except(named_rows(docs, F.xxhash64), dropped)
+
+
+def _verdicts(docs: DataFrame, similarity: Similarity, forest: Forest, tile_bytes: int) -> DataFrame:
     ship_task_code()
-    texts = id_and_text(docs)
-    sketches = materialise(_sketch(texts, similarity, forest), "sketches")
+    texts = id_and_text(docs).withColumn("text_digest", F.xxhash64("text"))
+    sketches = _sketch(texts, similarity, forest).withColumn("node", F.monotonically_increasing_id())
+    sketches = materialise(sketches, "sketches")
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    originals = linkable.groupBy("digest", "signature", "digits").agg(F.expr("min(doc_id) AS doc_id"))
+    originals = linkable.groupBy("digest", "signature", "digits").agg(F.expr("min(node) AS node"))
     leaves = materialise(forest.search(originals), "forest-leaves")
-    suspect_ids = leaves.select("doc_id").distinct().hint("shuffle_hash")
-    suspects = texts.join(suspect_ids, "doc_id", "left_semi").withColumn("n_bytes", F.octet_length("text"))
-    suspects = materialise(suspects, "suspects")
-
-    first = connected_components(_confirm(_best_pairs(leaves), suspects, similarity)).toDF("doc_id", "component")
-    tiles = _tiles(_unsettled(leaves, first), suspects, tile_bytes // 2)
-    late_links = tiles.groupBy("anchor", "row", "column").applyInArrow(lambda tile: _sweep(tile, similarity), _LINKS)
-    second = connected_components(late_links).toDF("component", "merged")
+    components = _components(leaves, _suspects(texts, sketches, leaves), similarity, tile_bytes)
 
-    moved = salted_lookup(first, second, "component", spread_by="doc_id").selectExpr("doc_id", "merged AS component")
-    lowest = first.union(second).union(moved).groupBy("doc_id").agg(F.expr("min(component) AS component"))
-    per_set = (
+    sets = (
         linkable.groupBy("digest")
-        .agg(F.expr("min(doc_id) AS doc_id"), F.expr("count(*) AS copies"))
-        .join(lowest, "doc_id", "left")
+        .agg(F.expr("min(node) AS node"), F.expr("min(doc_id) AS doc_id"), F.expr("count(*) AS copies"))
+        .join(components, "node", "left")
         .where("copies > 1 OR component IS NOT NULL")
-        .selectExpr("digest", "coalesce(component, doc_id) AS component")
+        .selectExpr("digest", "doc_id", "coalesce(component, node) AS component")
     )
-    labelled = salted_lookup(sketches, per_set, "digest", spread_by="doc_id", how="left")
-    component_id = "IF(doc_id IS NULL, NULL, coalesce(component, doc_id)) AS component_id"
-    return labelled.selectExpr("doc_id", "n_shingles", component_id).selectExpr("*", "doc_id <=> component_id AS kept")
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns. Repeats of a kept row all stay."""
-    return without_ids(docs, near_duplicates(docs, similarity).where("NOT kept"))
+    sets = materialise(sets, "linked-sets")
+    smallest = sets.groupBy("component").agg(F.expr("min(doc_id) AS smallest"))
+    per_set = salted_lookup(sets, smallest, "component", spread_by="digest").select("digest", "smallest")
+    labelled = salted_lookup(sketches, per_set, "digest", spread_by="node", how="left")
+    component_id = "IF(doc_id IS NULL, NULL, coalesce(smallest, doc_id)) AS component_id"
+    grouped = labelled.selectExpr("doc_id", "text_digest", "n_shingles", component_id)
+    return grouped.selectExpr("*", "doc_id <=> component_id AS kept")
 
 
 def _sketch(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -106,22 +110,39 @@ def _sketch(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFra
         for block, block_texts in text_blocks(batches, _BLOCK_BYTES):
             sets = similarity.sets(block_texts)
             digests = [hashlib.blake2b(sets[row], digest_size=16).digest() for row in range(len(sets))]
-            columns = {"doc_id": block["doc_id"], "n_shingles": sets.lengths, "digest": digests}
-            yield pa.record_batch(columns | forest.sign(sets))
+            names = {"doc_id": block["doc_id"], "text_digest": block["text_digest"]}
+            yield pa.record_batch(names | {"n_shingles": sets.lengths, "digest": digests} | forest.sign(sets))
 
-    schema = "doc_id long, n_shingles long, digest binary, signature binary, digits binary"
+    schema = "doc_id long, text_digest long, n_shingles long, digest binary, signature binary, digits binary"
     return texts.mapInArrow(sketch_batches, schema)
 
 
+def _suspects(texts: DataFrame, sketches: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The text of each node among the leaves, once however often its row is repeated."""
+    names = sketches.join(leaves.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "text_digest")
+    suspects = texts.join(names.hint("shuffle_hash"), ["doc_id", "text_digest"]).distinct()
+    return materialise(suspects.selectExpr("node", "text", "octet_length(text) AS n_bytes"), "suspects")
+
+
+def _components(leaves: DataFrame, suspects: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
+    """Each ``node`` that has a link, with the lowest node of its ``component``."""
+    first = connected_components(_confirm(_best_pairs(leaves), suspects, similarity))
+    tiles = _tiles(_unsettled(leaves, first), suspects, tile_bytes // 2)
+    late_links = tiles.groupBy("anchor", "row", "column").applyInArrow(lambda tile: _sweep(tile, similarity), _LINKS)
+    second = connected_components(late_links).toDF("component", "merged")
+    moved = salted_lookup(first, second, "component", spread_by="node").selectExpr("node", "merged AS component")
+    return first.union(second).union(moved).groupBy("node").agg(F.expr("min(component) AS component"))
+
+
 def _best_pairs(leaves: DataFrame) -> DataFrame:
     """Each document with the partners that have the most agreement over all trees."""
-    rank = "row_number() OVER (PARTITION BY doc_id ORDER BY agreement DESC, partner)"
+    rank = "row_number() OVER (PARTITION BY node ORDER BY agreement DESC, partner)"
     return (
         leaves.where("partner IS NOT NULL")
-        .repartition("doc_id")
-        .groupBy("doc_id", "partner")
+        .repartition("node")
+        .groupBy("node", "partner")
         .agg(F.expr("sum(agreement) AS agreement"))
-        .selectExpr("greatest(doc_id, partner) AS a", "least(doc_id, partner) AS b", f"{rank} AS rank")
+        .selectExpr("greatest(node, partner) AS a", "least(node, partner) AS b", f"{rank} AS rank")
         .where(F.col("rank") <= _FIRST_PARTNERS)
         .select("a", "b")
         .distinct()
@@ -137,8 +158,8 @@ def _confirm(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> D
             is_link = np.array([similarity.links(sets[row], others[row]) for row in range(len(sets))])
             yield block.select(["a", "b"]).filter(is_link)
 
-    with_one = pairs.hint("shuffle_hash").join(suspects.selectExpr("doc_id AS a", "text"), "a")
-    with_both = with_one.join(suspects.selectExpr("doc_id AS b", "text AS other").hint("merge"), "b")
+    with_one = pairs.hint("shuffle_hash").join(suspects.selectExpr("node AS a", "text"), "a")
+    with_both = with_one.join(suspects.selectExpr("node AS b", "text AS other").hint("merge"), "b")
     return with_both.mapInArrow(confirm_batches, _LINKS)
 
 
@@ -147,8 +168,8 @@ def _unsettled(leaves: DataFrame, components: DataFrame) -> DataFrame:
 
     A large group of near copies fills regions in every tree. They have one anchor, so it is swept once.
     """
-    members = leaves.join(components, "doc_id", "left")
-    members = members.selectExpr("region", "doc_id", "coalesce(component, doc_id) AS component")
+    members = leaves.join(components, "node", "left")
+    members = members.selectExpr("region", "node", "coalesce(component, node) AS component")
     anchors = (
         members.groupBy("region", "component")
         .count()
@@ -156,13 +177,13 @@ def _unsettled(leaves: DataFrame, components: DataFrame) -> DataFrame:
         .agg(F.expr("min_by(component, struct(-count, component)) AS anchor"), F.expr("count(*) AS n_components"))
         .where("n_components > 1")
     )
-    anchored = salted_lookup(members, anchors, "region", spread_by="doc_id")
-    return anchored.select("anchor", "doc_id", "component").distinct()
+    anchored = salted_lookup(members, anchors, "region", spread_by="node")
+    return anchored.select("anchor", "node", "component").distinct()
 
 
 def _tiles(unsettled: DataFrame, suspects: DataFrame, block_bytes: int) -> DataFrame:
     """The texts dealt to tiles: a ``row`` is a block of those outside the anchor, a ``column`` a block of all."""
-    sized = unsettled.join(suspects.selectExpr("doc_id", f"n_bytes + {_ROW_OVERHEAD_BYTES} AS load"), "doc_id")
+    sized = unsettled.join(suspects.selectExpr("node", f"n_bytes + {_ROW_OVERHEAD_BYTES} AS load"), "node")
     sized = materialise(sized.selectExpr("*", "component != anchor AS is_stray"), "unsettled")
     grids = sized.groupBy("anchor").agg(
         F.expr(f"ceil(sum(load) FILTER (WHERE is_stray) / {block_bytes:d}) AS n_rows"),
@@ -171,10 +192,10 @@ def _tiles(unsettled: DataFrame, suspects: DataFrame, block_bytes: int) -> DataF
     own_column = "transform(sequence(0, n_rows - 1), n -> named_struct('row', n, 'column', own_column))"
     own_row = "transform(sequence(0, n_columns - 1), n -> named_struct('row', own_row, 'column', n))"
     return (
-        salted_lookup(sized, grids, "anchor", spread_by="doc_id")
-        .selectExpr("*", "pmod(hash(doc_id), n_rows) AS own_row", "pmod(xxhash64(doc_id), n_columns) AS own_column")
+        salted_lookup(sized, grids, "anchor", spread_by="node")
+        .selectExpr("*", "pmod(hash(node), n_rows) AS own_row", "pmod(xxhash64(node), n_columns) AS own_column")
         .hint("shuffle_hash")
-        .join(suspects, "doc_id")
+        .join(suspects, "node")
         .selectExpr("*", f"inline(IF(is_stray, array_union({own_column}, {own_row}), {own_column}))")
         .selectExpr("anchor", "row", "column", "component", "is_stray AND row = own_row AS is_probe", "text")
     )

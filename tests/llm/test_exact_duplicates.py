@@ -51,5 +51,17 @@ def test_dropping_keeps_all_columns_and_one_of_repeated_rows(spark):
     assert in_order(kept.select("doc_id", "text")) == [(2, "A"), (4, ""), (None, "a")]
 
 
+def test_a_text_survives_when_another_text_of_its_id_is_dropped(spark):
+    kept = drop_exact_duplicates(documents(spark, [(9, "a"), (5, "a"), (5, "b"), (2, "b"), (5, None)]))
+    assert in_order(kept.select("doc_id", "text")) == [(5, "b"), (5, None), (9, "a")]
+
+
+def test_a_row_that_fills_most_of_the_table_is_reported_in_full_and_kept_once(spark):
+    docs = spark.range(150_000).selectExpr("least(id, 3) AS doc_id", "IF(id = 0, 'other', 'same') AS text")
+    reported = exact_duplicates(docs).groupBy("doc_id", "keep_id", "group_size").count()
+    assert in_order(reported) == [(0, 0, 1, 1), (1, 3, 149_999, 1), (2, 3, 149_999, 1), (3, 3, 149_999, 149_997)]
+    assert in_order(drop_exact_duplicates(docs)) == [(0, "other"), (3, "same")]
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from barwarden.llm.lsh_forest import Forest
-from barwarden.llm.near_duplicates import Similarity, near_duplicates
+from barwarden.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
+from barwarden.operators.components import connected_components
 from tests.llm.documents import ODD_ROWS, documents, in_order, prose, words
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -58,6 +59,28 @@ def test_defaults_take_five_words(spark):
     assert in_order(near_duplicates(documents(spark, corpus()))) == in_order(by_brute_force(corpus(), 5))
 
 
+def test_texts_that_share_an_id_are_not_linked_by_it(spark):
+    one, other = prose(1, 100), prose(2, 100)
+    docs = documents(spark, [(1, one), (5, one + " end"), (5, other), (7, other + " end")])
+    assert in_order(near_duplicates(docs).select("doc_id", "component_id")) == [(1, 1), (5, 1), (5, 5), (7, 5)]
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert in_order(kept.select("doc_id", "text")) == [(1, one), (5, other)]
+
+
+def test_repeated_rows_are_compared_once(spark, monkeypatch):
+    n_links = []
+
+    def count_links(links):
+        n_links.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr("barwarden.llm.near_duplicates.connected_components", count_links)
+    rows = [(1, prose(1, 100)), (2, prose(1, 100) + " end")] * 200
+    assert in_order(near_duplicates(documents(spark, rows))) == in_order(by_brute_force(rows, 5))
+    assert sum(n_links) == 1
+
+
 def test_depth_adapts_to_the_density_of_a_region():
     regions = np.array([1, 1, 1, 1, 1, 2, 2])
     paths = np.array([0b0000, 0b1000, 0b1001, 0b1010, 0b1111, 0b0000, 0b1111], np.uint64) << np.uint64(60)
