@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwarden.llm.corpus import one_per_repeat
 from barwarden.llm.cube import fly, land
 from barwarden.operators.joins import salted_lookup
 from barwarden.session import ship_task_code
@@ -50,8 +51,10 @@ def mix_sources(
     size = r"bigint(coalesce(regexp_count(text, r'\S+'), 0)) AS size"
     sizes = materialise(docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", _STRATUM, size), "sizes")
     sources = _with_targets(_source_totals(sizes, weights), budget, max_repeats)
+    # Numbering the rows that nothing else tells apart deals them to different blocks, and the same way in every run.
+    counted = sizes.groupBy(*sizes.columns).count()
     undecided = (
-        salted_lookup(sizes, sources, "stratum", spread_by="doc_id")
+        one_per_repeat(salted_lookup(counted, sources, "stratum", spread_by="doc_id, size"))
         .selectExpr("*", "coalesce(try_divide(target, source_size), 0) AS rate", f"ceil(n_docs / {block_rows:d}) AS n")
         .selectExpr(
             *sizes.columns,
@@ -60,7 +63,7 @@ def mix_sources(
             "floor(rate) AS certain",
             "rate - floor(rate) AS chance",
             "n AS n_blocks",
-            "pmod(xxhash64(doc_id, size), n) AS block",
+            "pmod(xxhash64(doc_id, size, repeat_no), n) AS block",
         )
     )
     ship_task_code()

@@ -5,8 +5,10 @@ import random
 import numpy as np
 import pytest
 
+from barwarden.llm.corpus import one_per_repeat
 from barwarden.llm.cube import fly, land
 from barwarden.llm.mixing import cycled_weights, mix_sources, take_copies
+from barwarden.storage.workspace import materialise
 from tests.llm.documents import ODD_ROWS, documents, in_order
 
 
@@ -46,6 +48,29 @@ def test_sources_meet_their_targets_however_the_rows_are_partitioned(spark):
         assert abs(sum(row.copies for row in own) - rate * len(own)) < 2
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_rows_that_cannot_be_told_apart_do_not_crowd_one_block(spark, monkeypatch, doc_id):
+    block_sizes = []
+
+    def note_blocks(frame, label):
+        stored = materialise(frame, label)
+        if label == "flight":
+            block_sizes.extend(row["count"] for row in stored.groupBy("block").count().collect())
+        return stored
+
+    monkeypatch.setattr("barwarden.llm.mixing.materialise", note_blocks)
+    docs = documents(spark, [(doc_id, "two words", "only")] * 1000)
+    mixed = mix_sources(docs, cycled_weights(docs, (1,)), budget=0.25, block_rows=50).collect()
+    assert (len(mixed), sum(row.copies for row in mixed)) == (1000, 250)
+    assert max(block_sizes) < 100
+
+
+def test_repeats_are_numbered_through_across_pieces(spark):
+    counted = spark.createDataFrame([("a", 1), ("b", 4), (None, 9)], "name string, count long")
+    expected = [(name, n) for name, count in counted.collect() for n in range(count)]
+    assert in_order(one_per_repeat(counted, piece_rows=4)) == in_order(expected)
+
+
 def test_weights_cycle_on_across_ranges_of_names(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
