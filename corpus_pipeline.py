@@ -25,7 +25,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of texts that differ in the case of A to Z at most, keep the one with the largest id, and that row once.
 
-    A null text equals an empty one. Rows without an id stay, once for each text.
+    A null text equals an empty one. Rows without an id stay, once for each text. Texts that share an id are judged
+    one by one.
     """
     return drop_exact_duplicates(docs)
 
@@ -33,7 +34,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of texts that share 80% of their five-word shingles, keep the one with the smallest id.
 
-    Rows without words or without an id stay. Repeated rows share their fate.
+    Rows without words or without an id stay. Repeated rows share their fate; texts that merely share an id do not.
     """
     return drop_near_duplicates(docs)
 
