@@ -1,5 +1,6 @@
 """Connected components of a graph whose edges are the rows of a DataFrame."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.union(links.selectExpr("component AS node", "component").distinct())
 
 
+def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within a task: the lowest node of each node's component, from those before the given edges were added."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right, roots = roots[left[apart]], roots[right[apart]], roots.copy()
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(roots, shortened := roots[roots]):
+            roots = shortened
+    return roots
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to its lowest neighbour. Links point from the higher to the lower node."""
     lowest = links.groupBy("node").agg(F.expr("min(component) AS lowest")).withColumnRenamed("node", "component")

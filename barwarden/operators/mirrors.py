@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwarden.operators.components import connected_components
+from barwarden.operators.components import connected_components, merge_roots
 from barwarden.operators.joins import salted_lookup
 from barwarden.operators.selection import stack
 from barwarden.schemas import PRICES
@@ -180,22 +180,10 @@ def _compare_blocks(members: pd.DataFrame, min_shared: int) -> pd.DataFrame:
     counts[low] = linked @ copies[high]
     counts[high] = copies[low] @ linked
     rows, columns = np.nonzero(linked)
-    anchors = members["leader"].to_numpy()[_lowest_connected(len(members), low[rows], high[columns])]
+    anchors = members["leader"].to_numpy()[merge_roots(np.arange(len(members)), low[rows], high[columns])]
     return members[["digest", "leader"]].assign(anchor=anchors, linked=counts)[counts > 0]
 
 
-def _lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of the nodes 0 to ``n_nodes - 1``, the lowest node that the given edges connect it with."""
-    roots = np.arange(n_nodes)
-    while left.size:
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(roots, shortened := roots[roots]):
-            roots = shortened
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    return roots
-
-
 def _overlaps(left: pd.Series, right: pd.Series) -> np.ndarray:
     """The number of ids that each array of ``left`` shares with each array of ``right``."""
     overlaps = np.zeros((len(left), len(right)), np.float32)
