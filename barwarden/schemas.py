@@ -84,6 +84,15 @@ PROVIDER_REPLIES = schema_of(reply_id=LONG, ticker=STRING, error_text=STRING, he
 
 UNIVERSE = schema_of(ticker=STRING)
 DROP_FILES = schema_of(file_name=STRING, landed_at=TIMESTAMP, body=STRING)
+REJECTED_RECORDS = schema_of(
+    landed_at=TIMESTAMP,
+    file_path=STRING,
+    record_digest=STRING,
+    whole_file=BOOLEAN,
+    reason=STRING,
+    record=STRING,
+    n_lines=LONG,
+)
 BROWSE_REQUESTS = schema_of(request_id=LONG, tickers=ArrayType(STRING), start_date=DATE, end_date=DATE)
 MOVE_REVIEWS = schema_of(review_id=LONG, ticker=STRING, date=DATE, is_error=BOOLEAN)
 DELIVERIES = schema_of(delivery_id=LONG, as_of=DATE, started_at=TIMESTAMP)

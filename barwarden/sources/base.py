@@ -11,10 +11,15 @@ from barwarden.profiles import RetryPolicy
 
 @dataclass(frozen=True)
 class Extract:
-    """Raw bars in the arrival order ``ingest_seq`` and, if the source asks ticker by ticker, how each request ended."""
+    """Raw bars in the arrival order ``ingest_seq``.
+
+    ``statuses`` say how each request ended, if the source asks ticker by ticker. ``rejects`` are the records and files
+    that could not be read, if there were any.
+    """
 
     bars: DataFrame
     statuses: DataFrame | None = None
+    rejects: DataFrame | None = None
 
 
 class BarSource(Protocol):

@@ -1,10 +1,10 @@
-"""Bulk files of bars that all have the same columns, read by Spark's own splittable readers.
+"""Bulk files of bars: Parquet, or CSV and JSON-lines exports whose broken records and foreign files are set aside.
 
-For a folder in which every file may have its own header, see ``sources.drops``.
+For a landing folder of small files, in which later files replace earlier ones, see ``sources.drops``.
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,57 +15,62 @@ from barwarden.functions.numbers import parse_decimal
 from barwarden.functions.text import ticker_of_file
 from barwarden.operators.selection import in_range
 from barwarden.profiles import RetryPolicy
-from barwarden.schemas import DAILY, RAW_VALUES
+from barwarden.schemas import DAILY, KEY, RAW_VALUES, REJECTED_RECORDS
+from barwarden.session import literal_frame
 from barwarden.sources.base import Extract
+from barwarden.sources.lines import decoded
+from barwarden.sources.records import ORIGIN, record_cells, rejects_of
 from barwarden.storage.folders import Folder
+from barwarden.storage.tallies import Tally
+from barwarden.storage.workspace import materialise
 
-# Text is read as it stands and typed afterwards. A broken line, or a file with other columns, fails the read.
-_OPTIONS = {
-    "parquet": {"mergeSchema": "true"},
-    "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"},
-    "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
-}
-FILE_FORMATS = tuple(_OPTIONS)
+FILE_FORMATS = ("parquet", "csv", "json", "mixed")
 
 _EXTENSION = r"(?i)(\.(csv|txt|jsonl?|ndjson|parquet|gz|bz2|zstd?|snappy))+$"
+_INFINITY = r"(?i)\A[+-]?inf(inity)?\z"
 _NAME_CHARACTERS = str.maketrans({" ": "_", ".": None})
 
 
 @dataclass(frozen=True)
 class FileSource:
-    """A file, folder or pattern of bulk files as the source of a run."""
+    """A file, folder or pattern of bulk files as the source of a run. ``mixed`` is CSV and JSON lines by extension."""
 
     path: str
     file_format: str = "parquet"
     interval: str = DAILY
 
     def extract(self, universe: DataFrame, dates: DateRange, retry: RetryPolicy | None = None) -> Extract:
-        """The bars of all tickers within ``dates``."""
-        return Extract(in_range(read_bar_files(universe.sparkSession, self.path, self.file_format), dates))
+        """The bars of all tickers within ``dates``, and whatever could not be read, of any ticker or date."""
+        found = extract_bar_files(universe.sparkSession, self.path, self.file_format)
+        return replace(found, bars=in_range(found.bars, dates))
 
 
-def read_bar_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Raw bars from Parquet, CSV or JSON-lines files.
+def extract_bar_files(spark: SparkSession, path: str, file_format: str = "parquet") -> Extract:
+    """The raw bars in the files, and the records and files that had to be rejected, if any.
 
     Headers get their normal names and values their declared types. Files without a ticker column are named for their
     ticker, as ``AAPL.csv`` or ``AAPL_2.csv``. Without an ``ingest_seq`` column, rows count as having arrived in the
     order of their files' paths, and then as they stand in their file.
+
+    A rejected record supplies nothing, however much of it is readable. An unreadable number is merely missing. A file
+    that Spark cannot decode at all, such as damaged Parquet or gzip, fails the read: it looks just like a failing disk.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file format must be one of {', '.join(FILE_FORMATS)}, not {file_format}")
-    if hidden := [name for (name,) in Folder(spark, path).glob("[._]*") if re.search(_EXTENSION, name)]:
-        raise ValueError(f"Spark cannot read files whose names start with . or _, such as {hidden[0]}")
-    rows = with_normal_names(spark.read.load(path, file_format, **_OPTIONS[file_format]).select("*", "_metadata"))
-    types = dict(rows.dtypes)
-    place = "_metadata.row_index" if file_format == "parquet" else "monotonically_increasing_id()"
-    position = f"struct(_metadata.file_path, _metadata.file_block_start, {place})"
-    file_name = F.regexp_replace(F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"), _EXTENSION, "")
-    return rows.select(
-        F.expr(f"coalesce(bigint(ingest_seq), {place})" if "ingest_seq" in types else position).alias("ingest_seq"),
-        (F.col("ticker").cast("string") if "ticker" in types else ticker_of_file(file_name)).alias("ticker"),
-        _as_date(types.get("date")).alias("date"),
-        *(_as_number(name, types.get(name)).alias(name) for name in RAW_VALUES),
-    )
+    found = Extract(_parquet_bars(spark, path)) if file_format == "parquet" else _text_bars(spark, path, file_format)
+    if hidden := _hidden_files(Folder(spark, path)):
+        unopened = literal_frame(spark, hidden, REJECTED_RECORDS)
+        return replace(found, rejects=unopened if found.rejects is None else found.rejects.unionByName(unopened))
+    return found
+
+
+def read_bar_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """``extract_bar_files`` for callers who keep no quarantine: anything that it would reject is an error."""
+    found = extract_bar_files(spark, path, file_format)
+    if found.rejects is not None:
+        reject = found.rejects.orderBy("file_path", "record").first()
+        raise ValueError(f"{reject.file_path} cannot be read ({reject.reason}): {reject.record}")
+    return found.bars
 
 
 def with_normal_names(frame: DataFrame) -> DataFrame:
@@ -76,6 +81,53 @@ def with_normal_names(frame: DataFrame) -> DataFrame:
     return frame.toDF(*names)
 
 
+def _parquet_bars(spark: SparkSession, path: str) -> DataFrame:
+    rows = with_normal_names(spark.read.parquet(path, mergeSchema=True).select("*", "_metadata"))
+    types = dict(rows.dtypes)
+    position = "struct(_metadata.file_path, _metadata.file_block_start, _metadata.row_index)"
+    order = "coalesce(bigint(ingest_seq), _metadata.row_index)" if "ingest_seq" in types else position
+    ticker = F.col("ticker").cast("string") if "ticker" in types else _named_ticker(decoded("_metadata.file_name"))
+    return rows.select(
+        F.expr(order).alias("ingest_seq"),
+        ticker.alias("ticker"),
+        _as_date(types.get("date")).alias("date"),
+        *(_as_number(name, types.get(name)).alias(name) for name in RAW_VALUES),
+    )
+
+
+def _text_bars(spark: SparkSession, path: str, file_format: str) -> Extract:
+    """Bars and rejects come from one parse, which is kept in the shared folder. Only rejects keep their text."""
+    cells = record_cells(spark.read.text(path), file_format, ("ingest_seq", *KEY, *RAW_VALUES))
+    reason = F.coalesce("reason", F.when((F.col("date") != "") & leading_date("date").isNull(), "bad_date"))
+    typed = cells.withColumn("reason", reason).select(
+        *ORIGIN,
+        "reason",
+        F.expr("IF(reason IS NULL, NULL, record) AS record"),
+        F.expr("try_cast(ingest_seq AS BIGINT) AS ingest_seq"),
+        F.when(F.col("has_ticker"), F.col("ticker")).otherwise(_named_ticker(F.col("file_name"))).alias("ticker"),
+        leading_date("date").alias("date"),
+        *(_as_number(name, "string").alias(name) for name in RAW_VALUES),
+    )
+    tally = Tally(n_rejected="count(reason)", n_unnumbered="count_if(reason IS NULL AND ingest_seq IS NULL)")
+    records = materialise(tally.watching(typed), "records")
+    figures = tally.figures()
+    position = "struct(ingest_seq IS NULL, ingest_seq, file_path, split_start, place) AS ingest_seq"
+    order = position if figures["n_unnumbered"] else "ingest_seq"
+    bars = records.where("reason IS NULL").selectExpr(order, *KEY, *RAW_VALUES)
+    return Extract(bars, rejects=rejects_of(records) if figures["n_rejected"] else None)
+
+
+def _hidden_files(folder: Folder) -> list[dict[str, object]]:
+    """Rejects for the data files that Spark passes over because their names start with ``.`` or ``_``."""
+    files = [folder / name for (name,) in folder.glob("[._]*") if re.search(_EXTENSION, name)]
+    reject = {"record_digest": "", "whole_file": True, "reason": "hidden_name", "record": ""}
+    return [{"landed_at": file.modified_at(), "file_path": file.uri(), **reject} for file in files]
+
+
+def _named_ticker(file_name: Column) -> Column:
+    return ticker_of_file(F.regexp_replace(file_name, _EXTENSION, ""))
+
+
 def _as_date(data_type: str | None) -> Column:
     if data_type == "string":
         return leading_date("date")
@@ -83,4 +135,8 @@ def _as_date(data_type: str | None) -> Column:
 
 
 def _as_number(name: str, data_type: str | None) -> Column:
-    return parse_decimal(F.col(name)) if data_type == "string" else F.expr(f"double({name if data_type else 'NULL'})")
+    """Text gives what the same number would in Parquet, infinities included."""
+    if data_type != "string":
+        return F.expr(f"double({name if data_type else 'NULL'})")
+    text = F.col(name)
+    return F.coalesce(parse_decimal(text), F.when(text.rlike(_INFINITY), text.try_cast("double")))
