@@ -11,7 +11,7 @@ from barwarden.profiles import GUIDE, NOTEBOOK, SHIPPED, Completeness, Freshness
 from barwarden.sources.files import FileSource
 from barwarden.sources.live import LiveProvider
 from barwarden.sources.provider import ProviderSource
-from barwarden.storage.tables import Grain
+from barwarden.storage.layout import Grain
 
 __version__ = "0.2.0"
 

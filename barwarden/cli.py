@@ -10,7 +10,7 @@ import pkgutil
 from collections import ChainMap
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +25,21 @@ from barwarden.plans.catch_up import CatchUp
 from barwarden.plans.daily import DailyJob, RunResult, grade_table
 from barwarden.plans.drop_load import load_drops
 from barwarden.plans.publication import publish_trusted
-from barwarden.plans.table_audit import TableAudit, audit_table
+from barwarden.plans.rebasing import rebase_bars
+from barwarden.plans.table_audit import TableAudit, audit_changes, audit_table
 from barwarden.plans.table_repair import repair_bars
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import PROFILES, Profile
 from barwarden.schemas import BAR_UPDATES, DAILY, DELIVERIES, EXTENDED_BARS, HOLIDAYS, RAW_BARS, UNIVERSE
 from barwarden.session import build_session
-from barwarden.sources import drops
 from barwarden.sources.files import FILE_FORMATS, FileSource
+from barwarden.sources.landing import read_folder
 from barwarden.sources.live import LiveProvider
 from barwarden.sources.provider import INTERVALS, ProviderSource
 from barwarden.storage import snapshots
-from barwarden.storage.tables import Grain, KeyedTable
+from barwarden.storage.layout import TICKER_BUCKETS, Grain
+from barwarden.storage.lookback import newest_bars
+from barwarden.storage.tables import KeyedTable
 from barwarden.streaming.drops import DropWatcher
 from barwarden.streaming.feeds import parquet_feed
 from barwarden.streaming.ingest import BarIngest
@@ -86,12 +89,12 @@ class Invocation:
         for part, options in _RULE_OPTIONS.items():
             given = {name: args[name] for name in options if args.get(name) is not None}
             profile = replace(profile, **{part: replace(getattr(profile, part), **given)})
-        return replace(profile, history_start=self.args.start, lookback_days=None) if self.args.start else profile
+        return replace(profile, load_start=self.args.start)
 
     @property
     def warehouse(self) -> Warehouse:
         """The location of the bar table and its reports."""
-        return Warehouse(self.spark, self.args.warehouse, self.args.grain, self.args.interval)
+        return Warehouse(self.spark, self.args.warehouse, self.args.grain, self.args.interval, self.args.buckets)
 
     def existing_table(self, schema: StructType | None = None) -> KeyedTable:
         """The bar table, by default with the profile's columns. A mistyped location must not pass for an empty one."""
@@ -150,7 +153,7 @@ def catch_up(call: Invocation) -> int:
 
 def load_folder(call: Invocation) -> int:
     """Load all CSV and JSON-lines files of a landing folder, and quarantine what cannot be read."""
-    files = drops.read_folder(call.spark, call.args.input)
+    files = read_folder(call.spark, call.args.input)
     load_drops(files, call.universe, call.warehouse, call.clock, call.profile).groupBy("reason").count().show()
     return OK
 
@@ -201,6 +204,8 @@ def audit(call: Invocation) -> int:
     expected = None
     if call.profile.warn_on_few_tickers:
         expected = call.universe if call.args.tickers or call.args.universe else universe_of(call.spark, [])
+    if call.args.changes_only:
+        return _show_audit(call.spark, audit_changes(call.warehouse, call.clock.as_of, expected))
     return _show_audit(call.spark, audit_table(call.spark, call.warehouse.bars().location, call.clock.as_of, expected))
 
 
@@ -211,6 +216,15 @@ def repair(call: Invocation) -> int:
     return _show_audit(call.spark, repair_bars(call.warehouse, raw, call.clock))
 
 
+def rebase(call: Invocation) -> int:
+    """Move the stored history of each ticker that the raw bars restate to its new price basis."""
+    call.existing_table()
+    raw = call.spark.read.schema(RAW_BARS).parquet(call.args.input)
+    factors = rebase_bars(call.warehouse, raw, call.clock, call.args.min_dates, call.args.tolerance)
+    factors.orderBy("ticker").show(truncate=False)
+    return OK
+
+
 def runs(call: Invocation) -> int:
     """Show the latest runs with their outcome and the seconds of each stage."""
     trail = call.warehouse.audit_trail.read().orderBy("run_no", ascending=False)
@@ -228,11 +242,19 @@ def publish(call: Invocation) -> int:
 def browse(call: Invocation) -> int:
     """Show some tickers' bars between two inclusive dates, newest first."""
     first, last = call.profile.dates(call.clock.as_of).start, call.args.end or call.clock.as_of
-    bars = call.existing_table().read(since=first)
+    bars = call.existing_table().read(first, last + timedelta(1), call.args.tickers)
     browsing.browse(bars, call.args.tickers, first, last).show(call.args.rows, truncate=False)
     return OK
 
 
+def latest(call: Invocation) -> int:
+    """Show some tickers' newest bars, to spot-check a load."""
+    table, n = call.existing_table(), call.args.rows
+    bars = newest_bars(table, call.universe, n, call.clock.as_of, call.warehouse.days_per_bar)
+    bars.orderBy("ticker", "recency").show(n * len(call.args.tickers), truncate=False)
+    return OK
+
+
 def backup(call: Invocation) -> int:
     """Back the bar table up as CSV, with the columns of all profiles."""
     snapshots.back_up(call.existing_table(EXTENDED_BARS).read(), call.args.folder)
@@ -287,8 +309,9 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--now", type=datetime.fromisoformat, help="the run's time, in UTC unless it has an offset")
         sub.add_argument("--profile", choices=PROFILES, default="shipped")
         sub.add_argument("--start", type=date.fromisoformat, help="first date, in place of the profile's")
-        sub.add_argument("--grain", type=Grain, choices=Grain, default=Grain.MONTH, help="partitions of a new table")
-        if handler in (run, start, grade, publish, audit, runs, browse, backup, restore, register):
+        sub.add_argument("--grain", type=Grain, choices=Grain, default=Grain.MONTH, help="periods of a new table")
+        sub.add_argument("--buckets", type=int, default=TICKER_BUCKETS, help="ticker buckets of a new table")
+        if handler in (run, start, grade, publish, audit, runs, browse, latest, backup, restore, register):
             sub.add_argument("--interval", choices=INTERVALS, help="span of a bar; each has a table of its own")
         if needs_universe:
             add_universe(sub, required=True)
@@ -318,7 +341,16 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--files-per-batch", type=int)
     command(grade)
     command(publish)
-    add_universe(command(audit, needs_universe=False), required=False)
+    sub = command(audit, needs_universe=False)
+    add_universe(sub, required=False)
+    sub.add_argument("--changes-only", action="store_true", help="count only the partitions written since last time")
+    sub = command(rebase, needs_universe=False)
+    sub.add_argument("--input", required=True, help="Parquet table of raw bars")
+    sub.add_argument("--min-dates", type=int, default=5, help="fewest dates on which both sides have a close")
+    sub.add_argument("--tolerance", type=float, default=0.001, help="how far a factor may be from 1 and not count")
+    sub = command(latest, needs_universe=False)
+    sub.add_argument("--tickers", nargs="+", required=True)
+    sub.add_argument("--rows", type=int, default=5, help="bars per ticker")
     command(repair, needs_universe=False).add_argument("--input", required=True, help="Parquet table of raw bars")
     command(runs, needs_universe=False)
     sub = command(browse, needs_universe=False)
@@ -353,6 +385,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _show_result(spark: SparkSession, result: RunResult) -> int:
     if result.fetch_statuses is not None:
         result.fetch_statuses.groupBy("status").count().show()
+    if result.rejects is not None:
+        result.rejects.groupBy("whole_file", "reason").count().show()
     if result.quality is not None:
         _show_grades(result.quality)
     status = _show_audit(spark, result.audit)

@@ -29,10 +29,13 @@ def _is_non_positive() -> Column:
     return F.expr("close <= 0")
 
 
+def _per_key(bars: DataFrame) -> DataFrame:
+    return bars.groupBy(*KEY).agg(F.expr("count(*) AS copies"), F.count_if(_is_non_positive()).alias("non_positive"))
+
+
 def table_counts(bars: DataFrame, as_of: date) -> DataFrame:
     """One row with everything that an audit needs, from one scan."""
-    per_key = bars.groupBy(*KEY).agg(F.expr("count(*) AS copies"), F.count_if(_is_non_positive()).alias("non_positive"))
-    totals = per_key.agg(
+    totals = _per_key(bars).agg(
         F.sum("copies"),
         F.count_distinct("ticker"),
         F.sum(F.when(_is_future(as_of), F.col("copies"))),
@@ -42,6 +45,28 @@ def table_counts(bars: DataFrame, as_of: date) -> DataFrame:
     return totals.toDF(*(field.name for field in fields(TableCounts))).fillna(0)
 
 
+def period_counts(bars: DataFrame, period_start: Column) -> DataFrame:
+    """Per ticker and period, the counts that do not depend on the day of the audit. A key lies in one period only."""
+    return (
+        _per_key(bars)
+        .groupBy("ticker", period_start.alias("period_start"))
+        .agg(
+            F.expr("sum(copies) AS n_rows"),
+            F.expr("sum(non_positive) AS non_positive_closes"),
+            F.expr("count_if(copies > 1) AS duplicate_keys"),
+        )
+    )
+
+
+def merged_counts(counts: DataFrame, newest: DataFrame, as_of: date) -> DataFrame:
+    """``table_counts`` from the ``period_counts`` of all periods, and bars among which are all after ``as_of``."""
+    future = future_dates(newest, as_of).selectExpr("true AS is_future")
+    totals = counts.unionByName(future, allowMissingColumns=True).selectExpr(
+        "sum(n_rows)", "count(DISTINCT ticker)", "count(is_future)", "sum(non_positive_closes)", "sum(duplicate_keys)"
+    )
+    return totals.toDF(*(field.name for field in fields(TableCounts))).fillna(0)
+
+
 def future_dates(bars: DataFrame, as_of: date) -> DataFrame:
     """The bars dated after ``as_of``."""
     return bars.where(_is_future(as_of))

@@ -26,6 +26,6 @@ def backfill(job: DailyJob, calendar: ExchangeCalendar) -> DataFrame:
             sent = narrowed.kept_bars(narrowed.extract()).selectExpr("*", "close IS NOT NULL AS has_own_close")
             recoverable = job.repaired(sent).where("has_own_close").join(planned_sessions(gaps, calendar), list(KEY))
             loaded = job.table.upsert(recoverable, notes=["start_date"])
-            run.counts["rows_loaded"] = loaded.count()
-    recovered = loaded.groupBy("ticker", "start_date").agg(F.expr("count(*) AS n_recovered"))
+            run.counts["rows_loaded"] = loaded.n_rows
+    recovered = loaded.rows.groupBy("ticker", "start_date").agg(F.expr("count(*) AS n_recovered"))
     return gaps.join(recovered, ["ticker", "start_date"], "left").fillna(0)

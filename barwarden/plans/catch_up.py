@@ -81,10 +81,10 @@ class CatchUp:
             )
             .where("is_last")
         )
-        before = table.read()
-        table_rows = before.count()
+        before = table.contents()
+        table_rows = before.scan(before.homes).count()
         with table.upserting(last_loads, notes=["loads"]) as written:
-            totals = _totals_per_delivery(received, written, before)
+            totals = _totals_per_delivery(received, written.rows, before.scan(written.partitions))
         counted = []
         for run in runs:
             n_received, n_wanted, n_kept, n_new = totals.get(run.delivery_id, (0, 0, 0, 0))
@@ -113,8 +113,7 @@ def _due(deliveries: DataFrame, trail: DataFrame) -> list[Row]:
 
 def _totals_per_delivery(received: DataFrame, written: DataFrame, before: DataFrame) -> dict[int, list[int]]:
     """Per delivery: the rows received, those wanted, their distinct keys, and the keys that are new to the table."""
-    (first_date,) = written.selectExpr("min(date)").first()
-    new_keys = written.join(before.where(F.col("date") >= first_date), list(KEY), "left_anti")
+    new_keys = written.join(before, list(KEY), "left_anti")
     parts = [
         received.selectExpr("delivery_id", "1 AS received"),
         written.selectExpr("inline(loads) AS (delivery_id, wanted)", "1 AS kept"),

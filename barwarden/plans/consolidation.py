@@ -10,6 +10,7 @@ from barwarden.operators.cleaning import as_stored_unfilled
 from barwarden.operators.deduplication import first_arrivals
 from barwarden.operators.returns import usable_closes
 from barwarden.operators.selection import in_universe, stack_labelled
+from barwarden.plans.daily import quarantined
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import SHIPPED, Profile
 from barwarden.schemas import BARS, KEY, LONG, STORED_VALUES, STRING, schema_of, widened
@@ -28,9 +29,12 @@ def consolidate(
     """Upsert the winner of each of the universe's keys with the name of its source, and return the table."""
     table, dates = warehouse.bars(CONSOLIDATED_BARS), profile.dates(clock.as_of)
     with warehouse.audit_trail.recording("consolidate", clock) as run, run.stage("load"):
-        sent = {name: source.extract(universe, dates, profile.retry).bars for name, source in sources.items()}
-        winners = in_universe(elect({name: first_arrivals(bars) for name, bars in sent.items()}), universe)
-        run.counts["rows_loaded"] = table.upsert(as_stored_unfilled(winners, clock)).count()
+        offers = {
+            name: first_arrivals(quarantined(source.extract(universe, dates, profile.retry), warehouse).bars)
+            for name, source in sources.items()
+        }
+        winners = in_universe(elect(offers), universe)
+        run.counts["rows_loaded"] = table.upsert(as_stored_unfilled(winners, clock)).n_rows
     return table.read()
 
 

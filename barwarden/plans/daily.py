@@ -5,23 +5,27 @@ to recover from any failure is to run the job again with the same arguments.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from barwarden.clock import Clock, DateRange
-from barwarden.operators.adjustments import INTERVAL_UNITS, adjust_history, roll_up
+from barwarden.operators.adjustments import INTERVAL_UNITS, adjust_history
 from barwarden.operators.cleaning import repair, stamp_load_time
 from barwarden.operators.cleaning_findings import FINDINGS, count_findings, with_findings
 from barwarden.operators.deduplication import first_arrivals
 from barwarden.operators.quality import quality_report
-from barwarden.operators.selection import in_universe, stack
-from barwarden.plans.table_audit import TableAudit, audit_table
+from barwarden.operators.selection import in_universe
+from barwarden.plans.intervals import filled_from_stored, rolled_up_with_earlier_days, whole_periods
+from barwarden.plans.table_audit import TableAudit, audit_changes
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import SHIPPED, Profile
 from barwarden.schemas import DAILY
 from barwarden.sources.base import BarSource, Extract
-from barwarden.storage.tables import KeyedTable
+from barwarden.storage.lookback import reach_back
+from barwarden.storage.tables import KeyedTable, Upserted
+from barwarden.storage.tallies import Tally
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +39,7 @@ class RunResult:
     fetch_statuses: DataFrame | None = None
     audit: TableAudit | None = None
     error: Exception | None = None
+    rejects: DataFrame | None = None
 
     @property
     def loaded(self) -> bool:
@@ -47,7 +52,7 @@ class DailyJob:
     """One universe, one source and one warehouse at one time. ``dates`` defaults to the profile's range.
 
     With ``adjusted`` the prices are stored on the provider's adjusted basis, so that a split is no move. A daily source
-    is rolled up to the warehouse's interval; a period's bar then covers those of its days that lie within ``dates``.
+    is rolled up to the warehouse's interval, in whole periods: see ``plans.intervals``.
     """
 
     source: BarSource
@@ -71,41 +76,48 @@ class DailyJob:
     @property
     def load_dates(self) -> DateRange:
         """The dates that the job loads."""
-        return self.dates or self.profile.dates(self.clock.as_of)
+        asked = self.dates or self.profile.dates(self.clock.as_of)
+        return whole_periods(asked, self.warehouse.interval, self.profile.history(self.clock.as_of))
 
     def load(self) -> None:
         """Only extract, clean and upsert."""
         with self.warehouse.audit_trail.recording("load", self.clock) as run, run.stage("load"):
             self.table.create()
-            run.counts["rows_loaded"] = self.table.upsert(self.repaired(self.kept_bars(self.extract()))).count()
+            run.counts["rows_loaded"] = self._store(self._at_interval(self.kept_bars(self.extract()))).n_rows
 
     def run(self) -> RunResult:
-        """Load, report what cleaning found, and grade the table as it then stands."""
+        """Load, report what cleaning found, and grade the table as it then stands.
+
+        The counts for the audit trail are taken while the bars and reports are written.
+        """
+        cleaned = Tally(tickers_loaded="count_if(clean_rows > 0)")
+        graded = Tally(tickers_requested="count(*)", tickers_passed="count_if(passed)")
         with self.warehouse.audit_trail.recording("daily", self.clock) as run:
             with run.stage("extract"):
                 self.table.create()
                 extract = self.extract()
                 statuses = None if extract.statuses is None else self._keep("fetch_statuses", extract.statuses)
             with run.stage("load"):
-                marked = with_findings(self.kept_bars(extract), self.profile.cleaning)
-                loaded = self.table.upsert(self.repaired(marked), notes=FINDINGS)
+                marked = with_findings(self._at_interval(self.kept_bars(extract)), self.profile.cleaning)
+                loaded = self._store(marked, FINDINGS)
             with run.stage("cleaning_report"):
-                cleaning = self._keep("cleaning", count_findings(loaded, self.universe))
+                cleaning = self._keep("cleaning", cleaned.watching(count_findings(loaded.rows, self.universe)))
             with run.stage("grade"):
-                quality = self.grade()
-                run.counts = _run_counts(cleaning, quality)
+                report = stored_quality(self.warehouse, self.universe, self.clock, self.profile)
+                quality = self._keep("quality", graded.watching(report))
+                run.counts = {"rows_loaded": loaded.n_rows, **cleaned.figures(), **graded.figures()}
             with run.stage("audit"):
                 audit = self.audit() if self.profile.audit_every_run else None
-        return RunResult(quality, cleaning, statuses, audit)
+        return RunResult(quality, cleaning, statuses, audit, rejects=extract.rejects)
 
     def grade(self) -> DataFrame:
         """Grade the stored bars of the whole universe and keep the report."""
         return grade_table(self.warehouse, self.universe, self.clock, self.profile)
 
     def audit(self) -> TableAudit:
-        """Audit the whole table, tickers outside the universe included."""
+        """Audit the whole table, tickers outside the universe included. Only what has changed is counted again."""
         expected = self.universe if self.profile.warn_on_few_tickers else None
-        return audit_table(self.warehouse.spark, self.table.location, self.clock.as_of, expected)
+        return audit_changes(self.warehouse, self.clock.as_of, expected)
 
     def start_up(self) -> RunResult:
         """Run the whole job if the table has no rows; otherwise leave it alone and only grade and audit it."""
@@ -126,34 +138,51 @@ class DailyJob:
         return replace(result, audit=result.audit or self.audit())
 
     def extract(self) -> Extract:
-        """Ask the source for the universe's bars."""
-        return self.source.extract(self.universe, self.load_dates, self.profile.retry)
+        """Ask the source for the universe's bars, and quarantine what it could not read."""
+        return quarantined(self.source.extract(self.universe, self.load_dates, self.profile.retry), self.warehouse)
 
     def kept_bars(self, extract: Extract) -> DataFrame:
-        """The first arrival of each of the universe's keys, on the job's basis and at the warehouse's interval."""
+        """The first arrival of each of the universe's keys, on the job's basis."""
         kept = in_universe(first_arrivals(extract.bars), self.universe)
-        kept = adjust_history(kept) if self.adjusted else kept
-        return kept if self.source.interval == self.warehouse.interval else roll_up(kept, self.warehouse.interval)
+        return adjust_history(kept) if self.adjusted else kept
 
     def repaired(self, kept: DataFrame) -> DataFrame:
         """The kept bars ready to be stored."""
         return stamp_load_time(repair(kept, self.profile.cleaning), self.clock)
 
+    def _at_interval(self, kept: DataFrame) -> DataFrame:
+        is_as_sent = self.source.interval == self.warehouse.interval
+        return kept if is_as_sent else rolled_up_with_earlier_days(kept, self.warehouse)
+
+    def _store(self, kept: DataFrame, notes: Sequence[str] = ()) -> Upserted:
+        if self.warehouse.interval != DAILY:
+            kept = filled_from_stored(kept, self.warehouse, self.table, self.profile.cleaning.filled_columns)
+        return self.table.upsert(self.repaired(kept), notes, "ingest_seq" if "ingest_seq" in kept.columns else None)
+
     def _keep(self, name: str, report: DataFrame) -> DataFrame:
         return self.warehouse.keep_report(name, report, self.clock.as_of)
 
 
+def quarantined(extract: Extract, warehouse: Warehouse) -> Extract:
+    """The extract once its rejects, if it has any, are in the warehouse."""
+    if extract.rejects is None:
+        return extract
+    rejected = warehouse.rejected_records().upsert(extract.rejects)
+    logger.warning("%d records or files could not be read and were quarantined", rejected.n_rows)
+    return replace(extract, rejects=rejected.rows)
+
+
+def stored_quality(warehouse: Warehouse, universe: DataFrame, clock: Clock, profile: Profile = SHIPPED) -> DataFrame:
+    """The grades of the warehouse's bars. Old periods are opened only for tickers whose window reaches into them."""
+    table, window = warehouse.bars(), profile.quality.window_rows
+    if window is None:
+        contents = table.contents()
+        bars = contents.scan(contents.partitions(buckets=contents.layout.buckets_of(universe)))
+    else:
+        bars = reach_back(table, universe, window, clock.as_of, warehouse.days_per_bar)
+    return quality_report(bars, universe, clock, profile.quality)
+
+
 def grade_table(warehouse: Warehouse, universe: DataFrame, clock: Clock, profile: Profile = SHIPPED) -> DataFrame:
     """Grade the warehouse's bars and keep the report under the clock's date."""
-    report = quality_report(warehouse.bars().read(), universe, clock, profile.quality)
-    return warehouse.keep_report("quality", report, clock.as_of)
-
-
-def _run_counts(cleaning: DataFrame, quality: DataFrame) -> dict[str, int]:
-    totals = stack([cleaning.select("clean_rows"), quality.select("passed")]).selectExpr(
-        "count(passed) AS tickers_requested",
-        "count_if(clean_rows > 0) AS tickers_loaded",
-        "coalesce(sum(clean_rows), 0) AS rows_loaded",
-        "count_if(passed) AS tickers_passed",
-    )
-    return totals.first().asDict()
+    return warehouse.keep_report("quality", stored_quality(warehouse, universe, clock, profile), clock.as_of)

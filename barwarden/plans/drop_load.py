@@ -51,6 +51,6 @@ def load_drops(
             lines = parse_once(files)
         with run.stage("load"):
             loaded = warehouse.bars(profile.schema).upsert(landed_bars(lines, universe, clock, profile))
-            run.counts["rows_loaded"] = loaded.count()
+            run.counts["rows_loaded"] = loaded.n_rows
         with run.stage("quarantine"):
             return quarantine(lines, warehouse)

@@ -13,7 +13,8 @@ from barwarden.plans.daily import DailyJob
 from barwarden.plans.warehouse import Warehouse
 from barwarden.schemas import BARS
 from barwarden.storage.folders import Folder
-from barwarden.storage.tables import KeyedTable, Layout
+from barwarden.storage.layout import Layout
+from barwarden.storage.tables import KeyedTable
 
 
 class DrillStop(RuntimeError):

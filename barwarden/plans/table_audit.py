@@ -1,22 +1,32 @@
 """Auditing a bar table. The audit reports every check and never raises, whatever state the table is in."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barwarden.operators.integrity import TableCounts, table_counts
+from barwarden.operators.integrity import TableCounts, merged_counts, period_counts, table_counts
 from barwarden.operators.selection import distinct_tickers
-from barwarden.schemas import BOOLEAN, LONG, STRING, schema_of
+from barwarden.plans.warehouse import Warehouse
+from barwarden.schemas import BOOLEAN, DATE, LONG, STRING, schema_of
 from barwarden.session import literal_frame
+from barwarden.storage.derived import DerivedTable
+from barwarden.storage.layout import Layout
 from barwarden.storage.tables import find_bars
 
 logger = logging.getLogger(__name__)
 
 AUDIT_REPORT = schema_of(check_name=STRING, severity=STRING, violations=LONG, passed=BOOLEAN)
 
+_PERIOD_COUNTS = Layout(
+    schema_of(ticker=STRING, period_start=DATE, n_rows=LONG, non_positive_closes=LONG, duplicate_keys=LONG),
+    key=("ticker", "period_start"),
+    time_column="period_start",
+)
+
 
 @dataclass(frozen=True)
 class TableAudit:
@@ -48,11 +58,39 @@ def audit_table(spark: SparkSession, table: str, as_of: date, expected: DataFram
     A table without tickers fails, unless an ``expected`` universe is given: then having no rows, or fewer tickers
     than that universe, is only a warning.
     """
-    try:
+
+    def count() -> DataFrame | None:
         bars = find_bars(spark, table)
-        if bars is None:
+        return None if bars is None else table_counts(bars, as_of)
+
+    return _audit(table, count, expected)
+
+
+def audit_changes(warehouse: Warehouse, as_of: date, expected: DataFrame | None = None) -> TableAudit:
+    """``audit_table`` for the warehouse's bars, counting only the partitions written since the last such audit.
+
+    The counts of the others are kept under ``audit_counts``. Files that were damaged or added behind the library's
+    back in an unchanged partition go unnoticed, so run the full audit now and then.
+    """
+    table = warehouse.bars()
+
+    def count() -> DataFrame | None:
+        if not table.exists():
+            return None
+        stored = table.contents()
+        counts = DerivedTable(stored, warehouse.folder("audit_counts"), _PERIOD_COUNTS)
+        counts.refresh(lambda change: period_counts(change.rows, stored.layout.grain.starts(F.col("date"))))
+        return merged_counts(counts.read(), stored.scan(stored.partitions(since=as_of + timedelta(1))), as_of)
+
+    return _audit(table.location, count, expected)
+
+
+def _audit(table: str, count: Callable[[], DataFrame | None], expected: DataFrame | None) -> TableAudit:
+    try:
+        counted = count()
+        if counted is None:
             return TableAudit({"table_exists": 1})
-        counts = TableCounts(*table_counts(bars, as_of).first())
+        counts = TableCounts(*counted.first())
     except Exception:
         logger.exception("the bar table %s cannot be read", table)
         return TableAudit({"table_exists": 0, "table_readable": 1})

@@ -9,21 +9,22 @@ from barwarden.operators.integrity import offending_bars
 from barwarden.operators.returns import usable_closes
 from barwarden.plans.table_audit import TableAudit, audit_table
 from barwarden.plans.warehouse import Warehouse
-from barwarden.schemas import EXTENDED_BARS
 
 
 def repair_bars(warehouse: Warehouse, raw: DataFrame, clock: Clock) -> TableAudit:
     """Quarantine the bars with future dates or non-positive closes, reload what ``raw`` can mend, and audit again.
 
     The quarantine is written first and the table then changes in one write, so a repair that stops can be redone.
+    Both have the columns that the table had.
     """
-    table = warehouse.bars(EXTENDED_BARS)
+    columns = warehouse.bars().contents().layout.schema
+    table = warehouse.bars(columns)
     with warehouse.audit_trail.recording("repair", clock) as run:
         with run.stage("quarantine"):
-            offending = warehouse.quarantined_bars(EXTENDED_BARS).upsert(offending_bars(table.read(), clock.as_of))
+            offending = warehouse.quarantined_bars(columns).upsert(offending_bars(table.read(), clock.as_of))
         with run.stage("reload"):
             usable = usable_closes(raw).where(f"date <= DATE '{clock.as_of}'")
             mended = as_stored_unfilled(latest_deliveries(usable), clock)
-            table.remove(offending, substitutes=mended.select(*EXTENDED_BARS.names))
+            table.remove(offending.rows, substitutes=mended)
         with run.stage("audit"):
             return audit_table(warehouse.spark, table.location, clock.as_of)

@@ -7,24 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barwarden.plans.audit_trail import AuditTrail
-from barwarden.schemas import BARS, DAILY
+from barwarden.schemas import BARS, DAILY, REJECTED_RECORDS
 from barwarden.storage.folders import Folder
+from barwarden.storage.layout import TICKER_BUCKETS, Grain, Layout
+from barwarden.storage.lookback import DAYS_PER_SESSION
 from barwarden.storage.snapshots import obsolete_versions
-from barwarden.storage.tables import Grain, KeyedTable, Layout
+from barwarden.storage.tables import KeyedTable
+
+_DAYS_PER_BAR = {"5d": 7, "1wk": 7, "1mo": 31, "3mo": 92}
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """A location with the folders ``bars``, ``audit_trail`` and one per kind of report.
 
-    ``grain`` is the partition span of a bar table that does not exist yet. Bars of another ``interval`` than a day have
-    folders of their own, such as ``bars_1wk``; only ``DailyJob`` loads those.
+    ``grain`` and ``buckets`` give the partitions of a bar table that does not exist yet. Bars of another ``interval``
+    than a day have folders of their own, such as ``bars_1wk``; only ``DailyJob`` loads those.
     """
 
     spark: SparkSession
     location: str
     grain: Grain = Grain.MONTH
     interval: str = DAILY
+    buckets: int = TICKER_BUCKETS
 
     def folder(self, name: str) -> Folder:
         """A folder of the warehouse."""
@@ -32,12 +37,22 @@ class Warehouse:
 
     def bars(self, schema: StructType = BARS) -> KeyedTable:
         """The bar table, seen with the given columns."""
-        return KeyedTable(self.spark, self.folder("bars").path, Layout(schema, grain=self.grain))
+        return KeyedTable(self.spark, self.folder("bars").path, Layout(schema, grain=self.grain, buckets=self.buckets))
 
     def quarantined_bars(self, schema: StructType = BARS) -> KeyedTable:
         """The bars that repairs took out of the bar table; of each key, the one taken out last."""
         return KeyedTable(self.spark, self.folder("quarantined_bars").path, Layout(schema, grain=Grain.YEAR))
 
+    def rejected_records(self) -> KeyedTable:
+        """What loads could not read of bulk files. Loading a file again adds nothing, unless it has changed."""
+        layout = Layout(REJECTED_RECORDS, ("landed_at", "file_path", "record_digest"), "landed_at")
+        return KeyedTable(self.spark, self.folder("rejected_records").path, layout)
+
+    @property
+    def days_per_bar(self) -> float:
+        """About how many calendar days lie between two bars of a ticker."""
+        return _DAYS_PER_BAR.get(self.interval, DAYS_PER_SESSION)
+
     @property
     def audit_trail(self) -> AuditTrail:
         """The record of all runs."""

@@ -139,13 +139,20 @@ class Profile:
     quality: QualityRules = QualityRules()
     audit_every_run: bool = False
     warn_on_few_tickers: bool = False
+    load_start: date | None = None
 
     def dates(self, as_of: date) -> DateRange:
-        """The dates that a run on ``as_of`` loads: the lookback if there is one, else all history."""
+        """The dates that a run on ``as_of`` loads: from ``load_start``, or else the lookback, or else all history."""
+        if self.load_start is not None:
+            return DateRange(self.load_start, as_of)
         if self.lookback_days is not None:
             return DateRange.lookback(as_of, self.lookback_days)
         return DateRange(self.history_start, as_of)
 
+    def history(self, as_of: date) -> DateRange:
+        """The dates that the table is meant to hold. Under a lookback it keeps whatever it has been given."""
+        return DateRange(self.history_start if self.lookback_days is None else date.min, as_of)
+
     def with_quality(self, **changes: object) -> Self:
         """This profile with some fields of its quality rules replaced."""
         return replace(self, quality=replace(self.quality, **changes))

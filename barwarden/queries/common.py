@@ -7,22 +7,22 @@ from pyspark.sql import SparkSession
 from barwarden.clock import Clock
 from barwarden.plans.warehouse import Warehouse
 from barwarden.sources.dataset import Dataset
-from barwarden.storage.tables import Grain
+from barwarden.storage.layout import Grain
 from barwarden.storage.workspace import new_folder
 
 # The moment at which the input folder is taken to have been exported: 16:30 in New York.
 SNAPSHOT_CLOCK = Clock.at(datetime(2024, 3, 11, 20, 30))
-# A load that brings years of history every time rewrites all partitions anyway, and is better off with few.
-RELOAD_GRAIN = Grain.YEAR
+# These queries write years of history at once. That touches every period, so they are better off with few.
+_GRAIN = Grain.YEAR
 
 
-def empty_warehouse(spark: SparkSession, grain: Grain = Grain.MONTH) -> Warehouse:
+def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A new warehouse in the shared folder."""
-    return Warehouse(spark, new_folder(spark, "warehouse").path, grain)
+    return Warehouse(spark, new_folder(spark, "warehouse").path, _GRAIN)
 
 
-def stocked_warehouse(data: Dataset, grain: Grain = Grain.MONTH) -> Warehouse:
+def stocked_warehouse(data: Dataset) -> Warehouse:
     """A new warehouse whose bar table starts with the folder's stored bars."""
-    warehouse = empty_warehouse(data.spark, grain)
+    warehouse = empty_warehouse(data.spark)
     warehouse.bars().upsert(data["stored_bars"])
     return warehouse

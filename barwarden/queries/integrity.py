@@ -1,12 +1,17 @@
 """The state of the stored table: audits, the bars that fail them, and coverage of the universe."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barwarden.clock import Clock
 from barwarden.operators import coverage, integrity, selection
-from barwarden.plans.table_audit import audit_table
+from barwarden.operators.updates import winning_updates
+from barwarden.plans.table_audit import audit_changes, audit_table
 from barwarden.profiles import SHIPPED
-from barwarden.queries.common import SNAPSHOT_CLOCK, empty_warehouse
+from barwarden.queries.common import SNAPSHOT_CLOCK, empty_warehouse, stocked_warehouse
+from barwarden.schemas import LONG, STRING, schema_of
+from barwarden.session import literal_frame
 from barwarden.sources.dataset import Dataset
 from barwarden.storage.workspace import new_folder
 
@@ -41,6 +46,17 @@ def integrity_report_guide(spark: SparkSession, data_dir: str, clock: Clock = SN
     return _audits(spark, tables, clock, data["universe"])
 
 
+def audit_after_upsert(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """The audit's counts before the updates and after them, when only the rewritten partitions are counted again."""
+    data = Dataset(spark, data_dir)
+    warehouse = stocked_warehouse(data)
+    before = asdict(audit_changes(warehouse, clock.as_of).counts)
+    warehouse.bars().upsert(winning_updates(data["bar_updates"]))
+    after = asdict(audit_changes(warehouse, clock.as_of).counts)
+    rows = [{"moment": "before", **before}, {"moment": "after", **after}]
+    return literal_frame(spark, rows, schema_of(moment=STRING, **dict.fromkeys(before, LONG)))
+
+
 def ticker_count_warning(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Whether the stored bars are empty, and by how many tickers they fall short of the universe."""
     data = Dataset(spark, data_dir)

@@ -11,6 +11,7 @@ from barwarden.queries.common_sql import (
     hours,
     weekdays,
 )
+from barwarden.queries.tables_sql import UPSERT
 
 _NO_BARS = "(SELECT * FROM stored_bars WHERE false)"
 
@@ -62,6 +63,10 @@ UNION ALL SELECT 'missing', unnest(['table_exists', 'overall']), 1, false"""
 INTEGRITY_REPORT_GUIDE = f"""
 SELECT * FROM ({_audit("stored_bars", "stored_bars", *_WARNINGS)} UNION ALL {_audit("empty", _NO_BARS, *_WARNINGS)})"""
 
+AUDIT_AFTER_UPSERT = f"""
+WITH updated AS ({UPSERT})
+SELECT 'before' AS moment, * FROM {counts_of("stored_bars")} UNION ALL SELECT 'after', * FROM {counts_of("updated")}"""
+
 TICKER_COUNT_WARNING = f"""
 SELECT * EXCLUDE (table_name) FROM {_audit("stored_bars", "stored_bars", *_WARNINGS)} WHERE severity = 'warning'"""
 

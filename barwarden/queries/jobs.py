@@ -2,11 +2,12 @@
 
 import logging
 from dataclasses import asdict, replace
+from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from barwarden.clock import Clock
+from barwarden.clock import Clock, DateRange
 from barwarden.functions.sessions import ExchangeCalendar
 from barwarden.operators.coverage import ticker_spans
 from barwarden.operators.selection import stack_labelled
@@ -16,10 +17,11 @@ from barwarden.plans.catch_up import CatchUp
 from barwarden.plans.consolidation import consolidate
 from barwarden.plans.daily import DailyJob
 from barwarden.plans.drop_load import load_drops
+from barwarden.plans.rebasing import rebase_bars
 from barwarden.plans.recovery_drill import stop_and_restart
 from barwarden.plans.table_repair import repair_bars
 from barwarden.profiles import GUIDE, NOTEBOOK, SHIPPED, Profile
-from barwarden.queries.common import RELOAD_GRAIN, SNAPSHOT_CLOCK, empty_warehouse, stocked_warehouse
+from barwarden.queries.common import SNAPSHOT_CLOCK, empty_warehouse, stocked_warehouse
 from barwarden.sources.dataset import Dataset
 from barwarden.sources.drops import DropSource
 from barwarden.sources.files import FileSource
@@ -31,13 +33,13 @@ logger = logging.getLogger(__name__)
 def _raw_bars_job(data: Dataset, clock: Clock, profile: Profile = SHIPPED) -> DailyJob:
     """The job that loads the folder's raw bars over its stored bars."""
     source = FileSource(data.path("raw_bars"))
-    return DailyJob(source, data["universe"], stocked_warehouse(data, RELOAD_GRAIN), clock, profile)
+    return DailyJob(source, data["universe"], stocked_warehouse(data), clock, profile)
 
 
 def _provider_job(data: Dataset, clock: Clock, profile: Profile = SHIPPED) -> DailyJob:
     """The job that loads the folder's recorded provider replies over its stored bars."""
     source = ProviderSource(RecordedProvider(data["provider_replies"]))
-    return DailyJob(source, data["universe"], stocked_warehouse(data, RELOAD_GRAIN), clock, profile)
+    return DailyJob(source, data["universe"], stocked_warehouse(data), clock, profile)
 
 
 def daily_run(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
@@ -100,7 +102,7 @@ def daily_run_notebook(spark: SparkSession, data_dir: str, clock: Clock = SNAPSH
 def bootstrap_or_check(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """What the start-up job makes of an empty table and of one that holds the stored bars."""
     filled = _raw_bars_job(Dataset(spark, data_dir), clock, GUIDE)
-    empty = replace(filled, warehouse=empty_warehouse(spark, RELOAD_GRAIN))
+    empty = replace(filled, warehouse=empty_warehouse(spark))
     return stack_labelled({"empty": _start_up_report(empty), "filled": _start_up_report(filled)}, "start_state")
 
 
@@ -131,7 +133,7 @@ def run_and_verify(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_C
 def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on all deliveries from an empty table, and return what each run added and replaced."""
     data = Dataset(spark, data_dir)
-    return CatchUp(data["raw_bars"], data["universe"], empty_warehouse(spark, RELOAD_GRAIN)).run(data["deliveries"])
+    return CatchUp(data["raw_bars"], data["universe"], empty_warehouse(spark)).run(data["deliveries"])
 
 
 def run_audit(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
@@ -148,7 +150,7 @@ def run_audit(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK)
 
 def drop_folder_load(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Load the landed files into a new table, and return it."""
-    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark, RELOAD_GRAIN)
+    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
     load_drops(data["drop_files"], data["universe"], warehouse, clock)
     return warehouse.bars().read()
 
@@ -161,7 +163,7 @@ def backfill_gaps(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CL
 
 def adjusted_run(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Run the job on adjusted prices into a new table, and return its bars with their tickers' verdicts."""
-    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark, RELOAD_GRAIN)
+    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
     job = DailyJob(FileSource(data.path("raw_bars")), data["universe"], warehouse, clock, adjusted=True)
     verdicts = job.run().quality.select("ticker", "passed")
     return job.table.read().join(verdicts, "ticker")
@@ -169,7 +171,7 @@ def adjusted_run(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLO
 
 def interval_load(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Load the raw bars as weeks and as months, each into a new table of its own, and return both."""
-    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark, RELOAD_GRAIN)
+    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
     source, tables = FileSource(data.path("raw_bars")), {}
     for interval in ("1wk", "1mo"):
         job = DailyJob(source, data["universe"], replace(warehouse, interval=interval), clock)
@@ -178,6 +180,26 @@ def interval_load(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CL
     return stack_labelled(tables, "bar_interval")
 
 
+def interval_top_up(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK, days: int = 12) -> DataFrame:
+    """``interval_load`` in two runs: the history, and then only the last ``days``, which begin within a period."""
+    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
+    source, tables = FileSource(data.path("raw_bars")), {}
+    for interval in ("1wk", "1mo"):
+        job = DailyJob(source, data["universe"], replace(warehouse, interval=interval), clock)
+        replace(job, clock=replace(clock, as_of=clock.as_of - timedelta(days))).load()
+        replace(job, dates=DateRange.lookback(clock.as_of, days)).load()
+        tables[interval] = job.table.read()
+    return stack_labelled(tables, "bar_interval")
+
+
+def rebase_histories(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """Move the stored histories that the raw bars restate to their new basis, and return the table with the factors."""
+    data = Dataset(spark, data_dir)
+    warehouse = stocked_warehouse(data)
+    factors = rebase_bars(warehouse, data["raw_bars"], clock)
+    return warehouse.bars().read().join(factors.select("ticker", "factor"), "ticker", "left")
+
+
 def repair_table(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Make the stored bars pass their audit with the help of the raw bars, and return table and quarantine."""
     data = Dataset(spark, data_dir)
@@ -196,4 +218,4 @@ def consolidate_sources(spark: SparkSession, data_dir: str, clock: Clock = SNAPS
         "provider": ProviderSource(RecordedProvider(data["provider_replies"])),
         "files": DropSource(data["drop_files"]),
     }
-    return consolidate(sources, data["universe"], empty_warehouse(spark, RELOAD_GRAIN), clock)
+    return consolidate(sources, data["universe"], empty_warehouse(spark), clock)

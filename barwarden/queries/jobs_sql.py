@@ -6,6 +6,7 @@ from barwarden.queries.common_sql import (
     IN_HISTORY,
     IN_LOOKBACK,
     IN_UNIVERSE,
+    LATEST_DELIVERIES,
     NOW,
     PRICES,
     TODAY,
@@ -129,6 +130,22 @@ INTERVAL_LOAD = " UNION ALL ".join(
     for interval, unit in (("1wk", "week"), ("1mo", "month"))
 )
 
+_REBASED_PRICE = (
+    "CASE WHEN factor IS NULL THEN kept.@ WHEN comparable.@ IS NULL THEN kept.@ * factor ELSE comparable.@ END"
+)
+
+REBASE_HISTORIES = f"""
+WITH comparable AS (
+    SELECT sent.*, sent.close / kept.close AS ratio
+    FROM {LATEST_DELIVERIES} sent JOIN stored_bars kept USING (ticker, date)
+    WHERE sent.close > 0 AND kept.close > 0 AND isfinite(sent.close) AND isfinite(kept.close)),
+restated AS (
+    SELECT ticker, median(ratio) AS factor FROM comparable GROUP BY ticker
+    HAVING count(*) >= 5 AND abs(factor - 1) > 0.001)
+SELECT ticker, date, {each(_REBASED_PRICE, PRICES)}, kept.volume, kept.dividend,
+       CASE WHEN factor IS NULL THEN updated_at ELSE {NOW} END AS updated_at, factor
+FROM stored_bars kept LEFT JOIN restated USING (ticker) LEFT JOIN comparable USING (ticker, date)"""
+
 _UNFILLED = f"""
     ticker, date, {PRICES}, coalesce({whole("volume")}, 0) AS volume, coalesce(dividend, 0) AS dividend,
     {NOW} AS updated_at"""

@@ -7,9 +7,10 @@ from barwarden.operators import quality, quality_views
 from barwarden.operators.browsing import requested_tickers
 from barwarden.operators.cleaning import clean_bars
 from barwarden.operators.quality_history import run_dates, verdict_changes, verdicts_as_of
+from barwarden.plans.daily import grade_table
 from barwarden.plans.publication import publish_trusted, record_verdicts
 from barwarden.profiles import GUIDE, NOTEBOOK, PROFILES, SHIPPED, Completeness, Profile
-from barwarden.queries.common import SNAPSHOT_CLOCK, empty_warehouse
+from barwarden.queries.common import SNAPSHOT_CLOCK, empty_warehouse, stocked_warehouse
 from barwarden.sources.dataset import Dataset
 
 
@@ -40,6 +41,12 @@ def quality_report_guide(spark: SparkSession, data_dir: str, clock: Clock = SNAP
     return _report(Dataset(spark, data_dir), clock, GUIDE)
 
 
+def grade_warehouse(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """``quality_report`` from a partitioned table, whose old periods are opened only for tickers short of bars."""
+    data = Dataset(spark, data_dir)
+    return grade_table(stocked_warehouse(data), data["universe"], clock)
+
+
 def trusted_tickers(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Grades straight from the raw bars, with the completeness rule that notices gaps. Nothing is written."""
     data = Dataset(spark, data_dir)

@@ -1,16 +1,16 @@
 """A landing folder of per-ticker CSV and JSON-lines files, each with headers of its own.
 
-Spark's CSV and JSON readers assume one schema for all files and know no line numbers. So a file is a row
-(``file_name``, ``landed_at``, ``body``) and is taken apart with built-in functions. Every line that is not empty ends
-up either as a bar or in the quarantine, with the first reason that applies.
+Spark's CSV and JSON readers assume one schema for all files and know no line numbers, so the files are taken apart
+with built-in functions. They come as the lines that ``sources.landing`` reads from a folder, or as a table with one
+row per file (``file_name``, ``landed_at``, ``body``). Every line that is not empty ends up either as a bar or in the
+quarantine, with the first reason that applies.
 """
 
-import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from barwarden.clock import DateRange
 from barwarden.functions.dates import leading_date
@@ -19,11 +19,10 @@ from barwarden.operators.deduplication import keep_last_packed
 from barwarden.operators.selection import in_range
 from barwarden.operators.updates import parse_numbers
 from barwarden.profiles import RetryPolicy
-from barwarden.schemas import DAILY, DROP_FILES, KEY, RAW_VALUES
-from barwarden.session import literal_frame
+from barwarden.schemas import DAILY, KEY, RAW_VALUES
 from barwarden.sources.base import Extract
-from barwarden.storage.folders import Folder
-from barwarden.storage.workspace import new_folder
+from barwarden.sources.landing import number_lines
+from barwarden.sources.lines import NAMES_COLLIDE, index_of, once, with_json_fields
 
 KNOWN_COLUMNS = ("date", *RAW_VALUES)
 
@@ -32,9 +31,7 @@ _IS_JSON = "endswith(file_name, '.jsonl')"
 _BYTE_ORDER_MARK = "\ufeff"
 _LINE_END = "\r?\n"
 _CHUNK_LINES = 2048
-_WRITER_MARKER = re.compile(r"_SUCCESS|_(started|committed)_\d+|\..*\.crc")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NAMES_COLLIDE = "array_size(array_distinct(names)) < array_size(names)"
 
 
 @dataclass(frozen=True)
@@ -51,39 +48,6 @@ class DropSource:
         return Extract(newest.selectExpr("line_no AS ingest_seq", *KEY, *RAW_VALUES))
 
 
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files in a folder, one row each. Only the markers and checksums that writers leave are not among them."""
-    overlooked = overlooked_files(spark, path)
-    return _file_rows(spark.read, path).unionByName(overlooked)
-
-
-def overlooked_files(spark: SparkSession, path: str, known: DataFrame | None = None) -> DataFrame:
-    """The files that Spark's readers pass over: those without bytes, and those whose names start with ``.`` or ``_``.
-
-    Each is read from a copy under a plain name in the shared folder, unless its ``file_name`` is in ``known``.
-    """
-    folder, copies = Folder(spark, path), new_folder(spark, "overlooked")
-    hidden = [{"file_name": name} for (name,) in folder.glob("[._]*") if not _WRITER_MARKER.fullmatch(name)]
-    # Listed first, so that a file which lands in between is not taken for one without bytes.
-    without_bytes = _listed_names(spark, path).join(_file_rows(spark.read, path), "file_name", "left_anti")
-    names = without_bytes.union(literal_frame(spark, hidden, without_bytes.schema))
-    copies.create()
-    files = []
-    for (name,) in (names if known is None else names.join(known, "file_name", "left_anti")).toLocalIterator():
-        if (file := folder / name).is_file():
-            file.copy_to(copies / f"copy{name}")
-            files.append({"file_name": name, "landed_at": file.modified_at()})
-    original_name = "regexp_replace(file_name, '^copy', '') AS file_name"
-    bodies = _file_rows(spark.read, copies.path).selectExpr(original_name, "body")
-    return literal_frame(spark, files, DROP_FILES).drop("body").join(bodies, "file_name", "left")
-
-
-def watch_folder(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_folder`` as a stream of the files that arrive, without the ``overlooked_files``."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _file_rows(spark.readStream.options(**limit), path)
-
-
 def csv_files(files: DataFrame) -> DataFrame:
     """The files named ``*.csv``."""
     return files.where(_IS_CSV)
@@ -107,36 +71,25 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
 def csv_lines(files: DataFrame) -> DataFrame:
     """``parse_lines`` for the CSV files: a header line, then cells split at every comma, with no quoting."""
-    headed = (
-        csv_files(files)
-        .withColumn("names", _once(F.transform(_header_cells(), normal_name)))
-        .selectExpr(
-            "*",
-            "array_size(names) AS n_cells",
-            *(f"CAST(array_position(names, '{name}') AS INT) - 1 AS {name}_index" for name in KNOWN_COLUMNS),
-            f"""CASE WHEN coalesce(body, '') = '' THEN 'empty_file'
-                     WHEN {_NAMES_COLLIDE} THEN 'name_collision'
-                     WHEN NOT array_contains(names, 'date') THEN 'no_date_column' END AS file_reason""",
-        )
-    )
-    lines = _numbered_lines(headed).where("line_no != 1").withColumn("cells", _once(F.split("line_text", ",")))
+    lines = _numbered_lines(csv_files(files), _describe_csv).where("line_no != 1")
     return _judged(
-        lines, "IF(array_size(cells) != n_cells, 'cell_count', NULL)", {name: f"{name}_index" for name in KNOWN_COLUMNS}
+        lines.withColumn("cells", once(F.split("line_text", ","))),
+        "IF(array_size(cells) != n_cells, 'cell_count', NULL)",
+        {name: f"{name}_index" for name in KNOWN_COLUMNS},
     )
 
 
 def json_lines(files: DataFrame) -> DataFrame:
     """``parse_lines`` for the JSON-lines files: one object per line, whose values are numbers or text."""
-    judged_files = json_files(files).selectExpr("*", "IF(coalesce(body, '') = '', 'empty_file', NULL) AS file_reason")
     lines = (
-        _with_json_fields(_numbered_lines(judged_files))
-        .withColumn("names", _once(F.transform(F.map_keys("fields"), normal_name)))
+        with_json_fields(_numbered_lines(json_files(files), _describe_any), _STRICT_JSON)
+        .withColumn("names", once(F.transform(F.map_keys("fields"), normal_name)))
         .withColumn("cells", F.map_values("fields"))
     )
     return _judged(
         lines,
-        f"CASE WHEN fields IS NULL THEN 'bad_json' WHEN {_NAMES_COLLIDE} THEN 'name_collision' END",
-        {name: f"CAST(array_position(names, '{name}') AS INT) - 1" for name in KNOWN_COLUMNS},
+        f"CASE WHEN fields IS NULL THEN 'bad_json' WHEN {NAMES_COLLIDE} THEN 'name_collision' END",
+        {name: index_of(name) for name in KNOWN_COLUMNS},
     )
 
 
@@ -154,9 +107,12 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def header_inventory(files: DataFrame) -> DataFrame:
     """Each distinct CSV header: the column name it becomes, and in how many files it occurs and collides."""
+    if "body" in files.columns:
+        headed = _with_first_line(csv_files(files))
+    else:
+        headed = number_lines(csv_files(files), _describe_any).where("line_no = 1")
     per_file = (
-        csv_files(files)
-        .select("file_name", _once(_header_cells()).alias("headers"))
+        headed.select("file_name", once(F.split("first_line", ",")).alias("headers"))
         .where("headers != array('')")
         .selectExpr("file_name", "explode(headers) AS raw_name")
         .groupBy("file_name", "raw_name", normal_name("raw_name").alias("column_name"))
@@ -170,65 +126,56 @@ def header_inventory(files: DataFrame) -> DataFrame:
     )
 
 
-def _file_rows(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    layout = "path string, modificationTime timestamp, length bigint, content binary"
-    return reader.load(path, "binaryFile", layout).selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        "TIMESTAMP_NTZ '1970-01-01' + unix_millis(modificationTime) * INTERVAL '0.001' SECOND AS landed_at",
-        "make_valid_utf8(CAST(content AS STRING)) AS body",
-    )
-
+def _describe_any(files: DataFrame) -> DataFrame:
+    return files.selectExpr("*", "IF(first_line IS NULL, 'empty_file', NULL) AS file_reason")
 
-def _listed_names(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of every file there now. Unlike the DataFrame readers, this sees files without any bytes."""
-    paths = spark._jsc.binaryFiles(path).keys().rdd()
-    paths.partitions()
-    listed = spark._jsparkSession.createDataset(paths, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
-    return DataFrame(listed.toDF(), spark).selectExpr("substring_index(value, '/', -1) AS file_name")
 
-
-def _once(value: Column) -> Column:
-    """``value`` through a generator. The optimizer would copy a plain expression into every filter that uses it."""
-    return F.explode_outer(F.array(value))
+def _describe_csv(files: DataFrame) -> DataFrame:
+    return files.withColumn("names", once(F.transform(F.split("first_line", ","), normal_name))).selectExpr(
+        "*",
+        "array_size(names) AS n_cells",
+        *(f"{index_of(name)} AS {name}_index" for name in KNOWN_COLUMNS),
+        f"""CASE WHEN first_line IS NULL THEN 'empty_file'
+                 WHEN {NAMES_COLLIDE} THEN 'name_collision'
+                 WHEN NOT array_contains(names, 'date') THEN 'no_date_column' END AS file_reason""",
+    )
 
 
 def _text() -> Column:
     return F.expr(f"IF(startswith(body, '{_BYTE_ORDER_MARK}'), substring(body, 2), body)")
 
 
-def _header_cells() -> Column:
-    first_lines = F.substring_index(_text(), "\n", 2)
-    return F.split(F.split(first_lines, _LINE_END)[0], ",")
+def _with_first_line(files: DataFrame) -> DataFrame:
+    first_line = F.split(F.substring_index(_text(), "\n", 2), _LINE_END)[0]
+    return files.withColumn("first_line", once(F.when(F.col("body") != "", first_line)))
 
 
-def _numbered_lines(files: DataFrame) -> DataFrame:
-    """The non-empty lines of each file, or one null line if it has a ``file_reason``.
+def _numbered_lines(files: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The non-empty lines of each file, or one null line if ``describe`` finds a ``file_reason`` in its first line.
 
-    Parsing a line costs far more than moving it, so the lines are dealt out in chunks and no large file stays in
-    one task.
+    Parsing a line costs far more than moving it, so the lines of a body are dealt out in chunks and no large file
+    stays in one task.
     """
+    if "body" not in files.columns:
+        return (
+            number_lines(files, describe)
+            .where("IF(file_reason IS NULL, line_text != '', line_no = 1)")
+            .withColumn("line_no", F.expr("IF(file_reason IS NULL, line_no, 0)"))
+            .withColumn("line_text", F.expr("IF(file_reason IS NULL, line_text, NULL)"))
+        )
     lines = F.when(F.isnull("file_reason"), F.split(_text(), _LINE_END))
     return (
-        files.select("*", F.posexplode_outer(lines).alias("position", "line_text"))
+        describe(_with_first_line(files))
+        .select("*", F.posexplode_outer(lines).alias("position", "line_text"))
         .where("NOT line_text <=> ''")
         .selectExpr("*", "coalesce(position + 1L, 0) AS line_no")
         .repartition("file_name", F.expr(f"line_no DIV {_CHUNK_LINES}"))
     )
 
 
-def _with_json_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``: the line's keys and values as text, repeated keys included; null unless it is one object."""
-    # The parser stops after the first value. Parsing the line as the head of an array, before an end marker that the
-    # line cannot contain because it is the line's own hash, proves that nothing else was on it.
-    end_marker = "CAST(xxhash64(line_text) AS STRING)"
-    enclosed = F.expr(f"""concat('[', line_text, ',{{"end":"', {end_marker}, '"}}]')""")
-    parsed = lines.withColumn("parsed", _once(F.from_json(enclosed, "array<map<string,string>>", _STRICT_JSON)))
-    return parsed.selectExpr("*", f"IF(get(parsed, 1)['end'] = {end_marker}, parsed[0], NULL) AS fields")
-
-
 def _judged(lines: DataFrame, line_reason: str, indexes: dict[str, str]) -> DataFrame:
     """Pick the known columns out of ``cells`` by their indexes and settle each line's reason."""
-    return lines.withColumn("date", _once(leading_date(F.expr(f"get(cells, {indexes['date']})")))).selectExpr(
+    return lines.withColumn("date", once(leading_date(F.expr(f"get(cells, {indexes['date']})")))).selectExpr(
         "file_name",
         "landed_at",
         "line_no",

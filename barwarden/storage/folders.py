@@ -42,8 +42,13 @@ class Folder:
     def glob(self, pattern: str) -> list[tuple[str, ...]]:
         """The matches of ``pattern`` in order, each as the names that lead from this folder to it."""
         depth = pattern.count("/") + 1
-        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or ()
-        return sorted(tuple(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
+        if not matches:
+            return []
+        # All paths cross over from the JVM as one text, where asking for each would take three calls a partition.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self.spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted(tuple(path.split("/")[-depth:]) for path in joined.split("\0"))
 
     def names_from_last(self, pattern: str) -> Iterator[str]:
         """The matching names in descending order. Only those that the caller gets to are fetched from the JVM."""

@@ -1,88 +1,95 @@
 """Keyed tables as plain Parquet folders, with an upsert that survives being stopped at any point.
 
 Parquet has no MERGE, and overwriting partitions in place loses rows if the job dies between the delete and the
-rename. So a write puts the periods that it touches into a new version folder, and notes beside its schema where the
-other periods lie. An operation looks at the newest published version alone, however many there are::
+rename. So a write puts the partitions that it touches into a new version folder, and notes beside its schema where
+the others lie. An operation looks at the newest published version alone, however many there are::
 
-    bars/v000000001-5e0c11aa/period=2023-01-01/    current
-    bars/v000000001-5e0c11aa/period=2024-01-01/    superseded
-    bars/v000000002-9b27d4f0/period=2024-01-01/    current
+    bars/v000000001-5e0c11aa/period=2024-01-01/bucket=0/    current
+    bars/v000000001-5e0c11aa/period=2024-01-01/bucket=1/    superseded
+    bars/v000000002-9b27d4f0/period=2024-01-01/bucket=1/    current
 
 Nothing is changed in place or deleted. ``obsolete_folders`` tells a retention job what can go. A table has one writer
 at a time.
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
-from enum import StrEnum, auto
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwarden.schemas import BARS, KEY, STRING, schema_of, widened
+from barwarden.schemas import BARS, STRING, UNIVERSE, schema_of, widened
 from barwarden.session import literal_frame
 from barwarden.storage.folders import Draft, Folder, is_published, newest_version
+from barwarden.storage.layout import TICKER_BUCKETS, Grain, Layout, Partition
+from barwarden.storage.tallies import Tally
 
-_PERIOD = "period"
 _LAYOUT_FILE = "_layout.json"
-
-
-class Grain(StrEnum):
-    """The span of one partition. An upsert rewrites the periods it touches, so larger tables want finer grains."""
-
-    YEAR = auto()
-    MONTH = auto()
-    DAY = auto()
+_MAX_BROADCAST_KEYS = 500_000
 
 
 @dataclass(frozen=True)
-class Layout:
-    """A table's columns, its key, and the key column by whose date it is partitioned."""
+class Contents:
+    """A table as one write left it, with the version folder that is the home of each partition.
 
-    schema: StructType
-    key: tuple[str, ...] = KEY
-    time_column: str = "date"
-    grain: Grain = Grain.MONTH
+    Reads give the ``columns`` with which the table was opened. ``derived_from`` is for ``storage.derived``.
+    """
 
-    def __post_init__(self) -> None:
-        if self.time_column not in self.key:
-            raise ValueError("the time column must be part of the key, or a key could lie in two partitions")
+    root: Folder
+    version: str | None
+    layout: Layout
+    columns: StructType
+    homes: Mapping[Partition, str] = field(default_factory=dict)
+    derived_from: Mapping[Partition, str] = field(default_factory=dict)
+
+    def partitions(
+        self, since: date | None = None, before: date | None = None, buckets: Collection[int] | None = None
+    ) -> list[Partition]:
+        """The partitions that can hold the dates from ``since`` up to but excluding ``before``, in these buckets."""
+        return sorted(
+            partition
+            for partition in self.homes
+            if (since is None or partition.period >= self.layout.grain.start_of(since).isoformat())
+            and (before is None or partition.period < before.isoformat())
+            and (buckets is None or partition.bucket in buckets)
+        )
 
-    def period(self) -> Column:
-        """The name of each row's period."""
-        day = F.col(self.time_column).cast("date")
-        return (day if self.grain == Grain.DAY else F.trunc(day, self.grain.value)).cast("string")
+    def folder(self, partition: Partition) -> Folder:
+        """Where the partition's files lie."""
+        return self.root / self.homes[partition] / self.layout.folder_of(partition)
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` shuffled by period where periods are so many that each task would write small files into all."""
-        return rows if self.grain == Grain.YEAR else rows.withColumn(_PERIOD, self.period()).hint("rebalance", _PERIOD)
+    def scan(self, partitions: Iterable[Partition], columns: StructType | None = None) -> DataFrame:
+        """The rows of the partitions, as far as they exist. No other partition is listed or opened."""
+        spark, schema = self.root.spark, columns or self.columns
+        paths = [self.folder(partition).path for partition in partitions if partition in self.homes]
+        return spark.read.schema(schema).parquet(*paths) if paths else literal_frame(spark, [], schema)
 
 
 @dataclass(frozen=True)
-class _State:
-    """A table at one version, with the version folder in which each of its periods lies."""
+class Upserted:
+    """A batch as it was written, so that reporting on it need not compute it again."""
 
-    version: str | None
-    layout: Layout
-    homes: Mapping[str, str]
+    rows: DataFrame
+    n_rows: int
+    partitions: Sequence[Partition]
 
 
 class KeyedTable:
     """A table with at most one row per key.
 
-    An existing table keeps its grain and all its columns, whichever layout it is opened with. Columns that only
-    the given layout has are added by the next write and are null in older rows.
+    An existing table keeps its grain, its buckets and all its columns, whichever layout it is opened with. Columns
+    that only the given layout has are added by the next write and are null in older rows.
     """
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None) -> None:
         self.spark = spark
         self.location = location
-        self.layout = layout or Layout(BARS)
-        self._root = Folder(spark, location)
+        self.layout = layout or Layout(BARS, buckets=TICKER_BUCKETS)
 
     def version(self) -> str | None:
         """A name that changes with every write; None if the table has not been created."""
@@ -96,193 +103,216 @@ class KeyedTable:
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._publish(Draft(self._root, None), _State(None, self.layout, {}), [])
+            self._publish(Draft(self._root, None), self._nothing(), [])
+
+    def contents(self) -> Contents:
+        """The table as it is now. Reads through the result agree with each other, whatever is written meanwhile."""
+        version = newest_version(self._root)
+        if version is None:
+            return self._nothing()
+        stored = json.loads((self._root / version).read_text(_LAYOUT_FILE))
+        schema = widened(StructType.fromJson(stored["schema"]), self.layout.schema)
+        layout = replace(self.layout, schema=schema, grain=Grain(stored["grain"]), buckets=stored.get("buckets", 1))
+        homes = _by_partition(stored["homes"]) if "homes" in stored else self._search_homes()
+        derived_from = _by_partition(stored.get("derived_from", {}))
+        return Contents(self._root, version, layout, self.layout.schema, homes, derived_from)
 
     def periods(self) -> list[str]:
-        """The names of the table's partitions, in order."""
-        return sorted(self._state().homes)
+        """The names of the table's periods, in order."""
+        return sorted({partition.period for partition in self.contents().homes})
+
+    def read(
+        self, since: date | None = None, before: date | None = None, tickers: Sequence[str] | DataFrame | None = None
+    ) -> DataFrame:
+        """The table as it is now; later writes do not show in the result.
 
-    def read(self, since: date | None = None, before: date | None = None) -> DataFrame:
-        """The table as it is now; later writes do not show in the result. Date bounds skip whole partitions."""
-        homes = self._state().homes
-        periods, bounds = list(homes), []
+        Date bounds skip whole periods, and ``tickers``, a short list or a frame with that column, whole buckets.
+        """
+        contents = self.contents()
+        if isinstance(tickers, DataFrame):
+            rows = contents.scan(contents.partitions(since, before, contents.layout.buckets_of(tickers)))
+            rows = rows.join(tickers, "ticker", "left_semi")
+        elif tickers is not None:
+            listed = literal_frame(self.spark, [{"ticker": ticker} for ticker in tickers], UNIVERSE)
+            rows = contents.scan(contents.partitions(since, before, contents.layout.buckets_of(listed)))
+            rows = rows.where(F.col("ticker").isin(list(tickers)))
+        else:
+            rows = contents.scan(contents.partitions(since, before))
         day = f"CAST({self.layout.time_column} AS DATE)"
-        if since is not None:
-            periods = periods_from(periods, since)
-            bounds.append(f"{day} >= DATE '{since}'")
-        if before is not None:
-            periods = [period for period in periods if period < before.isoformat()]
-            bounds.append(f"{day} < DATE '{before}'")
-        rows = self._scan(homes, periods, self.layout.schema)
+        bounds = [f"{day} {comparison} DATE '{bound}'" for comparison, bound in ((">=", since), ("<", before)) if bound]
         return rows.where(" AND ".join(bounds)) if bounds else rows
 
-    def read_periods(self, periods: Iterable[str]) -> DataFrame:
-        """The named partitions, as far as they exist."""
-        return self._scan(self._state().homes, periods, self.layout.schema)
+    def read_periods(self, periods: Collection[str]) -> DataFrame:
+        """The named periods, as far as they exist."""
+        contents = self.contents()
+        return contents.scan(partition for partition in contents.homes if partition.period in periods)
 
-    def read_periods_of(self, rows: DataFrame) -> DataFrame:
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The partitions in which the keys of ``rows`` can be stored."""
-        state = self._state()
-        return self._scan(state.homes, _periods_of(rows, state.layout) if state.homes else [], self.layout.schema)
+        contents = self.contents()
+        return contents.scan(contents.layout.partitions_of(rows) if contents.homes else [])
 
-    def upsert(self, rows: DataFrame, notes: Sequence[str] = (), order: str | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, notes: Sequence[str] = (), order: str | None = None) -> Upserted:
         """Add new keys and replace the whole row of stored ones. Rows with a null in the key are rejected.
 
-        Of rows that repeat a key, the one with the highest ``order`` wins. Without an order, a repeated key fails the
-        upsert and nothing is published.
+        Of rows that repeat a key the last wins: the one with the highest ``order``, or without an order the one that
+        ``rows.collect()`` would list last. Give an order for rows that have been shuffled or come from several files.
 
-        Returns the batch as written, so that reporting on it need not compute it again. ``notes`` names further
-        columns of ``rows`` to carry along for that purpose; they do not become part of the table.
+        ``notes`` names further columns of ``rows`` to carry into the result; they do not become part of the table.
         """
         with self.upserting(rows, notes, order) as batch:
             return batch
 
     @contextmanager
-    def upserting(self, rows: DataFrame, notes: Sequence[str] = (), order: str | None = None) -> Iterator[DataFrame]:
+    def upserting(self, rows: DataFrame, notes: Sequence[str] = (), order: str | None = None) -> Iterator[Upserted]:
         """An ``upsert`` that is published only if the enclosed block, which gets the written batch, succeeds.
 
-        The batch is computed once, straight into the new version. The stored rows of the periods it touched then
-        follow, less the keys that are already there. They come in files of one period, so they need no gathering.
+        The batch is computed once, straight into the new version. The stored rows of the partitions it touched then
+        follow, less the keys that are already there.
         """
-        state = self._state()
-        layout, draft = state.layout, Draft(self._root, state.version)
-        noted = widened(layout.schema, StructType([rows.schema[name] for name in notes]))
-        unique = _one_per_key(rows.dropna(subset=layout.key), layout.key, order)
-        self.write_files(layout.gathered(unique), draft.folder, replace(layout, schema=noted))
-        written = _written_periods(draft.folder)
-        batch = self._scan(dict.fromkeys(written, draft.name), written, noted)
-        if state.homes.keys() & written:
-            remaining = self._scan(state.homes, written, layout.schema).join(batch, list(layout.key), "left_anti")
-            self.write_files(remaining, draft.folder, layout)
+        stored, tally = self.contents(), Tally(n_rows="count(*)")
+        draft = Draft(self._root, stored.version)
+        columns = widened(stored.layout.schema, StructType([rows.schema[name] for name in notes]))
+        noted = replace(stored.layout, schema=columns)
+        self.write_files(tally.watching(noted.gathered(_one_per_key(rows, noted, order))), draft.folder, noted)
+        written = _written_partitions(draft.folder, noted)
+        new_rows = replace(stored, homes=dict.fromkeys(written, draft.name)).scan(written, columns)
+        batch = Upserted(new_rows, tally.figures()["n_rows"], written)
+        if stored.homes.keys() & written:
+            self.write_files(_carried_over(stored, batch), draft.folder, stored.layout)
         yield batch
-        if written or state.version is None:
-            self._publish(draft, state, written)
+        if written or stored.version is None:
+            self._publish(draft, stored, written)
 
     def remove(self, keys: DataFrame, substitutes: DataFrame) -> None:
         """Take out the rows with these keys and, in the same write, put in any ``substitutes`` for them."""
-        state = self._state()
-        layout, key = state.layout, list(state.layout.key)
-        if periods := _periods_of(keys, layout):
-            remaining = self._scan(state.homes, periods, layout.schema).join(keys, key, "left_anti")
-            added = _one_per_key(substitutes.join(keys, key, "left_semi"), key, None)
-            self._replace(state, layout.gathered(remaining.unionByName(added, allowMissingColumns=True)), periods)
+        stored = self.contents()
+        layout, key = stored.layout, list(stored.layout.key)
+        if partitions := layout.partitions_of(keys):
+            remaining = stored.scan(partitions, layout.schema).join(keys, key, "left_anti")
+            added = _one_per_key(substitutes.join(keys, key, "left_semi"), layout, None)
+            self.rewrite(stored, remaining.unionByName(added), partitions)
 
     def replace_periods(self, rows: DataFrame, periods: Iterable[str] = ()) -> None:
-        """Make ``rows`` the whole content of their periods and of ``periods``, which may so become empty."""
-        self._replace(self._state(), rows, periods)
+        """Make ``rows`` the whole content of their partitions and of ``periods``, which may so become empty."""
+        stored, named = self.contents(), set(periods)
+        self.rewrite(stored, rows, [partition for partition in stored.homes if partition.period in named])
+
+    def rewrite(self, base: Contents, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+        """Publish ``base`` with ``rows`` as the whole content of their own partitions and of the given ones.
+
+        The rows must not repeat a key. If the table has been written since ``base``, nothing is changed.
+        """
+        layout, draft = base.layout, Draft(self._root, base.version)
+        typed = layout.typed(rows)
+        self.write_files(layout.gathered(typed) if layout.buckets > 1 else layout.placed(typed), draft.folder, layout)
+        written = _written_partitions(draft.folder, layout)
+        emptied = sorted((base.homes.keys() & set(partitions)).difference(written))
+        for partition in emptied:
+            (draft.folder / layout.folder_of(partition)).write_text("_EMPTY", "")
+        self._publish(draft, base, written + emptied)
 
     def write_files(self, rows: DataFrame, folder: Folder, layout: Layout) -> None:
-        """Add ``rows`` to an unpublished version, sorted by key so that Parquet statistics can skip row groups."""
-        present = set(rows.columns)
-        typed = rows.selectExpr(
-            *(
-                f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
-                f" AS {field.name}"
-                for field in layout.schema
-            )
-        ).withColumn(_PERIOD, layout.period())
-        typed.sortWithinPartitions(_PERIOD, *layout.key).write.parquet(folder.path, "append", partitionBy=_PERIOD)
+        """Add placed rows to an unpublished version, sorted by key so that Parquet statistics can skip row groups."""
+        in_order = rows.sortWithinPartitions(*layout.levels, *layout.key)
+        in_order.write.parquet(folder.path, "append", partitionBy=list(layout.levels))
 
     def register(self, name: str) -> None:
         """Point the external catalog table ``name`` at the current partitions, for readers that only speak SQL.
 
         Call it after each write that they should see. The catalog follows one partition at a time.
         """
-        state = self._state()
-        columns = widened(state.layout.schema, schema_of(**{_PERIOD: STRING})).toDDL()
-        location = _quoted((self._root / "catalog").uri())
+        contents = self.contents()
+        levels = contents.layout.levels
+        columns = widened(contents.layout.schema, schema_of(**dict.fromkeys(levels, STRING))).toDDL()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
-            f" PARTITIONED BY ({_PERIOD}) LOCATION {location}"
+            f" PARTITIONED BY ({', '.join(levels)}) LOCATION {_quoted((self._root / 'catalog').uri())}"
         )
-        for period, home in state.homes.items():
-            partition, location = f"PARTITION ({_PERIOD} = '{period}')", _quoted(self._folder(home, period).uri())
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {location}")
-            self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {location}")
+        for partition in contents.homes:
+            values = ", ".join(f"{level} = '{value}'" for level, value in zip(levels, partition, strict=False))
+            location = _quoted(contents.folder(partition).uri())
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({values}) LOCATION {location}")
+            self.spark.sql(f"ALTER TABLE {name} PARTITION ({values}) SET LOCATION {location}")
         self.spark.catalog.refreshTable(name)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded partitions and abandoned versions. Only reads that began before the last write still use them."""
-        state = self._state()
-        obsolete = []
+        contents, obsolete = self.contents(), []
+        layout, in_use = contents.layout, set(contents.homes.values())
         for (version,) in self._root.glob("v*"):
-            if version in state.homes.values():
-                moved = (period for period in _written_periods(self._root / version) if state.homes[period] != version)
-                obsolete += [self._folder(version, period).path for period in moved]
-            elif state.version and version < state.version:
-                obsolete.append((self._root / version).path)
+            folder = self._root / version
+            if version in in_use:
+                moved = (found for found in _written_partitions(folder, layout) if contents.homes[found] != version)
+                obsolete += [(folder / layout.folder_of(partition)).path for partition in moved]
+            elif contents.version and version < contents.version:
+                obsolete.append(folder.path)
         return obsolete
 
-    def _state(self) -> _State:
-        version = newest_version(self._root)
-        if version is None:
-            return _State(None, self.layout, {})
-        stored = json.loads((self._root / version).read_text(_LAYOUT_FILE))
-        schema = widened(StructType.fromJson(stored["schema"]), self.layout.schema)
-        homes = stored["homes"] if "homes" in stored else self._search_homes()
-        return _State(version, replace(self.layout, schema=schema, grain=Grain(stored["grain"])), homes)
-
-    def _search_homes(self) -> dict[str, str]:
-        """For a table that release 0.1 wrote last, which did not note them."""
-        found = self._root.glob(f"v*/{_PERIOD}=*")
-        return {name.partition("=")[2]: version for version, name in found if is_published(self._root / version)}
+    @cached_property
+    def _root(self) -> Folder:
+        return Folder(self.spark, self.location)
 
-    def _folder(self, version: str, period: str) -> Folder:
-        return self._root / version / f"{_PERIOD}={period}"
+    def _nothing(self) -> Contents:
+        return Contents(self._root, None, self.layout, self.layout.schema)
 
-    def _scan(self, homes: Mapping[str, str], periods: Iterable[str], schema: StructType) -> DataFrame:
-        paths = [self._folder(homes[period], period).path for period in periods if period in homes]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_frame(self.spark, [], schema)
-
-    def _replace(self, state: _State, rows: DataFrame, periods: Iterable[str]) -> None:
-        draft = Draft(self._root, state.version)
-        self.write_files(rows, draft.folder, state.layout)
-        written = _written_periods(draft.folder)
-        emptied = sorted(set(periods).difference(written))
-        for period in emptied:
-            self._folder(draft.name, period).write_text("_EMPTY", "")
-        self._publish(draft, state, written + emptied)
+    def _search_homes(self) -> dict[Partition, str]:
+        """For a table that release 0.1 wrote last, which did not note them."""
+        found = self._root.glob("v*/period=*")
+        return {Partition.parse(name): version for version, name in found if is_published(self._root / version)}
 
     @staticmethod
-    def _publish(draft: Draft, base: _State, periods: Sequence[str]) -> None:
-        homes = {**base.homes, **dict.fromkeys(periods, draft.name)}
-        content = {"grain": base.layout.grain, "schema": base.layout.schema.jsonValue(), "homes": homes}
+    def _publish(draft: Draft, base: Contents, partitions: Sequence[Partition]) -> None:
+        content = {
+            "grain": base.layout.grain,
+            "buckets": base.layout.buckets,
+            "schema": base.layout.schema.jsonValue(),
+            "homes": _by_name({**base.homes, **dict.fromkeys(partitions, draft.name)}),
+            "derived_from": _by_name(base.derived_from),
+        }
         draft.folder.write_text(_LAYOUT_FILE, json.dumps(content))
         draft.publish()
 
 
-def periods_from(periods: Sequence[str], day: date) -> list[str]:
-    """Those of a table's periods that can hold ``day`` or a later one."""
-    first = max((period for period in periods if period <= day.isoformat()), default="")
-    return [period for period in periods if period >= first]
+def find_bars(spark: SparkSession, table: str) -> DataFrame | None:
+    """The bars under a catalog name, in a keyed table or in plain Parquet files; None if there is no such thing."""
+    if all(part.isidentifier() for part in table.split(".", 2)) and spark.catalog.tableExists(table):
+        return spark.table(table)
+    keyed = KeyedTable(spark, table)
+    if keyed.exists():
+        return keyed.read()
+    return spark.read.parquet(table) if Folder(spark, table).exists() else None
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: str | None) -> DataFrame:
-    """This costs no shuffle where ``rows`` come partitioned by part of the key, as they do from cleaning."""
-    columns = ", ".join(key)
-    copy_no = F.expr(f"row_number() OVER (PARTITION BY {columns} ORDER BY {f'{order} DESC' if order else 'true'})")
-    refusal = f"raise_error(concat_ws(' ', 'the batch repeats the key', {columns}))"
-    is_wanted = "_copy_no = 1" if order else f"IF(_copy_no = 1, true, {refusal})"
-    return rows.withColumn("_copy_no", copy_no).where(is_wanted).drop("_copy_no")
+def _one_per_key(rows: DataFrame, layout: Layout, order: str | None) -> DataFrame:
+    """Repeats are cut before the shuffle, and there is none where ``rows`` come partitioned by part of the key."""
+    arrival = F.expr(order) if order else F.monotonically_increasing_id()
+    copy_no = f"row_number() OVER (PARTITION BY {', '.join(layout.key)} ORDER BY _arrival DESC) AS _copy_no"
+    keyed = layout.typed(rows, arrival.alias("_arrival")).dropna(subset=layout.key)
+    return keyed.selectExpr("*", copy_no).where("_copy_no = 1").drop("_arrival", "_copy_no")
 
 
-def _periods_of(rows: DataFrame, layout: Layout) -> list[str]:
-    return [period for (period,) in rows.select(layout.period().alias(_PERIOD)).dropna().distinct().collect()]
+def _carried_over(stored: Contents, batch: Upserted) -> DataFrame:
+    """The other stored rows of the batch's partitions. Past a small batch they go from file to file unshuffled."""
+    layout, key = stored.layout, list(stored.layout.key)
+    rows, keys = stored.scan(batch.partitions, layout.schema), batch.rows.select(*key)
+    if batch.n_rows <= _MAX_BROADCAST_KEYS:
+        return layout.placed(rows.join(F.broadcast(keys), key, "left_anti"))
+    return layout.gathered(rows.join(keys, key, "left_anti"))
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _written_partitions(version: Folder, layout: Layout) -> list[Partition]:
+    found = version.glob("/".join(f"{level}=*" for level in layout.levels))
+    return [Partition.parse("/".join(names)) for names in found]
 
 
-def _written_periods(version: Folder) -> list[str]:
-    return [name.partition("=")[2] for (name,) in version.glob(f"{_PERIOD}=*")]
+def _by_name(versions: Mapping[Partition, str]) -> dict[str, str]:
+    return {partition.name: version for partition, version in versions.items()}
 
 
-def find_bars(spark: SparkSession, table: str) -> DataFrame | None:
-    """The bars under a catalog name, in a keyed table or in plain Parquet files; None if there is no such thing."""
-    if all(part.isidentifier() for part in table.split(".", 2)) and spark.catalog.tableExists(table):
-        return spark.table(table)
-    keyed = KeyedTable(spark, table)
-    if keyed.exists():
-        return keyed.read()
-    return spark.read.parquet(table) if Folder(spark, table).exists() else None
+def _by_partition(versions: Mapping[str, str]) -> dict[Partition, str]:
+    return {Partition.parse(name): version for name, version in versions.items()}
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

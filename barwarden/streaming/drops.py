@@ -13,8 +13,10 @@ from barwarden.plans.drop_load import LANDING_ORDER, landed_bars, parse_once
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import SHIPPED, Profile
 from barwarden.schemas import KEY, LONG, STRING, TIMESTAMP, schema_of, widened
-from barwarden.sources.drops import overlooked_files, rejected_lines, watch_folder
-from barwarden.storage.tables import Grain, KeyedTable, Layout
+from barwarden.sources.drops import accepted_bars, rejected_lines
+from barwarden.sources.landing import overlooked_files, watch_folder
+from barwarden.storage.layout import Grain, Layout
+from barwarden.storage.tables import KeyedTable
 from barwarden.streaming.feeds import drain
 
 _FILE = schema_of(file_name=STRING, landed_at=TIMESTAMP)
@@ -43,7 +45,7 @@ class DropWatcher:
     def run(self, files: DataFrame) -> None:
         """Load the files that have landed since the last run."""
         self._table.create()
-        drain(files, self.warehouse.folder("checkpoints") / "drops", self.apply)
+        drain(files, self.warehouse.folder("checkpoints") / "landing", self.apply)
 
     def watch(self, path: str, files_per_batch: int | None = None) -> None:
         """``run`` on a folder, and then on those of its files that no stream sees and the ledger does not know."""
@@ -58,7 +60,8 @@ class DropWatcher:
         lines = parse_once(files)
         self._rejects.upsert(lines.where("reason IS NOT NULL"))
         bars = landed_bars(lines, self.universe, self.clock, self.profile)
-        self._table.upsert(superseding(bars, self._table.read_periods_of(lines), KEY, LANDING_ORDER))
+        stored = self._table.read_partitions_of(accepted_bars(lines))
+        self._table.upsert(superseding(bars, stored, KEY, LANDING_ORDER))
         self._ledger.upsert(self._contributions(files, lines))
 
     def ledger(self) -> DataFrame:

@@ -4,8 +4,8 @@ A key takes its row from the latest delivery that holds it. A late or corrected
 filled from it, so the table keeps, beside each bar, where it came from and which of its prices are filled. Readers
 of the usual nine columns see none of that.
 
-A batch costs what it holds. New days are filled from a summary of each ticker's last prices. Only a bar that is late or
-sent again makes the job read stored ones, from its ticker's previous month on.
+A batch opens only the buckets of its own tickers. New days are filled from a summary of each ticker's last prices. A
+bar that is late or sent again makes the job read the partitions in which its ticker has bars, from the one before on.
 """
 
 from dataclasses import dataclass
@@ -22,7 +22,9 @@ from barwarden.plans.daily import grade_table
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import SHIPPED, CleaningRules, Profile
 from barwarden.schemas import BARS, BOOLEAN, DATE, DOUBLE, KEY, LONG, PRICES, STORED_VALUES, STRING, schema_of, widened
-from barwarden.storage.tables import Grain, KeyedTable, Layout, periods_from
+from barwarden.storage.layout import Grain, Layout, Partition
+from barwarden.storage.tables import Contents, KeyedTable
+from barwarden.storage.tallies import Tally
 from barwarden.storage.workspace import materialise
 from barwarden.streaming.feeds import drain
 from barwarden.streaming.summaries import TickerSummaries
@@ -60,7 +62,7 @@ class BarIngest:
     @property
     def alerts(self) -> KeyedTable:
         """The standing alerts."""
-        layout = Layout(MOVE_ALERTS, grain=Grain.YEAR)
+        layout = Layout(MOVE_ALERTS, grain=Grain.YEAR, buckets=self.warehouse.buckets)
         return KeyedTable(self.warehouse.spark, self.warehouse.folder("move_alerts").path, layout)
 
     def run(self, feed: DataFrame) -> None:
@@ -75,17 +77,19 @@ class BarIngest:
 
     def apply(self, batch: DataFrame) -> None:
         """Merge one batch. Only its tickers can change, each from its earliest date in the batch on."""
-        arrived = materialise(_settle(_as_candidates(with_keys(batch))), "batch")
+        stored = self.table.contents()
+        tally = Tally(buckets=F.collect_set(stored.layout.bucket()))
+        arrived = materialise(tally.watching(_settle(_as_candidates(with_keys(batch)))), "batch")
+        if not (buckets := set(tally.figures()["buckets"])):
+            return
         touched = arrived.groupBy("ticker").agg(F.expr("min(date) AS since"))
-        summaries = TickerSummaries(self.table, self.warehouse.folder("ticker_summaries"))
-        known = summaries.read()
-        # Knowing how few these are, Spark picks their stored rows out before it shuffles any.
-        continued = materialise(touched.join(known, "ticker"), "continued-tickers")
-        refilled = _refill(_merge(_as_sent(self._affected(continued)), arrived))
+        summaries = TickerSummaries(self.table, self.warehouse.folder("ticker_state"))
+        refilled = _refill(_merge(_as_sent(_affected(stored, touched, summaries.read(buckets))), arrived))
         if self.alert_rules is not None:
             refilled = materialise(refilled, "refilled")
             self._refresh_alerts(refilled, touched)
-        summaries.update(known, self.table.upsert(stamp_load_time(refilled.where(_HAS_CHANGED), self.clock)))
+        self.table.upsert(stamp_load_time(refilled.where(_HAS_CHANGED), self.clock))
+        summaries.refresh(buckets)
 
     def corrected_closes(self) -> DataFrame:
         """The closes that differ from what the first deliveries alone would give: ``resent``, or else ``refilled``."""
@@ -97,23 +101,34 @@ class BarIngest:
         )
         return fill_forward(closes, ["original_close"]).where("NOT original_close <=> final_close")
 
-    def _affected(self, touched: DataFrame) -> DataFrame:
-        """Each summarised ticker's rows from its ``since`` on, led by at least its last bar before that."""
-        leading = touched.where("since > last.date").select("ticker", "last.*")
-        month_before = "array_max(filter(months, month -> month < trunc(since, 'month')))"
-        needed_from = f"coalesce({month_before}, array_min(months)) AS needed_from"
-        late = touched.where("since <= last.date").selectExpr("ticker", "since", needed_from)
-        (horizon,) = late.selectExpr("min(needed_from)").first()
-        recent = self.table.read(since=horizon) if horizon else self.table.read_periods([])
-        return stack([recent.join(late, "ticker").where("date >= needed_from"), leading])
-
     def _refresh_alerts(self, refilled: DataFrame, touched: DataFrame) -> None:
         """Replace each touched ticker's alerts from its ``since`` on, which withdraws those that no longer hold."""
-        (earliest,) = touched.selectExpr("min(since)").first()
-        if earliest is not None:
-            years = periods_from(self.alerts.periods(), earliest)
-            older = self.alerts.read_periods(years).join(touched, "ticker", "left").where("(date >= since) IS NOT TRUE")
-            self.alerts.replace_periods(stack([older, price_outliers(refilled, self.alert_rules)]), years)
+        stored = self.alerts.contents()
+        earliest = touched.groupBy(stored.layout.bucket().alias("bucket")).agg(F.min("since")).collect()
+        reached = [found for bucket, since in earliest for found in stored.partitions(since, buckets=[bucket])]
+        older = stored.scan(reached).join(touched, "ticker", "left").where("(date >= since) IS NOT TRUE")
+        self.alerts.rewrite(stored, stack([older, price_outliers(refilled, self.alert_rules)]), reached)
+
+
+def _affected(stored: Contents, touched: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each touched ticker's stored rows from its ``since`` on, led by at least its last bar before that."""
+    if not stored.homes:
+        return stored.scan([]).selectExpr("*", "date AS since")
+    grain, bucket = stored.layout.grain, stored.layout.bucket()
+    first_needed = "coalesce(array_max(filter(periods, period -> period < own_period)), own_period) AS first_needed"
+    needed = "explode_outer(IF(since > last.date, NULL, filter(periods, period -> period >= first_needed))) AS period"
+    continued = (
+        touched.join(summaries, "ticker")
+        .withColumn("own_period", grain.starts(F.col("since")))
+        .selectExpr("*", first_needed)
+        .selectExpr("ticker", "since", "last", needed)
+    )
+    # Knowing how few these are, Spark picks their stored rows out before it shuffles any.
+    tally = Tally(partitions=F.collect_set(F.concat("period", F.lit("/"), bucket)))
+    continued = materialise(tally.watching(continued), "continued-tickers")
+    opened = stored.scan(sorted(map(Partition.parse, tally.figures()["partitions"])))
+    late = opened.withColumn("period", grain.starts(F.col("date"))).join(continued.drop("last"), ["ticker", "period"])
+    return stack([late, continued.where("period IS NULL").select("ticker", "last.*")])
 
 
 def _as_candidates(arrived: DataFrame) -> DataFrame:

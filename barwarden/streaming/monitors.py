@@ -10,7 +10,8 @@ from barwarden.functions.dates import hours_between, previous_business_day, utc_
 from barwarden.operators.selection import stack
 from barwarden.plans.warehouse import Warehouse
 from barwarden.schemas import LONG, STRING, TIMESTAMP, schema_of
-from barwarden.storage.tables import Grain, KeyedTable, Layout
+from barwarden.storage.layout import Grain, Layout
+from barwarden.storage.tables import KeyedTable
 from barwarden.streaming.feeds import drain
 
 _METRICS = Layout(
@@ -86,7 +87,7 @@ class SilenceMonitor:
             "received_at AS last_arrival",
         )
         slots = (
-            stack([self._table.read_periods_of(arrivals), arrivals])
+            stack([self._table.read_partitions_of(arrivals), arrivals])
             .groupBy("ticker", "slot")
             .agg(F.expr("min(first_arrival) AS first_arrival"), F.expr("max(last_arrival) AS last_arrival"))
         )

@@ -1,61 +1,65 @@
-"""One row per stored ticker, which lets an incremental load leave old partitions unopened."""
+"""The state of an incremental load: one row per stored ticker, which lets it leave old partitions unopened."""
 
+import json
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from barwarden.schemas import DATE, DOUBLE, PRICES, STRING, schema_of
-from barwarden.storage.folders import Folder, newest_version
-from barwarden.storage.snapshots import Snapshot
+from barwarden.storage.derived import Change, DerivedTable
+from barwarden.storage.folders import Folder
+from barwarden.storage.layout import Layout
 from barwarden.storage.tables import KeyedTable
 
 _LAST_BAR = schema_of(date=DATE, **dict.fromkeys(PRICES, DOUBLE))
-_SUMMARIES = schema_of(ticker=STRING, last=_LAST_BAR, months=ArrayType(DATE))
+_SUMMARIES = Layout(schema_of(ticker=STRING, last=_LAST_BAR, periods=ArrayType(DATE)), ("ticker",), None)
 
 
 @dataclass(frozen=True)
 class TickerSummaries:
-    """Each ticker's ``last`` date and prices, and the ``months`` in which it has bars.
+    """Each ticker's ``last`` date and prices, and the ``periods`` in which it has bars, in the table's own buckets.
 
-    They are marked with the version of the table that they describe. After a crash or another job's write the mark
-    does not match, and they are worked out from the table once more.
+    They follow the table and not the stream, as Spark's state store would, so they also know what other jobs wrote.
+    ``last`` is null if that bar's whole period was removed, until the ticker's newest period is next written.
     """
 
     table: KeyedTable
     folder: Folder
 
-    def read(self) -> DataFrame:
-        """The summaries of the table as it is now."""
-        if self._is_current():
-            return Snapshot(self.folder, _SUMMARIES).read()
-        return _summarise(_as_entries(self.table.read()))
+    def read(self, buckets: Collection[int]) -> DataFrame:
+        """The summaries of these buckets as the table is now."""
+        return self.refresh(buckets).read(buckets)
 
-    def update(self, before: DataFrame, written: DataFrame) -> None:
-        """Store the summaries that follow from those read ``before`` an upsert and the rows that it wrote."""
-        if self._is_current():
-            return
-        earlier = before.selectExpr("ticker", "last.*", "explode(months) AS month", "0 AS is_new")
-        Snapshot(self.folder, _SUMMARIES).write(_summarise(earlier.union(_as_entries(written))))
-        (self.folder / newest_version(self.folder)).write_text(self._mark(), "")
+    def refresh(self, buckets: Collection[int]) -> DerivedTable:
+        """Take in the partitions of these buckets that were rewritten since. No other bucket is read or written."""
+        summaries = DerivedTable(self.table.contents(), self.folder, _SUMMARIES)
+        summaries.refresh(lambda change: _revised(change, summaries.source.layout), buckets)
+        return summaries
 
-    def _is_current(self) -> bool:
-        version = newest_version(self.folder)
-        return version is not None and (self.folder / version / self._mark()).exists()
 
-    def _mark(self) -> str:
-        return f"_DESCRIBES_{self.table.version()}"
-
-
-def _as_entries(bars: DataFrame) -> DataFrame:
-    return bars.selectExpr("ticker", *_LAST_BAR.names, "trunc(date, 'month') AS month", "1 AS is_new")
+def _revised(change: Change, layout: Layout) -> DataFrame:
+    """What was known of the untouched periods, joined with what the rewritten ones now hold."""
+    last_prices = ", ".join(f"max_by({price}, date) AS {price}" for price in PRICES)
+    fresh = change.rows.groupBy("ticker").agg(
+        F.expr(f"struct(max(date) AS date, {last_prices}) AS fresh_last"),
+        F.collect_set(layout.grain.starts(F.col("date"))).alias("fresh"),
+    )
+    known = change.outdated.withColumn("kept", F.array_except("periods", _rewritten_periods(change, layout)))
+    last = """CASE WHEN array_max(fresh) = array_max(merged) THEN fresh_last
+                   WHEN array_max(periods) = array_max(merged) THEN last END"""
+    return (
+        known.join(fresh, "ticker", "full")
+        .selectExpr("*", "sort_array(concat(coalesce(kept, array()), coalesce(fresh, array()))) AS merged")
+        .where("size(merged) > 0")
+        .selectExpr("ticker", f"{last} AS last", "merged AS periods")
+    )
 
 
-def _summarise(entries: DataFrame) -> DataFrame:
-    """The latest date gives the prices, and of two entries for it the new one."""
-    last_prices = ", ".join(f"max_by({price}, 2L * unix_date(date) + is_new) AS {price}" for price in PRICES)
-    return entries.groupBy("ticker").agg(
-        F.expr(f"struct(max(date) AS date, {last_prices}) AS last"),
-        F.expr("collect_set(month) AS months"),
-    )
+def _rewritten_periods(change: Change, layout: Layout) -> Column:
+    by_bucket = [[] for _ in range(layout.buckets)]
+    for period, bucket in change.partitions:
+        by_bucket[bucket].append(period)
+    return F.get(F.from_json(F.lit(json.dumps(by_bucket)), "array<array<date>>"), layout.bucket())

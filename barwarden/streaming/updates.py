@@ -27,5 +27,5 @@ class UpdateFeed:
     def apply(self, batch: DataFrame) -> None:
         """Apply one batch. Any update beats a row that no update wrote."""
         table = self.warehouse.bars(UPDATED_BARS)
-        stored = table.read_periods_of(keyed_updates(batch))
+        stored = table.read_partitions_of(keyed_updates(batch))
         table.upsert(superseding(winning_updates(batch), stored, KEY, ["update_id"]))

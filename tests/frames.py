@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barwarden.clock import Clock
+from barwarden.operators.selection import universe_of
 from barwarden.schemas import BARS, RAW_BARS
+from barwarden.storage.layout import Partition
+from barwarden.storage.tables import KeyedTable
 
 CLOCK = Clock.at(datetime(2024, 3, 11, 20, 30))
 FRIDAY = date(2024, 3, 8)
@@ -49,3 +53,24 @@ def column(rows: DataFrame, name: str, order: Sequence[str] = ("ticker", "date")
 def by_ticker(rows: DataFrame) -> dict:
     """The rows of a per-ticker report under their tickers."""
     return {row.ticker: row for row in rows.collect()}
+
+
+def bucket_of(table: KeyedTable, ticker: str) -> int:
+    """The bucket in which the table keeps the ticker."""
+    (bucket,) = table.contents().layout.buckets_of(universe_of(table.spark, [ticker]))
+    return bucket
+
+
+def last_written(table: KeyedTable) -> list[Partition]:
+    """The partitions that the table's latest write made."""
+    contents = table.contents()
+    return sorted(partition for partition, home in contents.homes.items() if home == contents.version)
+
+
+def damage(table: KeyedTable, partitions: Iterable[Partition]) -> None:
+    """Make the partitions' files unreadable, so that whatever opens one fails. The damage is made up for the tests."""
+    contents = table.contents()
+    files = [path for partition in partitions for path in Path(contents.folder(partition).path).glob("*.parquet")]
+    assert files
+    for path in files:
+        path.write_text("not parquet")

@@ -135,6 +135,31 @@ def test_files_load_at_an_interval_into_a_table_of_its_own(warehouse, raw):
     assert call(warehouse, "run", "--input", raw, "--tickers", "GOOD", "--interval", "5d") == cli.FAILED
 
 
+def test_start_within_a_week_reloads_the_whole_week(warehouse, raw):
+    options = ["--input", raw, "--tickers", "GOOD", "--interval", "1wk", "--start", "2024-03-08"]
+    assert call(warehouse, "run", *options, "--buckets", 3) == cli.OK
+    weeks = replace(warehouse, interval="1wk").bars()
+    assert weeks.read().select("date", "volume").collect() == [(date(2024, 3, 4), 2000)]
+    assert weeks.contents().layout.buckets == 3
+
+
+def test_run_shows_what_it_quarantined(warehouse, tmp_path, capsys):
+    # The cut line is made up for the test.
+    (tmp_path / "GOOD.csv").write_text("Date,Close\n2024-03-07\n2024-03-08,10\n")
+    assert call(warehouse, "run", "--input", tmp_path / "GOOD.csv", "--format", "csv", "--tickers", "GOOD") == cli.OK
+    assert "cell_count" in capsys.readouterr().out
+
+
+def test_rebased_history_shows_in_the_latest_bars_and_passes_the_audit(spark, warehouse, raw, capsys):
+    warehouse.bars().upsert(frame(spark, history("GOOD", [35, 37, 40, 44])))
+    assert call(warehouse, "rebase", "--input", raw, "--min-dates", 2) == cli.OK
+    assert "0.25" in capsys.readouterr().out
+    assert call(warehouse, "latest", "--tickers", "GOOD", "--rows", 3) == cli.OK
+    shown = capsys.readouterr().out
+    assert "9.25" in shown and "8.75" not in shown
+    assert call(warehouse, "audit", "--changes-only") == cli.OK
+
+
 def test_retries_are_settings(spark, warehouse):
     # Called with a ticker and dates, this function always raises.
     call(warehouse, "run", "--download", "math:sqrt", "--tickers", "A", "--attempts", 4, "--base-pause", 0)

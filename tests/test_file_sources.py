@@ -1,5 +1,6 @@
 """Bulk files and landing folders on a real file system. All file contents are made up, the damaged ones too."""
 
+import gzip
 import json
 import os
 from dataclasses import replace
@@ -15,9 +16,12 @@ from barwarden.operators.selection import universe_of
 from barwarden.plans.daily import DailyJob
 from barwarden.plans.drop_load import load_drops
 from barwarden.sources import drops
-from barwarden.sources.files import FileSource, read_bar_files
+from barwarden.sources.dataset import Dataset
+from barwarden.sources.files import FileSource, extract_bar_files, read_bar_files
+from barwarden.sources.landing import read_folder, watch_folder
 from barwarden.streaming.drops import DropWatcher
-from tests.frames import CLOCK, FRIDAY, column, history, raw_frame
+from tests.comparison import assert_same_table
+from tests.frames import CLOCK, FRIDAY, column, history, raw_frame, weekdays
 
 
 def land(folder, name, text, hour=0):
@@ -78,6 +82,98 @@ def test_colliding_bulk_headers_are_an_error(spark, tmp_path):
         read_bar_files(spark, str(tmp_path), "csv")
 
 
+@pytest.fixture
+def splitting(spark):
+    """A session that cuts even small files into many splits."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    session.conf.set("spark.sql.files.openCostInBytes", "100")
+    return session
+
+
+def rejected(rejects):
+    columns = ["substring_index(file_path, '/', -1)", "whole_file", "reason", "record", "n_lines"]
+    return sorted(rejects.selectExpr(*columns).collect())
+
+
+def test_broken_lines_and_foreign_files_are_quarantined_once_and_the_rest_loads(spark, tmp_path, warehouse):
+    folder = tmp_path / "exports"
+    lines = ["A,2024-03-06,1,1", "A,2024-03-07,2", "A,2024-03-07,2", 'A,"2024-03-07,2,2', "B,someday,3,3"]
+    land(folder, "1.csv", "\n".join(["Ticker,Date,Open,Close", *lines, "A,2024-03-07,4,4", "B,2024-03-08,5,5,5"]))
+    land(folder, "2.csv", '\ufeffClose,"Note, free",Date,Volume,Ticker\r\n6,"a, ""b""",2024-03-08,9,B\r\n\r\n7,,,,B\r\n')
+    land(folder, "3.csv", "a,b\n1,2\n3,4\n")
+    land(folder, "4.csv", "Ticker,Date,Close,CLOSE\nA,2024-03-05,8,8\n")
+    land(folder, "5.csv", "A,2024-03-04,9,9\n")
+    land(folder, ".6.csv", "Ticker,Date,Close\nA,2024-03-01,10\n")
+    job = DailyJob(FileSource(str(folder), "csv"), universe_of(spark, "AB"), warehouse, CLOCK)
+    job.load()
+    result = replace(job, clock=CLOCK.days_later(1)).run()
+    assert column(job.table.read(), "close") == [1, 4, 6]
+    assert rejected(warehouse.rejected_records().read()) == rejected(result.rejects)
+    assert rejected(result.rejects) == [
+        (".6.csv", True, "hidden_name", "", None),
+        ("1.csv", False, "bad_date", "B,someday,3,3", 1),
+        ("1.csv", False, "cell_count", 'A,"2024-03-07,2,2', 1),
+        ("1.csv", False, "cell_count", "A,2024-03-07,2", 2),
+        ("1.csv", False, "cell_count", "B,2024-03-08,5,5,5", 1),
+        ("3.csv", True, "no_date_column", "a,b", 3),
+        ("4.csv", True, "name_collision", "ticker,date,close,close", 2),
+        ("5.csv", True, "no_date_column", "", 1),
+    ]
+
+
+def test_mixed_folder_is_read_by_extension(spark, tmp_path):
+    cut = '{"ticker":"A","date":"2024-03-07",'
+    land(tmp_path, "1.jsonl", f'{cut}\n{{"Date":"2024-03-07","Ticker":"A","Close":2,"Open":NaN}}\n{{"close":3}}\n')
+    land(tmp_path, "2.json", '{"user":1}\n{"user":2\n')
+    land(tmp_path, "3.json", cut)
+    land(tmp_path, "B.csv.gz", gzip.compress(b"Date,Close\n2024-03-08,-inf\n"))
+    land(tmp_path, "notes.pdf", b"%PDF\xff\n")
+    found = extract_bar_files(spark, str(tmp_path), "mixed")
+    assert sorted(found.bars.select("ticker", "open", "close").collect()) == [("A", None, 2), ("B", None, -1e999)]
+    assert rejected(found.rejects) == [
+        ("1.jsonl", False, "bad_json", cut, 1),
+        ("1.jsonl", False, "no_date_column", '{"close":3}', 1),
+        ("2.json", True, "no_date_column", '{"user":1}', 2),
+        ("3.json", False, "bad_json", cut, 1),
+        ("notes.pdf", True, "unknown_format", "", 1),
+    ]
+
+
+def test_folder_names_supply_missing_columns_and_no_files_give_no_bars(spark, tmp_path):
+    assert read_bar_files(spark, str(tmp_path), "mixed").isEmpty()
+    land(tmp_path / "ticker=AAPL", "part-0.csv", "Date,Close\n2024-03-08,1\n")
+    assert read_bar_files(spark, str(tmp_path), "csv").select("ticker", "close").collect() == [("AAPL", 1)]
+
+
+def test_every_split_of_a_bulk_file_knows_its_header_and_its_order(splitting, tmp_path):
+    days = weekdays(200)
+    land(tmp_path, "A.csv", "\n".join(["Close,Date", *(f"{close},{day}" for close in (1, 2) for day in days)]))
+    assert splitting.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
+    assert column(clean_bars(read_bar_files(splitting, str(tmp_path), "csv"), CLOCK), "close") == [1] * 200
+
+
+def test_large_landed_file_is_split_and_keeps_its_header_and_line_numbers(splitting, tmp_path):
+    lines = ["Close,Date", *(f"{number},{day}" for number, day in enumerate(weekdays(400), 2))]
+    lines[100], lines[300] = "", "cut"
+    land(tmp_path, "A_1.csv", "\r\n".join(lines))
+    files = read_folder(splitting, str(tmp_path))
+    assert files.select("split_start").distinct().count() > 4
+    parsed = drops.parse_lines(files)
+    assert drops.rejected_lines(parsed).collect() == [("A_1.csv", 301, "cell_count", "cut")]
+    numbers = [(number, number) for number in range(2, 402) if number not in (101, 301)]
+    assert sorted(drops.accepted_bars(parsed).select("line_no", "close").collect()) == numbers
+
+
+def test_folder_reads_like_a_table_of_the_same_files(spark, sample_dir, tmp_path):
+    bodies = Dataset(spark, sample_dir)["drop_files"]
+    for file in bodies.collect():
+        land(tmp_path, file.file_name, file.body or "")
+    files = read_folder(spark, str(tmp_path))
+    for read in (drops.parse_lines, drops.header_inventory):
+        assert_same_table(read(files).drop("landed_at"), read(bodies).drop("landed_at").toArrow())
+
+
 @pytest.fixture
 def landing(tmp_path):
     folder = tmp_path / "landing"
@@ -90,7 +186,7 @@ def landing(tmp_path):
 
 def test_folder_loads_twice_alike_and_reports_every_reject(spark, landing, warehouse):
     for _ in range(2):
-        rejects = load_drops(drops.read_folder(spark, str(landing)), universe_of(spark, ["^A"]), warehouse, CLOCK)
+        rejects = load_drops(read_folder(spark, str(landing)), universe_of(spark, ["^A"]), warehouse, CLOCK)
     assert warehouse.bars().read().orderBy("date").select("open", "close").collect() == [(None, 10), (5, None)]
     assert sorted(rejects.collect()) == [
         ("^A_1.csv", 5, "cell_count", "cut"),
@@ -104,12 +200,12 @@ def test_folder_loads_twice_alike_and_reports_every_reject(spark, landing, wareh
 
 def test_watched_folder_loads_each_file_once_in_landing_order(spark, landing, warehouse):
     watcher = DropWatcher(universe_of(spark, ["^A"]), warehouse, CLOCK)
-    watcher.run(drops.watch_folder(spark, str(landing), files_per_batch=3))
+    watcher.run(watch_folder(spark, str(landing), files_per_batch=3))
     land(landing, "^A_0.csv", "Date,Close\n2024-03-05,8\n2024-03-06,9\n", hour=1)
-    watcher.run(drops.watch_folder(spark, str(landing)))
+    watcher.run(watch_folder(spark, str(landing)))
     files = set(warehouse.bars().read().inputFiles())
-    watcher.run(drops.watch_folder(spark, str(landing)))
-    watcher.apply(drops.read_folder(spark, str(landing)))
+    watcher.run(watch_folder(spark, str(landing)))
+    watcher.apply(read_folder(spark, str(landing)))
 
     assert set(warehouse.bars().read().inputFiles()) == files
     assert column(warehouse.bars().read(), "close") == [8, 10, None]
@@ -126,12 +222,12 @@ def test_watched_folder_loads_each_file_once_in_landing_order(spark, landing, wa
 
 
 def test_file_without_any_bytes_is_quarantined(spark, tmp_path):
-    assert drops.read_folder(spark, str(tmp_path)).isEmpty()
+    assert read_folder(spark, str(tmp_path)).isEmpty()
     land(tmp_path, "^A B_1.csv", "")
     land(tmp_path, "^A B_2.csv", "Date\n")
     land(tmp_path, "_SUCCESS", "")
     land(tmp_path / "archive", "OLD_1.csv", "Date\n")
-    rejects = drops.rejected_lines(drops.parse_lines(drops.read_folder(spark, str(tmp_path))))
+    rejects = drops.rejected_lines(drops.parse_lines(read_folder(spark, str(tmp_path))))
     assert rejects.collect() == [("^A B_1.csv", 0, "empty_file", None)]
 
 
@@ -142,7 +238,7 @@ def test_hidden_and_empty_files_are_accounted_for_in_batch_and_in_the_ledger(spa
     for name in ("A_2.csv", "_SUCCESS"):
         land(folder, name, "", hour=1)
     land(folder / "_temporary", "A_5.csv", "Date,Close\n")
-    rejects = load_drops(drops.read_folder(spark, str(folder)), universe, warehouse, CLOCK)
+    rejects = load_drops(read_folder(spark, str(folder)), universe, warehouse, CLOCK)
     assert column(warehouse.bars().read(), "ticker") == [".SPX", "A"]
     assert column(rejects, "reason", ["file_name"]) == ["unknown_format", "empty_file"]
 

@@ -1,6 +1,6 @@
 """The batch jobs: what they write, and how they fail."""
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -15,16 +15,20 @@ from barwarden.plans.backfill import backfill
 from barwarden.plans.catch_up import CatchUp
 from barwarden.plans.daily import DailyJob
 from barwarden.plans.publication import publish_trusted, record_verdicts
+from barwarden.plans.rebasing import rebase_bars
 from barwarden.plans.recovery_drill import stop_and_restart
-from barwarden.plans.table_audit import audit_table
+from barwarden.plans.table_audit import audit_changes, audit_table
+from barwarden.plans.table_repair import repair_bars
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import GUIDE
 from barwarden.queries import jobs
-from barwarden.schemas import DELIVERIES
+from barwarden.schemas import BARS, DELIVERIES, EXTENDED_BARS
 from barwarden.sources.dataset import Dataset
 from barwarden.sources.files import FileSource
+from barwarden.storage.folders import Draft
+from barwarden.storage.tables import KeyedTable
 from tests.comparison import assert_same_table
-from tests.frames import CLOCK, FRIDAY, by_ticker, column, frame, history, raw_frame
+from tests.frames import CLOCK, FRIDAY, bucket_of, by_ticker, column, damage, frame, history, last_written, raw_frame
 
 
 @pytest.fixture
@@ -51,6 +55,23 @@ def test_run_grades_the_table_and_records_itself(spark, job):
     assert run.seconds >= sum(run.stage_seconds.values())
 
 
+def test_counts_come_from_the_writes_and_not_from_reading_them_back(job, monkeypatch):
+    keep_report = Warehouse.keep_report
+
+    def keep_and_lose(warehouse, name, *arguments):
+        report = keep_report(warehouse, name, *arguments)
+        table = KeyedTable(warehouse.spark, warehouse.folder(name).path)
+        damage(table, table.contents().homes)
+        return report
+
+    monkeypatch.setattr(Warehouse, "keep_report", keep_and_lose)
+    monkeypatch.setattr(type(job.universe), "count", lambda _: pytest.fail("a job was started just to count"))
+    job.load()
+    job.run()
+    runs = job.warehouse.audit_trail.read().orderBy("run_no")
+    assert runs.select("rows_loaded", "tickers_loaded", "tickers_passed").collect() == [(5, None, None), (5, 2, 1)]
+
+
 def test_dates_and_profile_are_settings(job):
     result = replace(job, profile=GUIDE, dates=DateRange(FRIDAY, CLOCK.as_of)).run()
     assert column(job.table.read(), "close") == [0, 11]
@@ -121,6 +142,67 @@ def test_audit_finds_tables_by_name_and_survives_unreadable_ones(spark, tmp_path
     assert audit_table(spark, warehouse.bars().location, FRIDAY).errors["table_readable"] == 1
 
 
+def test_audit_of_the_changes_equals_a_full_one_after_every_kind_of_write(spark, warehouse):
+    table = warehouse.bars()
+
+    def counts(as_of=FRIDAY):
+        audit = audit_changes(warehouse, as_of)
+        assert audit == audit_table(spark, table.location, as_of)
+        return audit.counts and astuple(audit.counts)
+
+    assert counts() is None
+    table.upsert(frame(spark, history("A", [0, *[1] * 29]) + history("GONE", [-1], date(2023, 5, 2))))
+    # A copied file, made up for the test, repeats its key behind the table's back.
+    file = next(Path(table.location).glob("*/period=2023-05-01/*/*.parquet"))
+    file.with_stem("copy").write_bytes(file.read_bytes())
+    assert counts() == (32, 2, 0, 3, 1)
+    table.upsert(frame(spark, history("B", [1, 1], date(2024, 4, 1))))
+    assert counts(date(2024, 3, 7)) == (34, 3, 3, 3, 1)
+    table.remove(table.read().where("close <= 0"), frame(spark, []))
+    assert counts(date(2024, 3, 31)) == (31, 2, 1, 0, 0)
+
+
+def test_audit_after_an_append_opens_and_counts_only_the_rewritten_partition(spark, warehouse):
+    table = warehouse.bars()
+    table.upsert(frame(spark, [bar for ticker in "ABC" for bar in history(ticker, [0, *[1] * 39], date(2024, 2, 29))]))
+    audit_changes(warehouse, FRIDAY)
+    damage(table, table.contents().homes)
+    table.upsert(frame(spark, history("A", [1])))
+    assert astuple(audit_changes(warehouse, FRIDAY).counts) == (121, 3, 0, 3, 0)
+    assert last_written(KeyedTable(spark, warehouse.folder("audit_counts").path)) == last_written(table)
+    assert not audit_table(spark, table.location, FRIDAY).passed
+
+
+def test_repair_leaves_the_table_its_own_columns(spark, warehouse):
+    warehouse.bars().upsert(frame(spark, history("A", [1, 0])))
+    assert repair_bars(warehouse, raw_frame(spark, history("A", [2])), CLOCK).passed
+    assert warehouse.bars().contents().layout.schema == BARS
+
+
+def test_rebase_moves_whole_histories_in_their_buckets_and_can_be_redone(spark, warehouse, monkeypatch):
+    table = warehouse.bars(EXTENDED_BARS)
+    split = history("SPLIT", [80], date(2023, 5, 2), open=None) + history("SPLIT", [100] * 6 + [None], open=90)
+    table.upsert(frame(spark, [{**bar, "adj_close": 7} for bar in split], EXTENDED_BARS))
+    table.upsert(frame(spark, history("FEW", [100] * 4) + history("CORRECTED", [100] * 5)))
+    sent = history("SPLIT", [50] * 4 + [51, 0, 49]) + history("FEW", [50] * 4) + history("CORRECTED", [100] * 4 + [1])
+    raw, publish = raw_frame(spark, history("SPLIT", [9] * 7, delivery_id=0) + sent), Draft.publish
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Draft, "publish", lambda draft: 1 / 0 if "/bars/" in draft.folder.path else publish(draft))
+        rebase_bars(warehouse, raw, CLOCK)
+
+    assert rebase_bars(warehouse, raw, CLOCK).collect() == [("SPLIT", 0.5, 5)]
+    assert {partition.bucket for partition in last_written(table)} == {bucket_of(table, "SPLIT")}
+    moved = table.read(tickers=["SPLIT"])
+    assert column(moved, "close") == [40, 50, 50, 50, 50, 51, 50, None]
+    assert column(moved, "open") == [None] + [45] * 7
+    assert moved.select("adj_close", "volume", "updated_at").distinct().collect() == [(7, 1000, CLOCK.now)]
+    assert table.read().where("ticker != 'SPLIT'").select("close", "updated_at").distinct().collect() == [(100, None)]
+
+    version = table.version()
+    assert rebase_bars(warehouse, raw, CLOCK.days_later(1)).isEmpty()
+    assert table.version() == version
+
+
 def test_catching_up_at_once_equals_running_one_by_one(spark, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
     deliveries = data["deliveries"].where("delivery_id BETWEEN 2 AND 8")

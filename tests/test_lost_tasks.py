@@ -39,7 +39,7 @@ def test_upsert_survives_lost_tasks(spark, warehouse, tmp_path):
     table = warehouse.bars()
     table.upsert(frame(spark, history("A", [1] * 60)))
     batch = frame(spark, history("A", [2] * 55)).repartition(2, "date")
-    table.upsert(batch.mapInArrow(partial(pass_on_then_die, tmp_path), batch.schema))
+    assert table.upsert(batch.mapInArrow(partial(pass_on_then_die, tmp_path), batch.schema)).n_rows == 55
     assert any(tmp_path.glob("task-*"))
     assert column(table.read(), "close") == [1] * 5 + [2] * 55
 

@@ -4,7 +4,6 @@ import json
 import math
 import shutil
 from datetime import date, datetime
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,12 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from barwarden.operators.selection import universe_of
 from barwarden.schemas import BARS, EXTENDED_BARS
-from barwarden.storage import workspace
+from barwarden.storage import tables, workspace
 from barwarden.storage.folders import ConcurrentWriteError, Draft, Folder
+from barwarden.storage.layout import Grain, Layout
 from barwarden.storage.snapshots import back_up, restore
-from barwarden.storage.tables import Grain, KeyedTable, Layout
-from tests.frames import column, frame
+from barwarden.storage.tables import KeyedTable
+from tests.frames import bucket_of, column, damage, frame, last_written
 
 OLD, MIDDLE, NEW = date(2022, 12, 30), date(2023, 6, 1), date(2024, 1, 2)
 
@@ -64,14 +65,15 @@ def test_upsert_replaces_whole_rows_and_leaves_other_periods_files_alone(spark,
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(
     grain=st.sampled_from(Grain),
+    buckets=st.sampled_from([1, 3, 8]),
     batches=st.lists(
         st.dictionaries(st.tuples(st.sampled_from("AB"), st.sampled_from([OLD, MIDDLE, NEW])), st.integers(0, 9)),
         min_size=2,
         max_size=4,
     ),
 )
-def test_table_behaves_like_a_dictionary(spark, grain, batches):
-    table = KeyedTable(spark, workspace.new_folder(spark, "bars").path, Layout(BARS, grain=grain))
+def test_table_behaves_like_a_dictionary(spark, grain, buckets, batches):
+    table = KeyedTable(spark, workspace.new_folder(spark, "bars").path, Layout(BARS, grain=grain, buckets=buckets))
     expected = {}
     for batch in batches:
         table.upsert(bars(spark, *((*key, close) for key, close in batch.items())))
@@ -79,15 +81,49 @@ def test_table_behaves_like_a_dictionary(spark, grain, batches):
     assert content(table) == sorted((*key, close) for key, close in expected.items())
 
 
-def test_a_repeated_key_is_refused_unless_an_order_decides(spark, table):
-    before, batch = content(table), bars(spark, ("A", NEW, 8), ("A", NEW, 9), ("A", NEW, 7))
-    with pytest.raises(Exception, match="repeats the key A 2024-01-02"):
-        table.upsert(batch)
-    assert content(table) == before
+def test_last_row_of_a_repeated_key_wins_by_position_or_by_a_given_order(spark, table):
+    batch = bars(spark, ("A", NEW, 8), ("A", NEW, 9)).union(bars(spark, ("A", NEW, 7), ("A", NEW, None)))
+    assert table.upsert(batch).n_rows == 1
+    assert column(table.read(), "close") == [1, None, 3]
     table.upsert(batch, order="close")
     assert column(table.read(), "close") == [1, 9, 3]
 
 
+@pytest.fixture
+def market(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "market"))
+    table.upsert(bars(spark, *((f"T{number}", day, 1) for number in range(200) for day in (OLD, MIDDLE, NEW))))
+    return table
+
+
+def test_restating_one_ticker_opens_and_rewrites_only_its_bucket(spark, market):
+    bucket, before = bucket_of(market, "T7"), market.contents()
+    n_in_bucket = before.scan(before.partitions(buckets=[bucket])).count()
+    damage(market, (partition for partition in before.homes if partition.bucket != bucket))
+    assert market.upsert(bars(spark, *(("T7", day, 2) for day in (OLD, MIDDLE, NEW)))).n_rows == 3
+    assert last_written(market) == before.partitions(buckets=[bucket])
+    assert spark.read.parquet(f"{market.location}/{market.version()}").count() == n_in_bucket < 600 / 4
+    assert column(market.read(tickers=["T7"]), "close") == [2, 2, 2]
+    assert column(market.read(since=NEW, tickers=universe_of(spark, ["T7", "T7"])), "close") == [2]
+
+
+def test_each_partition_is_one_file_however_the_batch_was_split(spark, market):
+    market.upsert(market.read().repartition(8))
+    assert len(market.read().inputFiles()) == len(market.contents().homes) == 3 * 8
+
+
+def test_batch_too_large_to_broadcast_is_joined_by_a_shuffle(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "_MAX_BROADCAST_KEYS", 1)
+    table.upsert(bars(spark, ("A", NEW, 5), ("A", date(2024, 1, 3), 6), ("A", date(2022, 12, 29), 0)))
+    assert column(table.read(), "close") == [0, 1, 5, 6, 3]
+
+
+@pytest.mark.parametrize("settings", [{"buckets": 0}, {"key": ("date",), "buckets": 2}, {"time_column": "updated_at"}])
+def test_only_key_columns_decide_the_partition(settings):
+    with pytest.raises(ValueError):
+        Layout(BARS, **settings)
+
+
 def test_one_row_rewrites_no_more_than_its_month(spark, table):
     january = set(table.read().inputFiles())
     table.upsert(bars(spark, ("A", date(2024, 2, 1), 4)))
@@ -108,23 +144,27 @@ def test_small_upsert_shuffles_no_stored_rows(spark, table, monkeypatch, capsys)
 def test_operations_list_no_earlier_version(spark, table, monkeypatch):
     listed, glob = [], Folder.glob
     monkeypatch.setattr(Folder, "glob", lambda folder, pattern: listed.append(folder.path) or glob(folder, pattern))
-    table.upsert(table.read_periods_of(table.read(since=NEW)))
+    table.upsert(table.read_partitions_of(table.read(since=NEW)))
     assert listed == [f"{table.location}/{table.version()}"]
 
 
-def test_table_of_the_first_release_is_read_and_continued(spark, table):
-    version = Folder(spark, table.location) / table.version()
-    layout = {name: value for name, value in json.loads(version.read_text("_layout.json")).items() if name != "homes"}
-    draft = Draft(Folder(spark, table.location), table.version())
-    draft.folder.write_text("_layout.json", json.dumps(layout))
+@pytest.mark.parametrize("notes_homes", [False, True])
+def test_table_of_an_earlier_release_is_read_and_continued(spark, tmp_path, notes_homes):
+    unbucketed = KeyedTable(spark, str(tmp_path), Layout(BARS))
+    unbucketed.upsert(bars(spark, ("A", OLD, 1), ("A", NEW, 2), ("B", NEW, 3)))
+    homes = {"homes": dict.fromkeys(unbucketed.periods(), unbucketed.version())} if notes_homes else {}
+    draft = Draft(Folder(spark, str(tmp_path)), unbucketed.version())
+    draft.folder.write_text("_layout.json", json.dumps({"grain": "month", "schema": BARS.jsonValue(), **homes}))
     draft.publish()
+    table = KeyedTable(spark, str(tmp_path))
     table.upsert(bars(spark, ("A", NEW, 9)))
     assert column(table.read(), "close") == [1, 9, 3]
+    assert column(table.read(tickers=["B"]), "close") == [3]
 
 
 def test_date_bounds_skip_partitions(table):
     assert column(table.read(since=NEW), "close") == [2, 3]
-    assert all("2024" in Path(path).parent.name for path in table.read(since=NEW).inputFiles())
+    assert all("period=2024" in path for path in table.read(since=NEW).inputFiles())
     assert column(table.read(since=OLD, before=NEW), "close") == [1]
 
 
@@ -177,11 +217,12 @@ def test_second_writer_is_refused(spark, table, monkeypatch):
     assert column(table.read(), "close") == [1, 2, 7]
 
 
-def test_table_keeps_its_grain_and_columns_whoever_writes(spark, tmp_path):
-    wide = KeyedTable(spark, str(tmp_path), Layout(EXTENDED_BARS, grain=Grain.MONTH))
+def test_table_keeps_its_partitions_and_columns_whoever_writes(spark, tmp_path):
+    wide = KeyedTable(spark, str(tmp_path), Layout(EXTENDED_BARS, grain=Grain.YEAR, buckets=3))
     wide.upsert(frame(spark, [{"ticker": "A", "date": MIDDLE, "adj_close": 5}], EXTENDED_BARS))
     KeyedTable(spark, str(tmp_path)).upsert(bars(spark, ("B", MIDDLE, 1)))
-    assert wide.periods() == ["2023-06-01"]
+    assert wide.periods() == ["2023-01-01"]
+    assert KeyedTable(spark, str(tmp_path)).contents().layout.buckets == 3
     assert column(wide.read(), "adj_close") == [5, None]
 
 
