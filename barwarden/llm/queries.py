@@ -1,18 +1,23 @@
 """Each operator applied to a folder's whole ``documents`` or ``embeddings`` table, with production settings."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwarden.llm import credentials, personal_data
 from barwarden.llm.bpe import BytePairCodec
+from barwarden.llm.clustering import cluster_vectors, quantised
 from barwarden.llm.corpus import read_table, tokenizer_file
+from barwarden.llm.covering_lsh import Covering
 from barwarden.llm.exact_duplicates import exact_duplicates
 from barwarden.llm.hamming_search import nearest_codes, sign_code
+from barwarden.llm.lexical_search import Bm25, LexicalIndex
 from barwarden.llm.mixing import cycled_weights, mix_sources
 from barwarden.llm.near_duplicates import Similarity, near_duplicates
 from barwarden.llm.quality import QualityModel
+from barwarden.llm.simhash import simhash_duplicates
 from barwarden.llm.spans import spans_as_text
 from barwarden.llm.token_counts import count_tokens
 from barwarden.llm.toxicity import ToxicityModel
@@ -97,6 +102,36 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each whole embedding's cluster out of 40 after five rounds, with the inertias and a digest of its centroid."""
+    vector = quantised(F.col("embedding"), dimensions=64, scale=256)
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), vector.alias("vector"))
+    clustering = cluster_vectors(vectors, k=40, rounds=5, seed=2)
+    inertias = clustering.inertias()
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids.tolist()]
+    return clustering.members.select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        _of_cluster(inertias).try_cast("long").alias("cluster_inertia"),
+        F.lit(None if None in inertias else str(sum(inertias))).try_cast("long").alias("inertia"),
+        _of_cluster(digests).alias("centroid_sha256"),
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint from shingles of four words, and its group of those within four bits."""
+    groups = simhash_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, covering=Covering(radius=4))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its terms best."""
+    index = LexicalIndex.build(read_table(spark, data_dir, "documents"), new_folder(spark, "lexical-index").path)
+    items = read_table(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text")
+    return index.search(items, k=10, scoring=Bm25(k1_tenths=8, b_percent=90)).withColumnRenamed("query_id", "item_id")
+
+
 def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's quality labels that a model may learn from."""
     return _training_labels(spark, data_dir, "quality", _QUALITY_FOLD)
@@ -111,6 +146,11 @@ def _is_held_out(fold: tuple[int, int]) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(held_out)
 
 
+def _of_cluster(values: Sequence[object]) -> Column:
+    texts = [None if value is None else str(value) for value in values]
+    return F.get(F.lit(texts).cast("array<string>"), "cluster")
+
+
 def _score_report(scores: DataFrame, fold: tuple[int, int], threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", _is_held_out(fold).alias("held_out"), "score", predicted.alias("predicted"))

@@ -56,3 +56,60 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY distance, nei
 FROM distances
 QUALIFY rank <= 10
 """
+
+
+def _nearest_centroids(centroids: str) -> str:
+    return f"""(
+    SELECT * FROM (
+        SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+        FROM components JOIN {centroids} USING (place) GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)"""
+
+
+def _moved_centroids(centroids: str) -> str:
+    return f"""(
+    SELECT cluster, place, coalesce(mean, c) AS c
+    FROM {centroids} LEFT JOIN (
+        SELECT cluster, place, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM {_nearest_centroids(centroids)} JOIN components USING (vec_id) GROUP BY ALL) USING (cluster, place))"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH kept AS (SELECT * FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+components AS MATERIALIZED (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS place, floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM kept
+),
+starts AS (
+    SELECT vec_id, (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INTEGER AS cluster
+    FROM kept QUALIFY cluster < 40
+),
+centroids_0 AS MATERIALIZED (SELECT cluster, place, x AS c FROM starts JOIN components USING (vec_id)),
+{"".join(f"centroids_{n + 1} AS MATERIALIZED {_moved_centroids(f'centroids_{n}')}," for n in range(5))}
+digests AS (SELECT cluster, sha256(string_agg(c, ',' ORDER BY place)) AS centroid_sha256 FROM centroids_5 GROUP BY ALL)
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM {_nearest_centroids("centroids_5")} JOIN digests USING (cluster)
+"""
+
+_TERM = rf"unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_SEARCH = f"""
+WITH occurrences AS (SELECT doc_id, {_TERM} AS term FROM documents),
+postings AS (SELECT doc_id, term, count(*) AS tf FROM occurrences GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY ALL),
+totals AS (SELECT count(*) AS n_docs, sum(n) AS n_terms FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, totals GROUP BY term, n_docs
+),
+norms AS (SELECT doc_id, 100 - 90 + 90 * n * n_docs // n_terms AS m FROM lengths, totals),
+scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERM} AS term FROM benchmark)
+    JOIN postings USING (term) JOIN weights USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -13,13 +13,15 @@ from tokenizers import Tokenizer
 from barwarden.llm import queries, queries_sql
 from barwarden.llm.corpus import tokenizer_file
 from tests.comparison import assert_same_table
-from tests.llm import test_credentials, test_personal_data
+from tests.llm import test_credentials, test_personal_data, test_simhash
 from tests.llm.documents import in_order
 
 STATEMENTS = {
     queries.near_duplicate_groups: queries_sql.NEAR_DUPLICATE_GROUPS,
     queries.nearest_embeddings: queries_sql.NEAREST_EMBEDDINGS,
     queries.exact_duplicate_groups: queries_sql.EXACT_DUPLICATE_GROUPS,
+    queries.embedding_clusters: queries_sql.EMBEDDING_CLUSTERS,
+    queries.benchmark_search: queries_sql.BENCHMARK_SEARCH,
 }
 
 
@@ -39,11 +41,24 @@ def digest(text):
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, corpus_dir, query):
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "benchmark"):
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{corpus_dir}/{name}.parquet')")
         assert_same_table(query(spark, corpus_dir), pa.table(connection.sql(STATEMENTS[query])))
 
 
+def test_simhash_groups(spark, corpus_dir):
+    expected = test_simhash.brute_force(list(by_id(corpus_dir, "documents", "text").items()), width=4)
+    expected = [(doc_id, f"{code % 2**64:016x}", *group) for doc_id, code, *group in expected]
+    assert in_order(queries.simhash_groups(spark, corpus_dir)) == in_order(expected)
+
+
+@pytest.mark.parametrize("query", [queries.embedding_clusters, queries.simhash_groups, queries.benchmark_search])
+def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, query):
+    for name in ("documents", "embeddings", "benchmark"):
+        pq.write_table(pq.read_schema(f"{sample_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+    assert query(spark, str(tmp_path)).collect() == []
+
+
 def test_token_counts(spark, sample_dir):
     library = Tokenizer.from_file(str(tokenizer_file(queries.COUNTING_TOKENIZER)))
     texts = by_id(sample_dir, "documents", "text")
