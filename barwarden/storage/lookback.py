@@ -1,7 +1,8 @@
 """Reading each ticker's newest bars without opening all history.
 
 The read starts with the periods that an active ticker needs. For the tickers that are still short it goes twice as
-far back, in their buckets alone, and so on. That takes one small job per step, and few steps for any history.
+far back, in their buckets alone, and so on until half of the periods are behind it and it takes the rest. Each step
+but the last costs one small job.
 """
 
 from datetime import date, timedelta
@@ -42,12 +43,15 @@ def reach_back(
     contents = table.contents()
     wanted, buckets = distinct_tickers(tickers).withColumn("missing", F.lit(n)), contents.layout.buckets_of(tickers)
     unread, found = set(contents.partitions(before=before, buckets=buckets)), []
-    days = max(n * days_per_bar, 1)
+    days, periods_read = max(n * days_per_bar, 1), set()
     while unread:
         since = as_of - timedelta(days) if days < as_of.toordinal() else None
         step, days = unread.intersection(contents.partitions(since)), 2 * days
         if not step:
             continue
+        periods_read |= {partition.period for partition in step}
+        if found and len({partition.period for partition in unread - step}) <= len(periods_read):
+            step = unread
         bars = contents.scan(sorted(step))
         bars = bars if before is None else bars.where(f"date < DATE '{before}'")
         found.append(in_universe(bars, wanted) if found else bars)
