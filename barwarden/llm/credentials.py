@@ -2,7 +2,8 @@
 
 Base matches are convincing alone. A user name, a short password or a host is not, so such a weak candidate is reported
 only if a complementary part lies near it in the same scope: a secret for an identifier or an endpoint, and one of
-those for a secret. Blank lines and ``[section]`` headers end a scope.
+those for a secret. Blank lines and ``[section]`` headers end a scope. Parts that overlap are readings of the same
+characters and do not vouch for each other, except for the user and password within a URL.
 """
 
 from pyspark.sql import DataFrame
@@ -45,9 +46,16 @@ _IS_BASE = f"""CASE kind
     WHEN 'assign' THEN length(regexp_extract(value, {quoted(_BASE_PATTERNS["assign"].regex)}, 2)) >= 12
     WHEN 'access' THEN length(value) >= 18
     ELSE kind <=> 'hex' END"""
+_SHARES = "transform(array_distinct(split(value, '')), sign -> 1 - length(replace(value, sign)) / length(value))"
+_BITS_PER_CHARACTER = f"aggregate({_SHARES}, 0D, (bits, share) -> bits - share * log2(share))"
+# A generated key mixes all kinds of characters evenly, is not made of words, and is not a link's host or path.
+_LOOKS_GENERATED = rf"""(value RLIKE '[a-z]' AND value RLIKE '[A-Z]' AND value RLIKE '[0-9]'
+    AND 8 * regexp_count(value, '[/_-]') < length(value)
+    AND NOT concat(before, left(value, 2)) RLIKE r'://[^\s?#]*\z'
+    AND {_BITS_PER_CHARACTER} >= 4)"""
 _ROLE = f"""CASE
     WHEN kind IN ('assign', 'access') AND NOT {_IS_BASE} THEN NULL
-    WHEN kind = 'key' AND NOT (value RLIKE '[a-z]' AND value RLIKE '[A-Z]' AND value RLIKE '[0-9]') THEN NULL
+    WHEN kind = 'key' AND NOT {_LOOKS_GENERATED} THEN NULL
     WHEN kind IN ('access', 'account') THEN 'identifier'
     WHEN kind IN ('assign', 'hex', 'password', 'key', 'userinfo') THEN 'secret'
     WHEN kind IN ('url', 'host') THEN 'endpoint' END"""
@@ -77,10 +85,13 @@ def _nearest_complements(parts: DataFrame, reach: int) -> DataFrame:
         return parts.selectExpr("*", "role = 'secret' AS is_secret", f"explode(sequence({first}, {last})) AS stretch")
 
     keys = ["row_no", "scope", "stretch"]
-    others = per_stretch(0).selectExpr(*keys, "NOT is_secret AS is_secret", "start AS other", "`end` AS other_end")
+    others = per_stretch(0).selectExpr(
+        *keys, "NOT is_secret AS is_secret", "start AS other", "`end` AS other_end", "kind AS other_kind"
+    )
     return (
         per_stretch(reach)
         .join(others, [*keys, "is_secret"])
+        .where("other >= `end` OR start >= other_end OR 'userinfo' IN (kind, other_kind)")
         .selectExpr("*", "greatest(other - `end`, start - other_end, 0) AS distance")
         .where(F.col("distance") <= reach)
         .groupBy("row_no", "kind", "start")
