@@ -38,9 +38,8 @@ def count_tokens(
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, without added special tokens, truncation or padding.
 
     The tokenizer is a ``.json`` file of the tokenizers library or a sentencepiece ``.model``. ``cache_dir`` holds one
-    append-only Parquet folder per version of a tokenizer. Each text that it lacks is encoded for only one of the
-    ids that hold it, and its count is appended. Repeats of that very row, or a run that was stopped or overtaken, at
-    worst store the same count again.
+    append-only Parquet folder per version of a tokenizer. Each text that it lacks is encoded once, however many
+    rows hold it, and its count is appended. A run that was stopped or overtaken at worst stores a count again.
 
     Both figures are those of the normalised text: null becomes empty, which has no bytes and no tokens, and then
     ``normalise`` applies if it is given. Texts of any length are counted whole. Repeated rows and rows without a
@@ -56,14 +55,13 @@ def count_tokens(
 
     texts = id_and_text(docs)
     texts = texts.withColumn("text", normalise(F.col("text"))) if normalise else texts
-    # A text is fetched by its digest together with one holder, which deals the copies of a frequent text out evenly.
-    keyed = texts.selectExpr("*", "unhex(sha2(text, 256)) AS digest", "xxhash64(doc_id) AS holder")
+    keyed = texts.selectExpr("*", "unhex(sha2(text, 256)) AS digest")
     keys = materialise(keyed.withColumn("n_bytes", F.expr("bigint(octet_length(text))")).drop("text"), "text-digests")
-    distinct = keys.groupBy("digest").agg(F.expr("min(holder) AS holder"))
-    misses = materialise(distinct.join(stored(), "digest", "left_anti"), "cache-misses")
+    misses = materialise(keys.select("digest").distinct().join(stored(), "digest", "left_anti"), "cache-misses")
     if not misses.isEmpty():
         ship_task_code()
-        missing = keyed.join(misses, ["digest", "holder"], "left_semi").select("digest", "text")
+        # The copies of a frequent text are dropped where they are read, and the one shuffle also serves the join.
+        missing = keyed.select("digest", "text").dropDuplicates(["digest"]).join(misses, "digest", "left_semi")
         missing.mapInArrow(counter.count_batches, _CACHE_ROWS).write.parquet(cache.path, "append")
     counted = salted_lookup(keys, stored().distinct(), "digest", spread_by="doc_id", salts=4)
     return counted.select("doc_id", "n_bytes", "n_tokens")

@@ -32,5 +32,11 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     assert count([(6, "four")], tokenizer_file("word_bpe_49k.json")) == ([(6, 4, 1)], 4)
 
 
+def test_repeated_rows_and_rows_without_an_id_leave_one_cache_row_per_text(spark, tmp_path):
+    counts = count_tokens(documents(spark, [(7, "one two"), (None, "three")] * 1000), BYTE_BPE, str(tmp_path))
+    assert in_order(counts) == in_order([(7, 7, 2), (None, 5, 1)] * 1000)
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     assert count_tokens(documents(spark, []), BYTE_BPE, str(tmp_path)).collect() == []
