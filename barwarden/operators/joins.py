@@ -1,7 +1,18 @@
-"""A lookup join for keys of which one may hold a large share of all rows."""
+"""Joins to a smaller side: of a counted size, or on keys of which one may hold a large share of all rows."""
 
 from pyspark.sql import DataFrame
 
+# So many short rows make a hash table of about 50 MB.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def as_lookup(keys: DataFrame, n_rows: int) -> DataFrame:
+    """Counted, short rows as the hashed side of a join: broadcast while they are few, and else shuffled.
+
+    Either way the other side, which may hold long texts, is not sorted.
+    """
+    return keys.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "shuffle_hash")
+
 
 def salted_lookup(
     rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner", salts: int = 8

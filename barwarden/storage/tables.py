@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barwarden.operators.joins import MAX_BROADCAST_ROWS
 from barwarden.schemas import BARS, STRING, UNIVERSE, schema_of, widened
 from barwarden.session import literal_frame
 from barwarden.storage.folders import Draft, Folder, is_published, newest_version
@@ -30,7 +31,6 @@ from barwarden.storage.layout import TICKER_BUCKETS, Grain, Layout, Partition
 from barwarden.storage.tallies import Tally
 
 _LAYOUT_FILE = "_layout.json"
-_MAX_BROADCAST_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -296,7 +296,7 @@ def _carried_over(stored: Contents, batch: Upserted) -> DataFrame:
     """The other stored rows of the batch's partitions. Past a small batch they go from file to file unshuffled."""
     layout, key = stored.layout, list(stored.layout.key)
     rows, keys = stored.scan(batch.partitions, layout.schema), batch.rows.select(*key)
-    if batch.n_rows <= _MAX_BROADCAST_KEYS:
+    if batch.n_rows <= MAX_BROADCAST_ROWS:
         return layout.placed(rows.join(F.broadcast(keys), key, "left_anti"))
     return layout.gathered(rows.join(keys, key, "left_anti"))
 

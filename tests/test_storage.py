@@ -113,7 +113,7 @@ def test_each_partition_is_one_file_however_the_batch_was_split(spark, market):
 
 
 def test_batch_too_large_to_broadcast_is_joined_by_a_shuffle(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "_MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 1)
     table.upsert(bars(spark, ("A", NEW, 5), ("A", date(2024, 1, 3), 6), ("A", date(2022, 12, 29), 0)))
     assert column(table.read(), "close") == [0, 1, 5, 6, 3]
 
