@@ -1,12 +1,15 @@
 """What the operators share on the Spark side: their view of documents, labels and tokenizer files."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwarden.storage.tallies import Tally
+from barwarden.storage.workspace import materialise
+
 type TextFunction = Callable[[Column], Column]
 
 
@@ -27,28 +30,43 @@ def named_rows(docs: DataFrame, digest: TextFunction) -> DataFrame:
     return docs.select(name.alias("name"), F.struct("*").alias("row"))
 
 
-def rows_except(named: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The ``named_rows``, with their own columns again, whose ``doc_id`` and ``text_digest`` are not in ``dropped``."""
-    names = dropped.selectExpr("struct(doc_id, text_digest) AS name").hint("shuffle_hash")
-    return named.join(names, "name", "left_anti").select("row.*")
-
+def rows_as_decided(named: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The ``named_rows`` with their own columns again, those of each name ``count`` times in all.
 
-def one_per_repeat(counted: DataFrame, piece_rows: int = 1 << 16) -> DataFrame:
+    ``decisions`` has ``doc_id``, ``text_digest``, the ``n_rows`` that bear this name, and ``count``. Names that it
+    lacks stay as they are. Only the names that change are joined, so if those are few no text is shuffled.
+    """
+    changes = decisions.where("count != n_rows").selectExpr("struct(doc_id, text_digest) AS name", "n_rows", "count")
+    is_merged = "n_rows > 1 AND count > 0"
+    tally = Tally(n_merged=f"count_if({is_merged})")
+    changes = materialise(tally.watching(changes), "decisions")
+    copies = "explode(array_repeat(true, int(IF(n_rows > 1, 0, coalesce(count, 1)))))"
+    rows = named.join(changes, "name", "left").selectExpr("row", copies).select("row")
+    if tally.figures()["n_merged"]:
+        merged = named.join(changes.where(is_merged), "name").dropDuplicates(["name"])
+        rows = rows.union(one_per_repeat(merged, spread_by=["name"]).select("row"))
+    return rows.select("row.*")
+
+
+def one_per_repeat(counted: DataFrame, piece_rows: int = 1 << 16, spread_by: Sequence[str] = ()) -> DataFrame:
     """Each row ``count`` times, with a ``repeat_no`` from 0. Repeats are dealt to tasks ``piece_rows`` at a time."""
     pieces = counted.selectExpr("*", f"explode(sequence(0, count - 1, {piece_rows:d}L)) AS piece_start")
     repeat_no = f"explode(sequence(piece_start, least(piece_start + {piece_rows:d}, count) - 1)) AS repeat_no"
-    return pieces.repartition(*pieces.columns).selectExpr("*", repeat_no).drop("count", "piece_start")
+    dealt = pieces.repartition(*(spread_by or counted.columns), "piece_start")
+    return dealt.selectExpr("*", repeat_no).drop("count", "piece_start")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``draw``, ``text`` and ``label`` for at most ``max_rows`` labelled ids, picked by the hash ``draw`` of the id.
 
-    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored; of conflicting ones 1 wins.
+    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored; of conflicting ones 1 wins. Of
+    different texts under one id, only the first in sort order is taken.
     """
     texts = id_and_text(docs)
     known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.expr("CAST(max(label) AS INT) AS label"))
     drawn = known.join(texts, "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
-    return texts.join(F.broadcast(drawn.orderBy("draw").limit(max_rows)), "doc_id").drop("doc_id").distinct()
+    labelled = texts.join(F.broadcast(drawn.orderBy("draw").limit(max_rows)), "doc_id")
+    return labelled.groupBy("draw", "label").agg(F.expr("min(text) AS text"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

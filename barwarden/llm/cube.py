@@ -29,7 +29,10 @@ def fly(chances: np.ndarray, balance: np.ndarray, random: np.random.Generator) -
 
 
 def land(chances: np.ndarray, balance: np.ndarray) -> np.ndarray:
-    """The few chances that a flight left, rounded so as to miss the first total least, then the second, and so on."""
+    """The few chances that a flight left, rounded so as to miss the first total least, then the second, and so on.
+
+    Of roundings that miss all totals equally, the one that leaves out the earliest units is taken.
+    """
     units = np.flatnonzero((chances > 0) & (chances < 1))
 
     def misses(rounded: tuple[int, ...]) -> list[float]:

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwarden.llm.corpus import TextFunction, id_and_text, named_rows, one_per_repeat, rows_except
+from barwarden.llm.corpus import TextFunction, id_and_text, named_rows, one_per_repeat, rows_as_decided
 from barwarden.operators.joins import salted_lookup
 from barwarden.storage.workspace import materialise
 
@@ -65,8 +65,13 @@ def drop_exact_duplicates(docs: DataFrame, normalise: TextFunction = lower_ascii
     def digest(text: Column) -> Column:
         return F.unhex(F.sha2(text, 256))
 
-    dropped = exact_duplicates(docs, normalise, {"text_digest": digest}).where("doc_id != keep_id")
-    return rows_except(named_rows(docs, lambda text: digest(normalise(text))).dropDuplicates(["name"]), dropped)
+    decisions = (
+        exact_duplicates(docs, normalise, {"text_digest": digest})
+        .where("group_size > 1")
+        .groupBy("doc_id", "text_digest")
+        .agg(F.expr("count(*) AS n_rows"), F.expr("IF(any(doc_id != keep_id), 0L, 1L) AS count"))
+    )
+    return rows_as_decided(named_rows(docs, lambda text: digest(normalise(text))), decisions)
 
 
 def with_chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:

@@ -12,10 +12,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwarden.llm.corpus import one_per_repeat
+from barwarden.llm.corpus import named_rows, one_per_repeat, rows_as_decided
 from barwarden.llm.cube import fly, land
 from barwarden.operators.joins import salted_lookup
 from barwarden.session import ship_task_code
@@ -35,7 +35,7 @@ def mix_sources(
     seed: int = 0,
     block_rows: int = 256,
 ) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, its source's ``target`` and the number of ``copies`` for every row.
+    """``doc_id``, ``size``, ``source_size``, its source's ``target``, ``copies`` and ``text_digest`` for every row.
 
     Sizes are counts of words. The sources share ``budget`` times all sizes by their ``weights`` (``source``,
     ``weight``). None gets more than ``max_repeats`` times its size; what it cannot take goes to the others. A source
@@ -49,12 +49,13 @@ def mix_sources(
     if block_rows < 4:
         raise ValueError("a block must hold what at least two others leave open")
     size = r"bigint(coalesce(regexp_count(text, r'\S+'), 0)) AS size"
-    sizes = materialise(docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", _STRATUM, size), "sizes")
+    named = named_rows(docs.select("doc_id", "source", "text"), _digest).select("name.*", "row.source", "row.text")
+    sizes = materialise(named.selectExpr("doc_id", "text_digest", _STRATUM, size), "sizes")
     sources = _with_targets(_source_totals(sizes, weights), budget, max_repeats)
     # Numbering the rows that nothing else tells apart deals them to different blocks, and the same way in every run.
     counted = sizes.groupBy(*sizes.columns).count()
     undecided = (
-        one_per_repeat(salted_lookup(counted, sources, "stratum", spread_by="doc_id, size"))
+        one_per_repeat(salted_lookup(counted, sources, "stratum", spread_by="doc_id, text_digest"))
         .selectExpr("*", "coalesce(try_divide(target, source_size), 0) AS rate", f"ceil(n_docs / {block_rows:d}) AS n")
         .selectExpr(
             *sizes.columns,
@@ -63,7 +64,7 @@ def mix_sources(
             "floor(rate) AS certain",
             "rate - floor(rate) AS chance",
             "n AS n_blocks",
-            "pmod(xxhash64(doc_id, size, repeat_no), n) AS block",
+            "pmod(xxhash64(doc_id, text_digest, repeat_no), n) AS block",
         )
     )
     ship_task_code()
@@ -76,17 +77,17 @@ def mix_sources(
             {"n_blocks": F.expr(f"ceil(n_blocks / {pooled})"), "block": F.expr(f"block DIV {pooled}")}
         )
     copies = "certain + bigint(chance) AS copies"
-    return reduce(DataFrame.union, decided).selectExpr("doc_id", "size", "source_size", "target", copies)
+    return reduce(DataFrame.union, decided).selectExpr("doc_id", "size", "source_size", "target", copies, "text_digest")
 
 
 def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """Each row of ``docs``, with all its columns, as often as ``mix_sources`` decided for its ``doc_id``.
+    """Each row of ``docs``, with all its columns, exactly as often as ``mix_sources`` decided.
 
-    Rows that share an id each get the rounded mean of their copies. A row without one cannot be named and stays once.
+    Rows are told apart by id, source and text, so ids may be shared or missing. Rows that agree in all three count as
+    repeats of one of them, which gets the copies of all.
     """
-    copies = mix.groupBy("doc_id").agg(F.expr("int(round(avg(copies))) AS copies")).hint("shuffle_hash")
-    counted = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id", "left")
-    return counted.selectExpr("row", "explode(array_repeat(true, coalesce(copies, 1)))").select("row.*")
+    decisions = mix.groupBy("doc_id", "text_digest").agg(F.expr("count(*) AS n_rows"), F.expr("sum(copies) AS count"))
+    return rows_as_decided(named_rows(docs, _digest), decisions)
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -102,6 +103,10 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return places.join(F.broadcast(starts), "part").select("source", weight.alias("weight"))
 
 
+def _digest(text: Column) -> Column:
+    return F.xxhash64(text, "source")
+
+
 def _source_totals(sizes: DataFrame, weights: DataFrame) -> DataFrame:
     positive = weights.selectExpr(_STRATUM, "double(weight) AS weight").where("weight > 0 AND NOT isnan(weight)")
     totals = (
@@ -127,7 +132,7 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFr
 
 
 def _fly_block(block: pa.Table, seed: int) -> pa.Table:
-    block = block.sort_by([("size", "descending"), ("doc_id", "ascending"), ("chance", "ascending")])
+    block = block.sort_by([(name, "descending") for name in ("size", "doc_id", "text_digest", "chance")])
     stratum, n_blocks, number = (block[name][0].as_py() for name in ("stratum", "n_blocks", "block"))
     random = np.random.default_rng([seed, zlib.crc32(repr(stratum).encode()), n_blocks, number])
     balance = np.column_stack([block["size"].to_numpy(), np.ones(block.num_rows)])

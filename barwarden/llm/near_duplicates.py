@@ -3,8 +3,10 @@
 1. Documents with equal sets are represented by one of them, under a ``node`` number that is unique even if ids are not.
 2. Each is compared with its most promising longest-common-prefix neighbours, and the links are joined to components.
    That connects even a very large group of near copies with work in proportion to its size.
-3. Wherever a region of the forest still holds several components, those outside the largest are compared with all of
-   the region, in tiles of bounded size. So no link between two documents that share a region is lost.
+3. Where a region of the forest still holds several components, a prefix filter finds the rare shingles on which two
+   of them could yet meet. Documents that merely share a template have none, and their texts move no further.
+4. Those that do meet on a shingle are compared in tiles of bounded size. So no link between two documents that share
+   a region is lost.
 """
 
 import hashlib
@@ -16,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwarden.llm.corpus import id_and_text, named_rows, rows_except
+from barwarden.llm.corpus import id_and_text, named_rows, rows_as_decided
 from barwarden.llm.lsh_forest import Forest
+from barwarden.llm.prefix_filter import first_shared_shingles
 from barwarden.llm.ragged import Ragged, hash_runs, hash_shingles, text_blocks
 from barwarden.operators.components import connected_components
 from barwarden.operators.joins import salted_lookup
@@ -26,6 +29,7 @@ from barwarden.storage.workspace import materialise
 
 _BLOCK_BYTES = 512 << 10
 _TILE_BYTES = 2 << 20
+_MIN_BLOCK_BYTES = 32 << 10
 _FIRST_PARTNERS = 2
 _ROW_OVERHEAD_BYTES = 256
 _LINKS = "a long, b long"
@@ -62,7 +66,7 @@ def near_duplicates(
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
-    The component is the smallest id that a chain of links leads to, and that document is kept. A tile holds about
+    The component is the smallest id that a chain of links leads to, and that document is kept. A tile holds up to
     ``tile_bytes`` of text. Texts of any length are compared whole. One with fewer words than a shingle is a single
     shingle; a null text or one without words has none and is linked with nothing. Nor is a row without a ``doc_id``,
     which is kept and has no component. Repeated rows each get the same result, and different texts that share an id
@@ -76,7 +80,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns. Repeats of a kept row all stay."""
     dropped = _verdicts(docs, similarity, forest, tile_bytes).where("NOT kept")
-    return rows_except(named_rows(docs, F.xxhash64), dropped)
+    decisions = dropped.groupBy("doc_id", "text_digest").agg(F.expr("count(*) AS n_rows"), F.expr("0L AS count"))
+    return rows_as_decided(named_rows(docs, F.xxhash64), decisions)
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity, forest: Forest, tile_bytes: int) -> DataFrame:
@@ -120,14 +125,15 @@ def _sketch(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFra
 def _suspects(texts: DataFrame, sketches: DataFrame, leaves: DataFrame) -> DataFrame:
     """The text of each node among the leaves, once however often its row is repeated."""
     names = sketches.join(leaves.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "text_digest")
-    suspects = texts.join(names.hint("shuffle_hash"), ["doc_id", "text_digest"]).distinct()
+    suspects = texts.join(materialise(names, "suspect-names"), ["doc_id", "text_digest"]).distinct()
     return materialise(suspects.selectExpr("node", "text", "octet_length(text) AS n_bytes"), "suspects")
 
 
 def _components(leaves: DataFrame, suspects: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
     """Each ``node`` that has a link, with the lowest node of its ``component``."""
     first = connected_components(_confirm(_best_pairs(leaves), suspects, similarity))
-    tiles = _tiles(_unsettled(leaves, first), suspects, tile_bytes // 2)
+    meetings = first_shared_shingles(_sets(_unsettled(leaves, first), suspects, similarity), similarity.percent)
+    tiles = _tiles(_anchored(materialise(meetings, "meetings")), suspects, tile_bytes // 2)
     late_links = tiles.groupBy("anchor", "row", "column").applyInArrow(lambda tile: _sweep(tile, similarity), _LINKS)
     second = connected_components(late_links).toDF("component", "merged")
     moved = salted_lookup(first, second, "component", spread_by="node").selectExpr("node", "merged AS component")
@@ -164,40 +170,69 @@ def _confirm(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> D
 
 
 def _unsettled(leaves: DataFrame, components: DataFrame) -> DataFrame:
-    """The documents of regions with several components, once per ``anchor``: the largest component of such a region.
-
-    A large group of near copies fills regions in every tree. They have one anchor, so it is swept once.
-    """
+    """The ``node`` and ``component`` of each document in a region with several components."""
     members = leaves.join(components, "node", "left")
     members = members.selectExpr("region", "node", "coalesce(component, node) AS component")
+    mixed = members.groupBy("region").agg(F.expr("min(component) < max(component) AS is_mixed")).where("is_mixed")
+    unsettled = salted_lookup(members, mixed, "region", spread_by="node").select("node", "component").distinct()
+    return materialise(unsettled, "unsettled")
+
+
+def _sets(nodes: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    def shingle_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts in text_blocks(batches, _BLOCK_BYTES):
+            sets = similarity.sets(texts)
+            shingles = pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.values.view(np.int64))
+            yield block.select(["node", "component"]).append_column("shingles", shingles)
+
+    sets = suspects.join(nodes, "node").mapInArrow(shingle_batches, "node long, component long, shingles array<long>")
+    return materialise(sets, "shingle-sets")
+
+
+def _anchored(meetings: DataFrame) -> DataFrame:
+    """The documents on shingles with several components, once per ``anchor``: the largest component on such a shingle.
+
+    A large group of near copies meets on many shingles. They have one anchor, so it is swept once.
+    """
     anchors = (
-        members.groupBy("region", "component")
+        meetings.groupBy("shingle", "component")
         .count()
-        .groupBy("region")
+        .groupBy("shingle")
         .agg(F.expr("min_by(component, struct(-count, component)) AS anchor"), F.expr("count(*) AS n_components"))
         .where("n_components > 1")
     )
-    anchored = salted_lookup(members, anchors, "region", spread_by="node")
-    return anchored.select("anchor", "node", "component").distinct()
+    anchored = salted_lookup(meetings, anchors, "shingle", spread_by="node")
+    return anchored.groupBy("anchor", "node", "component").agg(F.expr("bool_or(leads) AS leads"))
+
 
+def _tiles(anchored: DataFrame, suspects: DataFrame, block_bytes: int) -> DataFrame:
+    """The texts dealt to tiles: a ``row`` is a block of probes, a ``column`` a block of all.
 
-def _tiles(unsettled: DataFrame, suspects: DataFrame, block_bytes: int) -> DataFrame:
-    """The texts dealt to tiles: a ``row`` is a block of those outside the anchor, a ``column`` a block of all."""
-    sized = unsettled.join(suspects.selectExpr("node", f"n_bytes + {_ROW_OVERHEAD_BYTES} AS load"), "node")
-    sized = materialise(sized.selectExpr("*", "component != anchor AS is_stray"), "unsettled")
-    grids = sized.groupBy("anchor").agg(
-        F.expr(f"ceil(sum(load) FILTER (WHERE is_stray) / {block_bytes:d}) AS n_rows"),
-        F.expr(f"ceil(sum(load) / {block_bytes:d}) AS n_columns"),
+    Every missing link has an end outside the anchor and an end that leads. Whichever are fewer are the probes.
+    """
+    sized = anchored.join(suspects.selectExpr("node", f"n_bytes + {_ROW_OVERHEAD_BYTES} AS load"), "node")
+    sized = materialise(sized.selectExpr("*", "component != anchor AS is_stray"), "anchored")
+    grids = (
+        sized.groupBy("anchor")
+        .agg(F.expr("sum(IF(is_stray, load, 0))"), F.expr("sum(IF(leads, load, 0))"), F.sum("load"))
+        .toDF("anchor", "strays", "leaders", "everyone")
+        .selectExpr(
+            "anchor",
+            "strays <= leaders AS strays_probe",
+            f"greatest(ceil(least(strays, leaders) / {block_bytes:d}), 1) AS n_rows",
+            f"ceil(everyone / least(greatest(least(strays, leaders), {_MIN_BLOCK_BYTES}), {block_bytes:d})) n_columns",
+        )
     )
     own_column = "transform(sequence(0, n_rows - 1), n -> named_struct('row', n, 'column', own_column))"
     own_row = "transform(sequence(0, n_columns - 1), n -> named_struct('row', own_row, 'column', n))"
     return (
         salted_lookup(sized, grids, "anchor", spread_by="node")
         .selectExpr("*", "pmod(hash(node), n_rows) AS own_row", "pmod(xxhash64(node), n_columns) AS own_column")
+        .selectExpr("*", "IF(strays_probe, is_stray, leads) AS probes")
         .hint("shuffle_hash")
         .join(suspects, "node")
-        .selectExpr("*", f"inline(IF(is_stray, array_union({own_column}, {own_row}), {own_column}))")
-        .selectExpr("anchor", "row", "column", "component", "is_stray AND row = own_row AS is_probe", "text")
+        .selectExpr("*", f"inline(IF(probes, array_union({own_column}, {own_row}), {own_column}))")
+        .selectExpr("anchor", "row", "column", "component", "probes AND row = own_row AS is_probe", "text")
     )
 
 

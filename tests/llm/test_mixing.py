@@ -1,6 +1,7 @@
 """The cube method's invariants, and mixes against targets worked out by hand."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -26,6 +27,10 @@ def test_landing_rounds_to_the_nearest_total():
     assert land(np.array([1, 0.6, 0.6]), balance).tolist() == [1, 0, 1]
 
 
+def test_landing_that_ties_leaves_out_the_earlier_unit():
+    assert land(np.array([0.5, 0.5]), np.array([[10, 1], [10, 1]])).tolist() == [0, 1]
+
+
 def test_sources_meet_their_targets_however_the_rows_are_partitioned(spark):
     source = random.Random(1)
     names = ["B"] * 500 + ["a"] * 3 + ["é"] * 200 + [None] * 100
@@ -87,8 +92,19 @@ def test_odd_rows_and_sources_without_weight_or_words(spark):
     assert in_order(mixed.select("doc_id", "size", "copies")) == in_order([*odd, (1, 2, 0), (2, 0, 0)])
     taken = take_copies(docs, mixed)
     assert taken.columns == docs.columns
-    expected = [row for row in ODD_ROWS for _ in range(1 if row[0] is None else 2)]
-    assert in_order(taken.select("doc_id", "text")) == in_order(expected)
+    assert in_order(taken.select("doc_id", "text")) == in_order(ODD_ROWS * 2)
+
+
+def test_exactly_the_copies_decided_are_taken_of_repeated_shared_and_missing_ids(spark):
+    rows = [(1, "a a", "a")] * 300 + [(2, "b " * (1 + n), "b") for n in range(20)]
+    rows += [(None, "c " * (1 + n % 10), "c") for n in range(40)] + [(3 + n, "d d d", "d") for n in range(90)]
+    docs = documents(spark, rows).selectExpr("*", "map('kind', 'any') AS tags")
+    mixed = mix_sources(docs, cycled_weights(docs, (1, 2, 3)))
+    taken = take_copies(docs, mixed).collect()
+    decided = [(row.doc_id, row.size) for row in mixed.collect() for _ in range(row.copies)]
+    assert in_order((row.doc_id, len(row.text.split())) for row in taken) == in_order(decided)
+    n_words = Counter(word for row in taken for word in row.text.split())
+    assert [n_words[source] for source in "abcd"] == pytest.approx([1300 / 7 * n for n in (1, 2, 3, 1)], abs=10)
 
 
 def test_no_rows_give_no_rows(spark):

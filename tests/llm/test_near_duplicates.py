@@ -6,8 +6,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from barwarden.llm import near_duplicates as steps
 from barwarden.llm.lsh_forest import Forest
 from barwarden.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
+from barwarden.llm.prefix_filter import first_shared_shingles
 from barwarden.operators.components import connected_components
 from tests.llm.documents import ODD_ROWS, documents, in_order, prose, words
 
@@ -55,6 +57,29 @@ def test_no_link_is_lost_where_batches_and_tiles_cut_a_crowd(spark, small_batche
     assert in_order(found) == in_order(by_brute_force(corpus(), 2))
 
 
+def test_similar_sets_always_meet_on_a_shingle_that_the_smaller_leads(spark):
+    source = random.Random(3)
+    sets = [set(source.sample(range(16), source.randint(1, 16))) for _ in range(300)]
+    rows = [(node, node // 2, list(shingles)) for node, shingles in enumerate(sets)]
+    met = first_shared_shingles(spark.createDataFrame(rows, "node long, component long, shingles array<long>"), 80)
+    leads = {(row.node, row.shingle): row.leads for row in met.collect()}
+    by_size = sorted(range(300), key=lambda node: len(sets[node]))
+    similar = [(a, b) for a, b in combinations(by_size, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert len(similar) > 100
+    assert all(a // 2 == b // 2 or any(leads.get((a, n)) and (b, n) in leads for n in sets[a]) for a, b in similar)
+
+
+def test_texts_that_share_only_a_template_are_not_dealt_to_tiles(spark, monkeypatch):
+    source, dealt, tiles = random.Random(4), [], steps._tiles
+    template = words(source, 240)
+    rows = [(doc_id, " ".join(template + words(source, 60))) for doc_id in range(2000)]
+    rows.append((2000, rows[0][1] + " end"))
+    monkeypatch.setattr(steps, "_tiles", lambda *arguments: dealt.append(tiles(*arguments)) or dealt[0])
+    found = near_duplicates(documents(spark, rows), Similarity(shingle_words=2))
+    assert found.where("NOT kept").select("doc_id", "component_id").collect() == [(2000, 0)]
+    assert dealt[0].count() < len(rows) / 2
+
+
 def test_defaults_take_five_words(spark):
     assert in_order(near_duplicates(documents(spark, corpus()))) == in_order(by_brute_force(corpus(), 5))
 

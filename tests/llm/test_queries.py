@@ -1,6 +1,7 @@
 """The ready-made corpus queries on the sample tables."""
 
 import zlib
+from collections import Counter
 from hashlib import sha256
 
 import duckdb
@@ -59,6 +60,27 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+def test_source_mix(spark, corpus_dir):
+    sizes = {doc_id: len(text.encode().split()) for doc_id, text in by_id(corpus_dir, "documents", "text").items()}
+    sources, totals, taken = by_id(corpus_dir, "documents", "source"), Counter(), Counter()
+    for doc_id, size in sizes.items():
+        totals[sources[doc_id]] += size
+    weights, targets = {source: 1 + place % 3 for place, source in enumerate(sorted(totals))}, {}
+    while weights:
+        level = (totals.total() - sum(targets.values())) / sum(weights.values())
+        full = {source: 3 * totals[source] for source in weights if level * weights[source] > 3 * totals[source]}
+        targets |= full or {source: level * weight for source, weight in weights.items()}
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+    mixed = queries.source_mix(spark, corpus_dir).collect()
+    assert sorted((row.doc_id, row.size) for row in mixed) == sorted(sizes.items())
+    for row in mixed:
+        source = sources[row.doc_id]
+        assert (row.source_size, row.target) == (totals[source], pytest.approx(targets[source]))
+        assert row.taken <= 3 * row.size
+        taken[source] += row.taken
+    assert taken == pytest.approx(targets, rel=0.05)
+
+
 def test_token_counts(spark, sample_dir):
     library = Tokenizer.from_file(str(tokenizer_file(queries.COUNTING_TOKENIZER)))
     texts = by_id(sample_dir, "documents", "text")
