@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwarden.operators.joins import as_lookup
 from barwarden.storage.tallies import Tally
 from barwarden.storage.workspace import materialise
 
@@ -38,12 +39,13 @@ def rows_as_decided(named: DataFrame, decisions: DataFrame) -> DataFrame:
     """
     changes = decisions.where("count != n_rows").selectExpr("struct(doc_id, text_digest) AS name", "n_rows", "count")
     is_merged = "n_rows > 1 AND count > 0"
-    tally = Tally(n_merged=f"count_if({is_merged})")
+    tally = Tally(n_changed="count(*)", n_merged=f"count_if({is_merged})")
     changes = materialise(tally.watching(changes), "decisions")
+    n_changed, n_merged = tally.figures().values()
     copies = "explode(array_repeat(true, int(IF(n_rows > 1, 0, coalesce(count, 1)))))"
-    rows = named.join(changes, "name", "left").selectExpr("row", copies).select("row")
-    if tally.figures()["n_merged"]:
-        merged = named.join(changes.where(is_merged), "name").dropDuplicates(["name"])
+    rows = named.join(as_lookup(changes, n_changed), "name", "left").selectExpr("row", copies).select("row")
+    if n_merged:
+        merged = named.join(as_lookup(changes.where(is_merged), n_merged), "name").dropDuplicates(["name"])
         rows = rows.union(one_per_repeat(merged, spread_by=["name"]).select("row"))
     return rows.select("row.*")
 

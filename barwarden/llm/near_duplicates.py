@@ -23,8 +23,9 @@ from barwarden.llm.lsh_forest import Forest
 from barwarden.llm.prefix_filter import first_shared_shingles
 from barwarden.llm.ragged import Ragged, hash_runs, hash_shingles, text_blocks
 from barwarden.operators.components import connected_components
-from barwarden.operators.joins import salted_lookup
+from barwarden.operators.joins import as_lookup, salted_lookup
 from barwarden.session import ship_task_code
+from barwarden.storage.tallies import Tally
 from barwarden.storage.workspace import materialise
 
 _BLOCK_BYTES = 512 << 10
@@ -125,7 +126,9 @@ def _sketch(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFra
 def _suspects(texts: DataFrame, sketches: DataFrame, leaves: DataFrame) -> DataFrame:
     """The text of each node among the leaves, once however often its row is repeated."""
     names = sketches.join(leaves.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "text_digest")
-    suspects = texts.join(materialise(names, "suspect-names"), ["doc_id", "text_digest"]).distinct()
+    tally = Tally(n_rows="count(*)")
+    names = materialise(tally.watching(names), "suspect-names")
+    suspects = texts.join(as_lookup(names, tally.figures()["n_rows"]), ["doc_id", "text_digest"]).distinct()
     return materialise(suspects.selectExpr("node", "text", "octet_length(text) AS n_bytes"), "suspects")
 
 
@@ -208,10 +211,14 @@ def _anchored(meetings: DataFrame) -> DataFrame:
 def _tiles(anchored: DataFrame, suspects: DataFrame, block_bytes: int) -> DataFrame:
     """The texts dealt to tiles: a ``row`` is a block of probes, a ``column`` a block of all.
 
-    Every missing link has an end outside the anchor and an end that leads. Whichever are fewer are the probes.
+    Every missing link has an end outside the anchor and an end that leads. Whichever are fewer are the probes. Blocks
+    shrink as far as it takes to give every shuffle partition one.
     """
     sized = anchored.join(suspects.selectExpr("node", f"n_bytes + {_ROW_OVERHEAD_BYTES} AS load"), "node")
-    sized = materialise(sized.selectExpr("*", "component != anchor AS is_stray"), "anchored")
+    tally = Tally(load="coalesce(sum(load), 0)")
+    sized = materialise(tally.watching(sized.selectExpr("*", "component != anchor AS is_stray")), "anchored")
+    even_share = tally.figures()["load"] // int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_bytes = min(block_bytes, max(even_share, _MIN_BLOCK_BYTES))
     grids = (
         sized.groupBy("anchor")
         .agg(F.expr("sum(IF(is_stray, load, 0))"), F.expr("sum(IF(leads, load, 0))"), F.sum("load"))

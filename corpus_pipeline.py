@@ -42,8 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave documents out or repeat them up to three times, until each source has its share of the words.
 
-    A null source is one of its own, and one without words gets no share. Rows without an id stay once, and repeated
-    rows are each taken equally often.
+    A null source is one of its own, and one without words gets no share. Repeated rows and rows that share an id or
+    have none are each drawn on their own.
     """
     return take_copies(docs, mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS)))
 

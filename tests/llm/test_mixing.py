@@ -95,7 +95,9 @@ def test_odd_rows_and_sources_without_weight_or_words(spark):
     assert in_order(taken.select("doc_id", "text")) == in_order(ODD_ROWS * 2)
 
 
-def test_exactly_the_copies_decided_are_taken_of_repeated_shared_and_missing_ids(spark):
+@pytest.mark.parametrize("most_broadcast", [1000, 0])
+def test_exactly_the_copies_decided_are_taken_of_repeated_shared_and_missing_ids(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr("barwarden.operators.joins.MAX_BROADCAST_ROWS", most_broadcast)
     rows = [(1, "a a", "a")] * 300 + [(2, "b " * (1 + n), "b") for n in range(20)]
     rows += [(None, "c " * (1 + n % 10), "c") for n in range(40)] + [(3 + n, "d d d", "d") for n in range(90)]
     docs = documents(spark, rows).selectExpr("*", "map('kind', 'any') AS tags")
