@@ -16,9 +16,9 @@ Weights = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Pass:
-    """The log odds of each sequence, and what the backward pass needs to know of how they came about."""
+    """The ``results`` as (result, sequence), and what the backward pass needs to know of how they came about."""
 
-    log_odds: np.ndarray
+    results: np.ndarray
     inputs: np.ndarray
     states: np.ndarray
     gates: list[tuple[np.ndarray, ...]]
@@ -30,22 +30,23 @@ class Pass:
 
 @dataclass(frozen=True)
 class AttentiveGru:
-    """Maps sequences of vectors to log odds. The gates have no bias of their own; give the inputs a constant."""
+    """Maps each sequence of vectors to one. The gates have no bias of their own; give the inputs a constant."""
 
     weights: Weights
 
     @classmethod
-    def initial(cls, n_inputs: int, n_units: int, random: np.random.Generator) -> Self:
+    def initial(cls, n_inputs: int, n_units: int, n_results: int, random: np.random.Generator) -> Self:
         """An untrained network with ``n_units`` in each direction."""
         shapes = {
             "input": (2, 3 * n_units, n_inputs),
             "recurrent": (2, 3 * n_units, n_units),
             "key": (n_units // 2, 2 * n_units),
             "query": (n_units // 2,),
-            "output": (2 * n_units,),
+            "output": (n_results, 2 * n_units),
         }
         weights = {name: random.normal(0, shape[-1] ** -0.5, shape) for name, shape in shapes.items()}
-        return cls({name: values.astype(np.float32) for name, values in {**weights, "bias": np.zeros(1)}.items()})
+        weights["bias"] = np.zeros((n_results, 1))
+        return cls({name: values.astype(np.float32) for name, values in weights.items()})
 
     def forward(self, sequences: np.ndarray, for_training: bool = False) -> Pass:
         """Run over sequences given as (step, input, sequence)."""
@@ -69,13 +70,12 @@ class AttentiveGru:
         attention = np.exp(relevance - relevance.max(axis=0))
         attention /= attention.sum(axis=0)
         pooled = np.einsum("tn,tun->un", attention, outputs)
-        log_odds = weights["output"] @ pooled + weights["bias"]
-        return Pass(log_odds, inputs, states, gates, outputs, keys, attention, pooled)
+        return Pass(weights["output"] @ pooled + weights["bias"], inputs, states, gates, outputs, keys, attention, pooled)
 
-    def backward(self, run: Pass, d_log_odds: np.ndarray) -> tuple[Weights, np.ndarray]:
+    def backward(self, run: Pass, d_results: np.ndarray) -> tuple[Weights, np.ndarray]:
         """The gradients of the weights and of the sequences, through a pass that was made for training."""
         weights = self.weights
-        d_pooled = np.outer(weights["output"], d_log_odds)
+        d_pooled = weights["output"].T @ d_results
         d_relevance = run.attention * ((run.outputs - run.pooled) * d_pooled).sum(axis=1)
         d_keys = d_relevance[:, None] * weights["query"][:, None] * (1 - run.keys**2)
         d_onward, d_back = np.split(run.attention[:, None] * d_pooled + weights["key"].T @ d_keys, 2, axis=1)
@@ -98,8 +98,8 @@ class AttentiveGru:
             "recurrent": (d_recalled @ run.states[:-1].mT).sum(axis=0),
             "key": (d_keys @ run.outputs.mT).sum(axis=0),
             "query": np.einsum("tn,tkn->k", d_relevance, run.keys),
-            "output": run.pooled @ d_log_odds,
-            "bias": d_log_odds.sum(keepdims=True),
+            "output": d_results @ run.pooled.T,
+            "bias": d_results.sum(axis=1, keepdims=True),
         }
         d_inputs = weights["input"].mT @ d_fed
         return gradients, d_inputs[:, 0] + d_inputs[::-1, 1]

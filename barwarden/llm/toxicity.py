@@ -1,9 +1,11 @@
-"""Toxicity scores from a bidirectional GRU with attention pooling, run over all overlapping windows of a text.
+"""Toxicity scores from two levels of bidirectional GRUs with attention pooling, over all overlapping windows of a text.
 
-A step of the network is a word. It is fed the word's embedding and the mean embedding of its characters, each in the
-context of those before it. Beside either goes the evidence that counting the training labels gives against it, which
-lets a few hundred examples suffice. A text is as toxic as its worst window, in training as in scoring, so labels for
-whole documents are enough and an insult is not diluted by the length of a text.
+The first level reads the characters of a word, each embedded in the context of those before it. The second reads the
+words of a window, each as its own embedding beside what the first level made of it. A text is as toxic as its worst
+window, in training as in scoring, so labels for whole documents are enough and length does not dilute an insult.
+
+A few hundred such labels cannot single out words by gradient descent alone. So the embeddings are pretrained with a
+shallow noisy-or model, and then trained further with both levels.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,6 +13,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,32 +26,34 @@ from barwarden.session import ship_task_code
 from barwarden.storage.workspace import materialise
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+_WORD_BYTES = 16
 _CONTEXT_BYTES = 8
-_CELL_BITS = 23
-_EMBEDDINGS = 1 << 16
+_MAX_VOCABULARY = 1 << 17
 _EMBEDDING_SIZE = 4
-_N_INPUTS = 2 * _EMBEDDING_SIZE + 3
-# The share of the documents with an offensive word that are taken to be labelled toxic.
-_OFFENCE_PRECISION = 0.95
-_MAX_EVIDENCE = 20
-_EVIDENCE_UNIT = 5
+_PRETRAINING_ROUNDS = 20
+# A feature of n toxic texts is taken to occur in this many more clean ones, over n squared.
+_DOUBT = 64
+_PRETRAINED_SCALE = 4
 _BLOCK_BYTES = 2 << 20
-_WINDOWS_AT_ONCE = 512
+_STEPS_AT_ONCE = 1 << 15
+# As a row of the embeddings this is an unknown feature, and as a word the filling of a short window. Both are zeros.
+_NOTHING = -1
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """Training reads at most ``max_rows`` labelled documents, and of these no more than ``max_bytes`` of text."""
+    """Training reads at most ``max_rows`` labelled documents, and passes over those that would exceed ``max_bytes``."""
 
     max_rows: int = 8000
     max_bytes: int = 32 << 20
     window_words: int = 48
     stride_words: int = 36
     units: int = 8
-    steps: int = 120
+    character_units: int = 4
+    steps: int = 480
     documents_per_label: int = 12
-    learning_rate: float = 0.05
-    embedding_rate: float = 0.1
+    learning_rate: float = 0.03
+    embedding_rate: float = 0.03
     label_smoothing: float = 0.01
     seed: int = 0
 
@@ -61,7 +66,8 @@ class ToxicitySettings:
 class _Words:
     """Texts as the numbers of their distinct words, and the hashed features of each: its own and its characters'.
 
-    A character's feature covers the bytes of the word that lead up to it, and whether it is the last.
+    A character's feature covers the bytes of the word that lead up to it, and whether it is the last. A word of more
+    than 16 bytes counts as several.
     """
 
     numbers: Ragged
@@ -70,33 +76,46 @@ class _Words:
 
     @classmethod
     def of(cls, texts: Ragged) -> Self:
-        starts, lengths = find_runs(texts, _SEPARATORS)
-        encoded = pa.array(hash_spans(texts.values, starts.values, lengths)).dictionary_encode()
+        runs, run_lengths = find_runs(texts, _SEPARATORS)
+        n_parts = -(-run_lengths // _WORD_BYTES)
+        parts = Ragged.of_lengths(_WORD_BYTES * ranges(0, n_parts), n_parts)
+        starts = runs.values.repeat(n_parts) + parts.values
+        lengths = np.minimum(run_lengths.repeat(n_parts) - parts.values, _WORD_BYTES)
+        encoded = pa.array(hash_spans(texts.values, starts, lengths)).dictionary_encode()
         numbers, hashes = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
         examples = np.empty(len(hashes), np.int64)
         examples[numbers] = np.arange(len(numbers))
         lengths = lengths[examples]
         widths = np.minimum(ranges(1, lengths), _CONTEXT_BYTES)
-        in_context = hash_spans(texts.values, ranges(starts.values[examples] + 1, lengths) - widths, widths)
+        in_context = hash_spans(texts.values, ranges(starts[examples] + 1, lengths) - widths, widths)
         lasts = lengths.cumsum() - 1
         in_context[lasts] = ~in_context[lasts]
-        characters = Ragged.of_lengths(_as_features(in_context), lengths)
-        return cls(Ragged(numbers, starts.offsets), _as_features(scramble(hashes)), characters)
+        by_text = Ragged(numbers, parts.offsets[runs.offsets])
+        return cls(by_text, scramble(hashes), Ragged.of_lengths(in_context, lengths))
 
-    def characters_of(self, numbers: np.ndarray) -> Ragged:
+    def features_of(self, numbers: np.ndarray) -> np.ndarray:
         starts = self.characters.offsets[numbers]
-        lengths = self.characters.offsets[numbers + 1] - starts
-        return Ragged.of_lengths(self.characters.values[ranges(starts, lengths)], lengths)
+        places = ranges(starts, self.characters.offsets[numbers + 1] - starts)
+        return np.union1d(self.features[numbers], self.characters.values[places])
+
+    def embedding_rows(self, vocabulary: pd.Index) -> np.ndarray:
+        """For each distinct word, the row of its own embedding and then those of its characters."""
+        rows = np.full((len(self.features), 1 + _WORD_BYTES), _NOTHING, np.int32)
+        rows[:, 0] = vocabulary.get_indexer(self.features)
+        is_character = np.arange(_WORD_BYTES) < self.characters.lengths[:, None]
+        rows[:, 1:][is_character] = vocabulary.get_indexer(self.characters.values)
+        return rows
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained network with its tables of evidence and embeddings, whose size does not depend on the data."""
+    """The two networks and the embeddings of a bounded vocabulary of words and characters."""
 
     settings: ToxicitySettings
-    network: AttentiveGru
+    over_characters: AttentiveGru
+    over_words: AttentiveGru
+    vocabulary: pd.Index
     embeddings: np.ndarray
-    evidence: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> Self:
@@ -106,25 +125,33 @@ class ToxicityModel:
         """
         sample = labelled_sample(docs, labels, settings.max_rows).withColumn("text", F.lower("text"))
         sample = materialise(sample.withColumn("n_bytes", F.octet_length("text")), "toxicity-sample")
-        within_budget = f"sum(n_bytes) OVER (ORDER BY draw) <= {settings.max_bytes:d} AS fits"
-        draws = sample.selectExpr("draw", within_budget).where("fits")
-        table = sample.join(F.broadcast(draws), "draw", "left_semi").toArrow().sort_by("draw")
+        room, passed_over = settings.max_bytes, []
+        for draw, n_bytes in sorted(sample.select("draw", "n_bytes").collect()):
+            if n_bytes <= room:
+                room -= n_bytes
+            else:
+                passed_over.append(draw)
+        table = sample.where(~F.col("draw").isin(passed_over)).toArrow().sort_by("draw")
         return cls.train(table["text"].combine_chunks(), table["label"].to_numpy(), settings)
 
     @classmethod
     def train(cls, texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings) -> Self:
         """Train on lower-case texts that are at hand."""
         random = np.random.default_rng(settings.seed)
-        labels, texts, counts = _count_features(texts, labels)
-        network = AttentiveGru.initial(_N_INPUTS, settings.units, random)
-        embeddings = random.normal(0, 0.01, (_EMBEDDINGS, _EMBEDDING_SIZE)).astype(np.float32)
-        model = cls(settings, network, embeddings, _evidence(counts))
+        useful, features = _distinct_examples(texts, labels)
+        texts, labels = texts.take(useful), labels[useful]
+        model = cls(
+            settings,
+            AttentiveGru.initial(_EMBEDDING_SIZE + 1, settings.character_units, _EMBEDDING_SIZE, random),
+            AttentiveGru.initial(2 * _EMBEDDING_SIZE + 1, settings.units, 1, random),
+            *_pretrained(features, labels),
+        )
         if len(np.unique(labels)) == 2:
-            model._descend(texts, labels, [_evidence(counts, without=label) for label in (0, 1)], random)
+            model._descend(texts, labels, random)
         else:
-            network.weights["output"][:] = 0
+            model.over_words.weights["output"][:] = 0
         # The steps saw both labels equally often.
-        network.weights["bias"] += prior_log_odds(labels)
+        model.over_words.weights["bias"] += prior_log_odds(labels)
         return model
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -147,24 +174,11 @@ class ToxicityModel:
         """The score and the number of windows of lower-case texts that are at hand."""
         words = _Words.of(texts)
         windows = self._windows(words.numbers)
-        scores = sigmoid(self._log_odds(self._vectors(words, self.evidence), windows.values).astype(np.float64))
+        scores = sigmoid(self._log_odds(words.embedding_rows(self.vocabulary), windows.values).astype(np.float64))
         return windows.reduce(np.maximum, scores), windows.lengths
 
-    def _vectors(self, words: _Words, evidence: np.ndarray) -> np.ndarray:
-        """The input for each distinct word, followed by the zeros that fill a short window."""
-        characters = words.characters
-        vectors = np.zeros((len(characters) + 1, _N_INPUTS), np.float32)
-        of_word, of_characters, rest = np.split(vectors[:-1], [_EMBEDDING_SIZE, 2 * _EMBEDDING_SIZE], axis=1)
-        of_word[:] = self.embeddings.take(words.features % _EMBEDDINGS, axis=0)
-        of_characters[:] = characters.reduce(np.add, self.embeddings.take(characters.values % _EMBEDDINGS, axis=0))
-        of_characters /= characters.lengths[:, None]
-        rest[:, 0] = _look_up(evidence, words.features) / _EVIDENCE_UNIT
-        rest[:, 1] = characters.reduce(np.maximum, _look_up(evidence, characters.values)) / _EVIDENCE_UNIT
-        rest[:, 2] = 1
-        return vectors
-
     def _windows(self, numbers: Ragged) -> Ragged:
-        """Each text's windows as rows of word numbers. The last ends with the text; a lone one is filled with -1."""
+        """Each text's windows as rows of word numbers. The last ends with the text; a lone one is filled up."""
         width, stride, lengths = self.settings.window_words, self.settings.stride_words, numbers.lengths
         last_starts = (lengths - width).clip(0)
         n_windows = (1 + (last_starts + stride - 1) // stride) * (lengths > 0)
@@ -172,106 +186,111 @@ class ToxicityModel:
         starts = numbers.offsets[texts] + np.minimum(ranges(0, n_windows) * stride, last_starts[texts])
         places = starts[:, None] + np.arange(width)
         is_word = places < numbers.offsets[texts + 1, None]
-        return Ragged.of_lengths(np.where(is_word, numbers.values.take(places, mode="clip"), -1), n_windows)
+        return Ragged.of_lengths(np.where(is_word, numbers.values.take(places, mode="clip"), _NOTHING), n_windows)
 
-    def _log_odds(self, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        log_odds = np.empty(len(windows), np.float32)
-        for start in range(0, len(windows), _WINDOWS_AT_ONCE):
-            some = slice(start, start + _WINDOWS_AT_ONCE)
-            log_odds[some] = self.network.forward(_sequences(vectors, windows[some])).log_odds
-        return log_odds
+    def _log_odds(self, rows: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Each distinct word is spelt out once, however many windows hold it."""
+        spelt = _run(self.over_characters, self.embeddings, rows[:, 1:])
+        return _run(self.over_words, self._word_vectors(rows, spelt), windows)[:, 0]
 
-    def _descend(
-        self, texts: pa.Array, labels: np.ndarray, evidence: list[np.ndarray], random: np.random.Generator
-    ) -> None:
+    def _word_vectors(self, rows: np.ndarray, spelt: np.ndarray) -> np.ndarray:
+        return np.pad(np.hstack([self.embeddings[rows[:, 0]], spelt]), [(0, 1), (0, 0)])
+
+    def _descend(self, texts: pa.Array, labels: np.ndarray, random: np.random.Generator) -> None:
         """Minimise the logistic loss of each document's worst window, on as many documents of either label.
 
-        Every other step judges the windows by their evidence. Left to itself, the network would pick only those in
-        which it already sees the offence.
+        Every other step takes the window with the strongest embeddings. Left to itself, the network would pick only
+        those in which it already sees the offence.
         """
-        settings, optimiser = self.settings, Adam(self.network.weights)
+        settings, optimisers = self.settings, [Adam(self.over_characters.weights), Adam(self.over_words.weights)]
         smoothed = np.float32([settings.label_smoothing, 1 - settings.label_smoothing])
         targets = smoothed.repeat(settings.documents_per_label)
         for step in range(settings.steps):
-            picks = []
-            for label in (0, 1):
-                rows = random.choice(np.flatnonzero(labels == label), settings.documents_per_label)
-                picks.append(self._worst_windows(Ragged.of_texts(texts.take(rows)), evidence[label], step % 2 == 0))
-            run = self.network.forward(np.concatenate([pick[2] for pick in picks], axis=2), for_training=True)
-            gradients, d_sequences = self.network.backward(run, (sigmoid(run.log_odds) - targets) / len(targets))
-            pace = 1 - step / settings.steps
-            optimiser.step(gradients, settings.learning_rate * pace)
-            for (words, windows, _), d_own in zip(picks, np.split(d_sequences, 2, axis=2), strict=True):
-                self._move_embeddings(words, windows, -settings.embedding_rate * pace * d_own.transpose(2, 0, 1))
-
-    def _worst_windows(
-        self, texts: Ragged, evidence: np.ndarray, by_evidence: bool
-    ) -> tuple[_Words, np.ndarray, np.ndarray]:
-        words = _Words.of(texts)
-        vectors, windows = self._vectors(words, evidence), self._windows(words.numbers)
-        if by_evidence:
-            badness = vectors[:, 2 * _EMBEDDING_SIZE :].sum(axis=1)[windows.values].max(axis=1)
-        else:
-            badness = self._log_odds(vectors, windows.values)
-        order = np.lexsort((-badness, windows.row_numbers()))
-        worst = windows.values[order[windows.offsets[:-1]]]
-        return words, worst, _sequences(vectors, worst)
-
-    def _move_embeddings(self, words: _Words, windows: np.ndarray, moves: np.ndarray) -> None:
-        """A plain gradient step, under which rare words move too little to be learnt by heart."""
-        numbers, moves = windows[windows >= 0], moves[windows >= 0]
-        np.add.at(self.embeddings, words.features[numbers] % _EMBEDDINGS, moves[:, :_EMBEDDING_SIZE])
-        characters = words.characters_of(numbers)
-        shares = moves[:, _EMBEDDING_SIZE : 2 * _EMBEDDING_SIZE] / characters.lengths[:, None].astype(np.float32)
-        np.add.at(self.embeddings, characters.values % _EMBEDDINGS, shares[characters.row_numbers()])
-
-
-def _as_features(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> (64 - 2 * _CELL_BITS)).astype(np.int64)
-
-
-def _cells(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each feature is counted in two cells, so that sharing one of them with an insult does it no harm."""
-    return features >> _CELL_BITS, features & (1 << _CELL_BITS) - 1
-
-
-def _look_up(evidence: np.ndarray, features: np.ndarray) -> np.ndarray:
-    return np.minimum(*(evidence[cells] for cells in _cells(features)))
-
-
-def _sequences(vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(vectors.take(windows.T, axis=0).mT)
-
-
-def _count_features(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The labels and texts to learn from, and per label the number of these texts in which each feature occurs.
-
-    Texts without words are left out. So are near copies, known by their lowest word hashes, or every rare word of a
-    much-copied toxic text would look offensive.
+            drawn = [random.choice(np.flatnonzero(labels == label), settings.documents_per_label) for label in (0, 1)]
+            words = _Words.of(Ragged.of_texts(texts.take(np.concatenate(drawn))))
+            rows, windows = words.embedding_rows(self.vocabulary), self._windows(words.numbers)
+            if step % 2:
+                badness = self._log_odds(rows, windows.values)
+            else:
+                badness = np.append(self.embeddings[rows, 0].max(axis=1), 0)[windows.values].sum(axis=1)
+            worst = windows.values[np.lexsort((-badness, windows.row_numbers()))[windows.offsets[:-1]]]
+            self._learn(rows, worst, targets, optimisers, pace=1 - step / settings.steps)
+
+    def _learn(
+        self, rows: np.ndarray, windows: np.ndarray, targets: np.ndarray, optimisers: list[Adam], pace: float
+    ) -> None:
+        """One step through both levels. The embeddings take a plain one, under which rare words hardly move."""
+        is_word = windows != _NOTHING
+        rows, places = rows[windows[is_word]], np.where(is_word, is_word.cumsum().reshape(windows.shape) - 1, _NOTHING)
+        spelt = self.over_characters.forward(_sequences(self.embeddings, rows[:, 1:]), for_training=True)
+        read = self.over_words.forward(_sequences(self._word_vectors(rows, spelt.results.T), places), for_training=True)
+        word_gradients, d_words = self.over_words.backward(read, (sigmoid(read.results) - targets) / len(targets))
+        d_own, d_spelt = np.split(d_words.transpose(2, 0, 1)[is_word, :-1], 2, axis=1)
+        character_gradients, d_characters = self.over_characters.backward(spelt, d_spelt.T)
+        for optimiser, gradients in zip(optimisers, (character_gradients, word_gradients), strict=True):
+            optimiser.step(gradients, self.settings.learning_rate * pace)
+        d_embeddings = np.concatenate([d_own[:, None], d_characters.transpose(2, 0, 1)[..., :-1]], axis=1)
+        is_known = rows != _NOTHING
+        np.add.at(self.embeddings, rows[is_known], -self.settings.embedding_rate * pace * d_embeddings[is_known])
+
+
+def _sequences(vectors: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The numbered vectors as a network takes them, with a constant input for the gates."""
+    sequences = np.ones((numbers.shape[1], vectors.shape[1] + 1, len(numbers)), vectors.dtype)
+    sequences[:, :-1] = vectors.take(numbers.T, axis=0).mT
+    return sequences
+
+
+def _run(network: AttentiveGru, vectors: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    results = np.empty((len(numbers), len(network.weights["bias"])), np.float32)
+    at_once = max(_STEPS_AT_ONCE // numbers.shape[1], 1)
+    for start in range(0, len(numbers), at_once):
+        some = slice(start, start + at_once)
+        results[some] = network.forward(_sequences(vectors, numbers[some])).results.T
+    return results
+
+
+def _distinct_examples(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The rows to learn from, and the distinct features of each.
+
+    Texts without words are left out. So are near copies, known by their lowest or highest word hashes, or every rare
+    word of a much-copied toxic text would look offensive.
     """
-    counts = np.zeros((2, 1 << _CELL_BITS), np.float32)
-    seen, useful = set(), []
+    seen, useful, features = set(), [], []
     for rows in row_blocks(Ragged.of_texts(texts).offsets, _BLOCK_BYTES):
         words = _Words.of(Ragged.of_texts(texts[rows]))
         for row, label in enumerate(labels[rows]):
             numbers = np.unique(words.numbers[row])
-            features = np.sort(words.features[numbers])
-            marks = {(label, features[:8].tobytes()), (label, features[-8:].tobytes())}
+            hashes = np.sort(words.features[numbers])
+            marks = {(label, hashes[:8].tobytes()), (label, hashes[-8:].tobytes())}
             if numbers.size and seen.isdisjoint(marks):
                 useful.append(rows.start + row)
-                counts[label][np.concatenate([*_cells(features), *_cells(words.characters_of(numbers).values)])] += 1
+                features.append(words.features_of(numbers))
             seen |= marks
-    useful = np.array(useful, np.int64)
-    return labels[useful], texts.take(useful), counts
+    return np.array(useful, np.int64), features
 
 
-def _evidence(counts: np.ndarray, without: int | None = None) -> np.ndarray:
-    """Per feature, the log likelihood ratio of its being offensive against its having nothing to do with the label.
+def _pretrained(features: list[np.ndarray], labels: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """The features of several toxic texts, with embeddings whose first component says how likely each is to offend.
 
-    A training text must not be evidence about itself, so ``without`` takes one text of that label off every count.
+    Under a noisy or, each feature of a text offends at a rate of its own. Expectation-maximisation shares every toxic
+    text out among its features. One that few have may be a coincidence, and is charged some clean texts too.
     """
-    shares = (counts.sum(axis=1) + 1) / (counts.sum() + 2)
-    per_text = np.log([1 - _OFFENCE_PRECISION, _OFFENCE_PRECISION] / shares).astype(np.float32)
-    ratios = per_text @ counts
-    ratios -= 0 if without is None else per_text[without]
-    return ratios.clip(0, _MAX_EVIDENCE, out=ratios).astype(np.uint8)
+    toxic = [own for own, label in zip(features, labels, strict=True) if label]
+    occurring = Ragged.of_lengths(np.concatenate([np.empty(0, np.uint64), *toxic]), list(map(len, toxic)))
+    candidates, n_toxic = np.unique(occurring.values, return_counts=True)
+    commonest = np.argsort(-n_toxic, kind="stable")[: min(np.count_nonzero(n_toxic > 1), _MAX_VOCABULARY)]
+    vocabulary = pd.Index(candidates[commonest])
+    n_texts = _DOUBT / np.append(n_toxic[commonest], 1) ** 2
+    for own in features:
+        n_texts[vocabulary.get_indexer(own)] += 1
+    rows = Ragged(vocabulary.get_indexer(occurring.values), occurring.offsets)
+    rows = rows.where(rows.values != _NOTHING)
+    rates, background = np.full(len(n_texts), 1e-3), 1e-2
+    for _ in range(_PRETRAINING_ROUNDS):
+        surprises = -1 / np.expm1(-background - rows.reduce(np.add, rates[rows.values]))
+        explained = rates * np.bincount(rows.values, surprises.repeat(rows.lengths), len(rates))
+        rates = explained / n_texts
+    embeddings = np.zeros((len(rates), _EMBEDDING_SIZE), np.float32)
+    embeddings[:, 0] = _PRETRAINED_SCALE * np.sqrt(rates)
+    return vocabulary, embeddings

@@ -3,15 +3,19 @@
 import random
 import subprocess
 import sys
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
+from barwarden.llm.logistic import sigmoid
+from barwarden.llm.ragged import Ragged
 from barwarden.llm.recurrent import AttentiveGru
 from barwarden.llm.toxicity import ToxicityModel, ToxicitySettings
 from barwarden.session import ship_task_code
-from tests.llm.documents import ODD_ROWS, SYLLABLES, documents, in_order, labels_of, prose
+from tests.llm.documents import ODD_ROWS, SYLLABLES, documents, in_order, labels_of, prose, words
 
 INSULTS = ["quab", "vupkid", *(f"gawf{syllable}" for syllable in SYLLABLES)]
 
@@ -32,16 +36,61 @@ def model(spark):
 
 def test_gradients_match_finite_differences():
     source = np.random.default_rng(1)
-    weights = {name: values.astype(float) for name, values in AttentiveGru.initial(3, 4, source).weights.items()}
-    network, sequences, upstream = AttentiveGru(weights), source.normal(size=(6, 3, 2)), np.array([0.7, -1.3])
+    weights = {name: values.astype(float) for name, values in AttentiveGru.initial(3, 4, 2, source).weights.items()}
+    network, sequences, upstream = AttentiveGru(weights), source.normal(size=(6, 3, 2)), source.normal(size=(2, 2))
     gradients, d_sequences = network.backward(network.forward(sequences, for_training=True), upstream)
     for values, gradient in [*((weights[name], gradients[name]) for name in weights), (sequences, d_sequences)]:
-        nudge, before = 1e-7 * source.normal(size=values.shape), network.forward(sequences).log_odds
+        nudge, before = 1e-7 * source.normal(size=values.shape), network.forward(sequences).results
         values += nudge
-        change = (network.forward(sequences).log_odds - before) @ upstream
+        change = ((network.forward(sequences).results - before) * upstream).sum()
         assert change == pytest.approx((gradient * nudge).sum(), rel=1e-3, abs=0)
 
 
+def test_forward_pass_equals_a_plain_loop_over_steps():
+    source = np.random.default_rng(2)
+    network, sequence = AttentiveGru.initial(3, 4, 2, source), source.normal(size=(6, 3))
+    weights = network.weights
+
+    def states(direction, steps):
+        state = np.zeros(4)
+        for step in steps:
+            fed = np.split(weights["input"][direction] @ step, 3)
+            recalled = np.split(weights["recurrent"][direction] @ state, 3)
+            reset, update = sigmoid(fed[0] + recalled[0]), sigmoid(fed[1] + recalled[1])
+            state = update * state + (1 - update) * np.tanh(fed[2] + reset * recalled[2])
+            yield state
+
+    outputs = np.hstack([list(states(0, sequence)), list(states(1, sequence[::-1]))[::-1]])
+    attention = np.exp([weights["query"] @ np.tanh(weights["key"] @ output) for output in outputs])
+    expected = weights["output"] @ (attention @ outputs / attention.sum())
+    assert network.forward(sequence[..., None]).results[:, 0] == pytest.approx(expected)
+
+
+def scores_of(model, texts):
+    return model.score_texts(Ragged.of_texts(pa.array(text.lower() for text in texts)))[0]
+
+
+def test_a_text_scores_as_its_worst_window_does_alone(model):
+    parts = words(random.Random(3), 150)
+    parts[40], parts[140] = "quab", "vupkid"
+    windows = [" ".join(parts[start : start + 48]) for start in (0, 36, 72, 102)]
+    assert scores_of(model, [" ".join(parts)])[0] == pytest.approx(scores_of(model, windows).max(), rel=1e-4)
+
+
+def test_scores_come_through_the_embeddings_and_the_recurrence_over_characters(model):
+    texts = ["an er lo re", "an gawfish lo gawfy"]
+    assert np.diff(scores_of(model, texts)) > 0.3
+    assert np.diff(scores_of(replace(model, embeddings=0 * model.embeddings), texts)) == pytest.approx(0, abs=1e-6)
+    silent = AttentiveGru({name: 0 * values for name, values in model.over_characters.weights.items()})
+    assert np.diff(scores_of(replace(model, over_characters=silent), texts)) == pytest.approx(0, abs=0.01)
+
+
+def test_an_oversized_text_costs_the_sample_only_itself(spark):
+    docs = documents(spark, [(n, f"text {n}" + " long" * 99 * (n > 4)) for n in range(40)])
+    model = ToxicityModel.fit(docs, labels_of(spark, ((n, 0) for n in range(40))), ToxicitySettings(max_bytes=99))
+    assert scores_of(model, ["any text"]) == pytest.approx(1 / (5 + 2))
+
+
 def test_held_out_texts_are_told_apart(spark, model):
     scores = model.score(documents(spark, list(map(example, range(400, 700))))).collect()
     assert np.mean([(row.score >= 0.3) == (row.doc_id % 5 == 0) for row in scores]) >= 0.98
