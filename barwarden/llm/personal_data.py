@@ -1,8 +1,9 @@
 """Personal data in texts by weak supervision, with nothing but Spark SQL on the executors.
 
 Broad patterns propose spans, and regex, gazetteer and context labelers vote on them. No span is labelled by hand.
-Expectation-maximisation estimates from the votes on the whole corpus how reliable each labeler is, and trains a
-logistic classifier on the traits of the spans along with that (Raykar et al., "Learning From Crowds", 2010).
+Expectation-maximisation estimates from the whole corpus how each labeler votes on personal data and how on anything
+else, and trains a logistic classifier on the traits of the spans along with that (Raykar et al., "Learning From
+Crowds", 2010). A span's probability is the model's own; only the priors say which of the two classes is which.
 """
 
 from collections.abc import Mapping
@@ -13,59 +14,83 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwarden.llm.logistic import logit, sigmoid
+from barwarden.llm.logistic import sigmoid
 from barwarden.llm.personal_data_labelers import BASE_KINDS, IS_BASE, LABELERS, PATTERNS, TRAITS
 from barwarden.llm.spans import find_matches, gather_spans, with_positions
 
 KINDS = (*PATTERNS, *(f"likely_{kind}" for kind in BASE_KINDS))
 
-# What is believed before any votes are seen: one vote for a span is not enough, two are.
+# What is believed before any votes are seen: most candidates are no personal data, and most votes are right.
 _PRIOR_LOG_ODDS = -2.0
-_PRIOR_RELIABILITY = 0.85
-_PRIOR_VOTES = 20
-_RELIABILITY_LIMITS = (0.7, 0.97)
-# However rare or common a kind is in a corpus, traits alone accept no span and silence no agreeing labelers.
-_TRAIT_LIMITS = (-2.5, -0.5)
-_ROUNDS = 50
+_PRIOR_RELIABILITY = 0.92
+# The priors weigh as much as some spans and a share of all, so that they steady a corpus of any size alike.
+_PRIOR_SPANS = 20
+_VOTE_PRIOR_SHARE = 0.03
+_TRAIT_PRIOR_SHARE = 0.001
+_VOTES = np.array([-1, 0, 1])
+_ROUNDS = 100
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """For one kind of span: the intercept and weights of its traits, and how often each labeler's vote is right."""
+    """For one kind of span: the intercept and weights of its traits, and the labelers' ``habits``.
+
+    ``habits[truth, labeler]`` are the chances of a vote against, an abstention and a vote in favour.
+    """
 
     weights: np.ndarray
-    reliabilities: np.ndarray
+    habits: np.ndarray
 
     @classmethod
     def fit(cls, traits: np.ndarray, votes: np.ndarray, counts: np.ndarray) -> Self:
         """Expectation-maximisation over distinct rows of traits and votes that occur ``counts`` times."""
-        inputs = np.column_stack([np.ones(len(traits)), traits])
-        prior = np.append(_PRIOR_LOG_ODDS, np.zeros(traits.shape[1]))
-        weights, reliabilities = prior, np.full(votes.shape[1], _PRIOR_RELIABILITY)
+        inputs, cast = np.column_stack([np.ones(len(traits)), traits]), votes[..., None] == _VOTES
+        leaning = np.array([1 - _PRIOR_RELIABILITY, 1, _PRIOR_RELIABILITY])
+        is_possible = cast.any(axis=0) | (_VOTES == 0)
+        expected = _shares(np.stack([leaning[::-1] * is_possible, leaning * is_possible]))
+        model = prior = cls(np.append(_PRIOR_LOG_ODDS, np.zeros(traits.shape[1])), expected)
+        penalty = 1 + _TRAIT_PRIOR_SHARE * counts.sum()
         # A bound on the curvature of the penalised logistic loss, with which every step improves it.
-        curvature = inputs.T * counts @ inputs / 4 + np.eye(len(prior))
+        curvature = inputs.T * counts @ inputs / 4 + penalty * np.eye(inputs.shape[1])
         for _ in range(_ROUNDS):
-            is_personal = sigmoid(inputs @ weights + votes @ logit(reliabilities))
-            n_right = counts * is_personal @ (votes > 0) + counts * (1 - is_personal) @ (votes < 0)
-            reliabilities = (n_right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (counts @ np.abs(votes) + _PRIOR_VOTES)
-            reliabilities = reliabilities.clip(*_RELIABILITY_LIMITS)
-            gradient = counts * (is_personal - sigmoid(inputs @ weights)) @ inputs - (weights - prior)
-            weights = weights + np.linalg.solve(curvature, gradient)
-        return cls(weights, reliabilities)
+            is_personal = model.probabilities(traits, votes)
+            members = counts * np.stack([1 - is_personal, is_personal])
+            strengths = _PRIOR_SPANS + _VOTE_PRIOR_SHARE * members.sum(axis=1)
+            habits = _shares(np.tensordot(members, cast, 1) + strengths[:, None, None] * prior.habits)
+            errors = counts * (is_personal - sigmoid(inputs @ model.weights))
+            gradient = errors @ inputs - penalty * (model.weights - prior.weights)
+            model = cls(model.weights + np.linalg.solve(curvature, gradient), habits)
+        return model
+
+    @property
+    def reliabilities(self) -> np.ndarray:
+        """The share of each labeler's votes that are right, were both truths equally common. 0.5 is useless."""
+        right, wrong = self.habits[0, :, 0] + self.habits[1, :, 2], self.habits[0, :, 2] + self.habits[1, :, 0]
+        return np.divide(right, right + wrong, out=np.full(len(right), 0.5), where=right > 0)
+
+    def probabilities(self, traits: np.ndarray, votes: np.ndarray) -> np.ndarray:
+        """How likely spans with these traits and votes are personal data."""
+        of_votes = np.tensordot(votes[..., None] == _VOTES, self._evidence(), 2)
+        return sigmoid(self.weights[0] + traits @ self.weights[1:] + of_votes)
 
     def log_odds(self) -> str:
         """The classifier as a SQL expression over the columns of traits and votes."""
-        of_traits = _weighted_sum(self.weights, ["1", *TRAITS])
-        of_votes = _weighted_sum(logit(self.reliabilities), [*LABELERS])
-        low, high = _TRAIT_LIMITS
-        return f"least(greatest({of_traits}, {low}D), {high}D) + {of_votes}"
+        cast = [f"int({name} = {vote})" for name in LABELERS for vote in _VOTES]
+        terms = zip([*self.weights.tolist(), *self._evidence().ravel().tolist()], ["1", *TRAITS, *cast], strict=True)
+        return " + ".join(f"{weight!r}D * {term}" for weight, term in terms if weight)
+
+    def _evidence(self) -> np.ndarray:
+        """Each vote's log likelihood ratio; 0 for one that its labeler never casts."""
+        against, in_favour = np.log(np.where(self.habits > 0, self.habits, 1))
+        return in_favour - against
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``doc_id`` and ``spans`` for every row. A span has ``start``, ``end``, ``kind``, ``is_base`` and ``probability``.
 
     Base spans are valid e-mail and IP addresses, card and international phone numbers; they are always reported. Any
-    other candidate is if its probability reaches ``threshold``, an invalid base match as ``likely_<kind>``.
+    other candidate that some labeler voted for is reported if its probability reaches ``threshold``, an invalid base
+    match as ``likely_<kind>``.
 
     Texts of any length are searched whole; null and empty ones have no spans. Repeated rows and rows without a
     ``doc_id`` each get their row, other columns are ignored, and no rows give no rows.
@@ -75,7 +100,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     scored = with_positions(votes).selectExpr("*", f"1 / (1 + exp(-CASE kind {cases} END)) AS probability")
     is_invalid = F.col("kind").isin(*BASE_KINDS) & ~F.col("is_base")
     kind = F.when(is_invalid, F.concat(F.lit("likely_"), "kind")).otherwise(F.col("kind"))
-    judged = scored.withColumns({"is_accepted": F.col("probability") >= threshold, "kind": kind})
+    is_accepted = (F.greatest(*LABELERS) > 0) & (F.col("probability") >= threshold)
+    judged = scored.withColumns({"is_accepted": is_accepted, "kind": kind})
     return gather_spans(judged, ["probability"])
 
 
@@ -96,5 +122,5 @@ def fit_classifiers(votes: DataFrame) -> Mapping[str, SpanClassifier]:
     return classifiers
 
 
-def _weighted_sum(weights: np.ndarray, terms: list[str]) -> str:
-    return " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights.tolist(), terms, strict=True))
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / counts.sum(axis=-1, keepdims=True)

@@ -19,6 +19,7 @@ _FAMILY_NAMES = """Anderson Becker Bernard Brown Chen Davis Doe Dubois Dupont Du
     Müller Nguyen Patel Petit Pérez Rodríguez Schmidt Schneider Schulz Singh Smith Sánchez Taylor Thompson Wagner Wang
     Weber Williams Wilson"""
 _STREET_TYPES = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Terrace Way"
+_STREET_ENDINGS = "allee gasse platz strasse straße weg"
 _MONTHS = "January February March April May June July August September October November December"
 _MAIL_PROVIDERS = "aol gmail gmx hotmail icloud orange outlook proton protonmail web yahoo yandex"
 # The countries of the most common bank account numbers.
@@ -29,18 +30,22 @@ _NAME_OPENERS = "Ask Call Contact Dear Dr Frau Hello Herr Hi Madame Miss Monsieu
 # Words that announce each kind of personal data, and words that announce something else.
 _MAIL_CUES = "e-mail email mail contact write courriel correo"
 _PHONE_CUES = "phone telephone tel call mobile cell fax telefon téléphone teléfono"
+_IP_CUES = "ip ipv6 address client login visitor"
 _CUES = {
     "email": _MAIL_CUES,
-    "ip": "ip address client login visitor",
+    "ip": _IP_CUES,
+    "ipv6": _IP_CUES,
     "card": "card visa mastercard amex credit karte carte tarjeta",
     "phone": _PHONE_CUES,
     "name": "name named dear mr mrs ms miss dr prof contact signed regards herr frau madame monsieur señor señora",
     "mailbox": _MAIL_CUES,
     "telephone": _PHONE_CUES,
+    "local_phone": _PHONE_CUES,
     "ssn": "ssn social taxpayer",
     "iban": "iban account bank transfer konto compte cuenta",
     "birthdate": "born birth birthday dob geboren naissance nacimiento",
     "address": "address lives live living resides ship deliver",
+    "street": "address adresse anschrift lives wohnt wohnhaft",
 }
 _COUNTER_CUES = "version release build order invoice isbn serial sku tracking example sample chapter"
 _NOT_PERSONS = "Inc Ltd LLC GmbH Corp Company University License Public Foundation Street Avenue Road City River"
@@ -87,6 +92,8 @@ PATTERNS = {
         "(contains(text, 'at]') OR contains(text, 'at)'))",
     ),
     "telephone": Pattern(r"(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", _HAS_DIGIT),
+    "local_phone": Pattern(r"(?<![0-9])(?:\(0[1-9][0-9]{0,4}\)|0[1-9])(?:[ ./-]?[0-9]){6,10}+(?![0-9])", _HAS_DIGIT),
+    "ipv6": Pattern(r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])", "contains(text, ':')"),
     "ssn": Pattern(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _HAS_DIGIT),
     "iban": Pattern(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?", _HAS_DIGIT),
     "birthdate": Pattern(
@@ -95,6 +102,7 @@ PATTERNS = {
         _HAS_DIGIT,
     ),
     "address": Pattern(rf"(?<![0-9])[0-9]{{1,5}}(?: {_NAME_WORD}){{2,4}}", _HAS_DIGIT),
+    "street": Pattern(rf"{_NAME_WORD}(?<={_any_of(_STREET_ENDINGS)}) [0-9]++", _HAS_DIGIT),
 }
 BASE_KINDS = tuple(_BASE_PATTERNS)
 
@@ -120,6 +128,8 @@ _IS_WELL_FORMED = {
     "card": f"length({_DIGITS}) <= 19 AND {_PASSES_LUHN}",
     "mailbox": _like("value", r"[^A-Za-z][A-Za-z]{2,6}$"),
     "telephone": _like(_DIGITS, "^[2-9]..[2-9]"),
+    "ipv6": "regexp_count(value, '(?=::)') = int(regexp_count(value, '[^:]+') < 8) AND value RLIKE '[0-9]'",
+    "street": _like("value", " [1-9][0-9]{0,2}$"),
     "ssn": "NOT " + _like("value", "^(000|666|9)|-00-|-0000"),
     "iban": _PASSES_MOD_97,
     "birthdate": _like("value", "^(19|20)..-(0[1-9]|1[0-2])-[0-3]|^[0-3]?[0-9][ ./].*(19|20)..$"),
@@ -135,8 +145,13 @@ _ENDS_AS_LISTED = {
     "mailbox": _like("value", f"(?i){_has_word(_MAIL_PROVIDERS)}"),
     "name": _like("value", f" {_any_of(_FAMILY_NAMES)}$"),
     "address": _like("value", f" {_any_of(_STREET_TYPES)}$"),
+    "street": _like("value", f"{_any_of(_STREET_ENDINGS)} "),
 }
 _IS_ANNOUNCED = {kind: _like("lower(before)", rf"{_has_word(cues)}[^\n]{{0,20}}$") for kind, cues in _CUES.items()}
+_IS_INTRODUCED = {
+    kind: _like("lower(before)", rf"{_has_word(cues)}(?: (?:at|by|is|on|to))?[.:]? ++\z")
+    for kind, cues in _CUES.items()
+}
 _IS_GLUED = _like("before", r"[\p{L}\p{N}_]\z") + " OR " + _like("after", r"^[\p{L}\p{N}_]")
 _IS_FILLER = _like("left(value, 80)", r"^(\S+) \1( |$)|^([0-9])(?:\W?\3)++$")
 _IS_DENIED = _like("lower(before)", rf"{_has_word(_COUNTER_CUES)}[^\n]{{0,12}}$")
@@ -151,6 +166,7 @@ LABELERS = {
     "gazetteer_thing": f"-int({_IS_THING})",
     # A date is hardly ever a birthdate unless the text says so.
     "context_cue": f"IF({_by_kind(_IS_ANNOUNCED, 'false')}, 1, -int(kind = 'birthdate'))",
+    "context_introduction": f"int({_by_kind(_IS_INTRODUCED, 'false')})",
     "context_counter_cue": f"-int({_IS_DENIED})",
 }
 

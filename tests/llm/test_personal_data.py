@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from barwarden.llm.personal_data import SpanClassifier, find_personal_data
 from tests.llm.documents import ODD_ROWS, documents, in_order, prose
@@ -44,23 +45,30 @@ def test_base_spans_are_those_of_the_plain_expressions(spark):
     assert in_order(found) == in_order((doc_id, base_spans(text)) for doc_id, text in rows)
 
 
-def test_agreeing_labelers_add_spans_and_leave_lookalikes_alone(spark):
-    cases = {
-        "Please Contact Maria Schmidt today.": [("name", "Maria Schmidt")],
-        "Call (415) 555-0134 or +1 (415) 555-0199.": [("telephone", "(415) 555-0134"), ("phone", "+1 (415) 555-0199")],
-        "Their SSN: 219-09-9999.": [("ssn", "219-09-9999")],
-        "Pay to DE89 3704 0044 0532 0130 00 now.": [("iban", "DE89 3704 0044 0532 0130 00")],
-        "Born on 12 March 1985.": [("birthdate", "12 March 1985")],
-        "Sam lives at 12 Maple Street.": [("address", "12 Maple Street")],
-        "Write to kim [at] example [dot] org.": [("mailbox", "kim [at] example [dot] org")],
-        "My card 3782 822463 10005 expired.": [("likely_card", "3782 822463 10005")],
-        "Order 415-555-0134 of the General Public License shipped on 2024-03-11.": [],
-        "Der Der Der Der, serial 4111 1111 1111 1112.": [],
-        **{prose(seed, 60).title(): [] for seed in range(20)},
-    }
-    texts = list(cases)
+PLANTED = {
+    "Please Contact Maria Schmidt today.": [("name", "Maria Schmidt")],
+    "Signed by Priya Raman": [("name", "Priya Raman")],
+    "Call (415) 555-0134 or +1 (415) 555-0199.": [("telephone", "(415) 555-0134"), ("phone", "+1 (415) 555-0199")],
+    "Telefon: 030 1234567": [("local_phone", "030 1234567")],
+    "The client 2001:db8::8a2e:370:7334 left at 12:30:45.": [("ipv6", "2001:db8::8a2e:370:7334")],
+    "Their SSN: 219-09-9999.": [("ssn", "219-09-9999")],
+    "Pay to DE89 3704 0044 0532 0130 00 now.": [("iban", "DE89 3704 0044 0532 0130 00")],
+    "Born on 12 March 1985.": [("birthdate", "12 March 1985")],
+    "Sam lives at 12 Maple Street.": [("address", "12 Maple Street")],
+    "Zur Hauptstraße 12 bitte.": [("street", "Hauptstraße 12")],
+    "Write to kim [at] example [dot] org.": [("mailbox", "kim [at] example [dot] org")],
+    "My card 3782 822463 10005 expired.": [("likely_card", "3782 822463 10005")],
+    "Order 415-555-0134 of the General Public License shipped on 2024-03-11.": [],
+    "Der Der Der Der, serial 4111 1111 1111 1112, item 0123456789.": [],
+}
+
+
+@pytest.mark.parametrize(("n_copies", "n_lookalikes"), [(1, 20), (30, 3000)])
+def test_agreeing_labelers_add_spans_and_leave_lookalikes_alone(spark, n_copies, n_lookalikes):
+    texts = [*PLANTED] * n_copies + [prose(seed, 60).title() for seed in range(n_lookalikes)]
     found = find_personal_data(documents(spark, list(enumerate(texts)))).collect()
-    assert {texts[n]: [(span.kind, texts[n][span.start : span.end]) for span in spans] for n, spans in found} == cases
+    found = {texts[n]: [(span.kind, texts[n][span.start : span.end]) for span in spans] for n, spans in found}
+    assert {text: spans for text, spans in found.items() if spans or text in PLANTED} == PLANTED
 
 
 def test_reliabilities_and_traits_are_learnt_without_labels():
@@ -73,5 +81,19 @@ def test_reliabilities_and_traits_are_learnt_without_labels():
     assert np.allclose(model.weights, [-1.73, 2.35], atol=0.15)
 
 
+def test_a_labeler_that_guesses_is_found_useless_and_learnt_weights_change_decisions():
+    source = np.random.default_rng(2)
+    traits = source.integers(0, 2, (20_000, 1))
+    truths = np.where(source.random(20_000) < 0.02 + 0.7 * traits[:, 0], 1, -1)
+    votes = truths[:, None] * np.where(source.random((20_000, 4)) < [0.9, 0.9, 0.9, 0.5], 1, -1)
+    votes *= source.random(votes.shape) < 0.7
+    untrained, trained = (SpanClassifier.fit(traits, votes, np.full(20_000, count)) for count in (0, 1))
+    assert trained.reliabilities[3] == pytest.approx(0.5, abs=0.03)
+    backed_by_a_guess, opposed_by_a_guess = [1, 0, 0, 1], [1, 0, 0, -1]
+    spans = np.array([[0], [1]]), np.array([backed_by_a_guess, opposed_by_a_guess])
+    assert (untrained.probabilities(*spans) > 0.5).tolist() == [True, False]
+    assert (trained.probabilities(*spans) > 0.5).tolist() == [False, True]
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
