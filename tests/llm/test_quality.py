@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwarden.llm.logistic import sigmoid
 from barwarden.llm.quality import QualityModel, text_statistics
-from barwarden.llm.rule_ensemble import RuleEnsemble, RuleSettings, holds
+from barwarden.llm.rule_ensemble import RuleEnsemble, RuleSettings
 from tests.llm.documents import ODD_ROWS, documents, in_order, labels_of, prose
 
 SPOILERS = [str.upper, lambda text: text.replace(" ", " | "), lambda text: f"{text.split()[0]} " * 50]
@@ -38,10 +38,13 @@ def test_a_conjunction_is_found_and_compiled(spark):
     training = {name: values[:3000] for name, values in features.items()}
     rules = RuleEnsemble.fit(training, noisy[:3000], RuleSettings(penalty=0.005))
     assert len(rules.weights) <= 12 and "x >" in str(rules)
-    terms = [weight * holds(rule, features.get) for rule, weight in rules.weights.items()]
-    in_numpy = sigmoid(rules.intercept + sum(terms))
+
+    def by_plain_loop(row):
+        met = (rule for rule in rules.weights if all((features[name][row] > at) == above for name, above, at in rule))
+        return sigmoid(rules.intercept + sum(rules.weights[rule] for rule in met))
+
     in_spark = spark.createDataFrame(pd.DataFrame(features)).select(rules.probability()).toArrow()[0].to_numpy()
-    assert np.allclose(in_spark, in_numpy)
+    assert np.allclose(in_spark, list(map(by_plain_loop, range(4000))))
     assert np.mean((in_spark >= 0.5)[3000:] == truths[3000:]) >= 0.99
 
 

@@ -125,3 +125,16 @@ def test_classifiers_are_right_on_held_out_labels(spark, data_root, query, label
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in rows)
     tested = [row for row in rows if row.held_out and row.doc_id in labels]
     assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) >= accuracy
+
+
+@pytest.mark.parametrize(
+    ("query", "label", "folds", "fold"),
+    [(queries.toxicity_scores, "toxic", 4, 2), (queries.quality_scores, "quality", 3, 1)],
+)
+def test_flipping_the_held_out_labels_changes_no_score(spark, sample_dir, tmp_path, query, label, folds, fold):
+    labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
+    for row in labels:
+        row[label] ^= zlib.crc32(str(row["doc_id"]).encode()) % folds == fold
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
+    pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet"), tmp_path / "documents.parquet")
+    assert in_order(query(spark, str(tmp_path))) == in_order(query(spark, sample_dir))
