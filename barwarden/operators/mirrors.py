@@ -139,10 +139,22 @@ def _with_families(members: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
+def _telling_bars(members: DataFrame, min_shared: int) -> DataFrame:
+    """Each family's bars but for the ``min_shared - 1`` that the most families hold.
+
+    Linked families still meet, on the rarest bar that they share. A bar that all hold no longer pairs them all up.
+    """
+    held = materialise(members.selectExpr("family", "explode(bar_ids) AS bar_id").distinct(), "family-bars")
+    place = "row_number() OVER (PARTITION BY family ORDER BY count DESC, bar_id) AS place"
+    counted = salted_lookup(held, held.groupBy("bar_id").count(), "bar_id", spread_by="family")
+    commonest = counted.selectExpr("family", "bar_id", place).where(f"place < {min_shared:d}")
+    return materialise(held.join(commonest, ["family", "bar_id"], "left_anti"), "telling-bars")
+
+
 def _compared_links(members: DataFrame, min_shared: int, block_size: int) -> DataFrame:
     """Compare, two blocks to a task, the families that share a bar. A core need not be compared with itself."""
     sizes = members.groupBy("family").agg(F.expr(f"ceil(count(*) / {block_size:d}) AS n_blocks"))
-    held = members.selectExpr("family", "explode(bar_ids) AS bar_id").distinct().join(sizes, "family")
+    held = _telling_bars(members, min_shared).join(sizes, "family")
     others = held.selectExpr("bar_id", "family AS other_family", "n_blocks AS n_other_blocks")
     meetings = (
         salted_lookup(held, others, "bar_id", spread_by="family")

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from barwarden.operators import mirrors
 from barwarden.operators.components import connected_components
 from barwarden.operators.mirrors import mirrored_groups
 from barwarden.schemas import PRICES, STRING, schema_of
@@ -74,3 +75,15 @@ def test_many_copies_and_a_bar_that_everyone_holds(spark):
     holdings |= {f"LONE{number}": [(day, 1) for day in DAYS[:4]] for number in range(5000)}
     groups = mirrored_groups(as_bars(spark, holdings)).groupBy("group_ticker", "group_size", "n_links").count()
     assert groups.collect() == [("COPY0000", 5000, 4999, 5000)]
+
+
+def test_bars_that_all_families_hold_do_not_pair_them_up(spark, monkeypatch):
+    telling, telling_bars = [], mirrors._telling_bars
+    monkeypatch.setattr(mirrors, "_telling_bars", lambda *given: telling.append(telling_bars(*given)) or telling[0])
+    holdings = {
+        f"F{family}-{copy}": {(day, 1 if day in DAYS[:4] else 10 + family) for day in DAYS[:6]}
+        for family in range(40)
+        for copy in range(3)
+    }
+    assert sorted(mirrored_groups(as_bars(spark, holdings), max_rare_holders=2).collect()) == by_brute_force(holdings)
+    assert telling[0].groupBy("bar_id").count().where("count > 1").isEmpty()
