@@ -96,7 +96,7 @@ class PairBoundIndex:
         return Ranking(docs[best], scores[best], n_touched)
 
     def _seeds(self, terms: Sequence[int]) -> np.ndarray:
-        """Promising documents from the heads of the lists. Their full scores give a threshold that k documents reach."""
+        """Promising documents from the heads of the lists, whose full scores give the threshold."""
         first = _highest(self._impacts[terms[0]], self._k)
         heads = [self._pairs[pair] for pair in pairwise(terms) if pair in self._pairs]
         docs = np.concatenate([self._postings[terms[0]][first], *(head.docs for head in heads)])

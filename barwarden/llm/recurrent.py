@@ -70,7 +70,8 @@ class AttentiveGru:
         attention = np.exp(relevance - relevance.max(axis=0))
         attention /= attention.sum(axis=0)
         pooled = np.einsum("tn,tun->un", attention, outputs)
-        return Pass(weights["output"] @ pooled + weights["bias"], inputs, states, gates, outputs, keys, attention, pooled)
+        results = weights["output"] @ pooled + weights["bias"]
+        return Pass(results, inputs, states, gates, outputs, keys, attention, pooled)
 
     def backward(self, run: Pass, d_results: np.ndarray) -> tuple[Weights, np.ndarray]:
         """The gradients of the weights and of the sequences, through a pass that was made for training."""
