@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barwarden.functions.sessions import ExchangeCalendar
 from barwarden.operators.gaps import planned_sessions, refetch_plan
 from barwarden.plans.daily import DailyJob
-from barwarden.schemas import KEY
+from barwarden.schemas import DAILY, KEY
 from barwarden.storage.workspace import materialise
 
 
@@ -18,6 +18,8 @@ def backfill(job: DailyJob, calendar: ExchangeCalendar) -> DataFrame:
     Only tickers with a gap are requested, no stored close is replaced, and only the partitions that gain a bar are
     rewritten. Returns each gap with the number of its sessions that were recovered.
     """
+    if job.warehouse.interval != DAILY:
+        raise ValueError("only a table of daily bars has sessions to fill")
     with job.warehouse.audit_trail.recording("backfill", job.clock) as run:
         with run.stage("plan"):
             gaps = materialise(refetch_plan(job.table.read(), job.universe, calendar, job.load_dates), "gaps")

@@ -6,6 +6,7 @@ tasks. One that is empty, or whose name is neither ``*.csv`` nor ``*.jsonl``, is
 
 import re
 from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ type Reader = DataFrameReader | DataStreamReader
 _FILE = schema_of(file_name=STRING, landed_at=TIMESTAMP)
 _SPLIT = [*_FILE.names, "split_start"]
 _EXTENSIONS = (".csv", ".jsonl")
+_EPOCH = datetime(1970, 1, 1)
 _WRITER_MARKER = re.compile(r"_SUCCESS|_(started|committed)_\d+|\..*\.crc")
 
 
@@ -41,7 +43,7 @@ def overlooked_files(spark: SparkSession, path: str, known: DataFrame | None = N
     """The files that Spark's readers pass over: those without bytes, and those whose names start with ``.`` or ``_``.
 
     Those whose ``file_name`` is in ``known`` are left out. Only a hidden file that can hold bars is opened: it is
-    copied to a plain name in the shared folder.
+    copied to the shared folder, with its landing time before its name.
     """
     folder, copies = Folder(spark, path), new_folder(spark, "overlooked")
     hidden = {name for (name,) in folder.glob("[._]*") if not _WRITER_MARKER.fullmatch(name)}
@@ -52,15 +54,18 @@ def overlooked_files(spark: SparkSession, path: str, known: DataFrame | None = N
     files = []
     for (name,) in (names if known is None else names.join(known, "file_name", "left_anti")).toLocalIterator():
         if (file := folder / name).is_file():
-            files.append({"file_name": name, "landed_at": file.modified_at()})
+            landed_at = file.modified_at()
+            files.append({"file_name": name, "landed_at": landed_at})
             if name in hidden and name.endswith(_EXTENSIONS):
-                file.copy_to(copies / f"copy{name}")
-    original_name = "regexp_replace(file_name, '^copy', '') AS file_name"
-    lines = _lines(spark.read, copies.path).selectExpr(original_name, "split_start", "line_text")
-    # Broadcast from the plan in which they already stand, the files leave their lines in the order read.
-    listed = literal_frame(spark, files, _FILE)
-    unopened = listed.join(lines, "file_name", "left_anti")
-    return lines.join(F.broadcast(listed), "file_name").unionByName(_with_null_line(unopened))
+                file.copy_to(copies / f"{(landed_at - _EPOCH) // timedelta(milliseconds=1)}@{name}")
+    lines = _lines(spark.read, copies.path).withColumns(
+        {
+            "landed_at": as_utc("timestamp_millis(bigint(substring_index(file_name, '@', 1)))"),
+            "file_name": F.expr("substring(file_name, instr(file_name, '@') + 1)"),
+        }
+    )
+    unopened = literal_frame(spark, files, _FILE).join(lines.select("file_name").distinct(), "file_name", "left_anti")
+    return lines.unionByName(_with_null_line(unopened))
 
 
 def number_lines(lines: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:

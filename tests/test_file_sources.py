@@ -100,7 +100,7 @@ def test_broken_lines_and_foreign_files_are_quarantined_once_and_the_rest_loads(
     folder = tmp_path / "exports"
     lines = ["A,2024-03-06,1,1", "A,2024-03-07,2", "A,2024-03-07,2", 'A,"2024-03-07,2,2', "B,someday,3,3"]
     land(folder, "1.csv", "\n".join(["Ticker,Date,Open,Close", *lines, "A,2024-03-07,4,4", "B,2024-03-08,5,5,5"]))
-    land(folder, "2.csv", '\ufeffClose,"Note, free",Date,Volume,Ticker\r\n6,"a, ""b""",2024-03-08,9,B\r\n\r\n7,,,,B\r\n')
+    land(folder, "2.csv", '\ufeffClose,"Note, free",Date,Volume,Ticker\r\n6,"a, ""b""",2024-03-08,9,B\r\n\r\n7,,,,B')
     land(folder, "3.csv", "a,b\n1,2\n3,4\n")
     land(folder, "4.csv", "Ticker,Date,Close,CLOSE\nA,2024-03-05,8,8\n")
     land(folder, "5.csv", "A,2024-03-04,9,9\n")
