@@ -13,7 +13,7 @@ from barwarden.sources.live import LiveProvider
 from barwarden.sources.provider import ProviderSource
 from barwarden.storage.layout import Grain
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 __all__ = [
     "GUIDE",
