@@ -20,7 +20,7 @@ from barwarden.llm.ragged import Ragged, row_blocks, text_blocks
 from barwarden.llm.segments import as_strings, can_segment, distinct_segments
 from barwarden.session import ship_task_code
 
-_BLOCK_BYTES = 18 << 20
+_BLOCK_BYTES = 8 << 20
 _STEP_BYTES = 128 << 10
 _OUTPUT_SEGMENTS = 1 << 18
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
