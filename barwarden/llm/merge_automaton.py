@@ -21,16 +21,22 @@ from barwarden.llm.ragged import Ragged
 
 _NONE = -1
 _START = 0
+# Words that advance together take one array step per symbol of the longest. Longer words are walked alone.
+_LOCKSTEP_SYMBOLS = 1024
 
 
 @dataclass(frozen=True)
 class _Trie:
-    """The spellings of the labels, numbered breadth first: the n-th set bit of ``edges`` leads to node n."""
+    """The spellings of the labels, numbered breadth first: the n-th set bit of ``edges`` leads to node n.
+
+    ``shorter`` has, for each label, the longest other one with which its spelling begins.
+    """
 
     n_symbols: int
     edges: np.ndarray
     edges_before: np.ndarray
     labels: np.ndarray
+    shorter: np.ndarray
 
     @classmethod
     def of(cls, n_symbols: int, label_of_spelling: dict[tuple[int, ...], int]) -> Self:
@@ -41,7 +47,12 @@ class _Trie:
         np.bitwise_or.at(edges, bits >> 6, np.uint64(1 << 63) >> (bits & 63))
         edges_before = np.cumulative_sum(np.bitwise_count(edges), dtype=np.int32, include_initial=True)
         labels = np.array([label_of_spelling.get(prefix, _NONE) for prefix in nodes], np.int32)
-        return cls(n_symbols, edges, edges_before, labels)
+        above, own = [_NONE], labels.tolist()
+        for parent in (bits // n_symbols).tolist():
+            above.append(above[parent] if own[parent] == _NONE else own[parent])
+        shorter = np.full(labels.max() + 1, _NONE, np.int32)
+        shorter[labels[labels != _NONE]] = np.array(above)[labels != _NONE]
+        return cls(n_symbols, edges, edges_before, labels, shorter)
 
     def step(self, nodes: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places at which the node has a child for the symbol, and those children."""
@@ -50,6 +61,16 @@ class _Trie:
         found = np.flatnonzero(up_to_own & 1 == 1)
         return found, self.edges_before[bits[found] >> 6] + np.bitwise_count(up_to_own[found])
 
+    def longest_labels(self, word: np.ndarray) -> np.ndarray:
+        """For each place in the word, the longest label that is spelt from there on."""
+        longest = np.empty(len(word), np.int32)
+        starts, nodes, depth = np.arange(len(word)), np.zeros(len(word), np.int64), 0
+        while n_inside := starts.searchsorted(len(word) - depth):
+            found, nodes = self.step(nodes[:n_inside], word[starts[:n_inside] + depth])
+            starts, spelt, depth = starts[found], self.labels[nodes], depth + 1
+            longest[starts[spelt != _NONE]] = spelt[spelt != _NONE]
+        return longest
+
 
 @dataclass(frozen=True)
 class MergeAutomaton:
@@ -80,6 +101,36 @@ class MergeAutomaton:
 
     def encode(self, words: Ragged) -> Ragged:
         """The tokens of each row of symbols: those on the one accepted path that spells it."""
+        is_long = words.lengths > _LOCKSTEP_SYMBOLS
+        if not is_long.any():
+            return self._encode_together(words)
+        tokens = self._encode_together(words.where(~is_long.repeat(words.lengths)))
+        walks = [self.walk(words[row]) for row in np.flatnonzero(is_long)]
+        lengths = tokens.lengths.copy()
+        lengths[is_long] = list(map(len, walks))
+        places = tokens.offsets[:-1][is_long].repeat(lengths[is_long])
+        return Ragged.of_lengths(np.insert(tokens.values, places, np.concatenate(walks)), lengths)
+
+    def walk(self, word: np.ndarray) -> np.ndarray:
+        """The tokens of one word, by taking the longest arc that fits and stepping back from dead ends.
+
+        Only one accepted path spells any prefix, so no place is reached twice and the time is linear in the word.
+        """
+        longest, shorter = self.trie.longest_labels(word).data, self.trie.shorter.data
+        lengths, targets, bounds = self.length_of_label.data, self.target_of_label.data, self.missing_arc_bounds.data
+        path, at, state = array("i"), 0, _START
+        while at < len(word):
+            label = longest[at]
+            while label == _NONE or bisect_right(bounds, state + label) & 1:
+                if label == _NONE:
+                    label = path.pop()
+                    at, state = at - lengths[label], targets[path[-1]] if path else _START
+                label = shorter[label]
+            path.append(label)
+            at, state = at + lengths[label], targets[label]
+        return self.token_of_label[np.array(path)]
+
+    def _encode_together(self, words: Ragged) -> Ragged:
         labels = self._last_labels(words)
         ends_token = np.zeros(len(labels), bool)
         firsts, at = words.offsets[:-1], words.offsets[1:] - 1

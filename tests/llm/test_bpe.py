@@ -38,8 +38,21 @@ def test_automaton_encodes_every_short_word_as_any_merges_do(choices):
             merges.append((left, right))
     words = [word for length in range(9) for word in product((0, 1), repeat=length)]
     symbols = Ragged.of_lengths(np.array([symbol for word in words for symbol in word]), list(map(len, words)))
-    tokens = MergeAutomaton.compile(2, merges).encode(symbols)
-    assert [tokens[row].tolist() for row in range(len(words))] == [merged_by_hand(word, merges) for word in words]
+    automaton, expected = MergeAutomaton.compile(2, merges), [merged_by_hand(word, merges) for word in words]
+    tokens = automaton.encode(symbols)
+    assert [tokens[row].tolist() for row in range(len(words))] == expected
+    assert [automaton.walk(symbols[row]).tolist() for row in range(len(words))] == expected
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_very_long_words_among_short_ones_get_the_ids_of_the_library(spark, name):
+    source, library = random.Random(2), Tokenizer.from_file(str(tokenizer_file(name)))
+    words = ["a" * 200_001, "-" * 5003, "ab" * 3000, "日本" * 900, "x" * 1024, "x" * 1025]
+    words += ["".join(source.choices(letters, k=50_000)) for letters in ("etaoinshrdlu", "acgt", "=-_.*")]
+    texts = [*words, " and then ".join(words)]
+    expected = [(doc_id, library.encode(text, add_special_tokens=False).ids) for doc_id, text in enumerate(texts)]
+    encoded = BytePairCodec(tokenizer_file(name)).encode(documents(spark, list(enumerate(texts))))
+    assert in_order(encoded) == in_order(expected)
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
