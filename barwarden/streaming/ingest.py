@@ -5,7 +5,8 @@ filled from it, so the table keeps, beside each bar, where it came from and whic
 of the usual nine columns see none of that.
 
 A batch opens only the buckets of its own tickers. New days are filled from a summary of each ticker's last prices. A
-bar that is late or sent again makes the job read the partitions in which its ticker has bars, from the one before on.
+bar that is late or sent again makes the job read its ticker's partitions from the one before to the first that no fill
+runs through: usually three, however old the bar is and whatever else the batch holds.
 """
 
 from dataclasses import dataclass
@@ -27,10 +28,9 @@ from barwarden.storage.tables import Contents, KeyedTable
 from barwarden.storage.tallies import Tally
 from barwarden.storage.workspace import materialise
 from barwarden.streaming.feeds import drain
-from barwarden.streaming.summaries import TickerSummaries
+from barwarden.streaming.summaries import FILLED_FLAGS, TickerSummaries
 
-_FILLED_FLAGS = {price: f"{price}_filled" for price in PRICES}
-_ORIGIN = schema_of(delivery_id=LONG, ingest_seq=LONG, **dict.fromkeys(_FILLED_FLAGS.values(), BOOLEAN))
+_ORIGIN = schema_of(delivery_id=LONG, ingest_seq=LONG, **dict.fromkeys(FILLED_FLAGS.values(), BOOLEAN))
 _FIRST_SENT = schema_of(first_delivery_id=LONG, first_ingest_seq=LONG, first_close=DOUBLE)
 _ALL_PRICES = f"struct({', '.join(PRICES)})"
 _FIRST_COPY = (
@@ -82,12 +82,11 @@ class BarIngest:
         arrived = materialise(tally.watching(_settle(_as_candidates(with_keys(batch)))), "batch")
         if not (buckets := set(tally.figures()["buckets"])):
             return
-        touched = arrived.groupBy("ticker").agg(F.expr("min(date) AS since"))
         summaries = TickerSummaries(self.table, self.warehouse.folder("ticker_state"))
-        refilled = _refill(_merge(_as_sent(_affected(stored, touched, summaries.read(buckets))), arrived))
+        refilled = _refill(_merge(_as_sent(_affected(stored, arrived, summaries.read(buckets))), arrived))
         if self.alert_rules is not None:
             refilled = materialise(refilled, "refilled")
-            self._refresh_alerts(refilled, touched)
+            self._refresh_alerts(refilled)
         self.table.upsert(stamp_load_time(refilled.where(_HAS_CHANGED), self.clock))
         summaries.refresh(buckets)
 
@@ -101,34 +100,58 @@ class BarIngest:
         )
         return fill_forward(closes, ["original_close"]).where("NOT original_close <=> final_close")
 
-    def _refresh_alerts(self, refilled: DataFrame, touched: DataFrame) -> None:
-        """Replace each touched ticker's alerts from its ``since`` on, which withdraws those that no longer hold."""
-        stored = self.alerts.contents()
-        earliest = touched.groupBy(stored.layout.bucket().alias("bucket")).agg(F.min("since")).collect()
-        reached = [found for bucket, since in earliest for found in stored.partitions(since, buckets=[bucket])]
-        older = stored.scan(reached).join(touched, "ticker", "left").where("(date >= since) IS NOT TRUE")
-        self.alerts.rewrite(stored, stack([older, price_outliers(refilled, self.alert_rules)]), reached)
+    def _refresh_alerts(self, refilled: DataFrame) -> None:
+        """Replace the alerts of the bars that were filled afresh, which withdraws those that no longer hold."""
+        stored, revisited = self.alerts.contents(), refilled.where("NOT is_lead").select(*KEY)
+        reached = stored.layout.partitions_of(revisited)
+        standing = stored.scan(reached).join(revisited, list(KEY), "left_anti")
+        raised = price_outliers(refilled, self.alert_rules).join(revisited, list(KEY), "left_semi")
+        self.alerts.rewrite(stored, stack([standing, raised]), reached)
 
 
-def _affected(stored: Contents, touched: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Each touched ticker's stored rows from its ``since`` on, led by at least its last bar before that."""
+def _affected(stored: Contents, arrived: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The stored rows that the batch can change, in stretches. Each is led by at least the bar before its ``since``."""
     if not stored.homes:
         return stored.scan([]).selectExpr("*", "date AS since")
-    grain, bucket = stored.layout.grain, stored.layout.bucket()
-    first_needed = "coalesce(array_max(filter(periods, period -> period < own_period)), own_period) AS first_needed"
-    needed = "explode_outer(IF(since > last.date, NULL, filter(periods, period -> period >= first_needed))) AS period"
-    continued = (
-        touched.join(summaries, "ticker")
-        .withColumn("own_period", grain.starts(F.col("since")))
-        .selectExpr("*", first_needed)
-        .selectExpr("ticker", "since", "last", needed)
-    )
+    period, bucket = stored.layout.grain.starts(F.col("date")).alias("period"), stored.layout.bucket()
+    touched = arrived.groupBy("ticker", period).agg(F.expr("min(date) AS since"))
     # Knowing how few these are, Spark picks their stored rows out before it shuffles any.
     tally = Tally(partitions=F.collect_set(F.concat("period", F.lit("/"), bucket)))
-    continued = materialise(tally.watching(continued), "continued-tickers")
+    needed = materialise(tally.watching(_needed_periods(touched, summaries)), "needed-periods")
     opened = stored.scan(sorted(map(Partition.parse, tally.figures()["partitions"])))
-    late = opened.withColumn("period", grain.starts(F.col("date"))).join(continued.drop("last"), ["ticker", "period"])
-    return stack([late, continued.where("period IS NULL").select("ticker", "last.*")])
+    late = opened.select("*", period).join(needed.drop("last"), ["ticker", "period"])
+    return stack([late, needed.where("period IS NULL").select("ticker", "since", "last.*")])
+
+
+def _needed_periods(touched: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each stored ``period`` to read of a ticker, and ``since`` when its bars can change.
+
+    A change runs from a touched period through the next anchor that the batch leaves alone. A ticker that only goes on
+    after its ``last`` bar needs no period, and gets one row without.
+    """
+    in_order = "PARTITION BY ticker ORDER BY period"
+    listed = "IF(earliest > last.date, NULL, array_union(periods, map_keys(arrivals)))"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    stretch = f"count_if(is_anchor AND arrival IS NULL) OVER ({earlier})"
+    so_far = "min(arrival) OVER (PARTITION BY ticker, stretch ORDER BY period ROWS UNBOUNDED PRECEDING)"
+    return (
+        touched.groupBy("ticker")
+        .agg(F.expr("min(since) AS earliest"), F.expr("map_from_entries(collect_list((period, since))) AS arrivals"))
+        .join(summaries, "ticker")
+        .selectExpr("*", f"explode_outer({listed}) AS period")
+        .selectExpr(
+            "ticker",
+            "period",
+            "last",
+            "IF(period IS NULL, earliest, arrivals[period]) AS arrival",
+            "array_contains(periods, period) AS is_stored",
+            "array_contains(anchors, period) AS is_anchor",
+        )
+        .selectExpr("*", f"{stretch} AS stretch", f"lead(arrival) OVER ({in_order}) AS next_arrival")
+        .selectExpr("*", f"coalesce({so_far}, next_arrival) AS since")
+        .where("since IS NOT NULL AND is_stored IS NOT FALSE")
+        .select("ticker", "period", "since", "last")
+    )
 
 
 def _as_candidates(arrived: DataFrame) -> DataFrame:
@@ -139,7 +162,7 @@ def _as_candidates(arrived: DataFrame) -> DataFrame:
 
 def _as_sent(stored: DataFrame) -> DataFrame:
     """Stored rows with their fills undone from ``since`` on. ``stored_prices`` remembers what the table has."""
-    sent = {price: F.expr(f"IF({flag} AND date >= since, NULL, {price})") for price, flag in _FILLED_FLAGS.items()}
+    sent = {price: F.expr(f"IF({flag} AND date >= since, NULL, {price})") for price, flag in FILLED_FLAGS.items()}
     return stored.withColumns({"stored_prices": F.expr(_ALL_PRICES), **sent})
 
 
@@ -156,8 +179,8 @@ def _settle(candidates: DataFrame) -> DataFrame:
 def _merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """As ``_settle``, for two sides that hold a key once each. A stored row wins against its own replay.
 
-    Rivals are neighbours in the order that the fills need anyway, so one shuffle and one sort serve both. Of the rows
-    before a ticker's ``since`` only the last stays.
+    Rivals are neighbours in the order that the fills need anyway, so one shuffle serves both. Of the rows before a
+    stretch's ``since`` only the last stays, as its lead.
     """
     precedence = f"struct({DELIVERY_PRECEDENCE}, stored_prices IS NOT NULL) AS precedence"
     both = stack([stored, arrived]).selectExpr("*", f"{_FIRST_COPY} AS first", precedence)
@@ -166,11 +189,13 @@ def _merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return (
         both.withColumns({"first": F.expr(f"least(first, {rival})"), "next": F.expr(f"lead(date) {winner_last}")})
         .where("(next = date OR next < since) IS NOT TRUE")
-        .select(*KEY, *STORED_VALUES, "delivery_id", "ingest_seq", "stored_prices", "first.*")
+        .withColumn("is_lead", F.expr("(date < since) IS TRUE"))
+        .select(*KEY, *STORED_VALUES, "delivery_id", "ingest_seq", "stored_prices", "is_lead", "first.*")
     )
 
 
 def _refill(settled: DataFrame) -> DataFrame:
-    """Fill all prices afresh, and flag those that are filled."""
-    flags = (f"{price} IS NULL AS {flag}" for price, flag in _FILLED_FLAGS.items())
-    return fill_forward(settled.selectExpr("*", *flags))
+    """Fill all prices afresh, never across the unread bars between two stretches, and flag those that are filled."""
+    flags = (f"{price} IS NULL AS {flag}" for price, flag in FILLED_FLAGS.items())
+    stretch = "count_if(is_lead) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS stretch"
+    return fill_forward(settled.selectExpr("*", stretch, *flags), series=("ticker", "stretch"))

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,20 @@ from barwarden.storage.folders import Folder
 from barwarden.storage.layout import Layout
 from barwarden.storage.tables import KeyedTable
 
+FILLED_FLAGS = {price: f"{price}_filled" for price in PRICES}
+
 _LAST_BAR = schema_of(date=DATE, **dict.fromkeys(PRICES, DOUBLE))
-_SUMMARIES = Layout(schema_of(ticker=STRING, last=_LAST_BAR, periods=ArrayType(DATE)), ("ticker",), None)
+_PERIODS = ArrayType(DATE)
+_SUMMARIES = Layout(schema_of(ticker=STRING, last=_LAST_BAR, periods=_PERIODS, anchors=_PERIODS), ("ticker",), None)
 
 
 @dataclass(frozen=True)
 class TickerSummaries:
     """Each ticker's ``last`` date and prices, and the ``periods`` in which it has bars, in the table's own buckets.
 
-    They follow the table and not the stream, as Spark's state store would, so they also know what other jobs wrote.
+    ``anchors`` are the periods in which each of its prices was sent at least once, so that no fill runs through them.
+
+    The summaries follow the table, where Spark's state store would follow the stream and miss other jobs' writes.
     ``last`` is null if that bar's whole period was removed, until the ticker's newest period is next written.
     """
 
@@ -43,18 +49,24 @@ class TickerSummaries:
 def _revised(change: Change, layout: Layout) -> DataFrame:
     """What was known of the untouched periods, joined with what the rewritten ones now hold."""
     last_prices = ", ".join(f"max_by({price}, date) AS {price}" for price in PRICES)
+    period, rewritten = layout.grain.starts(F.col("date")), _rewritten_periods(change, layout)
+    were_sent = (F.expr(f"{price} IS NOT NULL AND {flag} IS NOT TRUE") for price, flag in FILLED_FLAGS.items())
     fresh = change.rows.groupBy("ticker").agg(
         F.expr(f"struct(max(date) AS date, {last_prices}) AS fresh_last"),
-        F.collect_set(layout.grain.starts(F.col("date"))).alias("fresh"),
+        F.collect_set(period).alias("fresh"),
+        reduce(F.array_intersect, (F.collect_set(F.when(sent, period)) for sent in were_sent)).alias("fresh_anchors"),
+    )
+    known = change.outdated.withColumns(
+        {"kept": F.array_except("periods", rewritten), "anchors": F.array_except("anchors", rewritten)}
     )
-    known = change.outdated.withColumn("kept", F.array_except("periods", _rewritten_periods(change, layout)))
+    anchors = "sort_array(concat(coalesce(anchors, array()), coalesce(fresh_anchors, array())))"
     last = """CASE WHEN array_max(fresh) = array_max(merged) THEN fresh_last
                    WHEN array_max(periods) = array_max(merged) THEN last END"""
     return (
         known.join(fresh, "ticker", "full")
         .selectExpr("*", "sort_array(concat(coalesce(kept, array()), coalesce(fresh, array()))) AS merged")
         .where("size(merged) > 0")
-        .selectExpr("ticker", f"{last} AS last", "merged AS periods")
+        .selectExpr("ticker", f"{last} AS last", "merged AS periods", f"{anchors} AS anchors")
     )
 
 
