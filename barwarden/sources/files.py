@@ -5,7 +5,10 @@ For a landing folder of small files, in which later files replace earlier ones,
 
 import re
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +16,14 @@ from barwarden.clock import DateRange
 from barwarden.functions.dates import leading_date
 from barwarden.functions.numbers import parse_decimal
 from barwarden.functions.text import ticker_of_file
-from barwarden.operators.selection import in_range
+from barwarden.operators.selection import in_range, stack
 from barwarden.profiles import RetryPolicy
-from barwarden.schemas import DAILY, KEY, RAW_VALUES, REJECTED_RECORDS
+from barwarden.schemas import DAILY, KEY, RAW_BARS, RAW_VALUES, REJECTED_RECORDS
 from barwarden.session import literal_frame
 from barwarden.sources.base import Extract
 from barwarden.sources.lines import decoded
 from barwarden.sources.records import ORIGIN, record_cells, rejects_of
+from barwarden.sources.verification import is_one_of, verify_files
 from barwarden.storage.folders import Folder
 from barwarden.storage.tallies import Tally
 from barwarden.storage.workspace import materialise
@@ -29,38 +33,53 @@ FILE_FORMATS = ("parquet", "csv", "json", "mixed")
 _EXTENSION = r"(?i)(\.(csv|txt|jsonl?|ndjson|parquet|gz|bz2|zstd?|snappy))+$"
 _INFINITY = r"(?i)\A[+-]?inf(inity)?\z"
 _NAME_CHARACTERS = str.maketrans({" ": "_", ".": None})
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+# The names of Spark's errors for a file that does not decode or does not fit the others.
+_FILE_FAILURE = re.compile("FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|CANNOT_MERGE_SCHEMAS|COLUMN_ALREADY_EXISTS")
+
+
+class NameCollisionError(ValueError):
+    """Several columns would get the same normal name."""
 
 
 @dataclass(frozen=True)
 class FileSource:
-    """A file, folder or pattern of bulk files as the source of a run. ``mixed`` is CSV and JSON lines by extension."""
+    """A file, folder or pattern of bulk files as the source of a run. ``mixed`` is CSV and JSON lines by extension.
+
+    For ``verify`` see ``extract_bar_files``.
+    """
 
     path: str
     file_format: str = "parquet"
     interval: str = DAILY
+    verify: bool = False
 
     def extract(self, universe: DataFrame, dates: DateRange, retry: RetryPolicy | None = None) -> Extract:
         """The bars of all tickers within ``dates``, and whatever could not be read, of any ticker or date."""
-        found = extract_bar_files(universe.sparkSession, self.path, self.file_format)
+        found = extract_bar_files(universe.sparkSession, self.path, self.file_format, self.verify)
         return replace(found, bars=in_range(found.bars, dates))
 
 
-def extract_bar_files(spark: SparkSession, path: str, file_format: str = "parquet") -> Extract:
+def extract_bar_files(spark: SparkSession, path: str, file_format: str = "parquet", verify: bool = False) -> Extract:
     """The raw bars in the files, and the records and files that had to be rejected, if any.
 
     Headers get their normal names and values their declared types. Files without a ticker column are named for their
     ticker, as ``AAPL.csv`` or ``AAPL_2.csv``. Without an ``ingest_seq`` column, rows count as having arrived in the
     order of their files' paths, and then as they stand in their file.
 
-    A rejected record supplies nothing, however much of it is readable. An unreadable number is merely missing. A file
-    that Spark cannot decode at all, such as damaged Parquet or gzip, fails the read: it looks just like a failing disk.
+    A rejected record supplies nothing, however much of it is readable. An unreadable number is merely missing.
+
+    If a compressed file or a Parquet footer does not decode, or Parquet files disagree on their columns, all files are
+    verified once: the damaged and foreign ones are rejected whole, and the others read with their own columns. Sound
+    input does not pay for that. ``verify`` does it in any case, which also finds foreign Parquet files that fit the
+    others and damage behind a sound footer. Without it the former supply no bars and the latter fails the job.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file format must be one of {', '.join(FILE_FORMATS)}, not {file_format}")
-    found = Extract(_parquet_bars(spark, path)) if file_format == "parquet" else _text_bars(spark, path, file_format)
+    found = None if verify else _unverified_bars(spark, path, file_format)
+    found = found or _verified_bars(spark, path, file_format)
     if hidden := _hidden_files(Folder(spark, path)):
-        unopened = literal_frame(spark, hidden, REJECTED_RECORDS)
-        return replace(found, rejects=unopened if found.rejects is None else found.rejects.unionByName(unopened))
+        return _also_rejecting(found, literal_frame(spark, hidden, REJECTED_RECORDS))
     return found
 
 
@@ -77,15 +96,60 @@ def with_normal_names(frame: DataFrame) -> DataFrame:
     """Rename the columns as ``functions.text.normal_name`` would. Names that collide are an error."""
     names = [header.translate(_NAME_CHARACTERS).lower() for header in frame.columns]
     if repeated := sorted({name for name in names if names.count(name) > 1}):
-        raise ValueError(f"several columns would be named {', '.join(repeated)}")
+        raise NameCollisionError(f"several columns would be named {', '.join(repeated)}")
     return frame.toDF(*names)
 
 
-def _parquet_bars(spark: SparkSession, path: str) -> DataFrame:
-    rows = with_normal_names(spark.read.parquet(path, mergeSchema=True).select("*", "_metadata"))
+def _unverified_bars(spark: SparkSession, path: str, file_format: str) -> Extract | None:
+    """None if some file stands in the way."""
+    try:
+        if file_format == "parquet":
+            return Extract(_parquet_bars([spark.read.parquet(path, mergeSchema=True)]))
+        return _text_bars(spark.read.text(path), file_format)
+    except NameCollisionError:
+        return None
+    except (Py4JJavaError, PySparkException) as error:
+        if _FILE_FAILURE.search(str(error)):
+            return None
+        raise
+
+
+def _verified_bars(spark: SparkSession, path: str, file_format: str) -> Extract:
+    verdicts = verify_files(spark, path, as_parquet=file_format == "parquet")
+    unusable = verdicts.unusable()
+    if file_format == "parquet":
+        found = Extract(_parquet_bars(_scans_by_shape(spark, path, verdicts.by_shape())))
+    else:
+        found = _text_bars(spark.read.text(path).where(~is_one_of(unusable)), file_format)
+    return _also_rejecting(found, verdicts.rejects()) if unusable else found
+
+
+def _also_rejecting(found: Extract, rejects: DataFrame) -> Extract:
+    return replace(found, rejects=rejects if found.rejects is None else found.rejects.unionByName(rejects))
+
+
+def _scans_by_shape(spark: SparkSession, path: str, groups: list[list[str]]) -> list[DataFrame]:
+    """One scan per group of files, with that group's columns. Scanning ``path`` keeps those that folders name."""
+
+    def scan(uris: list[str]) -> DataFrame:
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris]
+        schema = spark.read.parquet(*paths, mergeSchema=True).schema if paths else RAW_BARS
+        return spark.read.schema(schema).parquet(path).where(is_one_of(uris))
+
+    return [scan(uris) for uris in groups or [[]]]
+
+
+def _parquet_bars(scans: list[DataFrame]) -> DataFrame:
+    named = [with_normal_names(scan.select("*", "_metadata")) for scan in scans]
+    is_numbered = any("ingest_seq" in rows.columns for rows in named)
+    return stack(_typed_bars(rows, is_numbered) for rows in named)
+
+
+def _typed_bars(rows: DataFrame, is_numbered: bool) -> DataFrame:
     types = dict(rows.dtypes)
     position = "struct(_metadata.file_path, _metadata.file_block_start, _metadata.row_index)"
-    order = "coalesce(bigint(ingest_seq), _metadata.row_index)" if "ingest_seq" in types else position
+    number = "ingest_seq" if "ingest_seq" in types else "NULL"
+    order = f"coalesce(bigint({number}), _metadata.row_index)" if is_numbered else position
     ticker = F.col("ticker").cast("string") if "ticker" in types else _named_ticker(decoded("_metadata.file_name"))
     return rows.select(
         F.expr(order).alias("ingest_seq"),
@@ -95,9 +159,9 @@ def _parquet_bars(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _text_bars(spark: SparkSession, path: str, file_format: str) -> Extract:
+def _text_bars(text: DataFrame, file_format: str) -> Extract:
     """Bars and rejects come from one parse, which is kept in the shared folder. Only rejects keep their text."""
-    cells = record_cells(spark.read.text(path), file_format, ("ingest_seq", *KEY, *RAW_VALUES))
+    cells = record_cells(text, file_format, ("ingest_seq", *KEY, *RAW_VALUES))
     reason = F.coalesce("reason", F.when((F.col("date") != "") & leading_date("date").isNull(), "bad_date"))
     typed = cells.withColumn("reason", reason).select(
         *ORIGIN,

@@ -19,6 +19,7 @@ from barwarden.sources import drops
 from barwarden.sources.dataset import Dataset
 from barwarden.sources.files import FileSource, extract_bar_files, read_bar_files
 from barwarden.sources.landing import read_folder, watch_folder
+from barwarden.sources.verification import verify_files
 from barwarden.streaming.drops import DropWatcher
 from tests.comparison import assert_same_table
 from tests.frames import CLOCK, FRIDAY, column, history, raw_frame, weekdays
@@ -140,6 +141,75 @@ def test_mixed_folder_is_read_by_extension(spark, tmp_path):
     ]
 
 
+def parquet_bytes(columns):
+    sink = pa.BufferOutputStream()
+    pq.write_table(pa.table(columns), sink)
+    return sink.getvalue().to_pybytes()
+
+
+def reasons(rejects):
+    return [(name, reason) for name, _, reason, _, _ in rejected(rejects)]
+
+
+def test_damaged_archives_supply_nothing_and_are_quarantined_once(spark, tmp_path, warehouse):
+    folder, text = tmp_path / "exports", "\n".join(["Date,Close", *(f"{day},1" for day in weekdays(300))]).encode()
+    land(folder, "A.csv.gz", gzip.compress(b"Date,Close\n2024-03-07,1\n") + gzip.compress(b"2024-03-08,2\ncut\n"))
+    land(folder, "B.csv.gz", gzip.compress(text)[:-40])
+    land(folder, "C '%.csv.gz", text)
+    land(folder, "D.csv", "Date,Close\n2024-03-08,3\n")
+    job = DailyJob(FileSource(str(folder), "mixed"), universe_of(spark, "ABD"), warehouse, CLOCK)
+    job.load()
+    job.load()
+    assert column(job.table.read(), "close") == [1, 2, 3]
+    expected = [("A.csv.gz", "cell_count"), ("B.csv.gz", "undecodable"), ("C '%.csv.gz", "undecodable")]
+    assert reasons(warehouse.rejected_records().read()) == expected
+
+
+def test_parquet_files_that_disagree_are_each_read_as_they_are_beside_damaged_and_foreign_ones(spark, tmp_path):
+    land(tmp_path, "A.parquet", parquet_bytes({"Date": [FRIDAY], "Adj Close": [1.5], "Volume": [100]}))
+    land(tmp_path, "^B [1].parquet", parquet_bytes({"date": ["2024-03-08"], "adj_close": [2], "Volume": [0.5]}))
+    expected = [("A", FRIDAY, 1.5, 100), ("^B [1]", FRIDAY, 2, 0.5)]
+    columns = ("ticker", "date", "adj_close", "volume")
+    assert sorted(read_bar_files(spark, str(tmp_path)).select(*columns).collect()) == expected
+    land(tmp_path, "C.parquet", parquet_bytes({"Date": [FRIDAY]})[:-9])
+    land(tmp_path, "D.parquet", parquet_bytes({"user": [1]}))
+    land(tmp_path, "E.parquet", parquet_bytes({"Date": [FRIDAY], "Close": [1], "close": [2]}))
+    land(tmp_path, "F.parquet", b"")
+    found = extract_bar_files(spark, str(tmp_path))
+    assert sorted(found.bars.select(*columns).collect()) == expected
+    assert reasons(found.rejects) == [
+        ("C.parquet", "undecodable"),
+        ("D.parquet", "no_date_column"),
+        ("E.parquet", "name_collision"),
+    ]
+
+
+def test_verifying_finds_damage_behind_a_sound_footer_and_keeps_the_columns_of_folders(spark, tmp_path):
+    sound = parquet_bytes({"Date": [FRIDAY], "Close": [1.0]})
+    land(tmp_path / "ticker=B", "0.parquet", sound[:4] + bytes(30) + sound[34:])
+    assert extract_bar_files(spark, str(tmp_path), verify=True).bars.isEmpty()
+    land(tmp_path / "ticker=A", "1.parquet", sound)
+    found = extract_bar_files(spark, str(tmp_path), verify=True)
+    assert found.bars.select("ticker", "close").collect() == [("A", 1)]
+    assert reasons(found.rejects) == [("0.parquet", "undecodable")]
+
+
+def test_files_too_large_to_verify_are_still_read(spark, tmp_path):
+    land(tmp_path, "A.parquet", parquet_bytes({"Date": [FRIDAY]}))
+    land(tmp_path, "B.parquet", "cut")
+    verdicts = verify_files(spark, str(tmp_path), as_parquet=True, max_bytes=10)
+    assert verdicts.by_shape() == [[f"file:{tmp_path}/A.parquet"]]
+    assert verdicts.unusable() == [f"file:{tmp_path}/B.parquet"]
+
+
+def test_file_that_the_file_system_cannot_deliver_fails_the_read(spark, tmp_path):
+    raw_frame(spark, history("A", [1])).coalesce(1).write.parquet(str(tmp_path / "raw"))
+    (checksums,) = (tmp_path / "raw").glob(".part*.crc")
+    checksums.write_bytes(checksums.read_bytes()[:8].ljust(checksums.stat().st_size, b"x"))
+    with pytest.raises(Exception, match="Checksum error"):
+        extract_bar_files(spark, str(tmp_path / "raw"), verify=True)
+
+
 def test_folder_names_supply_missing_columns_and_no_files_give_no_bars(spark, tmp_path):
     assert read_bar_files(spark, str(tmp_path), "mixed").isEmpty()
     land(tmp_path / "ticker=AAPL", "part-0.csv", "Date,Close\n2024-03-08,1\n")
