@@ -118,7 +118,7 @@ class Invocation:
             provider = LiveProvider(pkgutil.resolve_name(args.download), args.concurrency, args.requests_per_second)
             source = ProviderSource(provider, args.interval)
         else:
-            source = FileSource(args.input, args.format)
+            source = FileSource(args.input, args.format, verify=args.verify_files)
         return DailyJob(source, self.universe, self.warehouse, self.clock, self.profile, adjusted=args.adjusted)
 
 
@@ -250,7 +250,8 @@ def browse(call: Invocation) -> int:
 def latest(call: Invocation) -> int:
     """Show some tickers' newest bars, to spot-check a load."""
     table, n = call.existing_table(), call.args.rows
-    bars = newest_bars(table, call.universe, n, call.clock.as_of, call.warehouse.days_per_bar)
+    warehouse = call.warehouse
+    bars = newest_bars(table, call.universe, n, call.clock.as_of, warehouse.days_per_bar, warehouse.audit_counts)
     bars.orderBy("ticker", "recency").show(n * len(call.args.tickers), truncate=False)
     return OK
 
@@ -326,6 +327,7 @@ def build_parser() -> argparse.ArgumentParser:
         source.add_argument("--input", help="files of raw bars")
         source.add_argument("--download", metavar="MODULE:FUNCTION", help="function of (ticker, start, end, interval)")
         sub.add_argument("--format", choices=FILE_FORMATS, default="parquet")
+        sub.add_argument("--verify-files", action="store_true", help="decode every input file before loading any")
         sub.add_argument("--adjusted", action="store_true", help="store prices adjusted for splits and dividends")
         sub.add_argument("--concurrency", type=int, default=8, help="most downloads at a time")
         sub.add_argument("--requests-per-second", type=float)

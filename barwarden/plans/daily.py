@@ -179,7 +179,7 @@ def stored_quality(warehouse: Warehouse, universe: DataFrame, clock: Clock, prof
         contents = table.contents()
         bars = contents.scan(contents.partitions(buckets=contents.layout.buckets_of(universe)))
     else:
-        bars = reach_back(table, universe, window, clock.as_of, warehouse.days_per_bar)
+        bars = reach_back(table, universe, window, clock.as_of, warehouse.days_per_bar, counts=warehouse.audit_counts)
     return quality_report(bars, universe, clock, profile.quality)
 
 

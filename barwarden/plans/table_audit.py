@@ -11,22 +11,15 @@ from pyspark.sql import functions as F
 from barwarden.operators.integrity import TableCounts, merged_counts, period_counts, table_counts
 from barwarden.operators.selection import distinct_tickers
 from barwarden.plans.warehouse import Warehouse
-from barwarden.schemas import BOOLEAN, DATE, LONG, STRING, schema_of
+from barwarden.schemas import BOOLEAN, LONG, STRING, schema_of
 from barwarden.session import literal_frame
-from barwarden.storage.derived import DerivedTable
-from barwarden.storage.layout import Layout
+from barwarden.storage.counts import bar_counts
 from barwarden.storage.tables import find_bars
 
 logger = logging.getLogger(__name__)
 
 AUDIT_REPORT = schema_of(check_name=STRING, severity=STRING, violations=LONG, passed=BOOLEAN)
 
-_PERIOD_COUNTS = Layout(
-    schema_of(ticker=STRING, period_start=DATE, n_rows=LONG, non_positive_closes=LONG, duplicate_keys=LONG),
-    key=("ticker", "period_start"),
-    time_column="period_start",
-)
-
 
 @dataclass(frozen=True)
 class TableAudit:
@@ -78,7 +71,7 @@ def audit_changes(warehouse: Warehouse, as_of: date, expected: DataFrame | None
         if not table.exists():
             return None
         stored = table.contents()
-        counts = DerivedTable(stored, warehouse.folder("audit_counts"), _PERIOD_COUNTS)
+        counts = bar_counts(stored, warehouse.audit_counts)
         counts.refresh(lambda change: period_counts(change.rows, stored.layout.grain.starts(F.col("date"))))
         return merged_counts(counts.read(), stored.scan(stored.partitions(since=as_of + timedelta(1))), as_of)
 

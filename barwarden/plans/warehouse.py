@@ -53,6 +53,11 @@ class Warehouse:
         """About how many calendar days lie between two bars of a ticker."""
         return _DAYS_PER_BAR.get(self.interval, DAYS_PER_SESSION)
 
+    @property
+    def audit_counts(self) -> Folder:
+        """Where audits keep their counts per ticker and period."""
+        return self.folder("audit_counts")
+
     @property
     def audit_trail(self) -> AuditTrail:
         """The record of all runs."""

@@ -9,6 +9,7 @@ from barwarden.operators.cleaning import clean_bars
 from barwarden.operators.quality_history import run_dates, verdict_changes, verdicts_as_of
 from barwarden.plans.daily import grade_table
 from barwarden.plans.publication import publish_trusted, record_verdicts
+from barwarden.plans.table_audit import audit_changes
 from barwarden.profiles import GUIDE, NOTEBOOK, PROFILES, SHIPPED, Completeness, Profile
 from barwarden.queries.common import SNAPSHOT_CLOCK, empty_warehouse, stocked_warehouse
 from barwarden.sources.dataset import Dataset
@@ -47,6 +48,14 @@ def grade_warehouse(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_
     return grade_table(stocked_warehouse(data), data["universe"], clock)
 
 
+def grade_after_audit(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """``grade_warehouse`` after an audit, whose counts lead straight to the old bars of delisted and sparse tickers."""
+    data = Dataset(spark, data_dir)
+    warehouse = stocked_warehouse(data)
+    audit_changes(warehouse, clock.as_of)
+    return grade_table(warehouse, data["universe"], clock)
+
+
 def trusted_tickers(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Grades straight from the raw bars, with the completeness rule that notices gaps. Nothing is written."""
     data = Dataset(spark, data_dir)

@@ -54,6 +54,11 @@ class DerivedTable:
         own = self._table.contents()
         return own.scan(own.partitions(buckets=buckets))
 
+    def up_to_date(self) -> tuple[Contents, set[Partition]]:
+        """The rows as the last refresh left them, and the source's partitions that have not changed since."""
+        own = self._table.contents()
+        return own, {partition for partition, _ in self.source.homes.items() & own.derived_from.items()}
+
     @property
     def _table(self) -> KeyedTable:
         layout = replace(self.layout, grain=self.source.layout.grain, buckets=self.source.layout.buckets)

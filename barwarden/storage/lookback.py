@@ -3,14 +3,20 @@
 The read starts with the periods that an active ticker needs. For the tickers that are still short it goes twice as
 far back, in their buckets alone, and so on until half of the periods are behind it and it takes the rest. Each step
 but the last costs one small job.
+
+A new, delisted or unknown ticker stays short to the end. Where an audit has left counts, they say which of the older
+partitions hold the missing bars, and only those and the ones written since the audit are opened.
 """
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwarden.operators.selection import distinct_tickers, in_universe, latest_n, stack
+from barwarden.storage.counts import bar_counts, holding_newest
+from barwarden.storage.folders import Folder
 from barwarden.storage.tables import KeyedTable
 from barwarden.storage.tallies import Tally
 from barwarden.storage.workspace import materialise
@@ -20,10 +26,15 @@ DAYS_PER_SESSION = 1.5
 
 
 def newest_bars(
-    table: KeyedTable, tickers: DataFrame, n: int, as_of: date, days_per_bar: float = DAYS_PER_SESSION
+    table: KeyedTable,
+    tickers: DataFrame,
+    n: int,
+    as_of: date,
+    days_per_bar: float = DAYS_PER_SESSION,
+    counts: Folder | None = None,
 ) -> DataFrame:
     """The ``n`` newest stored bars of each of the tickers with their ``recency``. Bars after ``as_of`` count too."""
-    enough = reach_back(table, tickers, n, as_of, days_per_bar)
+    enough = reach_back(table, tickers, n, as_of, days_per_bar, counts=counts)
     return latest_n(enough, n).join(distinct_tickers(tickers), "ticker")
 
 
@@ -34,11 +45,13 @@ def reach_back(
     as_of: date,
     days_per_bar: float = DAYS_PER_SESSION,
     before: date | None = None,
+    counts: Folder | None = None,
 ) -> DataFrame:
     """Bars among which are the ``n`` newest of each of the tickers, or all that it has, dated before ``before``.
 
     ``as_of`` and ``days_per_bar`` say where those are likely to lie. They decide only how many steps the read takes.
     The first step is not cut to the tickers, so that a caller can cut it to the newest rows before any shuffle.
+    ``counts`` is the folder of the audit's counts, which may be absent or out of date and is only read.
     """
     contents = table.contents()
     wanted, buckets = distinct_tickers(tickers).withColumn("missing", F.lit(n)), contents.layout.buckets_of(tickers)
@@ -60,6 +73,11 @@ def reach_back(
             wanted = materialise(tally.watching(_still_short(wanted, found[-1])), "short-tickers")
             buckets = set(tally.figures()["buckets"])
             unread = {partition for partition in unread if partition.bucket in buckets}
+        if unread and counts is not None and len(found) == 1:
+            known, current = bar_counts(contents, counts).up_to_date()
+            if counted := unread & current:
+                unread -= counted - holding_newest(known, counted, wanted)
+                days = math.inf if unread <= counted else days
     return stack(found) if found else contents.scan([])
 
 

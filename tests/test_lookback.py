@@ -8,6 +8,7 @@ import pytest
 from barwarden.operators.quality import quality_report
 from barwarden.operators.selection import in_universe, latest_n, universe_of
 from barwarden.plans.daily import stored_quality
+from barwarden.plans.table_audit import audit_changes
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import PROFILES
 from barwarden.storage.lookback import newest_bars, reach_back
@@ -59,6 +60,29 @@ def test_old_periods_are_opened_only_in_the_buckets_of_short_tickers(spark, ware
     assert column(grades, "no_extreme_moves", ["ticker"]) == [False, True, True, False]
 
 
+def test_after_an_audit_short_tickers_open_only_the_partitions_with_their_missing_bars(spark, warehouse):
+    warehouse = replace(warehouse, buckets=1)
+    bars = frame(spark, BARS + history("NEW", [1]) + history("DELISTED", [4], date(2020, 6, 1)))
+    table, universe = warehouse.bars(), universe_of(spark, ["ABSENT", "ACTIVE", "DELISTED", "NEW"])
+    table.upsert(bars)
+    audit_changes(warehouse, FRIDAY)
+    older = table.contents().partitions(before=date(2024, 3, 1))
+    damage(table, (partition for partition in older if partition.period not in ("2021-05-01", "2021-06-01")))
+    found = newest_bars(table, universe, 3, FRIDAY, counts=warehouse.audit_counts)
+    assert_same_table(found, latest_n(in_universe(bars, universe), 3).toArrow())
+
+
+def test_writes_since_the_audit_are_not_missed(spark, warehouse, universe):
+    warehouse = replace(warehouse, buckets=2)
+    table = warehouse.bars()
+    table.upsert(frame(spark, BARS + history("DELISTED", [3, 4], date(2020, 6, 2))))
+    audit_changes(warehouse, FRIDAY)
+    table.upsert(frame(spark, history("ABSENT", [7], date(2023, 5, 2)) + history("ABSENT", [8], date(2019, 5, 2))))
+    table.remove(frame(spark, history("DELISTED", [5, 50], date(2021, 5, 31))), frame(spark, []))
+    found = newest_bars(table, universe, 3, FRIDAY, counts=warehouse.audit_counts)
+    assert_same_table(found, latest_n(in_universe(table.read(), universe), 3).toArrow())
+
+
 def test_read_can_end_before_a_date(spark, stocked):
     before = date(2024, 2, 14)
     bars = reach_back(stocked.bars(), universe_of(spark, ["ACTIVE"]), 1, before, before=before)
