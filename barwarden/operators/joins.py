@@ -1,10 +1,17 @@
 """Joins to a smaller side: of a counted size, or on keys of which one may hold a large share of all rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barwarden.storage.tallies import Tally
+from barwarden.storage.workspace import materialise
 
 # So many short rows make a hash table of about 50 MB.
 MAX_BROADCAST_ROWS = 500_000
 
+_MAX_HOT_KEYS = 100_000
+_MIN_ROWS_PER_SALT = 64
+
 
 def as_lookup(keys: DataFrame, n_rows: int) -> DataFrame:
     """Counted, short rows as the hashed side of a join: broadcast while they are few, and else shuffled.
@@ -27,3 +34,22 @@ def salted_lookup(
         .join(per_key.selectExpr("*", f"explode(sequence(0, {salts - 1:d})) AS salt"), [key, "salt"], how)
         .drop("salt")
     )
+
+
+def counted_lookup(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner ``salted_lookup`` for a frame with one row per ``key`` that knows the ``count`` of that key's rows.
+
+    Each key gets salts in proportion to its rows, so the many rare ones are not copied and the hottest is cut fine.
+    Only keys with several salts are broadcast; each holds over a 100,000th of the rows, which bounds their number.
+    """
+    tally = Tally(total="coalesce(sum(count), 0)")
+    per_key = materialise(tally.watching(per_key), "counted-keys")
+    rows_per_salt = max(tally.figures()["total"] // _MAX_HOT_KEYS, _MIN_ROWS_PER_SALT)
+    n_salts = f"greatest(ceil(count / {rows_per_salt:d}), 1)"
+    hot = per_key.where(F.col("count") > rows_per_salt).selectExpr(key, f"{n_salts} AS n_salts")
+    return (
+        rows.join(F.broadcast(hot), key, "left")
+        .selectExpr("*", f"pmod(hash({spread_by}), coalesce(n_salts, 1)) AS salt")
+        .join(per_key.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS salt"), [key, "salt"])
+        .drop("salt", "n_salts")
+    )
