@@ -8,7 +8,7 @@ but a template have no such shingle. The bounds are exact, and no pair is formed
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwarden.operators.joins import salted_lookup
+from barwarden.operators.joins import counted_lookup
 from barwarden.storage.workspace import materialise
 
 # Sizes within about 3% of each other are one class, so a shingle has a few hundred classes of holders at most.
@@ -26,14 +26,19 @@ def first_shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
         F.expr("struct(min(size) AS size, max(reach) AS reach) AS holder"),
         F.expr("min(component) AS lowest"),
         F.expr("max(component) AS highest"),
+        F.expr("count(*) AS count"),
     )
     leaders = (
         per_class.groupBy("shingle")
-        .agg(F.expr("collect_list(IF(leads, holder, NULL)) AS leaders"), F.expr("min(lowest) < max(highest) AS open"))
+        .agg(
+            F.expr("collect_list(IF(leads, holder, NULL)) AS leaders"),
+            F.expr("min(lowest) < max(highest) AS open"),
+            F.expr("sum(count) AS count"),
+        )
         .where("open AND size(leaders) > 0")
     )
     return (
-        salted_lookup(entries, materialise(leaders, "prefix-leaders"), "shingle", spread_by="node")
+        counted_lookup(entries, leaders, "shingle", spread_by="node")
         .where("exists(leaders, leader -> leader.size <= reach AND size <= leader.reach)")
         .select("shingle", "node", "component", "leads")
     )
@@ -42,10 +47,10 @@ def first_shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Each set's rarest shared shingles. ``reach`` is the largest size of a similar set that shares no rarer one."""
     held = sets.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
-    shared = materialise(held.groupBy("shingle").count().where("count > 1"), "shared-shingles")
+    shared = held.groupBy("shingle").count().where("count > 1")
     n_left = "bigint(row_number() OVER (PARTITION BY node ORDER BY count DESC, shingle))"
     return (
-        salted_lookup(held, shared, "shingle", spread_by="node")
+        counted_lookup(held, shared, "shingle", spread_by="node")
         .selectExpr("shingle", "node", "component", "size", f"{100 + percent} * {n_left} DIV {percent} - size AS reach")
         .where(f"100 * reach >= {percent}L * size")
         .selectExpr("*", "reach >= size AS leads")
