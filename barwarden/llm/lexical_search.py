@@ -3,6 +3,9 @@
 Each task indexes the texts that it reads, a few megabytes to a shard, so no text is shuffled and no term, however
 frequent, has a long list. Document frequencies and lengths are summed over all shards before anything is scored.
 Then the lists of the queries' terms meet shard by shard, and the best hits of all shards are merged.
+
+Shards are searched in two waves. A query's k-th best score in the first few is a floor that its final hits must
+reach, and a far higher threshold than any one of the others could find by itself. No hit is lost by that.
 """
 
 import math
@@ -14,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwarden.llm.corpus import id_and_text
@@ -30,6 +33,7 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _INDEX = "shard long, term string, df long, places array<int>, counts array<int>, ids array<long>"
 _HITS = "query_no long, doc_id long, score long"
 _QUERY_BLOCK_BYTES = 1 << 20
+_SHARDS_PER_PILOT = 8
 
 
 @dataclass(frozen=True)
@@ -97,21 +101,37 @@ class LexicalIndex:
         ship_task_code()
         tally = Tally(n_terms="coalesce(sum(size(terms)), 0)")
         asked = materialise(tally.watching(_with_terms(queries)), "queries")
-        wanted = self._wanted_terms(asked, max(math.ceil(tally.figures()["n_terms"] / block_terms), 1))
+        n_blocks = max(math.ceil(tally.figures()["n_terms"] / block_terms), 1)
+        asked = asked.withColumn("block", F.pmod(F.xxhash64("query_no"), n_blocks))
+        wanted = self._wanted_terms(asked)
         totals = wanted.where("term = ''").selectExpr("coalesce(max(df), 0)", "max(n_terms)").first()[:]
         weight = f"floor(1000 * ln({2 * totals[0] + 2}D / (2 * df + 1))) AS weight"
         weighted = wanted.selectExpr("term", "block", "query_nos", weight).where("weight > 0 OR term = ''")
-        lists = salted_lookup(self.rows, weighted, "term", spread_by="shard")
-        hits = lists.groupBy("shard", "block").applyInArrow(lambda rows: _search_shard(rows, k, scoring, totals), _HITS)
-        rank = "row_number() OVER (PARTITION BY query_no ORDER BY score DESC, doc_id NULLS LAST) AS rank"
-        best = hits.selectExpr("*", rank).where(F.col("rank") <= k)
+
+        def hits(shards: Column, known: DataFrame) -> DataFrame:
+            lists = salted_lookup(self.rows.where(shards), known, "term", spread_by="shard")
+            return lists.groupBy("shard", "block").applyInArrow(lambda rows: _search_shard(rows, *settings), _HITS)
+
+        settings, is_pilot = (k, scoring, totals), F.col("shard") <= self._last_pilot()
+        first = materialise(_best(hits(is_pilot, weighted), k), "pilot-hits")
+        floors = (
+            first.where(F.col("rank") == k)
+            .join(asked, "query_no")
+            .groupBy("block", F.lit("").alias("term"))
+            .agg(F.expr("map_from_entries(collect_list((query_no, score))) AS floors"))
+        )
+        rest = hits(~is_pilot, materialise(weighted.join(floors, ["block", "term"], "left"), "query-floors"))
+        best = _best(first.drop("rank").unionByName(rest), k)
         return best.join(asked, "query_no").select("query_id", "rank", "doc_id", "score")
 
-    def _wanted_terms(self, asked: DataFrame, n_blocks: int) -> DataFrame:
+    def _last_pilot(self) -> int:
+        """The shard that ends the first wave. A range of shards lets each wave skip the other's files."""
+        shards = self.rows.where("term = ''")
+        return shards.select(F.percentile_approx("shard", 1 / _SHARDS_PER_PILOT)).first()[0] or 0
+
+    def _wanted_terms(self, asked: DataFrame) -> DataFrame:
         """Per block, each indexed term with its queries and its ``df`` in all shards. The empty term has the totals."""
-        uses = asked.selectExpr(
-            f"pmod(xxhash64(query_no), {n_blocks:d}) AS block", "query_no", "explode(array_append(terms, '')) AS term"
-        )
+        uses = asked.selectExpr("block", "query_no", "explode(array_append(terms, '')) AS term")
         per_block = uses.groupBy("term", "block").agg(F.expr("collect_list(query_no) AS query_nos"))
         frequencies = self.rows.join(uses, "term", "left_semi").groupBy("term").agg(F.expr("sum(df) AS df"))
         lengths = self.rows.where("term = ''").selectExpr("term", "explode(counts) AS length")
@@ -119,6 +139,11 @@ class LexicalIndex:
         return materialise(per_block.join(frequencies, "term").join(n_terms, "term", "left"), "query-terms")
 
 
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY query_no ORDER BY score DESC, doc_id NULLS LAST) AS rank"
+    return hits.selectExpr("*", rank).where(F.col("rank") <= k)
+
+
 def _split_terms(texts: Ragged) -> tuple[Ragged, pa.Array]:
     """Each text as the numbers of its terms, and the terms by number."""
     starts, lengths = find_runs(texts, _SEPARATORS)
@@ -185,7 +210,8 @@ def _search_shard(rows: pa.Table, k: int, scoring: Bm25, totals: tuple[int, int]
     for query_no, term in zip(uses.values.tolist(), uses.row_numbers().tolist(), strict=True):
         queries.setdefault(query_no, []).append(term)
     index.add_pairs(queries.values())
-    rankings = [index.search(terms) for terms in queries.values()]
+    floors = dict(shard["floors"][0].as_py() or ()) if "floors" in rows.column_names else {}
+    rankings = [index.search(terms, floors.get(query_no, 0)) for query_no, terms in queries.items()]
     nothing = np.empty(0, np.int64)
     return pa.table(
         {

@@ -73,14 +73,20 @@ class PairBoundIndex:
                 bounds[place] = min(bounds[place], together + bounds[place + 2])
         return bounds[: len(terms)]
 
-    def search(self, terms: Sequence[int]) -> Ranking:
-        """The k documents with the highest positive scores; of equal ones those with the lower numbers."""
-        seeds = self._seeds(terms)
-        threshold = self._kth_best(self._probe(np.array(terms)[:, None], seeds).sum(axis=0))
+    def search(self, terms: Sequence[int], floor: int = 0) -> Ranking:
+        """The k documents with the highest positive scores; of equal ones those with the lower numbers.
+
+        ``floor`` is a score that k documents elsewhere are known to reach. Nothing below it is looked for.
+        """
+        threshold, n_touched = floor, 0
+        if not floor:
+            seeds = self._seeds(terms)
+            threshold = self._kth_best(self._probe(np.array(terms)[:, None], seeds).sum(axis=0))
+            n_touched = len(terms) * len(seeds)
         bounds = self.bounds(terms)
         # A document that only ties with the threshold may still win by its number, so it must not be skipped.
         n_essential = sum(bound >= threshold for bound in bounds)
-        sums, n_touched = np.zeros(self._n_docs, np.int64), len(terms) * len(seeds)
+        sums = np.zeros(self._n_docs, np.int64)
         for term in terms[:n_essential]:
             sums[self._postings[term]] += self._impacts[term]
             n_touched += len(self._postings[term])
@@ -88,8 +94,10 @@ class PairBoundIndex:
         scores = sums[docs]
         for term, bound in zip(terms[n_essential:], bounds[n_essential:], strict=True):
             in_reach = scores >= threshold - bound
-            docs = docs[in_reach]
-            scores = scores[in_reach] + self._probe(term, docs)
+            docs, scores = docs[in_reach], scores[in_reach]
+            if not len(docs):
+                break
+            scores += self._probe(term, docs)
             n_touched += len(docs)
         best = np.flatnonzero(scores >= threshold)
         best = best[np.argsort(-scores[best], kind="stable")[: self._k]]

@@ -85,6 +85,24 @@ def test_bounds_hold_and_skipping_loses_no_hit_even_among_ties(seed):
     assert (ranking.docs.tolist(), ranking.scores.tolist()) == (best, scores[best].tolist())
 
 
+@pytest.mark.parametrize("floor", [1, 6, 9, 12, 99])
+def test_a_floor_drops_only_the_hits_below_it(floor):
+    source, terms = np.random.default_rng(floor), list(range(6))
+    table = source.integers(1, 4, (6, 300)) * (source.random((6, 300)) < 0.4)
+    index, scores = index_of(table, k=20), table.sum(axis=0)
+    index.add_pairs([terms])
+    ranking = index.search(terms, floor)
+    assert ranking.docs.tolist() == [doc for doc in np.argsort(-scores, kind="stable")[:20] if scores[doc] >= floor]
+    assert (ranking.n_touched == 0) == (floor == 99)
+
+
+def test_late_shards_win_ties_with_the_floor_and_fill_up_a_short_first_wave(spark, tmp_path):
+    docs = [(900 - n, "tied text" if n % 2 else f"other{n % 200} words") for n in range(800)]
+    queries = [(1, "tied"), (2, "other4 other6")]
+    index = LexicalIndex.build(documents(spark, docs).coalesce(1), str(tmp_path / "index"), shard_bytes=500)
+    assert in_order(index.search(queries_of(spark, queries), k=5)) == in_order(brute_force(docs, queries, 5, 12, 75))
+
+
 def test_pair_bounds_skip_long_lists_that_independent_maxima_would_read():
     table = np.zeros((3, 2000), np.int64)
     table[0, :2], table[1, 2:1001], table[2, 1000:], table[1:, 1000] = 10, 6, 7, 4
