@@ -40,6 +40,7 @@ from barwarden.storage import snapshots
 from barwarden.storage.layout import TICKER_BUCKETS, Grain
 from barwarden.storage.lookback import newest_bars
 from barwarden.storage.tables import KeyedTable
+from barwarden.storage.workspace import scratch
 from barwarden.streaming.drops import DropWatcher
 from barwarden.streaming.feeds import parquet_feed
 from barwarden.streaming.ingest import BarIngest
@@ -373,12 +374,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command, remove its intermediate results, and return its exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("barwarden").setLevel(logging.INFO)
     try:
-        return args.handler(Invocation(SparkSession.getActiveSession() or build_session(), args))
+        spark = SparkSession.getActiveSession() or build_session()
+        with scratch(spark):
+            return args.handler(Invocation(spark, args))
     except Exception:
         logger.exception("%s failed", args.handler.__name__)
         return FAILED

@@ -1,15 +1,20 @@
 """Folders on any file system that Spark can reach, and versioned output in them."""
 
+import logging
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import cached_property
 from typing import Self
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_PUBLISHED"
 
 
@@ -39,6 +44,23 @@ class Folder:
         """Make the folder and its parents if they are absent."""
         self._file_system.mkdirs(self._hadoop_path)
 
+    def unused(self, label: str) -> Self:
+        """A path in this folder that nothing else uses."""
+        return self / f"{label}-{uuid.uuid4().hex}"
+
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[Self]:
+        """A new folder in this one, removed when the block ends. Failing to remove it fails nothing else."""
+        folder = self.unused(label)
+        folder.create()
+        try:
+            yield folder
+        finally:
+            try:
+                self._file_system.delete(folder._hadoop_path, True)
+            except Py4JError:
+                logger.warning("could not remove %s", folder.path, exc_info=True)
+
     def glob(self, pattern: str) -> list[tuple[str, ...]]:
         """The matches of ``pattern`` in order, each as the names that lead from this folder to it."""
         depth = pattern.count("/") + 1

@@ -2,7 +2,8 @@
 
 import atexit
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,9 @@ from barwarden.storage.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark keeps such a property per thread, so jobs that run side by side each have their own.
+_SCRATCH_PROPERTY = "barwarden.scratch"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -27,16 +31,37 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def work_folder(spark: SparkSession) -> Folder:
+    """Where intermediate results go now: the innermost ``scratch`` block's folder, or else the shared one."""
+    return Folder(spark, spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or shared_root(spark))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a work folder of its own, which is removed when it ends or fails.
+
+    Frames that were made within the block may read from there, so write out what is to last before leaving it.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    with work_folder(spark).temporary("scratch") as folder:
+        context.setLocalProperty(_SCRATCH_PROPERTY, folder.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+
+
 def new_folder(spark: SparkSession, label: str) -> Folder:
-    """A path in the shared folder that nothing else uses."""
-    return Folder(spark, shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
+    """A path in the work folder that nothing else uses."""
+    return work_folder(spark).unused(label)
 
 
-def materialise(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once into the shared folder and read it from there.
+def materialise(frame: DataFrame, label: str, within: Folder | None = None) -> DataFrame:
+    """Compute ``frame`` once into the work folder, or ``within`` another, and read it from there.
 
     This cuts the lineage, pins results that are not repeatable, and tells the optimizer the true size.
     """
-    path = new_folder(frame.sparkSession, label).path
+    path = (within or work_folder(frame.sparkSession)).unused(label).path
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

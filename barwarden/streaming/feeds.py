@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwarden.storage.folders import Folder
-from barwarden.storage.workspace import new_folder
+from barwarden.storage.workspace import new_folder, scratch
 
 
 def parquet_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -18,9 +18,17 @@ def parquet_feed(spark: SparkSession, path: str, schema: StructType, files_per_b
 
 
 def drain(stream: DataFrame, checkpoint: Folder, apply: Callable[[DataFrame], None], mode: str = "append") -> None:
-    """Pass everything that has arrived since the checkpoint to ``apply``, batch by batch, and stop."""
+    """Pass everything that has arrived since the checkpoint to ``apply``, batch by batch, and stop.
+
+    A batch's intermediate results go when it ends, so a long feed needs no more room for them than its largest batch.
+    """
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        with scratch(batch.sparkSession):
+            apply(batch)
+
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
+        stream.writeStream.foreachBatch(apply_batch)
         .outputMode(mode)
         .option("checkpointLocation", checkpoint.path)
         .trigger(availableNow=True)
