@@ -14,7 +14,7 @@ from barwarden.llm.mixing import cycled_weights, mix_sources, take_copies
 from barwarden.llm.near_duplicates import drop_near_duplicates
 from barwarden.llm.quality import QualityModel
 from barwarden.llm.queries import ENCODING_TOKENIZER, SOURCE_WEIGHTS, quality_labels
-from barwarden.storage.workspace import materialise
+from barwarden.storage.workspace import materialise, scratch, work_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -64,8 +64,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, each written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, data_dir, "documents")
+    """Take the folder's documents through all stages, each written as Parquet to the shared folder and read again.
+
+    What a stage writes on the way to its result, copies of texts included, is removed before the next one starts.
+    """
+    docs, results = read_table(spark, data_dir, "documents"), work_folder(spark)
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, data_dir), name)
+        with scratch(spark):
+            docs = materialise(stage(spark, docs, data_dir), name, results)
     return docs

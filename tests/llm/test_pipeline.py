@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from barwarden.llm.corpus import read_table, tokenizer_file
 from barwarden.llm.queries import ENCODING_TOKENIZER
-from barwarden.storage.workspace import materialise
+from barwarden.storage.workspace import materialise, scratch, work_folder
 from tests.llm.documents import ODD_ROWS, documents, in_order, labels_of, prose
 
 CLEAN = [(n, prose(n, 150 + n), "ab"[n % 2]) for n in range(60)]
@@ -29,8 +29,8 @@ def corpus_dir(spark, tmp_path_factory):
 def test_every_decision_takes_effect(spark, corpus_dir, monkeypatch):
     outputs = {}
 
-    def remember(frame, name):
-        return outputs.setdefault(name, materialise(frame, name))
+    def remember(frame, name, within):
+        return outputs.setdefault(name, materialise(frame, name, within))
 
     monkeypatch.setattr(corpus_pipeline, "materialise", remember)
     encoded = corpus_pipeline.run(spark, corpus_dir)
@@ -48,6 +48,13 @@ def test_every_decision_takes_effect(spark, corpus_dir, monkeypatch):
     assert in_order(encoded.select("doc_id", "ids")) == in_order(expected)
 
 
+def test_only_the_results_of_the_stages_stay(spark, corpus_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("exact_dedup", corpus_pipeline.drop_copies)])
+    with scratch(spark):
+        assert corpus_pipeline.run(spark, corpus_dir).count() == len(CLEAN + JUNK + COPIES)
+        assert [name.partition("-")[0] for (name,) in work_folder(spark).glob("*")] == ["exact_dedup"]
+
+
 @pytest.mark.parametrize(
     ("name", "dropped"), [("exact_dedup", [-2, -5]), ("near_dedup", []), ("mix", []), ("bpe", [])]
 )
