@@ -41,15 +41,17 @@ def counted_lookup(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str
 
     Each key gets salts in proportion to its rows, so the many rare ones are not copied and the hottest is cut fine.
     Only keys with several salts are broadcast; each holds over a 100,000th of the rows, which bounds their number.
+    Nothing bounds ``per_key``, and Spark's estimate of it would leave out the salts, so it is shuffled at every size.
     """
     tally = Tally(total="coalesce(sum(count), 0)")
     per_key = materialise(tally.watching(per_key), "counted-keys")
     rows_per_salt = max(tally.figures()["total"] // _MAX_HOT_KEYS, _MIN_ROWS_PER_SALT)
     n_salts = f"greatest(ceil(count / {rows_per_salt:d}), 1)"
     hot = per_key.where(F.col("count") > rows_per_salt).selectExpr(key, f"{n_salts} AS n_salts")
+    salted = per_key.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS salt")
     return (
         rows.join(F.broadcast(hot), key, "left")
         .selectExpr("*", f"pmod(hash({spread_by}), coalesce(n_salts, 1)) AS salt")
-        .join(per_key.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS salt"), [key, "salt"])
+        .join(salted.hint("merge"), [key, "salt"])
         .drop("salt", "n_salts")
     )
