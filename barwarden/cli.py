@@ -26,6 +26,7 @@ from barwarden.plans.daily import DailyJob, RunResult, grade_table
 from barwarden.plans.drop_load import load_drops
 from barwarden.plans.publication import publish_trusted
 from barwarden.plans.rebasing import rebase_bars
+from barwarden.plans.repartitioning import repartition_bars
 from barwarden.plans.table_audit import TableAudit, audit_changes, audit_table
 from barwarden.plans.table_repair import repair_bars
 from barwarden.plans.warehouse import Warehouse
@@ -226,6 +227,14 @@ def rebase(call: Invocation) -> int:
     return OK
 
 
+def repartition(call: Invocation) -> int:
+    """Rewrite the bar table with other periods or another number of ticker buckets."""
+    table = call.existing_table()
+    repartition_bars(call.warehouse, call.clock, call.args.to_grain, call.args.to_buckets)
+    print(f"The table has {len(table.contents().homes)} partitions.")
+    return OK
+
+
 def runs(call: Invocation) -> int:
     """Show the latest runs with their outcome and the seconds of each stage."""
     trail = call.warehouse.audit_trail.read().orderBy("run_no", ascending=False)
@@ -313,7 +322,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--start", type=date.fromisoformat, help="first date, in place of the profile's")
         sub.add_argument("--grain", type=Grain, choices=Grain, default=Grain.MONTH, help="periods of a new table")
         sub.add_argument("--buckets", type=int, default=TICKER_BUCKETS, help="ticker buckets of a new table")
-        if handler in (run, start, grade, publish, audit, runs, browse, latest, backup, restore, register):
+        if handler in (run, start, grade, publish, audit, runs, browse, latest, backup, restore, register, repartition):
             sub.add_argument("--interval", choices=INTERVALS, help="span of a bar; each has a table of its own")
         if needs_universe:
             add_universe(sub, required=True)
@@ -351,6 +360,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--input", required=True, help="Parquet table of raw bars")
     sub.add_argument("--min-dates", type=int, default=5, help="fewest dates on which both sides have a close")
     sub.add_argument("--tolerance", type=float, default=0.001, help="how far a factor may be from 1 and not count")
+    sub = command(repartition, needs_universe=False)
+    sub.add_argument("--to-grain", type=Grain, choices=Grain, help="periods, in place of the table's")
+    sub.add_argument("--to-buckets", type=int, help="ticker buckets, in place of the table's")
     sub = command(latest, needs_universe=False)
     sub.add_argument("--tickers", nargs="+", required=True)
     sub.add_argument("--rows", type=int, default=5, help="bars per ticker")

@@ -1,14 +1,18 @@
 """Writing to the bar table and reading it back: upserts, their previews, and backups."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barwarden.clock import Clock
 from barwarden.operators import updates
 from barwarden.operators.cleaning import storage_columns
+from barwarden.plans.repartitioning import repartition_bars
 from barwarden.profiles import SHIPPED
 from barwarden.queries.common import SNAPSHOT_CLOCK, empty_warehouse, stocked_warehouse
 from barwarden.schemas import BARS, KEY, STORED_VALUES
 from barwarden.sources.dataset import Dataset
+from barwarden.storage.layout import TICKER_BUCKETS
 from barwarden.storage.snapshots import back_up, restore
 from barwarden.storage.workspace import new_folder
 
@@ -37,6 +41,14 @@ def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def repartition_table(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """Move the stored bars from a table with a single bucket into ticker buckets, and return the table."""
+    warehouse = replace(empty_warehouse(spark), buckets=1)
+    warehouse.bars().upsert(Dataset(spark, data_dir)["stored_bars"])
+    repartition_bars(warehouse, clock, buckets=TICKER_BUCKETS)
+    return warehouse.bars().read()
+
+
 def upsert_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ``upsert`` would do to each key. Nothing is written."""
     data = Dataset(spark, data_dir)

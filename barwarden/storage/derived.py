@@ -24,7 +24,8 @@ class DerivedTable:
     """A table with the buckets of its source and, if its ``layout`` has a time column, with its periods too.
 
     It notes which version of each source partition it has taken in, in the same write as its rows. So it does not
-    matter which job changed the source, or whether one stopped between the two tables.
+    matter which job changed the source, or whether one stopped between the two tables. Once the source has other
+    periods or buckets, the table counts as empty and is derived anew.
     """
 
     source: Contents
@@ -33,9 +34,7 @@ class DerivedTable:
 
     def refresh(self, derive: Callable[[Change], DataFrame], buckets: Collection[int] | None = None) -> None:
         """Put what ``derive`` makes of the change in place of the outdated rows, in all buckets or the given ones."""
-        source, own = self.source, self._table.contents()
-        if (own.layout.grain, own.layout.buckets) != (source.layout.grain, source.layout.buckets):
-            raise ValueError(f"{self.folder.path} belongs to a table with other partitions than {source.root.path}")
+        source, own = self.source, self._contents()
         changed = sorted(
             partition
             for partition in source.homes.keys() | own.derived_from.keys()
@@ -51,14 +50,19 @@ class DerivedTable:
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The rows as the last refresh left them."""
-        own = self._table.contents()
+        own = self._contents()
         return own.scan(own.partitions(buckets=buckets))
 
     def up_to_date(self) -> tuple[Contents, set[Partition]]:
         """The rows as the last refresh left them, and the source's partitions that have not changed since."""
-        own = self._table.contents()
+        own = self._contents()
         return own, {partition for partition, _ in self.source.homes.items() & own.derived_from.items()}
 
+    def _contents(self) -> Contents:
+        own, layout = self._table.contents(), self._table.layout
+        fits = (own.layout.grain, own.layout.buckets) == (layout.grain, layout.buckets)
+        return own if fits else replace(own, layout=layout, homes={}, derived_from={})
+
     @property
     def _table(self) -> KeyedTable:
         layout = replace(self.layout, grain=self.source.layout.grain, buckets=self.source.layout.buckets)

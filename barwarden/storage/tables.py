@@ -220,7 +220,8 @@ class KeyedTable:
     def register(self, name: str) -> None:
         """Point the external catalog table ``name`` at the current partitions, for readers that only speak SQL.
 
-        Call it after each write that they should see. The catalog follows one partition at a time.
+        Call it after each write that they should see. The catalog follows one partition at a time. A name that still
+        has the partitions of an earlier layout is refused, since it would show their rows twice.
         """
         contents = self.contents()
         levels = contents.layout.levels
@@ -229,6 +230,9 @@ class KeyedTable:
             f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
             f" PARTITIONED BY ({', '.join(levels)}) LOCATION {_quoted((self._root / 'catalog').uri())}"
         )
+        listed = {folder for (folder,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        if listed.difference(map(contents.layout.folder_of, contents.homes)):
+            raise ValueError(f"{name} has other partitions than {self.location}; drop it or choose another name")
         for partition in contents.homes:
             values = ", ".join(f"{level} = '{value}'" for level, value in zip(levels, partition, strict=False))
             location = _quoted(contents.folder(partition).uri())
