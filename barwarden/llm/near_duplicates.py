@@ -124,11 +124,16 @@ def _sketch(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFra
 
 
 def _suspects(texts: DataFrame, sketches: DataFrame, leaves: DataFrame) -> DataFrame:
-    """The text of each node among the leaves, once however often its row is repeated."""
-    names = sketches.join(leaves.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "text_digest")
-    tally = Tally(n_rows="count(*)")
+    """The text of each node among the leaves. Only the texts of repeated rows are gathered, to keep one of each."""
+    name = ["doc_id", "text_digest"]
+    names = sketches.groupBy(name).agg(F.expr("min(node) AS node"), F.expr("count(*) > 1 AS is_repeated"))
+    names = names.join(leaves.select("node").distinct(), "node", "left_semi")
+    tally = Tally(n_rows="count(*)", n_repeated="count_if(is_repeated)")
     names = materialise(tally.watching(names), "suspect-names")
-    suspects = texts.join(as_lookup(names, tally.figures()["n_rows"]), ["doc_id", "text_digest"]).distinct()
+    n_rows, n_repeated = tally.figures().values()
+    suspects = texts.join(as_lookup(names, n_rows), name)
+    if n_repeated:
+        suspects = suspects.where("NOT is_repeated").union(suspects.where("is_repeated").distinct())
     return materialise(suspects.selectExpr("node", "text", "octet_length(text) AS n_bytes"), "suspects")
 
 
