@@ -158,6 +158,9 @@ def refetch_plan(bars: DataFrame, universe: DataFrame, calendar: ExchangeCalenda
 
 
 def planned_sessions(plan: DataFrame, calendar: ExchangeCalendar) -> DataFrame:
-    """The rows of ``refetch_plan`` once for each ``date`` that is a session of their range."""
+    """The rows of ``refetch_plan`` once for each ``date`` that is a session of their range.
+
+    Spark takes the result to be as small as the plan, though one range can hold years. So joins to it never broadcast.
+    """
     days = plan.selectExpr("*", "explode(sequence(start_date, end_date - 1)) AS date")
-    return days.where(calendar.is_session("date"))
+    return days.where(calendar.is_session("date")).hint("merge")

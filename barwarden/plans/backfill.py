@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barwarden.functions.sessions import ExchangeCalendar
 from barwarden.operators.gaps import planned_sessions, refetch_plan
+from barwarden.operators.selection import distinct_tickers
 from barwarden.plans.daily import DailyJob
 from barwarden.schemas import DAILY, KEY
 from barwarden.storage.workspace import materialise
@@ -24,10 +25,10 @@ def backfill(job: DailyJob, calendar: ExchangeCalendar) -> DataFrame:
         with run.stage("plan"):
             gaps = materialise(refetch_plan(job.table.read(), job.universe, calendar, job.load_dates), "gaps")
         with run.stage("load"):
-            narrowed = replace(job, universe=gaps.select("ticker"))
+            narrowed = replace(job, universe=distinct_tickers(gaps))
             sent = narrowed.kept_bars(narrowed.extract()).selectExpr("*", "close IS NOT NULL AS has_own_close")
             recoverable = job.repaired(sent).where("has_own_close").join(planned_sessions(gaps, calendar), list(KEY))
             loaded = job.table.upsert(recoverable, notes=["start_date"])
             run.counts["rows_loaded"] = loaded.n_rows
     recovered = loaded.rows.groupBy("ticker", "start_date").agg(F.expr("count(*) AS n_recovered"))
-    return gaps.join(recovered, ["ticker", "start_date"], "left").fillna(0)
+    return gaps.join(recovered.hint("merge"), ["ticker", "start_date"], "left").fillna(0)

@@ -131,6 +131,19 @@ def test_backfill_adds_missing_sessions_and_replaces_no_close(spark, job):
     assert column(job.table.read(), "close") == [7, 7, None, 11]
 
 
+def test_backfill_does_not_broadcast_the_sessions_of_its_gaps(spark, job, monkeypatch, capsys):
+    upsert = KeyedTable.upsert
+
+    def explained(table, rows, notes):
+        rows.explain()
+        return upsert(table, rows, notes)
+
+    monkeypatch.setattr(KeyedTable, "upsert", explained)
+    assert column(backfill(job, ExchangeCalendar()), "n_recovered", ["ticker"]) == [2, 2, 0]
+    (by_key,) = (line for line in capsys.readouterr().out.splitlines() if "Join [" in line and "date#" in line)
+    assert "SortMergeJoin" in by_key
+
+
 def test_audit_finds_tables_by_name_and_survives_unreadable_ones(spark, tmp_path, warehouse):
     frame(spark, history("A", [1, None])).createOrReplaceTempView("named_bars")
     assert audit_table(spark, "named_bars", FRIDAY).passed
