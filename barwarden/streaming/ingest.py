@@ -7,6 +7,8 @@ of the usual nine columns see none of that.
 A batch opens only the buckets of its own tickers. New days are filled from a summary of each ticker's last prices. A
 bar that is late or sent again makes the job read its ticker's partitions from the one before to the first that no fill
 runs through: usually three, however old the bar is and whatever else the batch holds.
+
+Stored and arrived bars are shuffled once, by ticker. The same tasks settle repeats, fill prices and write the table.
 """
 
 from dataclasses import dataclass
@@ -18,15 +20,16 @@ from barwarden.clock import Clock
 from barwarden.operators.cleaning import default_dividend, fill_forward, stamp_load_time, whole_volume
 from barwarden.operators.cleaning_findings import price_outliers
 from barwarden.operators.deduplication import DELIVERY_PRECEDENCE, without_nan
+from barwarden.operators.joins import MAX_BROADCAST_ROWS
 from barwarden.operators.selection import stack, with_keys
 from barwarden.plans.daily import grade_table
 from barwarden.plans.warehouse import Warehouse
 from barwarden.profiles import SHIPPED, CleaningRules, Profile
 from barwarden.schemas import BARS, BOOLEAN, DATE, DOUBLE, KEY, LONG, PRICES, STORED_VALUES, STRING, schema_of, widened
-from barwarden.storage.layout import Grain, Layout, Partition
+from barwarden.storage.layout import BatchSize, Grain, Layout, Partition
 from barwarden.storage.tables import Contents, KeyedTable
 from barwarden.storage.tallies import Tally
-from barwarden.storage.workspace import materialise
+from barwarden.storage.workspace import COMPACT, materialise
 from barwarden.streaming.feeds import drain
 from barwarden.streaming.summaries import FILLED_FLAGS, TickerSummaries
 
@@ -38,6 +41,9 @@ _FIRST_COPY = (
     " struct(first_delivery_id, first_ingest_seq, stored_prices IS NULL AS first_is_new, first_close))"
 )
 _HAS_CHANGED = f"first_is_new OR (delivery_id IS NOT NULL AND NOT stored_prices <=> {_ALL_PRICES})"
+# No history has so many days, so a ticker with more rows in a batch is being sent over and over.
+_MAX_ROWS_PER_TICKER = 20_000
+_MAX_CROWDED_TICKERS = 1_000
 
 INGESTED_BARS = widened(widened(BARS, _ORIGIN), _FIRST_SENT)
 MOVE_ALERTS = schema_of(ticker=STRING, date=DATE, previous_close=DOUBLE, close=DOUBLE, daily_return=DOUBLE)
@@ -78,16 +84,19 @@ class BarIngest:
     def apply(self, batch: DataFrame) -> None:
         """Merge one batch. Only its tickers can change, each from its earliest date in the batch on."""
         stored = self.table.contents()
-        tally = Tally(buckets=F.collect_set(stored.layout.bucket()))
-        arrived = materialise(tally.watching(_settle(_as_candidates(with_keys(batch)))), "batch")
-        if not (buckets := set(tally.figures()["buckets"])):
+        tally = Tally(buckets=F.collect_set(stored.layout.bucket()), **stored.layout.size_aggregates())
+        sent = materialise(tally.watching(_typed(with_keys(batch))), "batch", codec=COMPACT)
+        figures = tally.figures()
+        if not (buckets := set(figures["buckets"])):
             return
+        size = BatchSize(figures["n_rows"], figures["n_periods"])
         summaries = TickerSummaries(self.table, self.warehouse.folder("ticker_state"))
-        refilled = _refill(_merge(_as_sent(_affected(stored, arrived, summaries.read(buckets))), arrived))
+        rivals, size = _with_affected(stored, _thinned(_as_candidates(sent), size), summaries.read(buckets), size)
+        refilled = _refill(_merge(_as_sent(rivals))).withColumn("has_changed", F.expr(_HAS_CHANGED))
         if self.alert_rules is not None:
-            refilled = materialise(refilled, "refilled")
+            refilled = materialise(_changes_and_closes(refilled), "refilled", codec=COMPACT)
             self._refresh_alerts(refilled)
-        self.table.upsert(stamp_load_time(refilled.where(_HAS_CHANGED), self.clock))
+        self.table.for_dealt(size).upsert(stamp_load_time(refilled.where("has_changed"), self.clock))
         summaries.refresh(buckets)
 
     def corrected_closes(self) -> DataFrame:
@@ -104,23 +113,43 @@ class BarIngest:
         """Replace the alerts of the bars that were filled afresh, which withdraws those that no longer hold."""
         stored, revisited = self.alerts.contents(), refilled.where("NOT is_lead").select(*KEY)
         reached = stored.layout.partitions_of(revisited)
-        standing = stored.scan(reached).join(revisited, list(KEY), "left_anti")
-        raised = price_outliers(refilled, self.alert_rules).join(revisited, list(KEY), "left_semi")
+        # Sorted keys take so little room in Parquet that Spark would broadcast millions of them.
+        standing = stored.scan(reached).join(revisited.hint("merge"), list(KEY), "left_anti")
+        leads = refilled.where("is_lead").select(*KEY)
+        raised = price_outliers(refilled, self.alert_rules).join(leads.hint("merge"), list(KEY), "left_anti")
         self.alerts.rewrite(stored, stack([standing, raised]), reached)
 
 
-def _affected(stored: Contents, arrived: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The stored rows that the batch can change, in stretches. Each is led by at least the bar before its ``since``."""
+def _with_affected(
+    stored: Contents, arrived: DataFrame, summaries: DataFrame, size: BatchSize
+) -> tuple[DataFrame, BatchSize]:
+    """The batch and the stored rows that it can change, dealt by ticker, and their size.
+
+    The stored rows come in stretches. Each is led by at least the bar before its ``since``.
+    """
+    layout, arrived = stored.layout, arrived.selectExpr("*", "true AS is_new", "date(NULL) AS since")
     if not stored.homes:
-        return stored.scan([]).selectExpr("*", "date AS since")
-    period, bucket = stored.layout.grain.starts(F.col("date")).alias("period"), stored.layout.bucket()
-    touched = arrived.groupBy("ticker", period).agg(F.expr("min(date) AS since"))
-    # Knowing how few these are, Spark picks their stored rows out before it shuffles any.
-    tally = Tally(partitions=F.collect_set(F.concat("period", F.lit("/"), bucket)))
+        return layout.dealt(stack([stored.scan([]), arrived]), size), size
+    period = layout.grain.starts(F.col("date"))
+    touched = arrived.groupBy("ticker", period.alias("period")).agg(F.expr("min(date) AS since"))
+    partitions = F.collect_set(F.concat("period", F.lit("/"), layout.bucket()))
+    tally = Tally(partitions=partitions, n_needed="count(period)")
     needed = materialise(tally.watching(_needed_periods(touched, summaries)), "needed-periods")
     opened = stored.scan(sorted(map(Partition.parse, tally.figures()["partitions"])))
-    late = opened.select("*", period).join(needed.drop("last"), ["ticker", "period"])
-    return stack([late, needed.where("period IS NULL").select("ticker", "since", "last.*")])
+    size = size._replace(n_rows=size.n_rows + opened.count())
+    others = [needed.where("period IS NULL").select("ticker", "since", "last.*"), arrived]
+    periods = needed.where("period IS NOT NULL").drop("last")
+    if tally.figures()["n_needed"] <= MAX_BROADCAST_ROWS:
+        late = opened.withColumn("period", period).join(F.broadcast(periods), ["ticker", "period"])
+        return layout.dealt(stack([late, *others]), size), size
+    # Picking the rows out first would now take a shuffle of its own, so that is done once they are dealt.
+    reach = periods.groupBy("ticker").agg(F.expr("map_from_entries(collect_list((period, since))) AS reach"))
+    rivals = (
+        layout.dealt(stack([opened, *others]), size)
+        .join(layout.dealt(reach, size).hint("shuffle_hash"), "ticker", "left")
+        .withColumn("since", F.when(F.isnull("is_new"), F.coalesce("since", F.try_element_at("reach", period))))
+    )
+    return rivals.where("is_new OR since IS NOT NULL").drop("reach"), size
 
 
 def _needed_periods(touched: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -154,16 +183,31 @@ def _needed_periods(touched: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
-def _as_candidates(arrived: DataFrame) -> DataFrame:
-    """Arrived bars as typed rows, each of which may be the last and the first sent for its key."""
-    firsts = (f"{name.removeprefix('first_')} AS {name}" for name in _FIRST_SENT.names)
-    return default_dividend(whole_volume(without_nan(arrived))).selectExpr("*", *firsts)
+def _typed(arrived: DataFrame) -> DataFrame:
+    """What the table keeps of arrived bars."""
+    typed = default_dividend(whole_volume(without_nan(arrived)))
+    return typed.select(*KEY, *STORED_VALUES, "delivery_id", "ingest_seq")
+
 
+def _as_candidates(typed: DataFrame) -> DataFrame:
+    """Arrived bars as rows of which each may be the last and the first sent for its key."""
+    return typed.selectExpr("*", *(f"{name.removeprefix('first_')} AS {name}" for name in _FIRST_SENT.names))
 
-def _as_sent(stored: DataFrame) -> DataFrame:
-    """Stored rows with their fills undone from ``since`` on. ``stored_prices`` remembers what the table has."""
+
+def _as_sent(rivals: DataFrame) -> DataFrame:
+    """Undo the fills of stored rows from ``since`` on. Their ``stored_prices`` remember what the table has."""
     sent = {price: F.expr(f"IF({flag} AND date >= since, NULL, {price})") for price, flag in FILLED_FLAGS.items()}
-    return stored.withColumns({"stored_prices": F.expr(_ALL_PRICES), **sent})
+    return rivals.withColumns({"stored_prices": F.expr(f"IF(is_new, NULL, {_ALL_PRICES})"), **sent})
+
+
+def _thinned(candidates: DataFrame, size: BatchSize) -> DataFrame:
+    """Settle in advance the few tickers that are repeated often enough to swamp the task that gets them."""
+    limit = max(_MAX_ROWS_PER_TICKER, size.n_rows // _MAX_CROWDED_TICKERS)
+    crowded = candidates.groupBy("ticker").count().where(F.col("count") > limit)
+    if size.n_rows <= limit or not (tickers := [row.ticker for row in crowded.collect()]):
+        return candidates
+    is_crowded = F.col("ticker").isin(tickers)
+    return stack([candidates.where(~is_crowded), materialise(_settle(candidates.where(is_crowded)), "settled")])
 
 
 def _settle(candidates: DataFrame) -> DataFrame:
@@ -176,18 +220,17 @@ def _settle(candidates: DataFrame) -> DataFrame:
     return settled.select(*KEY, "latest.*", "first.*")
 
 
-def _merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """As ``_settle``, for two sides that hold a key once each. A stored row wins against its own replay.
+def _merge(rivals: DataFrame) -> DataFrame:
+    """As ``_settle``, for stored and arrived rows together. A stored row wins against its own replay.
 
     Rivals are neighbours in the order that the fills need anyway, so one shuffle serves both. Of the rows before a
     stretch's ``since`` only the last stays, as its lead.
     """
-    precedence = f"struct({DELIVERY_PRECEDENCE}, stored_prices IS NOT NULL) AS precedence"
-    both = stack([stored, arrived]).selectExpr("*", f"{_FIRST_COPY} AS first", precedence)
-    winner_last = "OVER (PARTITION BY ticker ORDER BY date, precedence)"
-    rival = f"IF(lag(date) {winner_last} = date, lag(first) {winner_last}, NULL)"
+    winner_last = "PARTITION BY ticker ORDER BY date, delivery_id, ingest_seq DESC NULLS FIRST, is_new NULLS LAST"
+    same_key = "PARTITION BY ticker ORDER BY date RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
     return (
-        both.withColumns({"first": F.expr(f"least(first, {rival})"), "next": F.expr(f"lead(date) {winner_last}")})
+        rivals.withColumn("next", F.expr(f"lead(date) OVER ({winner_last})"))
+        .withColumn("first", F.expr(f"min({_FIRST_COPY}) OVER ({same_key})"))
         .where("(next = date OR next < since) IS NOT TRUE")
         .withColumn("is_lead", F.expr("(date < since) IS TRUE"))
         .select(*KEY, *STORED_VALUES, "delivery_id", "ingest_seq", "stored_prices", "is_lead", "first.*")
@@ -199,3 +242,10 @@ def _refill(settled: DataFrame) -> DataFrame:
     flags = (f"{price} IS NULL AS {flag}" for price, flag in FILLED_FLAGS.items())
     stretch = "count_if(is_lead) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS stretch"
     return fill_forward(settled.selectExpr("*", stretch, *flags), series=("ticker", "stretch"))
+
+
+def _changes_and_closes(refilled: DataFrame) -> DataFrame:
+    """The changed rows whole, and of the others only what the alerts need."""
+    shared = (*KEY, "close", "is_lead", "has_changed")
+    others = (name for name in INGESTED_BARS.names if name in refilled.columns and name not in shared)
+    return refilled.selectExpr(*shared, *(f"IF(has_changed, {name}, NULL) AS {name}" for name in others))

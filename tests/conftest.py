@@ -7,6 +7,7 @@ import pytest
 
 from barwarden.plans.warehouse import Warehouse
 from barwarden.session import build_session
+from barwarden.storage.tables import KeyedTable
 from tests.awkward_data import awkward_tables, write_tables
 
 
@@ -51,3 +52,18 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def write_plans(monkeypatch, capsys):
+    """The plan of each write to a bar table, in order."""
+    plans, write_files = [], KeyedTable.write_files
+
+    def explain_and_write(table, rows, *target):
+        if table.location.endswith("/bars"):
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+        write_files(table, rows, *target)
+
+    monkeypatch.setattr(KeyedTable, "write_files", explain_and_write)
+    return plans
