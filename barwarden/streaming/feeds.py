@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwarden.storage.folders import Folder
-from barwarden.storage.workspace import new_folder, scratch
+from barwarden.storage.workspace import COMPACT, new_folder, scratch
 
 
 def parquet_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -64,5 +64,5 @@ def archive_feed(archive: DataFrame, unit: str, instalments: int = 3) -> DataFra
 def _in_instalments(archive: DataFrame, unit: str, instalments: int) -> Folder:
     folder = new_folder(archive.sparkSession, "instalments")
     instalment = F.expr(f"pmod(xxhash64({unit}), {instalments:d})")
-    archive.withColumn("instalment", instalment).write.parquet(folder.path, partitionBy="instalment")
+    archive.withColumn("instalment", instalment).write.parquet(folder.path, partitionBy="instalment", compression=COMPACT)
     return folder
