@@ -11,9 +11,13 @@ from barwarden.schemas import KEY, PRICES
 from barwarden.sources.dataset import Dataset
 
 
+def _raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deduplication.in_key_slices(Dataset(spark, data_dir)["raw_bars"])
+
+
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-arrived raw bar of each key, and how many copies of the key there were."""
-    return deduplication.first_arrivals(Dataset(spark, data_dir)["raw_bars"])
+    return deduplication.first_arrivals(_raw_bars(spark, data_dir))
 
 
 def clean_bars(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
