@@ -31,3 +31,9 @@ def test_ways_for_large_batches_end_like_a_full_reload(spark, awkward_dir, wareh
     assert_same_table(warehouse.bars().read(), run_sql(streams_sql.STREAM_INGEST, awkward_dir))
     assert_same_table(job.alerts.read(), run_sql(streams_sql.STREAM_MOVE_ALERTS, awkward_dir))
     assert_same_table(job.corrected_closes(), run_sql(streams_sql.STREAM_LATE_CORRECTIONS, awkward_dir))
+
+
+def test_batch_goes_into_the_table_in_one_shuffle(spark, warehouse, write_plans):
+    ingest.BarIngest(warehouse, CLOCK).apply(raw_frame(spark, history("A", [1, None]) + history("A", [9])))
+    assert [plan.count("Exchange hashpartitioning") for plan in write_plans] == [1]
+    assert column(warehouse.bars().read(), "close") == [1, 1]
