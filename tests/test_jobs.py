@@ -268,3 +268,9 @@ def test_grading_a_date_again_replaces_only_that_date(spark, warehouse):
     record_verdicts(bars, universe_of(spark, "AB"), [monday, tuesday], warehouse)
     verdicts = record_verdicts(bars, universe_of(spark, "A"), [tuesday], warehouse).select("as_of", "ticker", "passed")
     assert sorted(verdicts.collect()) == [(monday, "A", True), (monday, "B", False), (tuesday, "A", False)]
+
+
+def test_guide_load_combines_one_file_in_several_tasks(job, write_plans):
+    replace(job, profile=GUIDE).load()
+    assert [plan.count("FileScan") for plan in write_plans] == [3]
+    assert column(job.table.read(), "close") == [10, 0, 10, 10, 11]
