@@ -22,12 +22,12 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_bars(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """All raw bars as storable ones: no repeats, prices carried forward, defaults set."""
-    return cleaning.clean_bars(Dataset(spark, data_dir)["raw_bars"], clock)
+    return cleaning.clean_bars(_raw_bars(spark, data_dir), clock)
 
 
 def clean_bars_guide(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw bars cleaned under the guide profile, which also fills backward and drops what has no close."""
-    return cleaning.clean_bars(Dataset(spark, data_dir)["raw_bars"], SNAPSHOT_CLOCK, GUIDE).drop("updated_at")
+    return cleaning.clean_bars(_raw_bars(spark, data_dir), SNAPSHOT_CLOCK, GUIDE).drop("updated_at")
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

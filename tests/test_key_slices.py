@@ -22,3 +22,11 @@ def test_first_arrivals_of_one_file_are_combined_in_several_tasks(spark, tmp_pat
     kept.explain()
     assert capsys.readouterr().out.count("FileScan") == 3
     assert (column(kept, "close"), column(kept, "copies")) == ([1, 2], [1, 2])
+
+
+def test_guide_cleaning_combines_one_file_in_several_tasks(spark, tmp_path, capsys):
+    raw_frame(spark, history("A", [None, 2]) + history("A", [3])).write.parquet(str(tmp_path / "raw_bars.parquet"))
+    cleaned = cleaning.clean_bars_guide(spark, str(tmp_path))
+    cleaned.explain()
+    assert capsys.readouterr().out.count("FileScan") == 3
+    assert column(cleaned, "close") == [2, 2]
