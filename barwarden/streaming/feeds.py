@@ -62,7 +62,10 @@ def archive_feed(archive: DataFrame, unit: str, instalments: int = 3) -> DataFra
 
 
 def _in_instalments(archive: DataFrame, unit: str, instalments: int) -> Folder:
+    """Each instalment that has rows gets a write of its own. A partitioned write would sort whole file splits."""
     folder = new_folder(archive.sparkSession, "instalments")
+    folder.create()
     instalment = F.expr(f"pmod(xxhash64({unit}), {instalments:d})")
-    archive.withColumn("instalment", instalment).write.parquet(folder.path, partitionBy="instalment", compression=COMPACT)
+    for (number,) in sorted(archive.select(instalment).distinct().collect()):
+        archive.where(instalment == number).write.parquet((folder / f"instalment={number}").path, compression=COMPACT)
     return folder

@@ -240,8 +240,7 @@ def _merge(rivals: DataFrame) -> DataFrame:
 def _refill(settled: DataFrame) -> DataFrame:
     """Fill all prices afresh, never across the unread bars between two stretches, and flag those that are filled."""
     flags = (f"{price} IS NULL AS {flag}" for price, flag in FILLED_FLAGS.items())
-    stretch = "count_if(is_lead) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS stretch"
-    return fill_forward(settled.selectExpr("*", stretch, *flags), series=("ticker", "stretch"))
+    return fill_forward(settled.selectExpr("*", *flags), restart="is_lead")
 
 
 def _changes_and_closes(refilled: DataFrame) -> DataFrame:

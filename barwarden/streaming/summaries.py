@@ -3,7 +3,6 @@
 import json
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +49,15 @@ def _revised(change: Change, layout: Layout) -> DataFrame:
     """What was known of the untouched periods, joined with what the rewritten ones now hold."""
     last_prices = ", ".join(f"max_by({price}, date) AS {price}" for price in PRICES)
     period, rewritten = layout.grain.starts(F.col("date")), _rewritten_periods(change, layout)
-    were_sent = (F.expr(f"{price} IS NOT NULL AND {flag} IS NOT TRUE") for price, flag in FILLED_FLAGS.items())
-    fresh = change.rows.groupBy("ticker").agg(
-        F.expr(f"struct(max(date) AS date, {last_prices}) AS fresh_last"),
-        F.collect_set(period).alias("fresh"),
-        reduce(F.array_intersect, (F.collect_set(F.when(sent, period)) for sent in were_sent)).alias("fresh_anchors"),
+    were_sent = (f"bool_or({price} IS NOT NULL AND {flag} IS NOT TRUE)" for price, flag in FILLED_FLAGS.items())
+    # Spark sorts the rows from which it collects lists, so the bars are first cut down by aggregates that it can hash.
+    per_period = change.rows.groupBy("ticker", period.alias("period")).agg(
+        F.expr(f"struct(max(date) AS date, {last_prices}) AS last"), F.expr(f"{' AND '.join(were_sent)} AS is_anchor")
+    )
+    fresh = per_period.groupBy("ticker").agg(
+        F.expr("max_by(last, period) AS fresh_last"),
+        F.expr("collect_list(period) AS fresh"),
+        F.expr("collect_list(IF(is_anchor, period, NULL)) AS fresh_anchors"),
     )
     known = change.outdated.withColumns(
         {"kept": F.array_except("periods", rewritten), "anchors": F.array_except("anchors", rewritten)}
