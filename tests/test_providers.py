@@ -6,10 +6,11 @@ import uuid
 from datetime import date
 from functools import partial
 from itertools import accumulate, pairwise
+from statistics import median
 
 import pandas as pd
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from barwarden.operators.selection import universe_of
 from barwarden.plans.daily import DailyJob
@@ -52,6 +53,19 @@ def fetch(spark, folder, tickers, retry, **limits):
     return source.extract(universe_of(spark, tickers), DATES, retry)
 
 
+def download_by_task(folder, *request):
+    own = folder / str(TaskContext.get().partitionId())
+    own.mkdir(exist_ok=True)
+    return download(own, *request)
+
+
+def calls_by_task(spark, folder, n_tickers, **limits):
+    """Fetch so many tickers and return the logged calls of each task."""
+    source = ProviderSource(LiveProvider(partial(download_by_task, folder), **limits))
+    source.attempts(universe_of(spark, [f"T{number}" for number in range(n_tickers)]), DATES, RetryPolicy())
+    return [logged_calls(own) for own in folder.iterdir()]
+
+
 def test_each_ticker_ends_on_its_own_and_is_not_asked_again_by_later_steps(spark, tmp_path):
     tickers = ["GOOD", "GOOD", "FLAKY", "BROKEN", "EMPTY", "MALFORMED", "UNDATED"]
     extract = fetch(spark, tmp_path, tickers, RetryPolicy(base_pause=0))
@@ -95,6 +109,28 @@ def test_request_rate_is_capped(spark, tmp_path):
     assert calls[-1][1] - calls[0][0] >= 1.0
 
 
+def test_whole_rate_is_used_with_fewer_cores_than_the_concurrency(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    tasks = calls_by_task(spark, tmp_path, 9 * cores, concurrency=3 * cores, requests_per_second=5 * cores)
+    gaps = [later[0] - earlier[0] for calls in tasks for earlier, later in pairwise(calls)]
+    assert median(gaps) == pytest.approx(1 / 5, rel=0.2)
+    assert len(tasks) == cores
+
+
+def test_tasks_with_equal_shares_of_the_rate_get_equally_many_tickers(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    tasks = calls_by_task(spark, tmp_path, 5 * cores, concurrency=cores, requests_per_second=1000)
+    assert list(map(len, tasks)) == [5] * cores
+
+
+def test_cluster_that_can_grow_is_asked_for_the_whole_concurrency(spark, tmp_path, monkeypatch):
+    growing = spark.sparkContext.getConf().set("spark.dynamicAllocation.enabled", "true")
+    monkeypatch.setattr(spark.sparkContext, "getConf", lambda: growing)
+    concurrency = spark.sparkContext.defaultParallelism + 1
+    tasks = calls_by_task(spark, tmp_path, 10 * concurrency, concurrency=concurrency, requests_per_second=1000)
+    assert len(tasks) == concurrency
+
+
 def test_daily_job_carries_on_past_a_ticker_without_bars(spark, tmp_path, warehouse):
     source = ProviderSource(LiveProvider(partial(download, tmp_path)))
     result = DailyJob(source, universe_of(spark, ["GOOD", "EMPTY"]), warehouse, CLOCK).run()
